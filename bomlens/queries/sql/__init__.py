@@ -14,8 +14,13 @@ def statement_names(package: str = __name__) -> list[str]:
 
 
 def statement(name: str, package: str = __name__) -> str:
-    """A statement over the tables of a data folder, preceded by the terms that all statements share."""
-    return f"{_text(__name__, _TERMS)}SELECT * FROM (\n{_text(package, name)})"
+    """The statement of this name, ready to run over the tables of a data folder."""
+    return with_shared_terms(_text(package, name))
+
+
+def with_shared_terms(select: str) -> str:
+    """Precede a query by the named subqueries that all statements share, such as `lines` and `pairs`."""
+    return f"{_text(__name__, _TERMS)}SELECT * FROM (\n{select})"
 
 
 def _text(package: str, name: str) -> str:

@@ -21,11 +21,14 @@ def get_session(settings: dict[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("bomlens").config(map=_ALWAYS | (settings or {})).getOrCreate()
 
 
-def local_session(cores: int | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def local_session(
+    cores: int | None = None, memory: str = "8g", settings: dict[str, str] | None = None
+) -> SparkSession:
     """A session on this machine, sized so that small inputs still use every core."""
     cores = cores or os.cpu_count() or 1
     local = {
         "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
         "spark.ui.showConsoleProgress": "false",
         "spark.buffer.pageSize": "2m",
         "spark.sql.shuffle.partitions": str(cores),
