@@ -9,8 +9,10 @@ from bomlens.plans.comparison import Comparison
 from bomlens.settings import RARITY_THRESHOLD, require_share
 from bomlens.sources.history import ABSORB_NOVEL, History, require_policy
 from bomlens.sources.sinks import ReportFolder
+from bomlens.workspace import releasing_working_tables
 
 
+@releasing_working_tables()
 def compare_delivery(
     lines: DataFrame,
     critical: DataFrame,

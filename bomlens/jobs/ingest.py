@@ -28,7 +28,7 @@ from bomlens.sources.workbooks import (
     sheet_cells,
     workbook_entries,
 )
-from bomlens.workspace import materialize
+from bomlens.workspace import materialize, releasing_working_tables
 
 
 class Ingested(NamedTuple):
@@ -50,6 +50,7 @@ def decode_entries(entries: DataFrame, require_description: bool = True) -> Inge
     return Ingested(archived_lines(sheets, require_description), rejected_files(sheets))
 
 
+@releasing_working_tables()
 def ingest_archives(archives: DataFrame, output: str, strict: bool = False) -> Ingested:
     """Write the tables `lines` and `rejects` in `output`, replacing earlier ones, and return them.
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from bomlens.jobs.delivery import open_delivery
 from bomlens.operators.classify import label_pairs
@@ -11,15 +10,16 @@ from bomlens.operators.joins import keep_matching
 from bomlens.operators.metrics import count_files_by_side, score_pairs
 from bomlens.plans import catalog
 from bomlens.plans.mining import MiningRun
-from bomlens.schemas import PAIR
 from bomlens.settings import MiningSettings, require_file_limit
 from bomlens.sources.history import ABSORB_ALL, History, require_policy
 from bomlens.sources.sinks import ReportFolder
 from bomlens.tasks import side_by_side
+from bomlens.workspace import releasing_working_tables
 
 Tables = dict[str, DataFrame]
 
 
+@releasing_working_tables()
 def mine_delivery(
     lines: DataFrame,
     critical: DataFrame,
@@ -55,13 +55,17 @@ def mine_delivery(
 
 
 def _write_catalog(lines: DataFrame, labelled: DataFrame, reports: ReportFolder, limit: int | None) -> Tables:
-    crowded = None if limit is None else labelled.where(F.col("file_occurrence") > limit).select(*PAIR)
-    stored = reports.write("pair_catalog", catalog.pair_catalog(lines, labelled, crowded))
+    stored = reports.write("pair_catalog", catalog.pair_catalog(lines, labelled, limit))
     others = {"new_pairs_report": catalog.new_pairs_report(stored)}
-    if crowded is not None:
-        others["where_used"] = catalog.where_used(keep_matching(lines, crowded))
+    if limit is not None:
+        others["where_used"] = catalog.where_used(keep_matching(lines, catalog.pairs_in_more_files(labelled, limit)))
     return {"pair_catalog": stored} | reports.write_all(others)
 
 
 def _write_rules(run: MiningRun, critical: DataFrame, reports: ReportFolder) -> Tables:
-    return reports.write_all({"status_rules_report": run.rules_report(), "run_summary": run.summary(critical)})
+    rules, summary = side_by_side(
+        reports.spark,
+        lambda: reports.write("status_rules_report", run.rules_report()),
+        lambda: reports.write("run_summary", run.summary(critical)),
+    )
+    return {"status_rules_report": rules, "run_summary": summary}

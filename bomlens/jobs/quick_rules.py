@@ -13,6 +13,7 @@ from bomlens.settings import HISTORY_RULES, QUICK_RULE_FILES, RuleLimits, requir
 from bomlens.sources.archives import scan_archives
 from bomlens.sources.sinks import ReportFolder
 from bomlens.sources.workbooks import workbook_entries
+from bomlens.workspace import releasing_working_tables
 
 _ENTRY_ORDER = ("batch_seq", "archive_id", "member_no")
 
@@ -35,6 +36,7 @@ def first_workbooks(archives: DataFrame, count: int | None) -> DataFrame:
     return workbook_entries(needed).where(F.array(*_ENTRY_ORDER) <= F.lit(list(last)).cast("array<bigint>"))
 
 
+@releasing_working_tables()
 def quick_rules(
     archives: DataFrame,
     reports: ReportFolder,

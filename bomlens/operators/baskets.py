@@ -3,29 +3,35 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bomlens.functions.items import ITEM_SEPARATOR, encode_item
+from bomlens.operators.groups import large_groups
 from bomlens.operators.joins import lookup
-from bomlens.operators.text_lists import join_sorted, range_bounds
+from bomlens.operators.text_lists import list_distinct
 from bomlens.schemas import PAIR
 from bomlens.workspace import materialize
 
 
 def build_baskets(lines: DataFrame) -> DataFrame:
     """One row per file with its numbers of lines and items, and the items written out as `basket`."""
-    items = materialize(
-        lines.groupBy("source_file", *PAIR)
-        .agg(F.count("*").alias("line_count"))
-        .select("source_file", "line_count", encode_item(*PAIR).alias("basket")),
-        "basket-items",
-    )
-    counted = items.withColumn("item_count", F.lit(1))
-    bounds = range_bounds(items.select("basket"))
-    baskets = join_sorted(counted, ["source_file"], "basket", ITEM_SEPARATOR, bounds, "line_count", "item_count")
-    return baskets.select("source_file", "line_count", "item_count", "basket")
+    tokens = lines.select("source_file", "component", encode_item(*PAIR).alias("token"), F.lit(1).alias("line_count"))
+    large = large_groups(lines, "source_file")
+    baskets = list_distinct(tokens, large, ["token", "component"], ITEM_SEPARATOR, line_count=F.sum)
+    return baskets.selectExpr("source_file", "line_count", "entries AS item_count", "listing AS basket")
+
+
+def basket_members(lines: DataFrame, item: Sequence[str] = PAIR) -> DataFrame:
+    """Lines reduced to their file and the columns that make up an item. Repeats stay."""
+    return lines.select("source_file", *item)
+
+
+def item_columns(table: DataFrame) -> list[str]:
+    """The columns that make up an item, in `basket_members` or in a table of numbered items."""
+    return [name for name in table.columns if name not in ("source_file", "item_id", "item_baskets")]
 
 
 def count_baskets(lines: DataFrame) -> int:
@@ -44,24 +50,25 @@ def least_count(share: float, total: int) -> int:
     return count
 
 
-def with_item_ids(items: DataFrame) -> DataFrame:
+def number_items(items: DataFrame) -> DataFrame:
     """Give each item a number, `item_id`. The table is stored so that a retried task can't change it."""
     return materialize(items.withColumn("item_id", F.monotonically_increasing_id()), "items")
 
 
-def candidate_items(lines: DataFrame, min_baskets: int) -> DataFrame:
+def candidate_items(members: DataFrame, min_baskets: int) -> DataFrame:
     """The numbered items that may be in `min_baskets` baskets, because they are on that many lines.
 
     No frequent item is lost, and lines are counted without the large shuffle that distinct files
     need. There are at most lines / `min_baskets` candidates, which for a given support is a multiple
     of the mean basket size and doesn't grow with the data.
     """
-    return with_item_ids(lines.groupBy(*PAIR).count().where(F.col("count") >= min_baskets).drop("count"))
+    counted = members.groupBy(*item_columns(members)).count()
+    return number_items(counted.where(F.col("count") >= min_baskets).drop("count"))
 
 
-def item_lines(lines: DataFrame, items: DataFrame) -> DataFrame:
-    """The lines of the given items, with the items' columns in place of component and material."""
-    return lookup(lines, items, PAIR).drop(*PAIR)
+def with_ids_of(members: DataFrame, items: DataFrame) -> DataFrame:
+    """The rows that are of one of the numbered items, with its number in place of its keys."""
+    return lookup(members, items, item_columns(items)).drop(*item_columns(items))
 
 
 def sample_baskets(lines: DataFrame, share: float, seed: int = 0) -> DataFrame:

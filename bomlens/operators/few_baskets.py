@@ -1,0 +1,55 @@
+"""Confident couples of items when there are only a handful of baskets.
+
+With so few, nearly every two items of a basket make a rule, and the result is far larger than the
+input. So nothing is counted per couple. An item's baskets are a small bit pattern, whether one item
+implies another depends on their two patterns alone, and only the couples that pass are ever formed.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from bomlens.functions.aggregates import total
+from bomlens.operators.baskets import item_columns, least_count
+from bomlens.operators.joins import lookup
+from bomlens.settings import RuleLimits
+from bomlens.workspace import materialize
+
+FEW_BASKETS = 6
+
+
+class FewBaskets:
+    """The `basket_members` of at most FEW_BASKETS files."""
+
+    def __init__(self, members: DataFrame, limits: RuleLimits) -> None:
+        names = [row.source_file for row in members.select("source_file").distinct().take(FEW_BASKETS + 1)]
+        if len(names) > FEW_BASKETS:
+            raise ValueError(f"there are more than {FEW_BASKETS} baskets")
+        place = F.array_position(F.lit(names).cast("array<string>"), F.col("source_file"))
+        pattern = F.bit_or(F.pow(2, place - 1).cast("int")).alias("pattern")
+        item = F.struct(*item_columns(members)).alias("item")
+        self._items = materialize(members.groupBy(item).agg(pattern), "patterns")
+
+        shared = F.bit_count(F.col("if_pattern").bitwiseAND(F.col("then_pattern"))).cast("long")
+        self._implied_patterns = (
+            self._items.toDF("if_item", "if_pattern")
+            .repartition(members.sparkSession.sparkContext.defaultParallelism, "if_item")
+            .withColumn("then_pattern", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(names) - 1))))
+            .withColumns({"basket_count": shared, "if_baskets": F.bit_count("if_pattern")})
+            .where(F.col("basket_count") >= least_count(limits.min_support, len(names)))
+            .where(F.col("basket_count") / F.col("if_baskets") >= limits.min_confidence)
+        )
+
+    def couples(self) -> DataFrame:
+        """Each `if_item` and `then_item` within the limits, with their own and their shared basket counts."""
+        implied = lookup(self._implied_patterns, self._items.toDF("then_item", "then_pattern"), ["then_pattern"])
+        different = implied.where(F.col("if_item") != F.col("then_item"))
+        return different.withColumn("then_baskets", F.bit_count("then_pattern"))
+
+    def count(self) -> DataFrame:
+        """One row with the `count` of those couples, without forming them."""
+        sizes = self._items.groupBy(F.col("pattern").alias("then_pattern")).count()
+        itself = (F.col("if_pattern") == F.col("then_pattern")).cast("int")
+        implied = lookup(self._implied_patterns, sizes, ["then_pattern"])
+        return implied.agg(total(F.col("count") - itself).alias("count"))

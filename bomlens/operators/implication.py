@@ -12,9 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bomlens.operators.baskets import item_lines, with_item_ids
+from bomlens.operators.baskets import item_columns, number_items, with_ids_of
 from bomlens.operators.joins import lookup
-from bomlens.schemas import PAIR
 from bomlens.workspace import materialize
 
 # Baskets are put into strata: by size, in steps of a factor of the square root of 2, then at random.
@@ -22,15 +21,15 @@ _STRATA_PER_SIZE = 4
 _STRATA_PER_DOUBLING = 2 * _STRATA_PER_SIZE
 
 
-def recurring_items(lines: DataFrame, min_baskets: int, max_baskets: int | None = None) -> DataFrame:
+def recurring_items(members: DataFrame, min_baskets: int, max_baskets: int | None = None) -> DataFrame:
     """The numbered items whose number of baskets, `item_baskets`, lies within the inclusive limits."""
-    counted = lines.groupBy(*PAIR).agg(F.count_distinct("source_file").alias("item_baskets"))
+    counted = members.groupBy(*item_columns(members)).agg(F.count_distinct("source_file").alias("item_baskets"))
     kept = counted.where(F.col("item_baskets") >= min_baskets)
-    return with_item_ids(kept if max_baskets is None else kept.where(F.col("item_baskets") <= max_baskets))
+    return number_items(kept if max_baskets is None else kept.where(F.col("item_baskets") <= max_baskets))
 
 
 def implied_couples(
-    lines: DataFrame, items: DataFrame, min_baskets: int, min_confidence: float, mutual: bool = False
+    members: DataFrame, items: DataFrame, min_baskets: int, min_confidence: float, mutual: bool = False
 ) -> DataFrame:
     """The couples of `recurring_items` in which the rarer, `item_a`, implies the other, `item_b`.
 
@@ -38,11 +37,10 @@ def implied_couples(
     baskets; with `mutual`, of either item's. If the commoner of two items implies the rarer, the
     reverse holds too, so no rule in either direction is lost.
     """
-    members = materialize(
-        item_lines(lines, items).select("source_file", "item_id", "item_baskets").distinct(), "members"
-    )
-    firsts = members.toDF("source_file", "item_a", "baskets_a")
-    seconds = members.toDF("source_file", "item_b", "baskets_b")
+    held = lookup(with_ids_of(members, items), _stratified_baskets(members), ["source_file"])
+    held = materialize(held.select("basket_id", "item_id", "item_baskets", "stratum").distinct(), "members")
+    firsts = held.toDF("basket_id", "item_a", "baskets_a", "stratum")
+    seconds = held.drop("stratum").toDF("basket_id", "item_b", "baskets_b")
     couple = ["item_a", "item_b", "baskets_a", "baskets_b"]
 
     possible = (F.col("baskets_a") < F.col("baskets_b")) | (
@@ -51,7 +49,7 @@ def implied_couples(
     if mutual:
         possible &= F.col("baskets_a") / F.col("baskets_b") >= min_confidence
     candidates = (
-        lookup(_probes(firsts, min_baskets, min_confidence), seconds, ["source_file"])
+        lookup(_probes(firsts, min_baskets, min_confidence), seconds, ["basket_id"])
         .where(possible)
         .groupBy(*couple, "hits_needed")
         .count()
@@ -59,8 +57,8 @@ def implied_couples(
         .select(*couple)
     )
 
-    to_check = lookup(firsts.drop("baskets_a"), candidates, ["item_a"])
-    shared = to_check.join(seconds, ["source_file", "item_b"], "left_semi")
+    to_check = lookup(firsts.select("basket_id", "item_a"), candidates, ["item_a"])
+    shared = to_check.join(seconds, ["basket_id", "item_b"], "left_semi")
     confidence = F.col("basket_count") / F.col("baskets_b" if mutual else "baskets_a")
     return (
         shared.groupBy(*couple)
@@ -70,25 +68,28 @@ def implied_couples(
     )
 
 
-def _probes(members: DataFrame, min_baskets: int, min_confidence: float) -> DataFrame:
+def _stratified_baskets(members: DataFrame) -> DataFrame:
+    """Each file with a number, `basket_id`, and its `stratum`. Larger baskets have higher strata."""
+    size_step = F.floor(2 * F.log2("count"))
+    stratum = size_step * _STRATA_PER_SIZE + F.pmod(F.xxhash64("source_file"), F.lit(_STRATA_PER_SIZE))
+    columns = {"basket_id": F.monotonically_increasing_id(), "stratum": stratum}
+    return materialize(members.groupBy("source_file").count().withColumns(columns).drop("count"), "strata")
+
+
+def _probes(held: DataFrame, min_baskets: int, min_confidence: float) -> DataFrame:
     """Each item's smallest baskets, with `hits_needed`: in how many of them a true partner must be.
 
     Baskets are chosen by whole strata, so the windows span at most a few hundred rows per item,
     however many baskets it is in. Probes beyond the necessary ones weed out chance partners, and are
     taken only from baskets at most about four times as large.
     """
-    size_step = F.floor(2 * F.log2("count"))
-    stratum = size_step * _STRATA_PER_SIZE + F.pmod(F.xxhash64("source_file"), F.lit(_STRATA_PER_SIZE))
-    strata = members.groupBy("source_file").count().select("source_file", stratum.alias("stratum"))
-    placed = lookup(members, strata, ["source_file"])
-
     baskets = F.col("baskets_a")
     misses = baskets - F.greatest(F.lit(min_baskets), F.ceil(baskets * (min_confidence - 1e-9)))
     smaller_first = Window.partitionBy("item_a").orderBy("stratum")
     before = F.col("so_far") - F.col("count")
     last_necessary = F.max(F.when(before <= misses, F.col("stratum"))).over(smaller_first)
     plans = (
-        placed.groupBy("item_a", "baskets_a", "stratum")
+        held.groupBy("item_a", "baskets_a", "stratum")
         .count()
         .withColumn("so_far", F.sum("count").over(smaller_first))
         .where(before < misses + 2 + F.floor(baskets / 20))
@@ -97,5 +98,5 @@ def _probes(members: DataFrame, min_baskets: int, min_confidence: float) -> Data
         .groupBy("item_a")
         .agg(F.max("stratum").alias("last_stratum"), F.max(F.col("so_far") - misses).alias("hits_needed"))
     )
-    probed = lookup(placed, plans, ["item_a"]).where(F.col("stratum") <= F.col("last_stratum"))
-    return probed.select(*members.columns, "hits_needed")
+    probed = lookup(held, plans, ["item_a"]).where(F.col("stratum") <= F.col("last_stratum"))
+    return probed.select("basket_id", "item_a", "baskets_a", "hits_needed")

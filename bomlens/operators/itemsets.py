@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from bomlens.errors import InputError
-from bomlens.operators.baskets import candidate_items, count_baskets, item_lines, least_count
+from bomlens.operators.baskets import basket_members, candidate_items, count_baskets, least_count, with_ids_of
 from bomlens.operators.joins import keep_matching, lookup
 from bomlens.schemas import DOUBLE, LONG, PAIR, TEXT, empty_table, schema_of
 from bomlens.settings import HISTORY_RULES
@@ -40,16 +40,16 @@ def frequent_itemsets(
     """
     total = count_baskets(lines)
     min_baskets = least_count(min_support, total)
-    items = candidate_items(lines, min_baskets)
-    baskets = materialize(
-        item_lines(lines, items).groupBy("source_file").agg(F.collect_set("item_id").alias("basket")), "baskets"
-    )
+    members = basket_members(lines)
+    items = candidate_items(members, min_baskets)
+    baskets = with_ids_of(members, items).groupBy("source_file").agg(F.collect_set("item_id").alias("basket"))
+    baskets = materialize(baskets, "baskets")
     shards = math.ceil(total / shard_baskets)
     found = _grow(baskets, min_baskets) if shards <= 1 else _grow_in_shards(baskets, min_baskets, shards)
 
-    members = found.select("items", "basket_count", F.explode("items").alias("item_id"))
+    listed = found.select("items", "basket_count", F.explode("items").alias("item_id"))
     return (
-        lookup(members, items, ["item_id"])
+        lookup(listed, items, ["item_id"])
         .groupBy(F.col("items").alias("item_ids"), "basket_count")
         .agg(F.sort_array(F.collect_list(F.struct(*PAIR))).alias("items"))
         .select("items", "basket_count", (F.col("basket_count") / total).alias("support"))

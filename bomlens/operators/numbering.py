@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bomlens.operators.joins import lookup
+from bomlens.operators.groups import group_limit, large_groups
+from bomlens.operators.joins import drop_matching, keep_matching, lookup
+from bomlens.schemas import LOAD_ORDER
 from bomlens.workspace import materialize
 
 # monotonically_increasing_id() keeps the partition above this many bits and the position below.
@@ -18,22 +21,49 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     """Number all rows from 1 in the given order, which should have no ties.
 
     A range sort makes consecutive runs, which are stored so that their bounds can't move. A row's
-    number is its place in its run plus the sizes of the runs before: one count per partition is all
-    that is collected.
+    number is its place in its run plus the sizes of the runs before.
     """
     runs = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()), "sorted")
-    run = F.shiftright(name, _POSITION_BITS).cast("int")
-    sizes = dict(runs.groupBy(run).count().collect())
-    starts = [1]
-    for index in range(max(sizes, default=0)):
-        starts.append(starts[-1] + sizes.get(index, 0))
-    start = F.from_json(F.lit(str(starts)), "array<bigint>")[run]
-    return runs.withColumn(name, start + F.col(name) % (1 << _POSITION_BITS))
-
-
-def number_rows_within(rows: DataFrame, group: str, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number the rows of each non-null group from 1. A large group is sorted by many tasks."""
-    numbered = number_rows(rows, [group, *order], name)
-    firsts = numbered.groupBy(group).agg(F.min(name).alias("group_start"))
-    place = F.col(name) - F.col("group_start") + 1
-    return lookup(numbered, firsts, [group]).withColumn(name, place).drop("group_start")
+    before = _sum_of_earlier_runs(runs, F.shiftright(name, _POSITION_BITS).cast("int"), F.lit(1))
+    return runs.withColumn(name, before + F.col(name) % (1 << _POSITION_BITS) + 1)
+
+
+def number_lines(lines: DataFrame, first_by: str, restart: bool = False) -> DataFrame:
+    """Add `line_no`, from 1, by a column and then load order; with `restart`, anew for each of its values.
+
+    Only the sizes of blocks, each some adjacent rows of one workbook, are sorted and added up. The
+    lines themselves are shuffled once, to meet their block's offset and be numbered within it.
+    """
+    *workbook, row = LOAD_ORDER
+    block = [first_by, *workbook, "row_range"]
+    ranged = lines.withColumn("row_range", F.expr(f"{row} div {group_limit(lines.sparkSession)}"))
+    sizes = ranged.groupBy(*block).count().orderBy(*block)
+    runs = materialize(sizes.withColumn("run", F.spark_partition_id()), "blocks")
+    within_run = F.sum("count").over(Window.partitionBy("run").orderBy(*block)) - F.col("count")
+    offset = _sum_of_earlier_runs(runs, F.col("run"), F.col("count")) + within_run
+    offsets = runs.select(*block, offset.alias("offset"))
+    if restart:
+        starts = offsets.groupBy(first_by).agg(F.min("offset").alias("start"))
+        offsets = lookup(offsets, starts, [first_by]).selectExpr(*block, "offset - start AS offset")
+    line_no = F.col("offset") + F.row_number().over(Window.partitionBy(*block).orderBy(row))
+    return ranged.join(offsets, block).select(*lines.columns, line_no.alias("line_no"))
+
+
+def number_lines_per_file(lines: DataFrame) -> DataFrame:
+    """Add `line_no`, from 1 in load order within each file. A file's lines come out together.
+
+    Files above the group limit are numbered, and come out, block by block.
+    """
+    in_file = F.row_number().over(Window.partitionBy("source_file").orderBy(*LOAD_ORDER)).cast("long")
+    large = large_groups(lines, "source_file")
+    if large.isEmpty():
+        return lines.withColumn("line_no", in_file)
+    ordinary = drop_matching(lines, large).withColumn("line_no", in_file)
+    return ordinary.unionByName(number_lines(keep_matching(lines, large), "source_file", restart=True))
+
+
+def _sum_of_earlier_runs(runs: DataFrame, run: Column, amount: Column) -> Column:
+    """For each row, the amount in all runs before its own. One number per partition is collected."""
+    sums = dict(runs.groupBy(run).agg(F.sum(amount)).collect())
+    earlier = accumulate((sums.get(index, 0) for index in range(max(sums, default=0))), initial=0)
+    return F.from_json(F.lit(str(list(earlier))), "array<bigint>")[run]

@@ -59,6 +59,6 @@ def top_files(lines: DataFrame, count: int) -> DataFrame:
 
 
 def min_frequency_items(lines: DataFrame, ratio: float) -> DataFrame:
-    """The lines of the pairs whose number of lines is at least `ratio` times the number of files."""
+    """The pairs whose number of lines is at least `ratio` times the number of files."""
     frequent = lines.groupBy(*PAIR).count().where(F.col("count") >= ratio * count_baskets(lines))
-    return keep_matching(lines, frequent.select(*PAIR))
+    return frequent.select(*PAIR)

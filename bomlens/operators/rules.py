@@ -7,13 +7,23 @@ confidence n(A, B) / n(A) and lift confidence / (n(B) / N). Nothing is rounded.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bomlens.operators.baskets import candidate_items, count_baskets, item_lines, least_count, sample_baskets
+from bomlens.operators.baskets import (
+    basket_members,
+    candidate_items,
+    count_baskets,
+    item_columns,
+    least_count,
+    sample_baskets,
+    with_ids_of,
+)
 from bomlens.operators.connected import both_ways
 from bomlens.operators.cooccurrence import count_together
+from bomlens.operators.few_baskets import FEW_BASKETS, FewBaskets
 from bomlens.operators.implication import implied_couples, recurring_items
 from bomlens.operators.joins import lookup
 from bomlens.schemas import PAIR
@@ -25,28 +35,42 @@ THEN_PAIR = ("then_component", "then_material")
 RULE_SCORES = ("support", "confidence", "lift")
 
 
-def pair_rules(lines: DataFrame, limits: RuleLimits = HISTORY_RULES, baskets: int | None = None) -> DataFrame:
-    """Every one-to-one rule within the limits. Pass the number of `baskets` if it is known.
+def pair_rules(
+    lines: DataFrame, limits: RuleLimits = HISTORY_RULES, item: Sequence[str] = PAIR, baskets: int | None = None
+) -> DataFrame:
+    """Every one-to-one rule within the limits, with the `item` columns prefixed `if_` and `then_`.
 
     Only couples are counted, so unlike filtering the rules of all frequent sets this never takes
-    exponential time, not even when there are so few baskets that every subset of one is frequent.
+    exponential time. Pass the number of `baskets` if it is known.
     """
     baskets = count_baskets(lines) if baskets is None else baskets
-    min_baskets = least_count(limits.min_support, baskets)
-    items = candidate_items(lines, min_baskets)
-    together = count_together(item_lines(lines, items), items.count())
-    couples, counted = split_item_counts(together.where(F.col("basket_count") >= min_baskets), items)
-    return _scored_rules(couples, counted, baskets, limits.min_confidence)
+    members = basket_members(lines, item)
+    if baskets <= FEW_BASKETS:
+        couples = FewBaskets(members, limits).couples()
+    else:
+        min_baskets = least_count(limits.min_support, baskets)
+        items = candidate_items(members, min_baskets)
+        together = count_together(with_ids_of(members, items), items.count())
+        couples = name_couples(*split_item_counts(together.where(F.col("basket_count") >= min_baskets), items))
+    return _scored_rules(couples, baskets, limits.min_confidence)
+
+
+def count_pair_rules(lines: DataFrame, limits: RuleLimits = HISTORY_RULES) -> DataFrame:
+    """One row with the `count` of `pair_rules`. For a few large baskets this is far cheaper than the rules."""
+    baskets = count_baskets(lines)
+    if baskets <= FEW_BASKETS:
+        return FewBaskets(basket_members(lines), limits).count()
+    return pair_rules(lines, limits, baskets=baskets).groupBy().count()
 
 
 def rare_pair_rules(
     lines: DataFrame, threshold: float = RARITY_THRESHOLD, min_baskets: int = 3, min_confidence: float = 0.8
 ) -> DataFrame:
     """The confident rules between items that are each in a smaller share of baskets than `threshold`."""
-    baskets = count_baskets(lines)
-    items = recurring_items(lines, min_baskets, max_baskets=least_count(threshold, baskets) - 1)
-    couples = implied_couples(lines, items, min_baskets, min_confidence)
-    return _scored_rules(couples, items, baskets, min_confidence).drop("support")
+    baskets, members = count_baskets(lines), basket_members(lines)
+    items = recurring_items(members, min_baskets, max_baskets=least_count(threshold, baskets) - 1)
+    couples = name_couples(implied_couples(members, items, min_baskets, min_confidence), items)
+    return _scored_rules(couples, baskets, min_confidence).drop("support")
 
 
 def sampled_pair_rules(
@@ -62,7 +86,7 @@ def sampled_pair_rules(
     if needed < baskets:
         lines = materialize(sample_baskets(lines.select("source_file", *PAIR), needed / baskets), "sample")
         baskets = count_baskets(lines)
-    return pair_rules(lines, limits, baskets).select(
+    return pair_rules(lines, limits, baskets=baskets).select(
         *IF_PAIR,
         *THEN_PAIR,
         F.col("support").alias("est_support"),
@@ -89,23 +113,19 @@ def split_item_counts(together: DataFrame, items: DataFrame) -> tuple[DataFrame,
 
 
 def name_couples(couples: DataFrame, items: DataFrame) -> DataFrame:
-    """Each couple in both directions, with the keys and basket counts of its `if_` and `then_` items."""
-    details = items.select("item_id", *PAIR, "item_baskets")
-    named = lookup(both_ways(couples), details.toDF("item_a", *IF_PAIR, "if_baskets"), ["item_a"])
-    return lookup(named, details.toDF("item_b", *THEN_PAIR, "then_baskets"), ["item_b"])
+    """Each couple in both directions, as `if_item` and `then_item` with their numbers of baskets."""
+    details = items.select("item_id", F.struct(*item_columns(items)), "item_baskets")
+    named = lookup(both_ways(couples), details.toDF("item_a", "if_item", "if_baskets"), ["item_a"])
+    return lookup(named, details.toDF("item_b", "then_item", "then_baskets"), ["item_b"])
 
 
-def _scored_rules(couples: DataFrame, items: DataFrame, baskets: int, min_confidence: float) -> DataFrame:
+def _scored_rules(couples: DataFrame, baskets: int, min_confidence: float) -> DataFrame:
+    parts = couples.schema["if_item"].dataType.names
     confidence = F.col("basket_count") / F.col("if_baskets")
-    return (
-        name_couples(couples, items)
-        .where(confidence >= min_confidence)
-        .select(
-            *IF_PAIR,
-            *THEN_PAIR,
-            "basket_count",
-            (F.col("basket_count") / baskets).alias("support"),
-            confidence.alias("confidence"),
-            (confidence / (F.col("then_baskets") / baskets)).alias("lift"),
-        )
+    return couples.where(confidence >= min_confidence).select(
+        *[F.col(f"{side}_item")[part].alias(f"{side}_{part}") for side in ("if", "then") for part in parts],
+        "basket_count",
+        (F.col("basket_count") / baskets).alias("support"),
+        confidence.alias("confidence"),
+        (confidence / (F.col("then_baskets") / baskets)).alias("lift"),
     )

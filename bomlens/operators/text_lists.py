@@ -2,36 +2,51 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# One cell holds at most 2 GiB, so this many ranges keep the pieces of any possible list small.
-_RANGES = 32
-
+from bomlens.operators.joins import flag_matching, keep_matching
 
-def range_bounds(values: DataFrame) -> list[str]:
-    """Texts that cut the distinct values of a one-column table into ranges of similar size."""
-    picked = values.distinct().orderBy(F.xxhash64(*values.columns)).limit(_RANGES - 1)
-    return sorted(row[0] for row in picked.collect())
+# One cell holds at most 2 GiB, so this many ranges keep the pieces of any possible list small.
+_RANGES = 64
 
 
-def join_sorted(
-    rows: DataFrame, keys: Sequence[str], text: str, separator: str, bounds: Sequence[str], *amounts: str
+def list_distinct(
+    rows: DataFrame, large: DataFrame, entry: Sequence[str], separator: str, **reducers: Callable[[str], Column]
 ) -> DataFrame:
-    """Per group, every value of column `text` in code point order, joined into one; `amounts` are summed.
+    """Per group, the number of distinct `entries` and their `listing`, joined in code point order.
 
-    A group is never gathered and sorted as a whole. Each range between two `bounds` is sorted and
-    joined by a task of its own, and the last step only strings together those few finished pieces.
-    The bounds affect the balance, never the result.
+    An entry is written as the first of its columns; further ones only keep equal texts apart. Each
+    of `reducers`, such as `sum` or `min`, is applied to the column of its name and then to its own results.
+
+    `large` is a stored table whose columns are the grouping keys and whose rows are the groups too
+    large to gather in one task. Those are cut into ranges of text, each sorted and joined by a task
+    of its own, so that the last step only strings together a few finished pieces.
     """
-    sums = [F.sum(amount).alias(amount) for amount in amounts]
-    pieces = rows.groupBy(*keys, _range_of(F.col(text), bounds).alias("range_no")).agg(
-        F.array_join(F.sort_array(F.collect_list(text)), separator).alias(text), *sums
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("range_no", text)))[text]
-    return pieces.groupBy(*keys).agg(F.array_join(in_order, separator).alias(text), *sums)
+    keys, text = large.columns, entry[0]
+    reduced = [reducer(name).alias(name) for name, reducer in reducers.items()]
+    gathered = F.collect_set(text) if len(entry) == 1 else F.collect_set(F.struct(*entry))[text]
+    listed = F.size(gathered).cast("long").alias("entries"), _joined(F.sort_array(gathered), separator)
+    if large.isEmpty():
+        return rows.groupBy(*keys).agg(*listed, *reduced)
+
+    bounds = _range_bounds(keep_matching(rows, large).select(text))
+    range_no = F.when(F.col("is_large"), _range_of(F.col(text), bounds)).alias("range_no")
+    pieces = flag_matching(rows, large, "is_large").groupBy(*keys, range_no).agg(*listed, *reduced)
+    in_order = F.sort_array(F.collect_list(F.struct("range_no", "listing")))["listing"]
+    return pieces.groupBy(*keys).agg(F.sum("entries").alias("entries"), _joined(in_order, separator), *reduced)
+
+
+def _joined(texts: Column, separator: str) -> Column:
+    return F.array_join(texts, separator).alias("listing")
+
+
+def _range_bounds(values: DataFrame) -> list[str]:
+    """A few distinct values, drawn by their hashes. They affect the balance of the ranges, never the result."""
+    drawn = values.distinct().orderBy(F.xxhash64(*values.columns)).limit(_RANGES - 1)
+    return sorted(row[0] for row in drawn.collect())
 
 
 def _range_of(value: Column, bounds: Sequence[str], first: int = 0) -> Column:

@@ -6,32 +6,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bomlens.functions.labels import is_incoming
-from bomlens.operators.classify import first_line_per_pair
-from bomlens.operators.joins import drop_matching
-from bomlens.operators.numbering import number_rows
-from bomlens.operators.text_lists import join_sorted, range_bounds
+from bomlens.operators.groups import group_limit
+from bomlens.operators.joins import flag_matching
+from bomlens.operators.numbering import number_lines, number_rows
+from bomlens.operators.text_lists import list_distinct
 from bomlens.schemas import LOAD_ORDER, PAIR
 
 _SCORED_PAIR = (*PAIR, "file_occurrence", "support", "confidence")
 
 
-def pair_source_files(lines: DataFrame) -> DataFrame:
-    """Each pair's distinct file names, sorted and joined into `source_files`."""
-    uses = lines.select(*PAIR, F.col("source_file").alias("source_files"))
-    return join_sorted(uses.distinct(), PAIR, "source_files", ", ", range_bounds(uses.select("source_files")))
+def pairs_in_more_files(metrics: DataFrame, limit: int) -> DataFrame:
+    """The pairs that more than `limit` files use."""
+    return metrics.where(F.col("file_occurrence") > limit).select(*PAIR)
 
 
-def pair_catalog(lines: DataFrame, labelled: DataFrame, unlisted: DataFrame | None = None) -> DataFrame:
-    """The pairs of `label_pairs` with their files and first description. New pairs are highlighted.
+def pair_catalog(lines: DataFrame, labelled: DataFrame, max_listed_files: int | None = None) -> DataFrame:
+    """The pairs of `label_pairs` with their sorted files and first description. New pairs are highlighted.
 
-    Pairs in `unlisted` get a null `source_files`, for when a list would outgrow a cell and is looked
-    up in `where_used` instead.
+    Lists are whole by default. As a cell can't exceed 2 GiB, pairs in more than `max_listed_files`
+    can be given a null `source_files` instead, and be looked up in `where_used`.
     """
-    firsts = first_line_per_pair(lines.select(*PAIR, *LOAD_ORDER, "description"))
-    files = pair_source_files(lines if unlisted is None else drop_matching(lines, unlisted))
-    described = firsts.join(labelled, list(PAIR)).join(files, list(PAIR), "left")
-    highlight = F.col("is_new").alias("highlight")
-    return described.select(*_SCORED_PAIR, "source_files", "description", "critical_flag", "status", highlight)
+    uses = lines.select(*PAIR, "source_file", F.struct(*LOAD_ORDER, "description").alias("first_line"))
+    if max_listed_files is not None:
+        uses = flag_matching(uses, pairs_in_more_files(labelled, max_listed_files), "is_unlisted")
+        uses = uses.withColumn("source_file", F.when(~F.col("is_unlisted"), F.col("source_file")))
+    large = pairs_in_more_files(labelled, group_limit(lines.sparkSession))
+    described = list_distinct(uses, large, ["source_file"], ", ", first_line=F.min)
+    return described.join(labelled, list(PAIR)).select(
+        *_SCORED_PAIR,
+        F.when(F.col("entries") > 0, F.col("listing")).alias("source_files"),
+        "first_line.description",
+        "critical_flag",
+        "status",
+        F.col("is_new").alias("highlight"),
+    )
 
 
 def new_pairs_report(catalog: DataFrame) -> DataFrame:
@@ -48,7 +56,7 @@ def priority_report(metrics: DataFrame) -> DataFrame:
 
 def line_ledger(lines: DataFrame) -> DataFrame:
     """Every line with a running number: the history in load order, then the highlighted delivery."""
-    numbered = number_rows(lines.withColumn("highlight", is_incoming()), ["highlight", *LOAD_ORDER], "line_no")
+    numbered = number_lines(lines.withColumn("highlight", is_incoming()), first_by="highlight")
     return numbered.select("line_no", *PAIR, "description", "source_file", "source_type", "highlight")
 
 

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bomlens.functions.labels import is_incoming, round_metric
-from bomlens.operators.baskets import candidate_items, count_baskets, item_lines, least_count
+from bomlens.operators.baskets import basket_members, candidate_items, count_baskets, least_count, with_ids_of
 from bomlens.operators.connected import both_ways, connected_groups
 from bomlens.operators.cooccurrence import count_together
 from bomlens.operators.implication import implied_couples, recurring_items
 from bomlens.operators.joins import flag_matching, lookup
-from bomlens.operators.rules import IF_PAIR, THEN_PAIR, name_couples, split_item_counts
+from bomlens.operators.rules import name_couples, split_item_counts
 from bomlens.schemas import PAIR
 from bomlens.settings import RARITY_THRESHOLD
 from bomlens.workspace import materialize
@@ -23,8 +23,8 @@ _ROUNDING_MARGIN = 1e-5
 def rare_combinations(lines: DataFrame, threshold: float = RARITY_THRESHOLD) -> DataFrame:
     """Each two common pairs that share files, but rarely; `is_new` if they never did in the history."""
     files = count_baskets(lines)
-    items = candidate_items(lines, least_count(threshold - _ROUNDING_MARGIN, files))
-    members = materialize(item_lines(lines, items).select("source_file", "source_type", "item_id"), "members")
+    items = candidate_items(basket_members(lines), least_count(threshold - _ROUNDING_MARGIN, files))
+    members = materialize(with_ids_of(lines, items).select("source_file", "source_type", "item_id"), "members")
     item_count = items.count()
     in_history = count_together(members.where(~is_incoming()), item_count).drop("basket_count")
     together = flag_matching(count_together(members, item_count), in_history, "in_history")
@@ -33,20 +33,24 @@ def rare_combinations(lines: DataFrame, threshold: float = RARITY_THRESHOLD) ->
     support = round_metric(shared / files)
     both_common = round_metric(F.least(files_a, files_b) / files) >= threshold
     lift = shared * float(files) / (files_a.cast("double") * files_b)
-    return (
-        name_couples(*split_item_counts(together, items))
-        .where(both_common & (support < threshold) & (F.array(*IF_PAIR) < F.array(*THEN_PAIR)))
-        .select(*IF_PAIR, *THEN_PAIR, shared, support, lift, ~F.col("in_history"))
-        .toDF("component_a", "material_a", "component_b", "material_b", "shared_files", "support", "lift", "is_new")
+    couples = name_couples(*split_item_counts(together, items)).where(F.col("if_item") < F.col("then_item"))
+    return couples.where(both_common & (support < threshold)).select(
+        *[F.col("if_item")[key].alias(f"{key}_a") for key in PAIR],
+        *[F.col("then_item")[key].alias(f"{key}_b") for key in PAIR],
+        shared.alias("shared_files"),
+        support.alias("support"),
+        lift.alias("lift"),
+        (~F.col("in_history")).alias("is_new"),
     )
 
 
 def item_kits(lines: DataFrame, min_baskets: int = 3, min_confidence: float = 0.8) -> DataFrame:
     """Group pairs that imply each other, directly or through a chain. A kit is named after its smallest."""
-    items = recurring_items(lines, min_baskets)
-    links = materialize(implied_couples(lines, items, min_baskets, min_confidence, mutual=True), "links")
+    members = basket_members(lines)
+    items = recurring_items(members, min_baskets)
+    links = materialize(implied_couples(members, items, min_baskets, min_confidence, mutual=True), "links")
     degrees = both_ways(links).groupBy(F.col("item_a").alias("item_id")).agg(F.count("*").alias("links"))
-    members = materialize(connected_groups(links).join(degrees, "item_id").join(items, "item_id"), "kit-items")
-    kits = members.groupBy("group_id").agg(F.min(F.struct(*PAIR)).alias("kit"), F.count("*").alias("kit_size"))
+    grouped = materialize(connected_groups(links).join(degrees, "item_id").join(items, "item_id"), "kit-items")
+    kits = grouped.groupBy("group_id").agg(F.min(F.struct(*PAIR)).alias("kit"), F.count("*").alias("kit_size"))
     names = [F.col("kit")[key].alias(f"kit_{key}") for key in PAIR]
-    return lookup(members, kits, ["group_id"]).select(*PAIR, *names, "kit_size", "links")
+    return lookup(grouped, kits, ["group_id"]).select(*PAIR, *names, "kit_size", "links")

@@ -94,7 +94,7 @@ def top_quantile_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prune_for_mining(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of busy components, materials, files and pairs, each with its status."""
-    pruned = MiningRun(Dataset(spark, data_dir).lines(), _ALL_FILES).pruned_lines()
+    pruned = MiningRun(Dataset(spark, data_dir).lines(), _ALL_FILES).pruned_lines
     return pruned.select("file_seq", "row_seq", "source_file", *PAIR, "status")
 
 

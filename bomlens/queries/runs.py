@@ -19,7 +19,6 @@ from bomlens.operators.clean import split_sides
 from bomlens.queries.dataset import Dataset
 from bomlens.queries.loading import TABLE_LINE
 from bomlens.schemas import PAIR
-from bomlens.sources import filesystem
 from bomlens.sources.critical import load_critical_items
 from bomlens.sources.history import ABSORB_ALL, ABSORB_NOVEL, History, save_snapshot
 from bomlens.sources.sinks import ReportFolder
@@ -50,8 +49,8 @@ def command_line_run(spark: SparkSession, data_dir: str, threshold: float = 0.01
     options = ["--threshold", str(threshold), "--absorb", ABSORB_ALL, "--quiet"]
     if status := cli.main(["compare", *inputs, "--output", output, *options], spark):
         raise InputError(f"the comparison ended with status {status}")
-    names = [name for name in filesystem.list_names(spark, output) if name != "history"]
-    reports = {name: spark.read.parquet(f"{output}/{name}") for name in names}
+    folder = ReportFolder(spark, output)
+    reports = {name: spark.read.parquet(folder.location(name)) for name in folder.names()}
     return count_tables(reports | {"history": History(spark, f"{output}/history").read()})
 
 

@@ -14,6 +14,7 @@ _ALWAYS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_LOCAL_JVM = "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
 
 
 def get_session(settings: dict[str, str] | None = None) -> SparkSession:
@@ -29,8 +30,11 @@ def local_session(
     local = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": _LOCAL_JVM,
         "spark.ui.showConsoleProgress": "false",
         "spark.buffer.pageSize": "2m",
+        "spark.shuffle.sort.bypassMergeThreshold": "0",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "256k",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",

@@ -15,6 +15,25 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+class TemporaryFolder:
+    """A new, uniquely named folder in `parent`. It goes when the application ends, or earlier by `remove`."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self._path = f"{parent.rstrip('/')}/bomlens-{uuid.uuid4().hex}"
+        self._system, self._location = _locate(spark, self._path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def new_path(self, purpose: str) -> str:
+        """An unused path in this folder."""
+        return f"{self._path}/{purpose}-{uuid.uuid4().hex}"
+
+    def remove(self) -> None:
+        """Remove this folder, which is the only one that this object made."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     system, location = _locate(spark, path)
@@ -29,13 +48,10 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a uniquely named folder in `parent`. That new folder is removed when the application ends."""
-    path = f"{parent.rstrip('/')}/bomlens-{uuid.uuid4().hex}"
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder and its parents, unless they exist."""
     system, location = _locate(spark, path)
     system.mkdirs(location)
-    system.deleteOnExit(location)
-    return path
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bomlens.errors import InputError
 from bomlens.operators.classify import novel_lines
-from bomlens.operators.numbering import number_rows_within
-from bomlens.schemas import LINES, LOAD_ORDER, LONG, schema_of
+from bomlens.operators.numbering import number_lines_per_file
+from bomlens.schemas import LINES, LONG, schema_of
 from bomlens.sources.journal import Journal
 
 ABSORB_ALL, ABSORB_NOVEL = "all", "novel"
@@ -42,12 +42,12 @@ class History(Journal):
 
 
 def save_snapshot(lines: DataFrame, path: str) -> None:
-    """Save lines as a new history at `path`, ordered by file and numbered within each.
+    """Save lines as a new history at `path`, grouped by file and numbered within each.
 
-    This also compacts a history of many parts. Tasks write ranges of file names, so there are no
-    tiny files and a very large BOM is shared between tasks.
+    This also compacts a history of many parts. Many BOMs share a Parquet file, so there are no tiny
+    files, and a very large BOM is shared between tasks.
     """
     snapshot = History(lines.sparkSession, path, numbered=True)
     if snapshot.names():
         raise InputError(f"{path} already holds a history; a snapshot needs a new place")
-    snapshot.append("snapshot", number_rows_within(lines, "source_file", LOAD_ORDER, "line_no"))
+    snapshot.append("snapshot", number_lines_per_file(lines))

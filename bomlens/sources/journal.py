@@ -30,13 +30,14 @@ class Journal:
     Each attempt at a part goes to a fresh folder and counts once Spark has marked it `_SUCCESS`.
     Nothing is renamed, overwritten or removed, so a stop at any moment leaves the earlier parts
     intact, on object stores too. A table whose parts are whole versions is read with `latest`.
-    There must be one writer at a time.
+    Parts that are written at the same time have no order among them, so use one writer where it matters.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self._finished: set[str] = set()
 
     def names(self) -> list[str]:
         """The finished parts, oldest first."""
@@ -74,10 +75,15 @@ class Journal:
         finished = {}
         for folder in filesystem.list_names(self.spark, self.path):
             match = _PART_FOLDER.fullmatch(folder)
-            if match and filesystem.exists(self.spark, f"{self.path}/{folder}/_SUCCESS"):
+            if match and self._is_finished(folder):
                 finished.setdefault(match[1], f"{self.path}/{folder}")
         return finished
 
+    def _is_finished(self, folder: str) -> bool:
+        if folder not in self._finished and filesystem.exists(self.spark, f"{self.path}/{folder}/_SUCCESS"):
+            self._finished.add(folder)
+        return folder in self._finished
+
     def _read(self, folders: Iterable[str]) -> DataFrame:
         paths = list(folders)
         if not paths:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from bomlens.errors import InputError
+from bomlens.sources import filesystem
 from bomlens.tasks import side_by_side
 
 FORMATS = ("parquet", "csv")
@@ -23,17 +24,31 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# A sorted table goes by those of these columns that it has.
+_READING_ORDER = ("priority_rank", "line_no", "component", "material", "source_file")
+# Holds one entry for each table that was written here, and that may therefore be replaced.
+_OWN_TABLES = "_own_tables"
 
 
 class ReportFolder:
-    """A folder with one subfolder per table. Writing a table replaces that table and nothing else."""
+    """A folder with one subfolder per table.
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet") -> None:
+    Writing a table replaces an earlier edition that was written the same way. Anything else found
+    under that name is left alone, and the write fails.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet", sort: bool = False) -> None:
+        """With `sort`, the files of a table hold its rows in reading order, at the price of a shuffle."""
         if file_format not in FORMATS:
             raise InputError(f"the format must be one of {', '.join(FORMATS)}, not {file_format}")
         self.spark = spark
         self.path = path.rstrip("/")
         self.file_format = file_format
+        self.sort = sort
+
+    def names(self) -> list[str]:
+        """The tables that have been written here."""
+        return filesystem.list_names(self.spark, f"{self.path}/{_OWN_TABLES}")
 
     def location(self, name: str) -> str:
         """Where the table of this name lies."""
@@ -43,6 +58,9 @@ class ReportFolder:
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Write one table and return it as stored."""
+        self._claim(name)
+        if self.sort and (order := [column for column in _READING_ORDER if column in rows.columns]):
+            rows = rows.orderBy(*order)
         options = _CSV_DIALECT if self.file_format == "csv" else {}
         rows.write.save(self.location(name), format=self.file_format, mode="overwrite", **options)
         return self.read(name, rows.schema)
@@ -61,3 +79,9 @@ class ReportFolder:
         # marker for null is a text that no cell holds.
         strictly = {"nullValue": uuid.uuid4().hex, "mode": "FAILFAST", "enforceSchema": False}
         return reader.options(**_CSV_DIALECT, **strictly).csv(self.location(name), multiLine=True)
+
+    def _claim(self, name: str) -> None:
+        location, claim = self.location(name), f"{self.path}/{_OWN_TABLES}/{name}"
+        if filesystem.exists(self.spark, location) and not filesystem.exists(self.spark, claim):
+            raise InputError(f"{location} exists and is not an earlier report, so it won't be replaced")
+        filesystem.make_folder(self.spark, claim)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,10 +15,11 @@ from bomlens.operators.increments import COUNT_GAINS, file_count_gains
 from bomlens.operators.joins import drop_matching, lookup
 from bomlens.operators.metrics import SCORE_LEVELS, FileCounts, group_levels, score_columns
 from bomlens.schemas import DOUBLE, LOAD_ORDER, LONG, PAIR, TEXT, schema_of
-from bomlens.settings import RARITY_THRESHOLD
-from bomlens.sources.history import History
+from bomlens.settings import RARITY_THRESHOLD, require_share
+from bomlens.sources.history import ABSORB_ALL, History, require_policy
 from bomlens.sources.journal import Journal
 from bomlens.streaming.inbox import IncrementJob
+from bomlens.tasks import side_by_side
 from bomlens.workspace import materialize
 
 _REPORT = schema_of(
@@ -34,38 +38,61 @@ _REPORT = schema_of(
 class DeliveryConsumer(IncrementJob):
     """Follows a stream of raw lines in which each `batch_seq` is one delivery.
 
-    A delivery's pairs are scored over it and all before it, and its report is never changed again.
+    A delivery's pairs are scored over it and the history, and its report is never changed again.
     Deliveries must be posted whole and in ascending order; several may be waiting at once. Lines that
     come after their delivery's report are absorbed, and count in later reports. If the history is
     empty, the first delivery starts it and gets no report.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, critical: DataFrame, threshold: float = RARITY_THRESHOLD
+        self,
+        spark: SparkSession,
+        path: str,
+        critical: DataFrame,
+        threshold: float = RARITY_THRESHOLD,
+        policy: str = ABSORB_ALL,
     ) -> None:
         super().__init__(spark, path)
+        require_share("the rarity threshold", threshold)
+        require_policy(policy)
         self.critical = critical
         self.threshold = threshold
+        self.policy = policy
         self.history = History(spark, f"{self.path}/history")
         self.reports = Journal(spark, f"{self.path}/reports", _REPORT)
         self._gains = Journal(spark, f"{self.path}/counts", COUNT_GAINS)
 
     def take_in(self, rows: DataFrame, increment: str) -> None:
-        batches = sorted(row.batch_seq for row in rows.select("batch_seq").distinct().collect())
-        if not batches:
+        copies = rows.groupBy("batch_seq", "file_seq", "row_seq").count()
+        times_posted = dict(copies.groupBy("batch_seq").max("count").collect())
+        if not times_posted:
             return
-        earlier = self.history.read(before=increment)
-        posted_before = earlier.where(F.col("batch_seq").between(batches[0], batches[-1])).select(*LOAD_ORDER)
-        lines = self.history.absorb(increment, drop_matching(clean_lines(rows).distinct(), posted_before))
+        lines = clean_lines(rows.distinct() if max(times_posted.values()) > 1 else rows)
+        batches = sorted(times_posted)
+        # When everything is absorbed, the history after each delivery is known beforehand, and a
+        # whole backlog can be labelled in one pass.
+        for step in [batches] if self.policy == ABSORB_ALL else [[batch] for batch in batches]:
+            self._consume(lines, step, part=f"{increment}-from-{step[0]}")
+
+    def _consume(self, arrived: DataFrame, batches: Sequence[int], part: str) -> None:
+        in_step = F.col("batch_seq").between(batches[0], batches[-1])
+        earlier = self.history.read(before=part)
+        lines = drop_matching(arrived.where(in_step), earlier.where(in_step).select(*LOAD_ORDER))
+        absorbed = self.history.absorb(part, lines, self.policy)
         self._count_new_parts()
 
-        starts_history = self.history.names()[0] == increment
+        if self.history.names()[0] == part:
+            batches = batches[1:]
         reported = self.reports.names()
-        waiting = [batch for batch in batches[starts_history:] if f"batch-{batch}" not in reported]
-        if waiting:
-            labelled = materialize(self._label(lines, increment).sortWithinPartitions("batch_seq"), "labels")
-            for batch in waiting:
-                self.reports.append(f"batch-{batch}", labelled.where(F.col("batch_seq") == batch))
+        waiting = [batch for batch in batches if f"batch-{batch}" not in reported]
+        if not waiting:
+            return
+        if self.policy == ABSORB_ALL:
+            counts = _running_counts(absorbed, self._gains.parts(part), self._gains.read(before=part))
+        else:
+            counts = _running_counts(lines, file_count_gains(lines, earlier), self._gains.read(before=part))
+        labelled = materialize(self._label(counts).sortWithinPartitions("batch_seq"), "labels")
+        side_by_side(self.spark, *[partial(self._write_report, labelled, batch) for batch in waiting])
 
     def _count_new_parts(self) -> None:
         """Bring the counts level with the history, which may also have been started by a batch job."""
@@ -75,9 +102,7 @@ class DeliveryConsumer(IncrementJob):
                 gains = file_count_gains(self.history.parts(part), self.history.read(before=part))
                 self._gains.append(part, gains)
 
-    def _label(self, lines: DataFrame, increment: str) -> DataFrame:
-        """Label all the increment's deliveries in one pass, each as if it had come alone."""
-        counts = FileCounts(materialize(self._running_counts(lines, increment), "running-counts"))
+    def _label(self, counts: FileCounts) -> DataFrame:
         pairs = counts.per(*PAIR).withColumnRenamed("files", "file_occurrence")
         components = counts.per("component").selectExpr("batch_seq", "component", "files AS component_total")
         totals = counts.per().selectExpr("batch_seq", "files AS all_files")
@@ -86,17 +111,22 @@ class DeliveryConsumer(IncrementJob):
         status = classify_status(F.col("is_new"), F.col("support"), self.threshold)
         return flag_critical(scored.withColumn("status", status), self.critical).select(*_REPORT.names)
 
-    def _running_counts(self, lines: DataFrame, increment: str) -> DataFrame:
-        """The file counts after each delivery, for the keys in it. A key's window has a row per delivery."""
-        before = self._gains.read(before=increment).withColumn("batch_seq", F.lit(None).cast(LONG))
-        present = group_levels(lines, SCORE_LEVELS, "batch_seq").agg(F.lit(0).cast(LONG).alias("files"))
-        so_far = F.sum("gain").over(Window.partitionBy(*PAIR).orderBy(F.asc_nulls_first("batch_seq")))
-        return (
-            before.unionByName(self._gains.parts(increment))
-            .unionByName(present)
-            .groupBy("batch_seq", *PAIR)
-            .agg(F.sum("files").alias("gain"))
-            .withColumn("files", so_far)
-            .where(F.col("batch_seq").isNotNull())
-            .select("batch_seq", *PAIR, "files", (F.col("files") == F.col("gain")).alias("is_new"))
-        )
+    def _write_report(self, labelled: DataFrame, batch: int) -> None:
+        self.reports.append(f"batch-{batch}", labelled.where(F.col("batch_seq") == batch))
+
+
+def _running_counts(lines: DataFrame, gains: DataFrame, earlier_gains: DataFrame) -> FileCounts:
+    """The file counts after each delivery, for the keys in it. A key's window has a row per delivery."""
+    present = group_levels(lines, SCORE_LEVELS, "batch_seq").agg(F.lit(0).cast(LONG).alias("files"))
+    so_far = F.sum("gain").over(Window.partitionBy(*PAIR).orderBy(F.asc_nulls_first("batch_seq")))
+    counts = (
+        earlier_gains.withColumn("batch_seq", F.lit(None).cast(LONG))
+        .unionByName(gains)
+        .unionByName(present)
+        .groupBy("batch_seq", *PAIR)
+        .agg(F.sum("files").alias("gain"))
+        .withColumn("files", so_far)
+        .where(F.col("batch_seq").isNotNull())
+        .select("batch_seq", *PAIR, "files", (F.col("files") == F.col("gain")).alias("is_new"))
+    )
+    return FileCounts(materialize(counts, "running-counts"))

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from bomlens.functions.labels import INCOMING
 from bomlens.sources import filesystem
 from bomlens.sources.archives import ZIP_PATTERN
+from bomlens.workspace import releasing_working_tables
 
 _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -90,4 +91,8 @@ class IncrementJob(StreamJob):
         """Process one increment. Calling this again with the same name changes nothing."""
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(lambda rows, number: self.take_in(rows, f"increment-{number}"))
+        return stream.writeStream.foreachBatch(self._process)
+
+    @releasing_working_tables()
+    def _process(self, rows: DataFrame, number: int) -> None:
+        self.take_in(rows, f"increment-{number}")

@@ -10,7 +10,7 @@ from bomlens.functions.members import has_bom_headers, is_workbook_path
 from bomlens.schemas import LONG, TEXT, schema_of
 from bomlens.sources.journal import Journal
 from bomlens.streaming.inbox import StreamJob
-from bomlens.workspace import materialize
+from bomlens.workspace import materialize, releasing_working_tables
 
 _COUNTS = schema_of(saved_month=TEXT, workbooks=LONG, unusable_workbooks=LONG, late_workbooks=LONG)
 
@@ -23,7 +23,7 @@ def intake_counts(members: DataFrame, deliveries: DataFrame) -> DataFrame:
     """
     calendar = deliveries.agg(F.collect_list(F.struct("batch_seq", "received_at"))).scalar()
     previous = F.array_max(F.filter("calendar", lambda entry: entry["batch_seq"] < F.col("batch_seq")))
-    month = F.coalesce(F.date_format("saved_at", "yyyy-MM"), F.lit("unknown"))
+    month = F.coalesce(F.substring_index(F.col("saved_at").cast("string"), "-", 2), F.lit("unknown"))
     return (
         members.where(is_workbook_path(F.col("member_path")))
         .withColumn("calendar", calendar)
@@ -52,6 +52,7 @@ class IntakeMonitor(StreamJob):
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return intake_counts(stream, self.deliveries).writeStream.outputMode("complete").foreachBatch(self._store)
 
+    @releasing_working_tables()
     def _store(self, counts: DataFrame, number: int) -> None:
         # Spark's state only advances when the counts are computed, also if their version exists already.
         self._versions.append(f"increment-{number}", materialize(counts, "intake"))

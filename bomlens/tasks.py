@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 import pyarrow as pa
@@ -15,6 +16,8 @@ import bomlens
 
 Batches = Iterator[pa.RecordBatch]
 
+_STEPS_AT_ONCE = 8
+
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType) -> DataFrame:
     """`mapInArrow`, with the code sent along so that executors need not have this package installed."""
@@ -25,9 +28,9 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once, so that one's last tasks don't leave the cluster idle.
 
-    The steps keep the caller's job group and tags. Returns their results in order, or raises the
-    first error once all have ended.
+    The steps keep the caller's job group, tags and context. Returns their results in order, or
+    raises the first error once all have ended.
     """
-    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    with ThreadPoolExecutor(max_workers=_STEPS_AT_ONCE) as pool:
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in started]

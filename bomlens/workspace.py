@@ -9,15 +9,18 @@ from __future__ import annotations
 
 import tempfile
 import threading
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bomlens.errors import InputError
-from bomlens.sources import filesystem
+from bomlens.sources.filesystem import TemporaryFolder
 
-_run_folders: dict[str, str] = {}
+_own_folders: dict[str, TemporaryFolder] = {}
 _lock = threading.Lock()
+_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("working_table_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,14 +38,36 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in this application's own working folder, which goes when the application ends."""
     parent = shared_folder(spark)
     with _lock:
-        if parent not in _run_folders:
-            _run_folders[parent] = filesystem.make_temporary_folder(spark, parent)
-    return f"{_run_folders[parent]}/{purpose}-{uuid.uuid4().hex}"
+        if parent not in _own_folders:
+            _own_folders[parent] = TemporaryFolder(spark, parent)
+    return _own_folders[parent].new_path(purpose)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute `rows` now, once, and return them as a table with no lineage."""
+    """Compute `rows` now, once, and return them as a working table with no lineage."""
     spark = rows.sparkSession
-    path = new_folder(spark, purpose)
+    if (made := _scope.get()) is None:
+        path = new_folder(spark, purpose)
+    else:
+        folder = TemporaryFolder(spark, shared_folder(spark))
+        made.append(folder)
+        path = folder.new_path(purpose)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def releasing_working_tables() -> Iterator[None]:
+    """Remove the working tables made within a block, or a decorated function, as soon as it ends.
+
+    This is for work whose results are all stored elsewhere by then, such as a job or one increment
+    of a stream. Without it, working tables last as long as the application.
+    """
+    made: list[TemporaryFolder] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            folder.remove()

@@ -9,13 +9,17 @@ from pyspark.sql import functions as F
 
 from bomlens.operators.classify import novel_lines
 from bomlens.operators.clean import split_sides
+from bomlens.operators.groups import GROUP_LIMIT_SETTING
 from bomlens.operators.joins import keep_matching, lookup
-from bomlens.operators.numbering import number_rows, number_rows_within
-from bomlens.operators.text_lists import join_sorted, range_bounds
-from bomlens.queries import reports
+from bomlens.operators.numbering import number_rows
+from bomlens.operators.rules import count_pair_rules
+from bomlens.operators.text_lists import list_distinct
+from bomlens.queries import reports, rules, runs
 from bomlens.queries.dataset import Dataset
 from bomlens.schemas import TEXT, schema_of
+from bomlens.settings import STATUS_RULES
 from bomlens.workspace import materialize
+from tests.brute_force import assert_matches_sql, bag
 from tests.builders import frame
 
 
@@ -60,19 +64,25 @@ def test_rows_are_numbered_across_many_partitions(spark, as_if_large, plan_of):
     assert "SinglePartition" not in plan_of(numbered)
 
 
-def test_a_large_group_is_numbered_without_a_window(spark, as_if_large, plan_of):
-    numbered = number_rows_within(lopsided(spark, 3000), "key", ["id"], "place")
-    assert all(row.place == (row.id // 3 + 1 if row.key == 0 else 1) for row in numbered.collect())
-    assert "Window" not in plan_of(numbered)
+@pytest.mark.parametrize(
+    "query", [reports.pair_catalog, reports.line_ledger, rules.build_baskets, runs.write_history_snapshot]
+)
+def test_splitting_large_groups_changes_no_result(spark, odd_dir, as_if_large, configure, query):
+    configure({GROUP_LIMIT_SETTING: "6"})
+    assert_matches_sql(query(spark, odd_dir), odd_dir, query.__name__)
+
+
+def test_the_rules_of_one_huge_basket_are_counted_without_being_formed(spark):
+    lines = spark.range(100_000).selectExpr("'BOM.xlsx' AS source_file", "string(id) AS component", "'M' AS material")
+    assert count_pair_rules(lines, STATUS_RULES).first()[0] == 100_000 * 99_999
 
 
 def test_a_list_joined_from_ranges_is_in_code_point_order(spark, as_if_large):
     draw = random.Random(4)
     texts = ["".join(draw.choices("B19a ,Ａ\U0001f600", k=draw.randrange(5))) for _ in range(2000)]
     rows = frame(spark, [("hot", text) for text in texts] + [("cold", "")], schema_of(key=TEXT, text=TEXT))
-    bounds = range_bounds(rows.select("text"))
-    assert len(bounds) > 10
-    assert dict(join_sorted(rows, ["key"], "text", "|", bounds).collect()) == {"hot": "|".join(sorted(texts)), "cold": ""}
+    listed = list_distinct(rows, frame(spark, [("hot",)], schema_of(key=TEXT)), ["text"], "|")
+    assert bag(listed) == bag([("hot", len(set(texts)), "|".join(sorted(set(texts)))), ("cold", 1, "")])
 
 
 def test_the_main_report_stays_native_and_pushes_its_filter_to_the_scan(spark, odd_dir, plan_of):
