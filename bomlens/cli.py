@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,12 +27,14 @@ from bomlens.sources.history import ABSORB_ALL, ABSORB_NOVEL, POLICIES, History
 from bomlens.sources.journal import require_part_name
 from bomlens.sources.sinks import FORMATS, ReportFolder
 from bomlens.sources.tables import read_files, read_table
+from bomlens.streaming.deliveries import DeliveryConsumer
+from bomlens.streaming.inbox import Inbox
 
 BAD_INPUT = 2
 
 Tables = dict[str, DataFrame]
 
-_INPUT_OPTIONS = ("lines", "archives", "history_zips", "delivery_zips", "critical")
+_INPUT_OPTIONS = ("lines", "archives", "history_zips", "delivery_zips", "inbox", "critical")
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -56,7 +58,7 @@ def _compare(spark: SparkSession, options: argparse.Namespace) -> Tables:
     written = compare_delivery(
         inputs.pop("lines"),
         critical,
-        ReportFolder(spark, options.output, options.format),
+        _reports(spark, options),
         history,
         options.threshold,
         options.absorb,
@@ -74,7 +76,7 @@ def _mine(spark: SparkSession, options: argparse.Namespace) -> Tables:
     written = mine_delivery(
         inputs.pop("lines"),
         critical,
-        ReportFolder(spark, options.output, options.format),
+        _reports(spark, options),
         history,
         mining,
         options.absorb,
@@ -86,7 +88,7 @@ def _mine(spark: SparkSession, options: argparse.Namespace) -> Tables:
 
 def _quick_rules(spark: SparkSession, options: argparse.Namespace) -> Tables:
     limits = settings.RuleLimits(options.min_support, options.min_confidence)
-    reports = ReportFolder(spark, options.output, options.format)
+    reports = _reports(spark, options)
     return quick_rules(_read_archives(spark, options), reports, options.max_files, limits, options.strict)
 
 
@@ -94,6 +96,26 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> Tables:
     return ingest_archives(_read_archives(spark, options), options.output, options.strict)._asdict()
 
 
+def _watch(spark: SparkSession, options: argparse.Namespace) -> Tables:
+    stream = Inbox(spark, options.inbox, schemas.RAW_LINES).stream()
+    job = DeliveryConsumer(spark, options.output, _read_critical(spark, options), options.threshold, options.absorb)
+    job.start(stream, options.every).awaitTermination()
+    return {"reports": job.reports.read(), "history": job.history.read()}
+
+
+def _reports(spark: SparkSession, options: argparse.Namespace) -> ReportFolder:
+    return ReportFolder(spark, options.output, options.format, options.sorted)
+
+
+def _read_critical(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    if not options.critical.lower().endswith(".xlsx"):
+        return critical_ids(read_table(spark, options.critical, schemas.CRITICAL_LIST))
+    workbook = read_files(spark, options.critical).withColumnRenamed("path", "file_path")
+    if workbook.isEmpty():
+        raise InputError(f"{options.critical} is empty")
+    return load_critical_items(workbook, options.critical_header, strict=True)
+
+
 def _check_paths(spark: SparkSession, options: argparse.Namespace) -> None:
     given = {name: path for name, path in vars(options).items() if path is not None}
     for name in (*_INPUT_OPTIONS, "output", "history"):
@@ -110,11 +132,7 @@ def _load_delivery(spark: SparkSession, options: argparse.Namespace) -> tuple[Hi
     if options.lines and (options.archives or options.history_zips or options.delivery_zips):
         raise InputError("--lines can't be combined with archives")
     history = History(spark, options.history or f"{options.output}/history")
-    if options.critical.lower().endswith(".xlsx"):
-        workbook = read_files(spark, options.critical).withColumnRenamed("path", "file_path")
-        critical = load_critical_items(workbook, options.critical_header, strict=True)
-    else:
-        critical = critical_ids(read_table(spark, options.critical, schemas.CRITICAL_LIST))
+    critical = _read_critical(spark, options)
     if options.lines:
         return history, critical, {"lines": clean_lines(read_table(spark, options.lines, schemas.RAW_LINES))}
     last_batch = history.read().agg(F.max("batch_seq")).first()[0] or 0
@@ -132,7 +150,9 @@ def _read_archives(spark: SparkSession, options: argparse.Namespace, delivery_ba
     return reduce(DataFrame.unionByName, [read_archive_files(spark, *side) for side in folders])
 
 
-class _Parser(argparse.ArgumentParser):
+class Parser(argparse.ArgumentParser):
+    """Reports bad arguments as an InputError, like all other bad input."""
+
     def error(self, message: str):
         raise InputError(f"{message} (see {self.prog} --help)")
 
@@ -146,58 +166,73 @@ def _file_limit(text: str) -> int | None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = _Parser(prog="bomlens", description=__doc__)
+    parser = Parser(prog="bomlens", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run, summary: str) -> argparse.ArgumentParser:
+    def command(name: str, summary: str, option_groups: Sequence[Callable], **defaults) -> None:
         added = commands.add_parser(
             name, help=summary, description=summary, formatter_class=argparse.ArgumentDefaultsHelpFormatter
         )
-        added.set_defaults(run=run)
-        _add_common_options(added, writes_reports=run is not _ingest)
-        return added
+        for add_options in (*option_groups, _output_options):
+            add_options(added.add_argument)
+        added.set_defaults(**defaults)
+
+    delivery = (_archive_options, _delivery_options, _labelling_options, _report_options)
+    command("compare", "label a delivery's pairs, then absorb it", delivery, run=_compare, absorb=ABSORB_NOVEL)
+    command("mine", "catalog all pairs, mine rules, then absorb the delivery", (*delivery, _mining_options), run=_mine)
+    quick = (_archive_options, _quick_rule_options, _report_options)
+    command("quick-rules", "mine rules from the first historical workbooks", quick, run=_quick_rules)
+    command("ingest", "turn zipped workbooks into a table of clean lines", [_archive_options], run=_ingest)
+    command("watch", "label and absorb the deliveries in an inbox", (_inbox_options, _labelling_options), run=_watch)
+    return parser
+
+
+def _archive_options(add: Callable) -> None:
+    add("--history-zips", metavar="PATH", help="ZIP file, or folder of them, with the earlier workbooks")
+    add("--delivery-zips", metavar="PATH", help="ZIP file, or folder of them, with the new workbooks")
+    add("--archives", metavar="TABLE", help="Parquet table with the archives of both sides as bytes")
+    add("--strict", action="store_true", help="fail on an unreadable file instead of setting it aside")
+
+
+def _delivery_options(add: Callable) -> None:
+    add("--lines", metavar="TABLE", help="Parquet table of decoded sheet rows, in place of archives")
+    add("--history", metavar="FOLDER", help="the stored history; in the output folder if not given")
+    add("--delivery-name", metavar="NAME", help="absorb the delivery under this name, not by its content")
+
+
+def _inbox_options(add: Callable) -> None:
+    add("--inbox", metavar="FOLDER", required=True, help="receives deliveries as Parquet files of sheet rows")
+    add("--every", metavar="INTERVAL", help="keep looking, say every '5 minutes'; else stop when caught up")
 
-    compare = command("compare", _compare, "label a delivery's pairs against the history, then absorb it")
-    _add_delivery_options(compare, ABSORB_NOVEL)
 
+def _labelling_options(add: Callable) -> None:
+    add("--critical", metavar="PATH", required=True, help="critical ids: an .xlsx workbook or a Parquet table")
+    add("--critical-header", metavar="TEXT", default=ID_HEADER, help="header of that workbook's id column")
+    add("--threshold", type=float, default=settings.RARITY_THRESHOLD, help="support below which a pair is rare")
+    add("--absorb", choices=POLICIES, default=ABSORB_ALL, help="absorb all lines, or those of unseen pairs")
+
+
+def _mining_options(add: Callable) -> None:
     defaults = settings.MiningSettings()
-    mine = command("mine", _mine, "catalog and rank all pairs, mine rules, then absorb the delivery")
-    _add_delivery_options(mine, ABSORB_ALL)
-    add = mine.add_argument
     add("--quantile", type=float, default=defaults.quantile, help="line-count quantile that values must reach")
     add("--max-files", type=_file_limit, default=defaults.max_files, help="largest files to mine, or 'all'")
     add("--min-support", type=float, help="least support of a rule; three times the threshold if not given")
     add("--min-confidence", type=float, default=defaults.rules.min_confidence, help="least confidence of a rule")
     add("--max-listed-files", type=_file_limit, help="move longer lists of files to a table where_used")
 
-    add = command("quick-rules", _quick_rules, "mine rules from the first historical workbooks").add_argument
+
+def _quick_rule_options(add: Callable) -> None:
     limits = settings.HISTORY_RULES
     add("--max-files", type=_file_limit, default=settings.QUICK_RULE_FILES, help="workbooks to read, or 'all'")
     add("--min-support", type=float, default=limits.min_support, help="least support of a rule")
     add("--min-confidence", type=float, default=limits.min_confidence, help="least confidence of a rule")
 
-    command("ingest", _ingest, "turn zipped workbooks into a table of clean lines")
-    return parser
 
+def _report_options(add: Callable) -> None:
+    add("--format", choices=FORMATS, default=FORMATS[0], help="format of the reports")
+    add("--sorted", action="store_true", help="write the reports' rows in reading order")
 
-def _add_common_options(parser: argparse.ArgumentParser, writes_reports: bool) -> None:
-    add = parser.add_argument
-    add("--history-zips", metavar="PATH", help="ZIP file, or folder of them, with the earlier workbooks")
-    add("--delivery-zips", metavar="PATH", help="ZIP file, or folder of them, with the new workbooks")
-    add("--archives", metavar="TABLE", help="Parquet table with the archives of both sides as bytes")
+
+def _output_options(add: Callable) -> None:
     add("--output", metavar="FOLDER", required=True, help="gets one subfolder per table")
-    if writes_reports:
-        add("--format", choices=FORMATS, default=FORMATS[0], help="format of the reports")
-    add("--strict", action="store_true", help="fail on an unreadable file instead of setting it aside")
     add("--quiet", action="store_true", help="don't list the tables written")
-
-
-def _add_delivery_options(parser: argparse.ArgumentParser, policy: str) -> None:
-    add = parser.add_argument
-    add("--lines", metavar="TABLE", help="Parquet table of decoded sheet rows, in place of archives")
-    add("--critical", metavar="PATH", required=True, help="critical ids: an .xlsx workbook or a Parquet table")
-    add("--critical-header", metavar="TEXT", default=ID_HEADER, help="header of that workbook's id column")
-    add("--history", metavar="FOLDER", help="the stored history; in the output folder if not given")
-    add("--delivery-name", metavar="NAME", help="absorb the delivery under this name, not by its content")
-    add("--threshold", type=float, default=settings.RARITY_THRESHOLD, help="support below which a pair is rare")
-    add("--absorb", choices=POLICIES, default=policy, help="absorb all lines, or those of unseen pairs")

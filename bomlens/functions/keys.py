@@ -10,6 +10,8 @@ DRAWING_CODE = r"KM\p{Nd}+"
 # Unicode white space, which ends at U+3000. It has the no-break spaces but not the zero-width ones.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
+_FILLER = r"[\p{Z}\p{Cc}\p{Cf}_-]"
+
 
 def strip(text: Column) -> Column:
     """Remove outer Unicode white space.
@@ -35,3 +37,13 @@ def extract_component_code(text: Column) -> Column:
     """
     code = F.regexp_substr(text, F.lit(DRAWING_CODE))
     return F.coalesce(code, normalize_key(F.substring_index(text, "/", 1)))
+
+
+def loose_component(component: Column) -> Column:
+    """A clean component reduced to its drawing code, or else freed of separators and invisible characters."""
+    return F.coalesce(F.regexp_substr(component, F.lit(DRAWING_CODE)), F.regexp_replace(component, _FILLER, ""))
+
+
+def loose_material(material: Column) -> Column:
+    """A clean material freed of separators and invisible characters. Decimal marks stay, as points."""
+    return F.translate(F.regexp_replace(material, _FILLER, ""), ",", ".")

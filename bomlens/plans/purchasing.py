@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bomlens.functions.aggregates import heaviest
-from bomlens.functions.keys import extract_component_code
+from bomlens.functions.keys import extract_component_code, loose_component, loose_material
 from bomlens.functions.labels import CRITICAL, NEW, NOT_RARE, RARE, is_incoming, round_metric
 from bomlens.operators.baskets import count_baskets
 from bomlens.operators.classify import flag_critical, pair_status, with_status
@@ -65,6 +65,40 @@ def new_pair_causes(lines: DataFrame) -> DataFrame:
     return new.select(*PAIR, cause.alias("cause"), "incoming_files", "usual_material", "usual_files")
 
 
+def misspelled_new_pairs(lines: DataFrame) -> DataFrame:
+    """New pairs that are probably a known pair typed differently, with the most used such pair.
+
+    A lower-case code keeps its suffix, and a stray space or dash makes another material. Both raise
+    a "New" that needs a correction in the workbook rather than a purchase.
+    """
+    keys = {"loose_component": loose_component(F.col("component")), "loose_material": loose_material(F.col("material"))}
+    pairs = count_files_by_side(lines, SUPPORT_LEVELS).per(*PAIR).withColumns(keys)
+    known = (
+        pairs.where(F.col("history_files") > 0)
+        .withColumn("pair", F.struct(*PAIR))
+        .groupBy(*keys)
+        .agg(heaviest("pair", "history_files").alias("known"), F.max("history_files").alias("known_files"))
+    )
+    matched = lookup(pairs.where(F.col("history_files") == 0), known, list(keys))
+    names = [F.col("known")[key].alias(f"known_{key}") for key in PAIR]
+    return matched.select(*PAIR, "incoming_files", *names, "known_files")
+
+
+def material_substitutions(lines: DataFrame, critical: DataFrame) -> DataFrame:
+    """Which materials the delivery uses in place of which, for components that never had them before.
+
+    One change of material across many components is one decision to follow up, not many new pairs.
+    """
+    swaps = new_pair_causes(lines).where(F.col("usual_material").isNotNull()).select(*PAIR, "usual_material")
+    swapped = lookup(lines.where(is_incoming()), flag_critical(swaps, critical), PAIR)
+    critical_component = F.when(F.col("critical_flag") == CRITICAL, F.col("component"))
+    return swapped.groupBy("usual_material", F.col("material").alias("new_material")).agg(
+        F.count_distinct("component").alias("components"),
+        F.count_distinct(critical_component).alias("critical_components"),
+        F.count_distinct("source_file").alias("incoming_files"),
+    )
+
+
 def critical_exposure(lines: DataFrame, critical: DataFrame, threshold: float = RARITY_THRESHOLD) -> DataFrame:
     """How widely each listed id is used. For an id that matches nothing, the component probably meant.
 

@@ -29,6 +29,17 @@ def new_pair_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     return purchasing.new_pair_causes(Dataset(spark, data_dir).lines())
 
 
+def misspelled_new_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New pairs that differ from a known pair only in how they were typed."""
+    return purchasing.misspelled_new_pairs(Dataset(spark, data_dir).lines())
+
+
+def material_substitutions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which materials the delivery brings in place of which, and for how many components."""
+    data = Dataset(spark, data_dir)
+    return purchasing.material_substitutions(data.lines(), data.critical())
+
+
 def critical_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How widely each critical component is used, and which listed ids match nothing."""
     data = Dataset(spark, data_dir)

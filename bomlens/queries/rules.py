@@ -54,6 +54,11 @@ def pair_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.pair_rules(_history(spark, data_dir))
 
 
+def historical_rules_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quick rule run's table, a component and the material it implies, over the whole history."""
+    return rules.short_form(pair_rules(spark, data_dir))
+
+
 def sampled_pair_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-to-one rules estimated from a random sample of whole BOMs."""
     return rules.sampled_pair_rules(_history(spark, data_dir))

@@ -163,8 +163,8 @@ def odd_archives() -> list[tuple]:
 def odd_tables() -> dict[str, list[tuple]]:
     """All tables, with blanks, repeats, names on both sides, and sides that don't follow the batches."""
     draw = random.Random(7)
-    components = ["KM1G01/A", "x-KM1", "km1g01/a", "KM２", "/x", "  ", "a_1", "A", "A__B", " bx-7 /rev", "\U0001f529"]
-    materials = [" steel\t", "STEEL", "cu_zn", "B__C", "C", "", "N/A", "straße", "​zinc", "Ａ", "\U0001f600", "007"]
+    components = ["KM1G01/A", "x-KM1", "km1g01/a", "KM２", "/x", "  ", "a_1", "A", "A__B", "\u00a0bx-7 /rev", "\U0001f529"]
+    materials = [" steel\t", "STEEL", "cu_zn", "B__C", "C", "", "N/A", "straße", "\u200bzinc", "Ａ", "\U0001f600", "007"]
     descriptions = ["", "Bolt", 'say "hi", \\ ok\r\n', " padded ", "x" * 5000, "Plate 2"]
     names = [f"B{number}.xlsx" for number in range(70)] + ["b9.xlsx", "Tür, 2.xlsx", ""]
     batches = [-2, 0, 3, 4, 9]
@@ -190,6 +190,7 @@ def odd_tables() -> dict[str, list[tuple]]:
             folder = draw.choice(["", "a/", "a/b/", "__MACOSX/"])
             members.append((file_seq, batch, f"z{batch % 2}.zip", folder + name, saved_at, headers))
     lines += bom(1, "dropped.xlsx", [("KM1", None)], batch=-7) + bom(2, "dropped.xlsx", [(None, "x")], batch=5)
+    lines += bom(4, "typos.xlsx", [("km414g01", "zinc"), ("KM300", "a-lu\u200b"), ("KM300", "tin")], 9, DELIVERY)
     members.append((3, 0, "z0.zip", "folder/", None, None))
     draw.shuffle(lines)
 

@@ -36,14 +36,14 @@ def test_component_codes(spark):
         "   ": "",
         "KM１２x": "KM１２",
         "straße": "STRASSE",
-        "\x1c a​　": "A​",
+        "\x1c\u00a0a\u200b\u3000": "A\u200b",
         None: None,
     }
     assert evaluate(spark, extract_component_code, cases) == list(cases.values())
 
 
 @settings(max_examples=10, deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from([*WHITE_SPACE, *"/kKM07٣~!ßǆŉi\x00\x7f​😀", "KM"])), min_size=40))
+@given(st.lists(st.lists(st.sampled_from([*WHITE_SPACE, *"/kKM07٣~!ßǆŉi\x00\x7f\u200b😀", "KM"])), min_size=40))
 def test_keys_are_cleaned_as_python_would(spark, pieces):
     texts = ["".join(piece) for piece in pieces]
     assert evaluate(spark, normalize_key, texts) == [brute_force.tidy(text) for text in texts]

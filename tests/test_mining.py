@@ -45,6 +45,23 @@ def test_one_to_one_rules_by_hand(spark):
     )
 
 
+@pytest.mark.parametrize("count", [1, 2, 6, 7, 120])
+def test_one_to_one_rules_for_few_baskets_and_many(spark, count):
+    baskets, limits = random_baskets(6, count), RuleLimits(0.2, 0.6)
+    counts = subset_counts(baskets, 2)
+    expected = [
+        (first, second, shared, shared / counts[first,] / (counts[second,] / count))
+        for couple, shared in counts.items()
+        if len(couple) == 2 and shared / count >= 0.2
+        for first, second in (couple, couple[::-1])
+        if shared / counts[first,] >= 0.6
+    ]
+    lines = lines_in(spark, baskets)
+    found = rules.pair_rules(lines, limits).select("if_component", "then_component", "basket_count", "lift")
+    assert bag(found) == bag(expected)
+    assert rules.count_pair_rules(lines, limits).first()[0] == len(expected) > 0
+
+
 def test_rules_may_imply_several_items(spark):
     frequent = materialize(itemsets.frequent_itemsets(lines_in(spark, FOUR_BASKETS), 0.25), "test-itemsets")
     found = [(components_of(r.antecedent), components_of(r.consequent)) for r in itemsets.association_rules(frequent).collect()]

@@ -6,24 +6,17 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from bomlens.queries import estimates, insights, loading, reports, rules, runs
+from bomlens.queries.registry import all_queries
 from bomlens.queries.sql import statement, statement_names
 from tests.brute_force import bag, run_sql
 
-QUERIES = {
-    name: function
-    for module in (estimates, insights, loading, reports, rules, runs)
-    for name, function in vars(module).items()
-    if getattr(function, "__module__", None) == module.__name__
-}
-
 
 @pytest.fixture(scope="module")
 def results(request, spark):
     """The selected queries, started several at a time: on tables this small, Spark mostly plans."""
 
     def run(name: str, data_dir: str):
-        result = QUERIES[name](spark, data_dir)
+        result = all_queries()[name](spark, data_dir)
         return result.columns, result.collect()
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]

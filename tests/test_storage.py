@@ -12,11 +12,13 @@ import pytest
 
 from bomlens.errors import InputError
 from bomlens.schemas import DOUBLE, FLAG, LONG, TEXT, schema_of
+from bomlens.sources.filesystem import exists
 from bomlens.sources.history import ABSORB_ALL, ABSORB_NOVEL, History, save_snapshot
 from bomlens.sources.journal import Journal
 from bomlens.sources.sinks import ReportFolder
 from bomlens.sources.tables import read_table
-from bomlens.workspace import materialize, shared_folder
+from bomlens.tasks import side_by_side
+from bomlens.workspace import materialize, releasing_working_tables, shared_folder
 from tests.brute_force import bag
 from tests.builders import bom, frame, lines_of
 from tests.test_reports import DELIVERY_ROWS, HISTORY_ROWS
@@ -29,6 +31,16 @@ def test_working_tables_lie_in_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_a_block_releases_its_own_working_tables_and_no_others(spark):
+    kept = materialize(spark.range(3), "test")
+    with releasing_working_tables():
+        (table,) = side_by_side(spark, lambda: materialize(kept, "test"))
+        files = table.inputFiles()
+        assert table.count() == 3
+    assert not any(exists(spark, file) for file in files)
+    assert kept.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
@@ -85,7 +97,7 @@ def test_a_snapshot_reads_back_unchanged_and_never_replaces_a_history(spark, tmp
 
 def test_csv_keeps_every_text_and_replaces_older_output(spark, tmp_path):
     # Made-up texts from every character that means something to some CSV reader.
-    pieces = ["", ",", '"', "\\", "\n", "\r", " ", "\t", "#", "a", "﻿"]
+    pieces = ["", ",", '"', "\\", "\n", "\r", " ", "\t", "#", "a", "\ufeff"]
     texts = ["".join(three) for three in product(pieces, repeat=3)] + ["N/A", "007", "null", "Tür😀", "x" * 70_000]
     rows = [(text, 1e-5, None, text) for text in texts] + [(None, None, True, None)]
     reports = ReportFolder(spark, str(tmp_path), "csv")
@@ -97,6 +109,13 @@ def test_csv_keeps_every_text_and_replaces_older_output(spark, tmp_path):
     assert sorted(pd.concat(files)["last"]) == sorted([*texts, ""])
 
 
+def test_a_folder_that_is_no_earlier_report_is_not_replaced(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "lines"))
+    with pytest.raises(InputError, match="won't be replaced"):
+        ReportFolder(spark, str(tmp_path)).write("lines", spark.range(1))
+    assert len(pd.read_parquet(tmp_path / "lines")) == 3
+
+
 def test_a_table_name_cannot_leave_its_folder(spark, tmp_path):
     with pytest.raises(InputError, match="not a valid table name"):
         ReportFolder(spark, str(tmp_path)).write("..", spark.range(1))
