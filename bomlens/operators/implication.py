@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bomlens.operators.baskets import item_columns, number_items, with_ids_of
+from bomlens.operators.baskets import basket_members, item_columns, number_items, with_ids_of
 from bomlens.operators.joins import lookup
 from bomlens.workspace import materialize
 
@@ -21,9 +21,14 @@ _STRATA_PER_SIZE = 4
 _STRATA_PER_DOUBLING = 2 * _STRATA_PER_SIZE
 
 
+def distinct_members(lines: DataFrame) -> DataFrame:
+    """The `basket_members` without repeats, stored. The functions below expect these."""
+    return materialize(basket_members(lines).distinct(), "members")
+
+
 def recurring_items(members: DataFrame, min_baskets: int, max_baskets: int | None = None) -> DataFrame:
     """The numbered items whose number of baskets, `item_baskets`, lies within the inclusive limits."""
-    counted = members.groupBy(*item_columns(members)).agg(F.count_distinct("source_file").alias("item_baskets"))
+    counted = members.groupBy(*item_columns(members)).agg(F.count("*").alias("item_baskets"))
     kept = counted.where(F.col("item_baskets") >= min_baskets)
     return number_items(kept if max_baskets is None else kept.where(F.col("item_baskets") <= max_baskets))
 
@@ -38,7 +43,7 @@ def implied_couples(
     reverse holds too, so no rule in either direction is lost.
     """
     held = lookup(with_ids_of(members, items), _stratified_baskets(members), ["source_file"])
-    held = materialize(held.select("basket_id", "item_id", "item_baskets", "stratum").distinct(), "members")
+    held = materialize(held.select("basket_id", "item_id", "item_baskets", "stratum"), "numbered-members")
     firsts = held.toDF("basket_id", "item_a", "baskets_a", "stratum")
     seconds = held.drop("stratum").toDF("basket_id", "item_b", "baskets_b")
     couple = ["item_a", "item_b", "baskets_a", "baskets_b"]

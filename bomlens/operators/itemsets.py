@@ -5,8 +5,6 @@ An itemset is a sorted array of (component, material) structs.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +12,7 @@ from pyspark.sql.types import ArrayType
 
 from bomlens.errors import InputError
 from bomlens.operators.baskets import basket_members, candidate_items, count_baskets, least_count, with_ids_of
+from bomlens.operators.cooccurrence import count_together
 from bomlens.operators.joins import keep_matching, lookup
 from bomlens.schemas import DOUBLE, LONG, PAIR, TEXT, empty_table, schema_of
 from bomlens.settings import HISTORY_RULES
@@ -22,21 +21,20 @@ from bomlens.workspace import materialize
 ITEMS = ArrayType(schema_of(component=TEXT, material=TEXT))
 ITEMSETS = schema_of(items=ITEMS, basket_count=LONG, support=DOUBLE)
 
-# The most baskets that one task's prefix tree may be built from.
-SHARD_BASKETS = 1_000_000
+# The most baskets that FP-Growth is used for.
+TREE_BASKETS = 50_000
 # A frequent set of more items than this has over a billion subsets, all of them frequent.
 _LARGEST_SET = 30
 
 
 def frequent_itemsets(
-    lines: DataFrame, min_support: float = HISTORY_RULES.min_support, shard_baskets: int = SHARD_BASKETS
+    lines: DataFrame, min_support: float = HISTORY_RULES.min_support, tree_baskets: int = TREE_BASKETS
 ) -> DataFrame:
     """Every set of items that at least `min_support` of the baskets hold, with the columns of ITEMSETS.
 
-    MLlib's FP-Growth builds one tree from all baskets that hold an item, which a large history would
-    overflow. Beyond `shard_baskets`, baskets are therefore dealt into shards that are mined apart: a
-    frequent set has its even share of the count in at least one (Savasere, Omiecinski and Navathe,
-    1995). What any shard finds is then counted over all baskets, so the result stays exact.
+    Baskets are first cut down to the items that can be frequent. MLlib's FP-Growth then needs the
+    fewest passes, but it gathers all baskets that hold an item into one task's tree. So beyond
+    `tree_baskets` the sets are grown Apriori's way, by joins and counts. Both give the same result.
     """
     total = count_baskets(lines)
     min_baskets = least_count(min_support, total)
@@ -44,8 +42,10 @@ def frequent_itemsets(
     items = candidate_items(members, min_baskets)
     baskets = with_ids_of(members, items).groupBy("source_file").agg(F.collect_set("item_id").alias("basket"))
     baskets = materialize(baskets, "baskets")
-    shards = math.ceil(total / shard_baskets)
-    found = _grow(baskets, min_baskets) if shards <= 1 else _grow_in_shards(baskets, min_baskets, shards)
+    if total <= tree_baskets:
+        found = _fp_growth(baskets, min_baskets)
+    else:
+        found = _apriori(baskets, min_baskets, items.count())
 
     listed = found.select("items", "basket_count", F.explode("items").alias("item_id"))
     return (
@@ -119,8 +119,11 @@ def _contained(baskets: DataFrame, sets: DataFrame) -> DataFrame:
     return met.where(F.forall("items", lambda item: F.array_contains("basket", item)))
 
 
-def _grow(baskets: DataFrame, min_baskets: int, partitions: int | None = None) -> DataFrame:
-    """FP-Growth with an exact least count: the sorted ids of each set as `items`, and `basket_count`."""
+def _fp_growth(baskets: DataFrame, min_baskets: int) -> DataFrame:
+    """The sorted ids of each frequent set as `items`, and its `basket_count`.
+
+    MLlib takes the ceiling of support times baskets, so half a basket is taken off to hit the count exactly.
+    """
     count, largest = baskets.agg(F.count("*"), F.max(F.size("basket"))).first()
     if count < min_baskets:
         return empty_table(baskets.sparkSession, schema_of(items=ArrayType(LONG), basket_count=LONG))
@@ -130,22 +133,30 @@ def _grow(baskets: DataFrame, min_baskets: int, partitions: int | None = None) -
             "raise the support or mine one-to-one rules"
         )
     miner = FPGrowth(itemsCol="basket", minSupport=(min_baskets - 0.5) / count)
-    if partitions:
-        miner.setNumPartitions(partitions)
     found = miner.fit(baskets).freqItemsets
     return found.select(F.sort_array("items").alias("items"), F.col("freq").alias("basket_count"))
 
 
-def _grow_in_shards(baskets: DataFrame, min_baskets: int, shards: int) -> DataFrame:
-    """Mine all shards in one run: each has its own copy of the item ids, so their trees never meet."""
-    shard = F.pmod(F.xxhash64("source_file"), F.lit(shards))
-    apart = baskets.select(F.transform("basket", lambda item: item * shards + shard).alias("basket"))
-    partitions = max(16 * shards, baskets.sparkSession.sparkContext.defaultParallelism)
-    found = _grow(apart, math.ceil(min_baskets / shards), partitions)
-    candidates = found.selectExpr(f"transform(items, item -> item div {shards}) AS items").distinct()
-    return (
-        _contained(baskets, materialize(candidates, "candidates"))
-        .groupBy("items")
-        .agg(F.count("*").alias("basket_count"))
-        .where(F.col("basket_count") >= min_baskets)
-    )
+def _apriori(baskets: DataFrame, min_baskets: int, item_count: int) -> DataFrame:
+    """The same, with one pass over the baskets for sets of up to two items and one for each larger size.
+
+    Tasks only ever pass on partial counts. Two frequent sets that differ in their last item make a
+    candidate, provided that those two items are frequent together.
+    """
+    is_frequent = F.col("basket_count") >= min_baskets
+    members = baskets.select("source_file", F.explode("basket").alias("item_id"))
+    together = materialize(count_together(members, item_count).where(is_frequent), "itemsets")
+    couples = together.where(F.col("item_a") < F.col("item_b")).select("item_a", "item_b")
+    found = together.select(F.array_distinct(F.array("item_a", "item_b")).alias("items"), "basket_count")
+
+    longest = found.where(F.size("items") == 2)
+    while not longest.isEmpty():
+        ends = longest.select(F.slice("items", 1, F.size("items") - 1), F.element_at("items", -1))
+        siblings = lookup(ends.toDF("start", "item_a"), couples, ["item_a"])
+        siblings = keep_matching(siblings, ends.toDF("start", "item_b"))
+        candidates = siblings.select(F.concat("start", F.array("item_a", "item_b")).alias("items"))
+        held = _contained(baskets, materialize(candidates, "candidates"))
+        counted = held.groupBy("items").agg(F.count("*").alias("basket_count"))
+        longest = materialize(counted.where(is_frequent), "itemsets")
+        found = found.unionByName(longest)
+    return found

@@ -9,12 +9,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bomlens.operators.groups import group_limit, large_groups
-from bomlens.operators.joins import drop_matching, keep_matching, lookup
+from bomlens.operators.joins import keep_matching, lookup
 from bomlens.schemas import LOAD_ORDER
 from bomlens.workspace import materialize
 
 # monotonically_increasing_id() keeps the partition above this many bits and the position below.
 _POSITION_BITS = 33
+_BLOCK = ("batch_seq", "archive_id", "file_seq", "row_range")
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -28,25 +29,15 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     return runs.withColumn(name, before + F.col(name) % (1 << _POSITION_BITS) + 1)
 
 
-def number_lines(lines: DataFrame, first_by: str, restart: bool = False) -> DataFrame:
-    """Add `line_no`, from 1, by a column and then load order; with `restart`, anew for each of its values.
+def number_lines(lines: DataFrame, first_by: str) -> DataFrame:
+    """Add `line_no`, from 1, by a column and then by load order.
 
     Only the sizes of blocks, each some adjacent rows of one workbook, are sorted and added up. The
     lines themselves are shuffled once, to meet their block's offset and be numbered within it.
     """
-    *workbook, row = LOAD_ORDER
-    block = [first_by, *workbook, "row_range"]
-    ranged = lines.withColumn("row_range", F.expr(f"{row} div {group_limit(lines.sparkSession)}"))
-    sizes = ranged.groupBy(*block).count().orderBy(*block)
-    runs = materialize(sizes.withColumn("run", F.spark_partition_id()), "blocks")
-    within_run = F.sum("count").over(Window.partitionBy("run").orderBy(*block)) - F.col("count")
-    offset = _sum_of_earlier_runs(runs, F.col("run"), F.col("count")) + within_run
-    offsets = runs.select(*block, offset.alias("offset"))
-    if restart:
-        starts = offsets.groupBy(first_by).agg(F.min("offset").alias("start"))
-        offsets = lookup(offsets, starts, [first_by]).selectExpr(*block, "offset - start AS offset")
-    line_no = F.col("offset") + F.row_number().over(Window.partitionBy(*block).orderBy(row))
-    return ranged.join(offsets, block).select(*lines.columns, line_no.alias("line_no"))
+    blocked, block = _in_blocks(lines), [first_by, *_BLOCK]
+    line_no = F.col("offset") + F.row_number().over(Window.partitionBy(*block).orderBy("row_seq"))
+    return blocked.join(_block_offsets(blocked, block), block).select(*lines.columns, line_no.alias("line_no"))
 
 
 def number_lines_per_file(lines: DataFrame) -> DataFrame:
@@ -54,12 +45,31 @@ def number_lines_per_file(lines: DataFrame) -> DataFrame:
 
     Files above the group limit are numbered, and come out, block by block.
     """
-    in_file = F.row_number().over(Window.partitionBy("source_file").orderBy(*LOAD_ORDER)).cast("long")
     large = large_groups(lines, "source_file")
     if large.isEmpty():
-        return lines.withColumn("line_no", in_file)
-    ordinary = drop_matching(lines, large).withColumn("line_no", in_file)
-    return ordinary.unionByName(number_lines(keep_matching(lines, large), "source_file", restart=True))
+        placed = lines.withColumn("offset", F.lit(0).cast("long"))
+    else:
+        blocked, block = _in_blocks(lines), ["source_file", *_BLOCK]
+        offsets = _block_offsets(keep_matching(blocked, large), block)
+        starts = offsets.groupBy("source_file").agg(F.min("offset").alias("start"))
+        in_file = lookup(offsets, starts, ["source_file"]).selectExpr(*block, "offset - start AS offset")
+        placed = lookup(blocked, materialize(in_file, "offsets"), block, "left").fillna(0, ["offset"])
+    piece = Window.partitionBy("source_file", "offset").orderBy(*LOAD_ORDER)
+    return placed.select(*lines.columns, (F.col("offset") + F.row_number().over(piece)).alias("line_no"))
+
+
+def _in_blocks(lines: DataFrame) -> DataFrame:
+    """A workbook's row numbers are distinct, so a range of them bounds the size of a block."""
+    return lines.withColumn("row_range", F.expr(f"row_seq div {group_limit(lines.sparkSession)}"))
+
+
+def _block_offsets(blocked: DataFrame, block: Sequence[str]) -> DataFrame:
+    """Each block with its `offset`: the number of lines in all blocks that sort before it."""
+    sizes = blocked.groupBy(*block).count().orderBy(*block)
+    runs = materialize(sizes.withColumn("run", F.spark_partition_id()), "blocks")
+    within_run = F.sum("count").over(Window.partitionBy("run").orderBy(*block)) - F.col("count")
+    offset = _sum_of_earlier_runs(runs, F.col("run"), F.col("count")) + within_run
+    return runs.select(*block, offset.alias("offset"))
 
 
 def _sum_of_earlier_runs(runs: DataFrame, run: Column, amount: Column) -> Column:

@@ -24,7 +24,7 @@ from bomlens.operators.baskets import (
 from bomlens.operators.connected import both_ways
 from bomlens.operators.cooccurrence import count_together
 from bomlens.operators.few_baskets import FEW_BASKETS, FewBaskets
-from bomlens.operators.implication import implied_couples, recurring_items
+from bomlens.operators.implication import distinct_members, implied_couples, recurring_items
 from bomlens.operators.joins import lookup
 from bomlens.schemas import PAIR
 from bomlens.settings import HISTORY_RULES, RARITY_THRESHOLD, RuleLimits
@@ -67,7 +67,8 @@ def rare_pair_rules(
     lines: DataFrame, threshold: float = RARITY_THRESHOLD, min_baskets: int = 3, min_confidence: float = 0.8
 ) -> DataFrame:
     """The confident rules between items that are each in a smaller share of baskets than `threshold`."""
-    baskets, members = count_baskets(lines), basket_members(lines)
+    members = distinct_members(lines)
+    baskets = count_baskets(members)
     items = recurring_items(members, min_baskets, max_baskets=least_count(threshold, baskets) - 1)
     couples = name_couples(implied_couples(members, items, min_baskets, min_confidence), items)
     return _scored_rules(couples, baskets, min_confidence).drop("support")

@@ -9,7 +9,7 @@ from bomlens.functions.labels import is_incoming, round_metric
 from bomlens.operators.baskets import basket_members, candidate_items, count_baskets, least_count, with_ids_of
 from bomlens.operators.connected import both_ways, connected_groups
 from bomlens.operators.cooccurrence import count_together
-from bomlens.operators.implication import implied_couples, recurring_items
+from bomlens.operators.implication import distinct_members, implied_couples, recurring_items
 from bomlens.operators.joins import flag_matching, lookup
 from bomlens.operators.rules import name_couples, split_item_counts
 from bomlens.schemas import PAIR
@@ -46,7 +46,7 @@ def rare_combinations(lines: DataFrame, threshold: float = RARITY_THRESHOLD) ->
 
 def item_kits(lines: DataFrame, min_baskets: int = 3, min_confidence: float = 0.8) -> DataFrame:
     """Group pairs that imply each other, directly or through a chain. A kit is named after its smallest."""
-    members = basket_members(lines)
+    members = distinct_members(lines)
     items = recurring_items(members, min_baskets)
     links = materialize(implied_couples(members, items, min_baskets, min_confidence, mutual=True), "links")
     degrees = both_ways(links).groupBy(F.col("item_a").alias("item_id")).agg(F.count("*").alias("links"))

@@ -31,11 +31,11 @@ class Comparison:
 
     def historical_report(self) -> DataFrame:
         """Every pair in the history, with its first line there."""
-        return _historical(self._sides())
+        return _historical(self._describe(self.lines.where(~is_incoming())))
 
     def incoming_report(self) -> DataFrame:
         """Every pair in the delivery, with its first line there and whether it is new."""
-        return _incoming(self._sides())
+        return _incoming(self._describe(self.lines.where(is_incoming())).where(F.col("incoming_files") > 0))
 
     def merged_report(self) -> DataFrame:
         """Both of those in one table, with the delivery's rows highlighted."""
@@ -43,16 +43,15 @@ class Comparison:
 
     def total_count_report(self) -> DataFrame:
         """Every pair with its number of lines. Its status tells rarity only and is never "New"."""
-        firsts = first_line_per_pair(self.lines.select(*PAIR, *LOAD_ORDER, "description"))
-        return self._total_count(firsts.join(self._pairs, list(PAIR)))
+        return self._total_count(self._describe(self.lines.select(*PAIR, *LOAD_ORDER, "description")))
 
     def tables(self) -> dict[str, DataFrame]:
         """All five reports by name, cut from one stored table so that they share the work."""
         sides = materialize(self._sides(), "pair-sides")
         once_per_pair = sides.where(~F.col("highlight") | F.col("is_new"))
         return {
-            "historical_report": _historical(sides),
-            "incoming_report": _incoming(sides),
+            "historical_report": _historical(sides.where(~F.col("highlight"))),
+            "incoming_report": _incoming(sides.where("highlight")),
             "merged_report": _merged(sides),
             "metrics_report": once_per_pair.select(*PAIR, *METRICS),
             "total_count_report": self._total_count(first_line_per_pair(sides)),
@@ -62,10 +61,15 @@ class Comparison:
     def _pairs(self) -> DataFrame:
         return label_pairs(count_files_by_side(self.lines), self.critical, self.threshold)
 
+    def _describe(self, lines: DataFrame, *within: str) -> DataFrame:
+        """The pairs of these lines with their first line, metrics and labels.
+
+        Descriptions take this path of their own so that they are shuffled per pair, not per line.
+        """
+        return first_line_per_pair(lines, *within).join(self._pairs, list(PAIR))
+
     def _sides(self) -> DataFrame:
-        """One row per pair and side. A filter on `highlight` reaches the scan of the lines."""
-        firsts = first_line_per_pair(self.lines.withColumn("highlight", is_incoming()), "highlight")
-        return firsts.join(self._pairs, list(PAIR))
+        return self._describe(self.lines.withColumn("highlight", is_incoming()), "highlight")
 
     def _total_count(self, pairs: DataFrame) -> DataFrame:
         return pairs.select(
@@ -78,12 +82,12 @@ class Comparison:
         )
 
 
-def _historical(sides: DataFrame) -> DataFrame:
-    return sides.where(~F.col("highlight")).select(*_DESCRIBED_PAIR, *METRICS, "status")
+def _historical(pairs: DataFrame) -> DataFrame:
+    return pairs.select(*_DESCRIBED_PAIR, *METRICS, "status")
 
 
-def _incoming(sides: DataFrame) -> DataFrame:
-    return sides.where("highlight").select(*_DESCRIBED_PAIR, "is_new", *METRICS, "status")
+def _incoming(pairs: DataFrame) -> DataFrame:
+    return pairs.select(*_DESCRIBED_PAIR, "is_new", *METRICS, "status")
 
 
 def _merged(sides: DataFrame) -> DataFrame:

@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bomlens.functions.aggregates import total
-from bomlens.functions.labels import is_incoming
+from bomlens.functions.labels import is_incoming, round_metric
 from bomlens.operators.classify import pair_status
-from bomlens.operators.joins import lookup
-from bomlens.operators.metrics import SUPPORT_LEVELS, count_files, count_files_by_side
+from bomlens.operators.joins import keep_matching, lookup
+from bomlens.operators.metrics import SUPPORT_LEVELS, count_files_by_side
 from bomlens.schemas import PAIR
 from bomlens.settings import RARITY_THRESHOLD
+from bomlens.workspace import materialize
 
 CANDIDATE_THRESHOLDS = (0.0001, 0.001, 0.005, 0.01, 0.035, 0.07, 0.1)
 
@@ -130,15 +131,25 @@ def absorb_policy_gap(lines: DataFrame, threshold: float = RARITY_THRESHOLD) ->
 
     No replay is needed: the lean history holds exactly the lines of each pair's first batch.
     """
-    firsts = lines.groupBy(*PAIR).agg(F.min("batch_seq").alias("first_batch"))
-    is_lean = F.col("batch_seq") == F.col("first_batch")
-    counts = count_files(lookup(lines, firsts, PAIR), SUPPORT_LEVELS, lean_files=is_lean)
-    supports = counts.per(*PAIR).select(
-        *PAIR,
-        F.col("files").alias("full_files"),
-        "lean_files",
-        counts.support().alias("full_support"),
-        counts.support("lean_files").alias("lean_support"),
+    uses = materialize(lines.groupBy(*PAIR, "source_file").agg(F.min("batch_seq").alias("batch_seq")), "uses")
+    pairs = (
+        uses.groupBy(*PAIR, "batch_seq")
+        .count()
+        .groupBy(*PAIR)
+        .agg(
+            F.min("batch_seq").alias("batch_seq"),
+            F.sum("count").alias("full_files"),
+            F.min_by("count", "batch_seq").alias("lean_files"),
+        )
+    )
+    pairs = materialize(pairs, "first-batches")
+
+    def support(files: str, history: DataFrame) -> Column:
+        return round_metric(F.col(files) / history.agg(F.count_distinct("source_file")).scalar())
+
+    lean_uses = keep_matching(uses, pairs.select(*PAIR, "batch_seq"))
+    supports = pairs.drop("batch_seq").withColumns(
+        {"full_support": support("full_files", uses), "lean_support": support("lean_files", lean_uses)}
     )
     differs = (F.col("full_support") < threshold) != (F.col("lean_support") < threshold)
     return supports.withColumn("label_differs", differs)

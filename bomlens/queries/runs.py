@@ -23,7 +23,7 @@ from bomlens.sources.critical import load_critical_items
 from bomlens.sources.history import ABSORB_ALL, ABSORB_NOVEL, History, save_snapshot
 from bomlens.sources.sinks import ReportFolder
 from bomlens.tasks import side_by_side
-from bomlens.workspace import new_folder
+from bomlens.workspace import materialize, new_folder
 
 
 def compare_delivery_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ def write_history_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the history with the delivery's unseen pairs, file by file, and load it as a next run would."""
     earlier, incoming = split_sides(Dataset(spark, data_dir).lines())
     path = new_folder(spark, "snapshot")
-    save_snapshot(earlier.unionByName(novel_lines(incoming, earlier)), path)
+    save_snapshot(earlier.unionByName(materialize(novel_lines(incoming, earlier), "novel-lines")), path)
     return History(spark, path, numbered=True).read().select("source_file", "line_no", *PAIR, "description")
 
 

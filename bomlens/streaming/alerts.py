@@ -4,39 +4,35 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from bomlens.functions.labels import CRITICAL
 from bomlens.operators.classify import distinct_pairs, flag_critical, flag_new_pairs
 from bomlens.operators.clean import clean_lines
+from bomlens.operators.joins import drop_matching
 from bomlens.schemas import FLAG, PAIR, TEXT, schema_of
-from bomlens.streaming.inbox import StreamJob
+from bomlens.sources.journal import Journal
+from bomlens.streaming.inbox import IncrementJob
 from bomlens.workspace import materialize
 
 _ALERTS = schema_of(source_file=TEXT, component=TEXT, material=TEXT, is_new=FLAG, critical_flag=TEXT)
 
 
-class PairAlerts(StreamJob):
-    """Follows a stream of raw lines, and alerts once per file and pair that is new or critical.
+class PairAlerts(IncrementJob):
+    """Follows a stream of raw lines, and adds to `alerts` once per file and pair that is new or critical.
 
-    The history and the critical list are fixed. Lines are filtered before repeats are dropped, so the
-    streaming state holds one key per alert, not per line.
+    The history and the critical list are fixed. Repeats are recognized from the stored alerts. Streaming
+    state would do that too, but with no line ever too late it could never shrink, and a stateful
+    query runs without the adaptive execution that splits hot pairs.
     """
 
     def __init__(self, spark: SparkSession, path: str, history: DataFrame, critical: DataFrame) -> None:
         super().__init__(spark, path)
+        self.alerts = Journal(spark, f"{self.path}/alerts", _ALERTS)
         self._known = materialize(distinct_pairs(history), "known-pairs")
         self._critical = materialize(critical, "critical")
 
-    def alerts(self) -> DataFrame:
-        """All alerts raised so far."""
-        return self.spark.read.schema(_ALERTS).parquet(f"{self.path}/alerts")
-
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        alerts = (
-            flag_critical(flag_new_pairs(clean_lines(stream), self._known), self._critical)
-            .where(F.col("is_new") | (F.col("critical_flag") == CRITICAL))
-            .select(*_ALERTS.names)
-            .dropDuplicates(["source_file", *PAIR])
-        )
-        return alerts.writeStream.format("parquet").option("path", f"{self.path}/alerts")
+    def take_in(self, rows: DataFrame, increment: str) -> None:
+        uses = clean_lines(rows).select("source_file", *PAIR).distinct()
+        unalerted = drop_matching(uses, self.alerts.read().select(*uses.columns))
+        flagged = flag_critical(flag_new_pairs(unalerted, self._known), self._critical)
+        self.alerts.append(increment, flagged.where(F.col("is_new") | (F.col("critical_flag") == CRITICAL)))

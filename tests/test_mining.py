@@ -75,12 +75,12 @@ def test_support_limits_are_exact(spark):
     assert bag(rules.pair_rules(lines, STATUS_RULES).select("if_component")) == {("C",): 1, ("D",): 1}
 
 
-@pytest.mark.parametrize("shard_baskets", [1000, 40])
-def test_itemsets_are_the_same_in_one_shard_or_several(spark, as_if_large, shard_baskets):
+@pytest.mark.parametrize("tree_baskets", [1000, 40])
+def test_fp_growth_and_apriori_find_the_same_itemsets(spark, as_if_large, tree_baskets):
     draw = random.Random(1)
     baskets = [[item for item in "ABCDEFGH" if draw.random() < 0.55] + [f"U{n}"] for n in range(150)]
     expected = {subset: n for subset, n in subset_counts(baskets, 9).items() if n / 150 >= 0.1}
-    found = itemsets.frequent_itemsets(lines_in(spark, baskets), 0.1, shard_baskets).collect()
+    found = itemsets.frequent_itemsets(lines_in(spark, baskets), 0.1, tree_baskets).collect()
     assert bag((components_of(row["items"]), row.basket_count) for row in found) == bag(expected.items())
 
 

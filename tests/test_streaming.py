@@ -87,8 +87,10 @@ def test_a_file_and_pair_is_alerted_on_once(spark, state, feed):
         return PairAlerts(spark, state, lines_of(spark, basket_rows(["AB"])), critical_of(spark, "B", "D"))
 
     feed(job(), basket_rows(["ABCC"]))
-    feed(job(), basket_rows(["CD", "C"]), times=2)
-    assert bag(job().alerts().drop("material")) == bag(
+    with stopped_before("alerts"):
+        feed(job(), basket_rows(["CD"]))
+    feed(job(), basket_rows(["C", "C"]), times=2)
+    assert bag(job().alerts.read().drop("material")) == bag(
         [("F0", "B", False, "Critical"), ("F0", "C", True, "Safe"), ("F0", "D", True, "Critical"), ("F1", "C", True, "Safe")]
     )
 
