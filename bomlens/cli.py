@@ -19,7 +19,7 @@ from bomlens.jobs.inventory import count_tables
 from bomlens.jobs.mine import mine_delivery
 from bomlens.jobs.quick_rules import quick_rules
 from bomlens.operators.clean import clean_lines
-from bomlens.session import get_session
+from bomlens.session import get_session, local_session
 from bomlens.sources.archives import read_archive_files
 from bomlens.sources.critical import ID_HEADER, critical_ids, load_critical_items
 from bomlens.sources.filesystem import require_apart
@@ -41,7 +41,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run one command and return the exit status: 0, or BAD_INPUT after a message on standard error."""
     try:
         options = _parser().parse_args(arguments)
-        spark = spark or get_session()
+        spark = spark or (local_session() if options.local else get_session())
         _check_paths(spark, options)
         written = options.run(spark, options)
     except InputError as error:
@@ -173,7 +173,7 @@ def _parser() -> argparse.ArgumentParser:
         added = commands.add_parser(
             name, help=summary, description=summary, formatter_class=argparse.ArgumentDefaultsHelpFormatter
         )
-        for add_options in (*option_groups, _output_options):
+        for add_options in (*option_groups, _common_options):
             add_options(added.add_argument)
         added.set_defaults(**defaults)
 
@@ -233,6 +233,7 @@ def _report_options(add: Callable) -> None:
     add("--sorted", action="store_true", help="write the reports' rows in reading order")
 
 
-def _output_options(add: Callable) -> None:
+def _common_options(add: Callable) -> None:
     add("--output", metavar="FOLDER", required=True, help="gets one subfolder per table")
+    add("--local", action="store_true", help="run on this machine, with Spark settings that suit it")
     add("--quiet", action="store_true", help="don't list the tables written")

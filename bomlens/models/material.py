@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bomlens.functions.aggregates import heaviest
-from bomlens.operators.joins import drop_matching, lookup
+from bomlens.functions.keys import extract_component_code
+from bomlens.operators.joins import lookup
 from bomlens.schemas import PAIR
 from bomlens.tasks import side_by_side
 from bomlens.workspace import materialize
@@ -27,7 +28,7 @@ _ANY_LINE = "any line"
 
 @dataclass(frozen=True)
 class MaterialModel:
-    """The best `predicted_material` and its `score` for each `component` and for each `clue`."""
+    """The best `predicted_material` and its `score` for each component `code` and for each `clue`."""
 
     by_component: DataFrame
     by_clue: DataFrame
@@ -39,17 +40,16 @@ class MaterialModel:
         A component's evidence is its lines. A word's evidence is distinct components, so that one
         screw on millions of lines doesn't speak for every part that shares a word with it.
         """
-        lines = history.groupBy(*PAIR).agg(F.count("*").alias("cases"))
+        described = materialize(history.groupBy(*PAIR, "description").count(), "described-pairs")
+        lines = described.groupBy(_code(), "material").agg(F.sum("count").alias("cases"))
         words = (
-            history.select(*PAIR, "description")
-            .distinct()
-            .select(*PAIR, F.explode(_clues()).alias("clue"))
+            described.select(*PAIR, F.explode(_clues()).alias("clue"))
             .groupBy("clue", "material")
             .agg(F.count_distinct("component").alias("cases"))
         )
         tables = side_by_side(
             history.sparkSession,
-            lambda: _best_material(lines, "component", _COMPONENT_DOUBT),
+            lambda: _best_material(lines, "code", _COMPONENT_DOUBT),
             lambda: _best_material(words, "clue", _WORD_DOUBT),
         )
         return cls(*tables)
@@ -59,7 +59,9 @@ class MaterialModel:
 
         Both are null only if the history was empty.
         """
-        unknown = drop_matching(rows, self.by_component.select("component"))
+        matched = lookup(rows.select("*", _code()), self.by_component, ["code"], "left").drop("code")
+        matched = materialize(matched, "matched-rows")
+        unknown = matched.where(F.col("score").isNull()).select(*rows.columns)
         clues = unknown.select("description").distinct().withColumn("clue", F.explode(_clues()))
         guesses = (
             lookup(clues.select(_text_id(), "clue"), self.by_clue, ["clue"])
@@ -67,7 +69,12 @@ class MaterialModel:
             .agg(heaviest("predicted_material", "score").alias("predicted_material"), F.max("score").alias("score"))
         )
         guessed = lookup(unknown.select("*", _text_id()), guesses, ["text_id"], "left").drop("text_id")
-        return lookup(rows, self.by_component, ["component"]).unionByName(guessed)
+        return matched.where(F.col("score").isNotNull()).unionByName(guessed)
+
+
+def _code() -> Column:
+    """The component cleaned once more, which reunites a code typed in lower case with its drawing."""
+    return extract_component_code(F.col("component")).alias("code")
 
 
 def _clues() -> Column:

@@ -6,19 +6,21 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bomlens.functions.labels import CRITICAL, is_incoming
 from bomlens.operators.classify import flag_critical
 from bomlens.operators.joins import lookup
-from bomlens.operators.metrics import count_files_by_side
 from bomlens.schemas import PAIR
 from bomlens.settings import RARITY_THRESHOLD
 from bomlens.workspace import materialize
 
 SIGNALS = ("novelty", "substitution", "rarity", "criticality")
 
+# A history of a single batch is split into this many imagined deliveries.
+_FOLDS = 10
+_FOLD = ("is_incoming", "fold")
 # Imagined ordinary pairs that are added to a BOM, so that one odd line in a tiny BOM isn't an alarm.
 _DAMPING = 5
 # The least spread assumed for a signal, in case it never varies in the history.
@@ -33,33 +35,40 @@ def bom_signals(lines: DataFrame, critical: DataFrame, threshold: float = RARITY
 
     novelty is the share of pairs that the history lacks; substitution, of known components in an unseen
     material; criticality, of critical pairs that are new or rare. rarity is the mean surprise of the
-    pairs, in bits. A history file is judged by the other history files, as if it had just arrived.
+    pairs, in bits. A history file is judged without the batch it came in, as if that had just
+    arrived: files of one batch share custom parts, and would otherwise vouch for each other.
     """
-    counts = count_files_by_side(lines)
-    components = counts.per("component").select("component", F.col("history_files").alias("component_files"))
-    pairs = lookup(counts.per(*PAIR).select(*PAIR, "history_files"), components, ["component"])
-    uses = lines.select("source_file", is_incoming().alias("is_incoming"), *PAIR).distinct()
-
-    itself = (~F.col("is_incoming")).cast("int")
-    others = F.col("history_files") - itself
-    share = (others + 1) / (counts.overall("history_files") - itself + 1)
-    is_unseen = others == 0
-    is_urgent = (F.col("critical_flag") == CRITICAL) & (is_unseen | (F.col("share") < threshold))
+    has_batches = lines.where(~is_incoming()).select("batch_seq").distinct().count() > 1
+    fold = F.col("batch_seq") if has_batches else F.pmod(F.xxhash64("source_file"), F.lit(_FOLDS))
+    placed = lines.withColumns({"is_incoming": is_incoming(), "fold": F.when(is_incoming(), 0).otherwise(fold)})
+    uses = materialize(placed.select("source_file", *_FOLD, *PAIR).distinct(), "uses")
+
+    pair_uses = materialize(uses.groupBy(*_FOLD, *PAIR).count(), "pair-uses")
+    component_uses = pair_uses.groupBy(*_FOLD, "component").agg(F.sum("count").alias("count"))
+    files = materialize(uses.groupBy(*_FOLD).agg(F.count_distinct("source_file").alias("count")), "folds")
+    all_files = (files.agg(F.sum(_in_history())).scalar() - _in_history()).alias("all_files")
+    pairs = _elsewhere(pair_uses, PAIR, "pair_files")
+    pairs = lookup(pairs, _elsewhere(component_uses, ["component"], "component_uses"), [*_FOLD, "component"])
+    pairs = lookup(pairs, files.select(*_FOLD, all_files), _FOLD)
+
+    share = (F.col("pair_files") + 1) / (F.col("all_files") + 1)
+    is_unseen = F.col("pair_files") == 0
+    is_urgent = (F.col("critical_flag") == CRITICAL) & (is_unseen | (share < threshold))
 
     def damped_share(condition: Column) -> Column:
         return F.count_if(condition) / (F.count("*") + _DAMPING)
 
     return (
-        lookup(uses, flag_critical(pairs, critical), PAIR)
-        .withColumn("share", share)
-        .groupBy("source_file", "is_incoming")
+        lookup(uses, flag_critical(pairs, critical), [*_FOLD, *PAIR])
+        .groupBy("source_file", *_FOLD)
         .agg(
             F.count("*").alias("pair_count"),
             damped_share(is_unseen).alias("novelty"),
-            damped_share(is_unseen & (F.col("component_files") > itself)).alias("substitution"),
-            (F.avg(F.rint(-1000 * F.log2("share"))) / 1000).alias("rarity"),
+            damped_share(is_unseen & (F.col("component_uses") > 0)).alias("substitution"),
+            (F.avg(F.rint(-1000 * F.log2(share))) / 1000).alias("rarity"),
             damped_share(is_urgent).alias("criticality"),
         )
+        .drop("fold")
     )
 
 
@@ -105,6 +114,16 @@ def score_delivery(lines: DataFrame, critical: DataFrame, threshold: float = RAR
     return model.score(signals.where("is_incoming").drop("is_incoming"))
 
 
+def _in_history() -> Column:
+    return F.when(F.col("is_incoming"), 0).otherwise(F.col("count"))
+
+
+def _elsewhere(counts: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Replace each fold's `count` by that of all other history folds. A window has one row per fold."""
+    everywhere = F.sum(_in_history()).over(Window.partitionBy(*keys))
+    return counts.withColumn(name, everywhere - _in_history()).drop("count")
+
+
 def _excesses(norms: Mapping[str, tuple[float, float]]) -> dict[str, Column]:
     """Standard deviations above the mean. Being more ordinary than usual offsets no other risk."""
     return {name: F.greatest((F.col(name) - mean) / spread, F.lit(0.0)) for name, (mean, spread) in norms.items()}

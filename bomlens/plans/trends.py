@@ -73,30 +73,31 @@ def delivery_novelty_trend(lines: DataFrame, deliveries: DataFrame) -> DataFrame
     Both windows span one row per batch.
     """
     keys = [*PAIR, "source_file"]
-    kinds = [PAIR, ["component"], ["material"], ["source_file"]]
-    values = (
-        lines.groupingSets([["batch_seq", *kind] for kind in kinds], "batch_seq", *keys)
-        .agg(F.count("*").alias("line_count"))
-        .withColumn("is_first", F.col("batch_seq") == F.min("batch_seq").over(Window.partitionBy(*keys)))
+    kinds = {"files": ["source_file"], "pairs": PAIR, "components": ["component"], "materials": ["material"]}
+    kind = (
+        F.when(F.col("source_file").isNotNull(), "files")
+        .when(F.col("material").isNull(), "components")
+        .when(F.col("component").isNull(), "materials")
+        .otherwise("pairs")
     )
-    has_component, has_material, is_file = (F.col(key).isNotNull() for key in keys)
-    is_pair, is_first = has_component & has_material, F.col("is_first")
-    batches = values.groupBy("batch_seq").agg(
-        F.sum(F.when(is_file, F.col("line_count"))).alias("line_count"),
-        F.count_if(is_file).alias("files"),
-        F.count_if(is_pair).alias("pairs"),
-        F.count_if(is_first & is_file).alias("new_files"),
-        F.count_if(is_first & is_pair).alias("new_pairs"),
-        F.count_if(is_first & has_component & ~has_material).alias("new_components"),
-        F.count_if(is_first & has_material & ~has_component).alias("new_materials"),
+    per_kind = (
+        lines.groupingSets([["batch_seq", *columns] for columns in kinds.values()], "batch_seq", *keys)
+        .agg(F.count("*").alias("lines"))
+        .withColumn("is_first", F.col("batch_seq") == F.min("batch_seq").over(Window.partitionBy(*keys)))
+        .groupBy("batch_seq", kind.alias("kind"))
+        .agg(F.sum("lines").alias("lines"), F.count("*").alias("present"), F.count_if("is_first").alias("new"))
+        .withColumn("total", F.sum("new").over(Window.partitionBy("kind").orderBy("batch_seq")))
     )
-    so_far = Window.orderBy("batch_seq")
-    return batches.join(deliveries, "batch_seq", "left").select(
-        "batch_seq",
-        F.col("received_at").cast("date").alias("received_on"),
-        *batches.columns[1:],
-        F.sum("new_files").over(so_far).alias("total_files"),
-        F.sum("new_pairs").over(so_far).alias("total_pairs"),
+
+    def of(name: str, amount: str) -> Column:
+        return F.max(F.when(F.col("kind") == name, F.col(amount)))
+
+    dated = per_kind.join(deliveries, "batch_seq", "left")
+    return dated.groupBy("batch_seq", F.col("received_at").cast("date").alias("received_on")).agg(
+        of("files", "lines").alias("line_count"),
+        *[of(name, "present").alias(name) for name in ("files", "pairs")],
+        *[of(name, "new").alias(f"new_{name}") for name in kinds],
+        *[of(name, "total").alias(f"total_{name}") for name in ("files", "pairs")],
     )
 
 

@@ -56,9 +56,10 @@ def predict_material(spark: SparkSession, data_dir: str) -> DataFrame:
     """The material that the history expects for each incoming row, beside the one stated, if any."""
     raw = Dataset(spark, data_dir).table("bom_lines")
     rows = raw.where(is_incoming() & F.col("component_raw").isNotNull()).withColumns(clean_columns())
-    stated = rows.withColumn("stated_material", F.when(F.col("material_raw").isNotNull(), F.col("material")))
-    predicted = MaterialModel.fit(clean_lines(raw.where(~is_incoming()))).predict(stated)
-    return predicted.select("file_seq", "row_seq", "component", "stated_material", "predicted_material", "score")
+    stated = F.when(F.col("material_raw").isNotNull(), F.col("material")).alias("stated_material")
+    model = MaterialModel.fit(clean_lines(raw.where(~is_incoming())))
+    predicted = model.predict(rows.select("file_seq", "row_seq", "component", "description", stated))
+    return predicted.drop("description")
 
 
 def forecast_material_demand(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import re
+import sys
 import zipfile
 from collections.abc import Iterator
 from functools import partial
@@ -89,7 +90,8 @@ def _entries(suffix: str | None, content: bytes | None, stored: dict | None = No
         for index in range(len(listing) * slice_no // slices, len(listing) * (slice_no + 1) // slices):
             info = listing[index]
             wanted = suffix is not None and info.filename.endswith(suffix)
-            yield _Entry(index + 1, info.filename, info.file_size, *(_unpack(archive, info) if wanted else ()))
+            unpacked = _unpack(archive, info) if wanted else ()
+            yield _Entry(index + 1, info.filename, min(info.file_size, sys.maxsize), *unpacked)
 
 
 def _unpack(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> tuple[bytes | None, str | None]:
@@ -99,6 +101,11 @@ def _unpack(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> tuple[bytes | No
         return archive.read(info), None
     except DAMAGE as error:
         return None, describe(error)
+    except OSError as error:
+        # Only the bzip2 reader reports damage this way.
+        if info.compress_type != zipfile.ZIP_BZIP2:
+            raise
+        return None, describe(error)
 
 
 def _open_stored(path: str) -> BinaryIO:

@@ -21,6 +21,8 @@ def first_tab_rows(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
         number = 0
         for row in _elements(package, tab, "row"):
             number = int(row.get("r", number + 1))
+            if not 0 < number < 2**31:
+                raise ValueError(f"there is no row {number}")
             space = row.tag.removesuffix("row")
             cells, column = {}, 0
             for cell in row.findall(space + "c"):

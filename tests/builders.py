@@ -163,8 +163,10 @@ def odd_archives() -> list[tuple]:
 def odd_tables() -> dict[str, list[tuple]]:
     """All tables, with blanks, repeats, names on both sides, and sides that don't follow the batches."""
     draw = random.Random(7)
-    components = ["KM1G01/A", "x-KM1", "km1g01/a", "KM２", "/x", "  ", "a_1", "A", "A__B", "\u00a0bx-7 /rev", "\U0001f529"]
-    materials = [" steel\t", "STEEL", "cu_zn", "B__C", "C", "", "N/A", "straße", "\u200bzinc", "Ａ", "\U0001f600", "007"]
+    components = ["KM1G01/A", "x-KM1", "km1g01/a", "KM２", "/x", "  ", "a_1"]
+    components += ["A", "A__B", "\u00a0bx-7 /rev", "\U0001f529"]
+    materials = [" steel\t", "STEEL", "cu_zn", "B__C", "C", "", "N/A"]
+    materials += ["straße", "\u200bzinc", "Ａ", "\U0001f600", "007"]
     descriptions = ["", "Bolt", 'say "hi", \\ ok\r\n', " padded ", "x" * 5000, "Plate 2"]
     names = [f"B{number}.xlsx" for number in range(70)] + ["b9.xlsx", "Tür, 2.xlsx", ""]
     batches = [-2, 0, 3, 4, 9]
@@ -194,7 +196,8 @@ def odd_tables() -> dict[str, list[tuple]]:
     members.append((3, 0, "z0.zip", "folder/", None, None))
     draw.shuffle(lines)
 
-    edition = workbook(["Reason", "ItemID", "ItemID"], ["x", " km300", "KM1"], ["y", 7.0], ["z", "NULL"], [None, "KM300"])
+    listed = [["x", " km300", "KM1"], ["y", 7.0], ["z", "NULL"], [None, "KM300"]]
+    edition = workbook(["Reason", "ItemID", "ItemID"], *listed)
     return {
         "bom_lines": lines,
         "bom_members": members,

@@ -75,8 +75,9 @@ def test_a_stopped_and_then_repeated_run_absorbs_once(spark, odd_dir, tmp_path,
     job(*arguments)
     for name, table in job(*arguments).items():
         assert_matches_sql(table, odd_dir, name)
-    kept = f"SELECT file_seq, row_seq FROM lines JOIN pairs USING (component, material) WHERE NOT incoming OR {absorbed}"
-    assert bag(history.read().select("file_seq", "row_seq")) == bag(select(odd_dir, kept))
+    kept = f"lines JOIN pairs USING (component, material) WHERE NOT incoming OR {absorbed}"
+    stored = history.read().select("file_seq", "row_seq")
+    assert bag(stored) == bag(select(odd_dir, f"SELECT file_seq, row_seq FROM {kept}"))
 
 
 def test_long_file_lists_can_move_to_a_table_of_their_own(spark, tmp_path):
@@ -104,7 +105,12 @@ def test_pair_totals_over_three_deliveries_with_a_stop(spark, tmp_path):
     totals.merge("summer", lines_of(spark, bom(4, "G", [("A", "M"), ("D", "M")])))
     totals.merge("spring", spring)
     assert bag(totals.read().drop("material")) == bag(
-        [("A", 5, 2, "", "updated"), ("B", 1, 1, "b", "unchanged"), ("C", 1, 1, "c", "unchanged"), ("D", 1, 1, "", "inserted")]
+        [
+            ("A", 5, 2, "", "updated"),
+            ("B", 1, 1, "b", "unchanged"),
+            ("C", 1, 1, "c", "unchanged"),
+            ("D", 1, 1, "", "inserted"),
+        ]
     )
 
 
@@ -115,7 +121,8 @@ def test_an_edition_applied_again_changes_nothing_and_an_older_one_can_return(sp
         pairs.apply_edition(critical_of(spark, "B", "b"))
         assert bag(pairs.changes()) == bag([("A", "M", "Critical", "Safe", 2), ("B", "M", "Safe", "Critical", 1)])
     pairs.apply_edition(critical_of(spark, "a"))
-    assert bag(pairs.read().select("component", "critical_flag")) == bag([("A", "Critical"), ("B", "Safe"), ("C", "Safe")])
+    flags = dict(pairs.read().select("component", "critical_flag").collect())
+    assert flags == {"A": "Critical", "B": "Safe", "C": "Safe"}
 
 
 def test_itemsets_enter_and_leave_with_exact_counts(spark, tmp_path):
@@ -125,6 +132,12 @@ def test_itemsets_enter_and_leave_with_exact_counts(spark, tmp_path):
     for _ in range(2):
         changes = stored.refresh("spring", history, delivery)
         assert bag(changes.selectExpr("array_join(items.component, '')", *changes.columns[1:])) == bag(
-            [("A", 2, 3, "stayed"), ("B", 0, 2, "entered"), ("AB", 0, 2, "entered"), ("C", 1, 1, "left"), ("AC", 1, 1, "left")]
+            [
+                ("A", 2, 3, "stayed"),
+                ("B", 0, 2, "entered"),
+                ("AB", 0, 2, "entered"),
+                ("C", 1, 1, "left"),
+                ("AC", 1, 1, "left"),
+            ]
         )
     assert stored.read().count() == 3

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import zipfile
 from collections import Counter
 
@@ -120,6 +121,25 @@ def test_a_damaged_entry_hides_no_other(spark, tmp_path):
     assert bag(rejects.select("member_path", "reason")) == {("a.xlsx", "unreadable_workbook"): 1}
 
 
+def test_no_damage_to_the_bytes_fails_the_job(spark, tmp_path):
+    # Made-up damage: single bytes overwritten at random, in archives and in the workbooks within them.
+    draw = random.Random(8)
+
+    def damaged(content: bytes) -> bytes:
+        place = draw.randrange(len(content))
+        return content[:place] + draw.randbytes(1) + content[place + 1 :]
+
+    good = workbook(HEADERS, ["KM1", "tin", "Pin"])
+    methods = [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA]
+    contents = [damaged(zipped([("a.xlsx", good)], method)) for method in methods * 50]
+    contents += [zipped([("a.xlsx", damaged(good))]) for _ in range(200)]
+    contents.append(zipped([("a.xlsx", workbook_of_xml(f'<row r="{10**30}"/>'))]))
+    archives = frame(spark, [(n, 0, HISTORY, "x.zip", data) for n, data in enumerate(contents)], schemas.ARCHIVES)
+    lines, rejects = ingest.ingest_archives(archives, str(tmp_path))
+    assert set(bag(lines.select("component", "material"))) == {("KM1", "TIN")}
+    assert rejects.count() > 200
+
+
 def test_strict_mode_fails_on_unreadable_files_only(spark, tmp_path):
     with pytest.raises(InputError, match=r"~\$B.xlsx in in/again.zip can't be read"):
         ingest.ingest_archives(frame(spark, odd_archives(), schemas.ARCHIVES), str(tmp_path / "a"), strict=True)

@@ -41,7 +41,12 @@ def components_of(items) -> tuple[str, ...]:
 def test_one_to_one_rules_by_hand(spark):
     found = rules.pair_rules(lines_in(spark, FOUR_BASKETS), RuleLimits(0.5, 0.5))
     assert bag(found.select("if_component", "then_component", *rules.RULE_SCORES)) == bag(
-        [("A", "B", 0.5, 2 / 3, 8 / 9), ("B", "A", 0.5, 2 / 3, 8 / 9), ("A", "C", 0.5, 2 / 3, 4 / 3), ("C", "A", 0.5, 1.0, 4 / 3)]
+        [
+            ("A", "B", 0.5, 2 / 3, 8 / 9),
+            ("B", "A", 0.5, 2 / 3, 8 / 9),
+            ("A", "C", 0.5, 2 / 3, 4 / 3),
+            ("C", "A", 0.5, 1.0, 4 / 3),
+        ]
     )
 
 
@@ -64,7 +69,8 @@ def test_one_to_one_rules_for_few_baskets_and_many(spark, count):
 
 def test_rules_may_imply_several_items(spark):
     frequent = materialize(itemsets.frequent_itemsets(lines_in(spark, FOUR_BASKETS), 0.25), "test-itemsets")
-    found = [(components_of(r.antecedent), components_of(r.consequent)) for r in itemsets.association_rules(frequent).collect()]
+    mined = itemsets.association_rules(frequent).collect()
+    found = [(components_of(rule.antecedent), components_of(rule.consequent)) for rule in mined]
     assert (frequent.count(), len(found)) == (7, 9)
     assert (("C",), ("A", "B")) in found
 
@@ -127,7 +133,8 @@ def test_kits_follow_chains(spark):
     """Each item shares nine of its ten baskets with the next, so the ends never meet."""
     baskets = [[f"I{item:02d}" for item in range(12) if item <= number < item + 10] for number in range(21)]
     kits = item_kits(lines_in(spark, [*baskets, "XY", "XY", "XYZ"]), min_confidence=0.9)
-    assert bag(kits.select("kit_component", "kit_size", "links")) == {("I00", 12, 1): 2, ("I00", 12, 2): 10, ("X", 2, 1): 2}
+    found = bag(kits.select("kit_component", "kit_size", "links"))
+    assert found == {("I00", 12, 1): 2, ("I00", 12, 2): 10, ("X", 2, 1): 2}
 
 
 def test_a_long_chain_and_a_star_are_one_group_each(spark):

@@ -50,15 +50,18 @@ def test_materials_are_predicted_as_well_as_by_simple_lookups(spark, request, fo
 
     stated = sorted((row for row in found if row.stated_material is not None), key=lambda row: row.score)
     hits = [row.predicted_material == row.stated_material for row in stated]
-    lookups = [by_component.get(row.component, by_word.get(first_word(rows[row[:2]]["description_raw"]))) for row in stated]
+    words = [first_word(rows[row[:2]]["description_raw"]) for row in stated]
+    lookups = [by_component.get(row.component, by_word.get(word)) for row, word in zip(stated, words)]
     assert sum(hits) >= sum(guess == row.stated_material for guess, row in zip(lookups, stated)) - 0.01 * len(stated)
     assert sum(hits[len(hits) // 2 :]) > sum(hits[: len(hits) // 2])
 
 
 def test_an_unknown_component_is_guessed_from_any_telling_word(spark):
-    history = [(f"KM{n}", "rubber", f"Part{n} seal") for n in range(4)] + [(f"KM1{n}", f"cut {n % 9}", "x") for n in range(20)]
+    history = [(f"KM{n}", "rubber", f"Part{n} seal") for n in range(4)]
+    history += [(f"KM1{n}", f"cut {n % 9}", "x") for n in range(20)]
     model = MaterialModel.fit(lines_of(spark, bom(1, "H", history)))
-    rows = frame(spark, [("KM10", "seal"), ("NEW", "Outer door SEAL"), ("NEW", "")], schema_of(component=TEXT, description=TEXT))
+    asked = [("KM10G01", "seal"), ("NEW", "Outer door SEAL"), ("NEW", "")]
+    rows = frame(spark, asked, schema_of(component=TEXT, description=TEXT))
     found = {row.description: row for row in model.predict(rows).collect()}
     assert found["seal"].predicted_material == "CUT 0"
     assert found["Outer door SEAL"].predicted_material == "RUBBER"
@@ -93,7 +96,8 @@ def test_the_forecast_knows_nothing_of_the_held_out_materials(spark, odd_dir):
 
 
 def test_a_steady_rise_is_carried_on(spark):
-    usage = frame(spark, [(n, "TIN", 100 * n) for n in range(1, 7)], schema_of(batch_seq=LONG, material=TEXT, files=LONG))
+    rising = [(batch, "TIN", 100 * batch) for batch in range(1, 7)]
+    usage = frame(spark, rising, schema_of(batch_seq=LONG, material=TEXT, files=LONG))
     (row,) = forecast_demand(usage, dict.fromkeys(range(1, 7), 1000), 1000).collect()
     assert row.forecast_files == pytest.approx(700, abs=15)
 
@@ -105,7 +109,8 @@ def test_unusual_boms_score_highest_and_say_why(spark):
     delivery = basket_rows(ordinary[100:], start=100, side=DELIVERY)
     delivery += bom(200, "swapped", [(code, "OTHER") for code in standard[:12]], side=DELIVERY)
     delivery += bom(201, "exposed", [(code, "M") for code in [*standard[:9], "C1", "C2", "C3"]], side=DELIVERY)
-    lines, critical = lines_of(spark, basket_rows(ordinary[:100]) + delivery), critical_of(spark, "C1", "C2", "C3", "S1")
+    lines = lines_of(spark, basket_rows(ordinary[:100]) + delivery)
+    critical = critical_of(spark, "C1", "C2", "C3", "S1")
     scores = sorted(score_delivery(lines, critical).collect(), key=lambda row: -row.departure)
     assert [(row.source_file, row.main_reason, row.risk_score) for row in scores[:2]] == [
         ("swapped", "substitution", 1.0),

@@ -67,7 +67,8 @@ def test_deliveries_continue_a_history_that_a_batch_job_started(spark, state, fe
     job = DeliveryConsumer(spark, state, critical_of(spark))
     job.history.absorb("start", lines_of(spark, basket_rows(["A"])))
     feed(job, basket_rows(["AB"], start=1, batch=1))
-    assert bag(job.reports.read().select("component", "file_occurrence", "status")) == bag([("A", 2, "Not Rare"), ("B", 1, "New")])
+    report = job.reports.read().select("component", "file_occurrence", "status")
+    assert bag(report) == bag([("A", 2, "Not Rare"), ("B", 1, "New")])
 
 
 def test_running_metrics_end_where_the_batch_metrics_do(spark, odd_dir, state, tmp_path):
@@ -91,7 +92,12 @@ def test_a_file_and_pair_is_alerted_on_once(spark, state, feed):
         feed(job(), basket_rows(["CD"]))
     feed(job(), basket_rows(["C", "C"]), times=2)
     assert bag(job().alerts.read().drop("material")) == bag(
-        [("F0", "B", False, "Critical"), ("F0", "C", True, "Safe"), ("F0", "D", True, "Critical"), ("F1", "C", True, "Safe")]
+        [
+            ("F0", "B", False, "Critical"),
+            ("F0", "C", True, "Safe"),
+            ("F0", "D", True, "Critical"),
+            ("F1", "C", True, "Safe"),
+        ]
     )
 
 
@@ -127,7 +133,8 @@ def test_every_upload_gets_one_receipt(spark, odd_dir, state, feed):
         (5, 0, True, 7, 4, 5),
         (6, 4, False, 0, 0, 0),
     ]
-    assert bag(job.history.read().select("archive_id", *loading.TABLE_LINE)) == bag(loading.ingest_archives(spark, odd_dir))
+    stored = job.history.read().select("archive_id", *loading.TABLE_LINE)
+    assert bag(stored) == bag(loading.ingest_archives(spark, odd_dir))
     assert job.rejects.read().count() == 10
 
 
