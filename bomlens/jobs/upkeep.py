@@ -5,22 +5,25 @@ Each update writes a new version beside the old one, which stays readable until
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bomlens.operators.classify import flag_critical
-from bomlens.operators.increments import USES, file_count_gains
+from bomlens.operators.increments import under_same_names
 from bomlens.operators.itemsets import ITEMSETS, baskets_holding, frequent_itemsets
-from bomlens.operators.joins import keep_matching
-from bomlens.operators.metrics import SUPPORT_LEVELS
+from bomlens.operators.joins import drop_matching
 from bomlens.schemas import LOAD_ORDER, LONG, PAIR, TEXT, schema_of
 from bomlens.settings import HISTORY_RULES
 from bomlens.sources.journal import Journal
+from bomlens.tasks import side_by_side
 from bomlens.workspace import materialize
 
 _TOTALS = schema_of(
     component=TEXT, material=TEXT, total_count=LONG, file_occurrence=LONG, description=TEXT, change=TEXT
 )
+_USES = schema_of(source_file=TEXT, component=TEXT, material=TEXT)
 _FLAGS = schema_of(component=TEXT, material=TEXT, old_flag=TEXT, critical_flag=TEXT, file_occurrence=LONG)
 
 
@@ -29,7 +32,7 @@ class PairTotals:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._versions = Journal(spark, f"{path}/totals", _TOTALS)
-        self._uses = Journal(spark, f"{path}/uses", USES)
+        self._uses = Journal(spark, f"{path}/uses", _USES)
 
     def read(self) -> DataFrame:
         """The current totals."""
@@ -39,9 +42,10 @@ class PairTotals:
         """Update known pairs and insert unseen ones. A delivery of the same name is applied only once."""
         if delivery in self._versions:
             return
-        counted = self._uses.parts(*self._versions.names())
-        gains = file_count_gains(self._uses.append(delivery, lines), counted, SUPPORT_LEVELS)
-        new_files = gains.groupBy(*PAIR).agg(F.sum("files").alias("new_files"))
+        uses = lines.select(*_USES.names).distinct()
+        if merged_before := self._versions.names():
+            uses = drop_matching(uses, under_same_names(self._uses.parts(*merged_before), lines))
+        new_files = self._uses.append(delivery, uses).groupBy(*PAIR).agg(F.count("*").alias("new_files"))
         arrived = lines.groupBy(*PAIR).agg(
             F.count("*").alias("new_lines"),
             F.min_by("description", F.struct(*LOAD_ORDER)).alias("new_description"),
@@ -109,10 +113,18 @@ class StoredItemsets:
         An empty store first gets the itemsets of the history. A set that is frequent in one state only
         gets its exact count in the other from the baskets that the delivery touches; no other differs.
         """
-        if not self._versions.names():
-            self._versions.append("start", frequent_itemsets(history, self.min_support))
         if name not in self._versions:
-            self._versions.append(name, frequent_itemsets(history.unionByName(delivery), self.min_support))
+            states = {} if self._versions.names() else {"start": history}
+            states[name] = history.unionByName(delivery)
+            mined = side_by_side(history.sparkSession, *[partial(self._mine, lines) for lines in states.values()])
+            for state, itemsets in zip(states, mined):
+                self._versions.append(state, itemsets)
+        return self._changes(name, history, delivery)
+
+    def _mine(self, lines: DataFrame) -> DataFrame:
+        return materialize(frequent_itemsets(lines, self.min_support), "itemsets")
+
+    def _changes(self, name: str, history: DataFrame, delivery: DataFrame) -> DataFrame:
         before = self._versions.latest(before=name).select("items", F.col("basket_count").alias("count_before"))
         after = self._versions.parts(name).select("items", F.col("basket_count").alias("count_after"))
         change = F.when(F.isnull("count_before"), "entered").when(F.isnull("count_after"), "left")
@@ -135,7 +147,7 @@ def _changed_flags(pairs: DataFrame) -> DataFrame:
 
 def _basket_gains(itemsets: DataFrame, history: DataFrame, delivery: DataFrame) -> DataFrame:
     """How many more baskets hold each set after the delivery than before."""
-    resent = keep_matching(history, delivery.select("source_file").distinct())
+    resent = under_same_names(history, delivery)
     states = resent.withColumn("sign", F.explode(F.lit([-1, 1]))).unionByName(delivery.withColumn("sign", F.lit(1)))
     held = baskets_holding(states, itemsets, "source_file", "sign")
     return held.groupBy("items").agg(F.sum("sign").alias("gain"))

@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bomlens.operators.groups import spread
 from bomlens.operators.joins import lookup
 from bomlens.schemas import LONG, schema_of
 from bomlens.tasks import Batches, map_batches
@@ -39,13 +40,8 @@ def count_together(members: DataFrame, item_count: int, tile_items: int = TILE_I
         blocks = pieces.select("tile", F.col("tile").alias("other_tile"), "items", F.col("items").alias("others"))
     else:
         others = pieces.withColumnsRenamed({"tile": "other_tile", "items": "others"})
-        blocks = (
-            lookup(pieces, others, ["source_file"])
-            .where(F.col("tile") <= F.col("other_tile"))
-            .repartition(members.sparkSession.sparkContext.defaultParallelism, "source_file", "tile", "other_tile")
-            .sortWithinPartitions("tile", "other_tile")
-            .select("tile", "other_tile", "items", "others")
-        )
+        paired = lookup(pieces, others, ["source_file"]).where(F.col("tile") <= F.col("other_tile"))
+        blocks = spread(paired.drop("source_file")).sortWithinPartitions("tile", "other_tile")
     partial_counts = map_batches(blocks, _multiply_blocks, _COUNTS)
     return partial_counts.groupBy("item_a", "item_b").agg(F.sum("basket_count").alias("basket_count"))
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from bomlens.functions.aggregates import total
 from bomlens.operators.baskets import item_columns, least_count
+from bomlens.operators.groups import spread
 from bomlens.operators.joins import lookup
 from bomlens.settings import RuleLimits
 from bomlens.workspace import materialize
@@ -33,8 +34,7 @@ class FewBaskets:
 
         shared = F.bit_count(F.col("if_pattern").bitwiseAND(F.col("then_pattern"))).cast("long")
         self._implied_patterns = (
-            self._items.toDF("if_item", "if_pattern")
-            .repartition(members.sparkSession.sparkContext.defaultParallelism, "if_item")
+            spread(self._items.toDF("if_item", "if_pattern"))
             .withColumn("then_pattern", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(names) - 1))))
             .withColumns({"basket_count": shared, "if_baskets": F.bit_count("if_pattern")})
             .where(F.col("basket_count") >= least_count(limits.min_support, len(names)))

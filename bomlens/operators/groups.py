@@ -1,4 +1,4 @@
-"""Finding the groups that are too large for one task, so that operators can split them."""
+"""Keeping work off a single task: finding groups too large for one, and spreading rows that will multiply."""
 
 from __future__ import annotations
 
@@ -20,3 +20,11 @@ def large_groups(rows: DataFrame, *keys: str) -> DataFrame:
     """The keys that have more rows than the `group_limit`, as a stored table."""
     large = rows.groupBy(*keys).count().where(F.col("count") > group_limit(rows.sparkSession))
     return materialize(large.select(*keys), "large-groups")
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out evenly before a step that multiplies them.
+
+    Adaptive execution sizes tasks by their input, and would leave a few such rows to a single task.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))

@@ -6,28 +6,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bomlens.operators.joins import keep_matching
-from bomlens.operators.metrics import SCORE_LEVELS, Levels, group_levels, level_keys
-from bomlens.schemas import LONG, TEXT, schema_of
+from bomlens.operators.metrics import SCORE_LEVELS, group_levels
+from bomlens.schemas import LONG, PAIR, TEXT, schema_of
+from bomlens.workspace import materialize
 
 # All that has to be remembered of a line to count files later, and the additions to the counts.
 USES = schema_of(batch_seq=LONG, source_file=TEXT, component=TEXT, material=TEXT)
 COUNT_GAINS = schema_of(batch_seq=LONG, component=TEXT, material=TEXT, files=LONG)
 
 
-def file_count_gains(arrivals: DataFrame, earlier: DataFrame, levels: Levels = SCORE_LEVELS) -> DataFrame:
-    """What arriving lines add to the distinct `files` at each level, by the batch that first adds it.
+def under_same_names(earlier: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The earlier rows of the files that arrive again.
+
+    The names are stored first: if Spark knows them to be few, it filters the history without a shuffle.
+    """
+    return keep_matching(earlier, materialize(arrivals.select("source_file").distinct(), "arriving-names"))
+
+
+def file_count_gains(arrivals: DataFrame, earlier: DataFrame) -> DataFrame:
+    """What arriving lines add to the distinct `files` per pair, per component and overall, by batch.
 
     Plain counts of increments can't be added up, because a file name may come again. These gains can.
     Of the earlier lines, only those under such a recurring name are aggregated.
     """
-    recurring = keep_matching(earlier.select(*USES.names), arrivals.select("source_file").distinct())
+    recurring = under_same_names(earlier.select(*USES.names), arrivals)
     sightings = arrivals.select(*USES.names, F.lit(False).alias("was_counted")).unionByName(
         recurring.withColumn("was_counted", F.lit(True))
     )
     return (
-        group_levels(sightings, levels, "source_file")
+        group_levels(sightings, SCORE_LEVELS, "source_file")
         .agg(F.min("batch_seq").alias("batch_seq"), F.max("was_counted").alias("was_counted"))
         .where(~F.col("was_counted"))
-        .groupBy("batch_seq", *level_keys(levels))
+        .groupBy("batch_seq", *PAIR)
         .agg(F.count("*").alias("files"))
     )

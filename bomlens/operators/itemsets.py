@@ -13,6 +13,7 @@ from pyspark.sql.types import ArrayType
 from bomlens.errors import InputError
 from bomlens.operators.baskets import basket_members, candidate_items, count_baskets, least_count, with_ids_of
 from bomlens.operators.cooccurrence import count_together
+from bomlens.operators.groups import spread
 from bomlens.operators.joins import keep_matching, lookup
 from bomlens.schemas import DOUBLE, LONG, PAIR, TEXT, empty_table, schema_of
 from bomlens.settings import HISTORY_RULES
@@ -109,14 +110,20 @@ def baskets_holding(lines: DataFrame, itemsets: DataFrame, *basket: str) -> Data
     """
     relevant = keep_matching(lines, itemsets.select(F.inline("items")).distinct())
     baskets = relevant.groupBy(*basket).agg(F.collect_set(F.struct(*PAIR)).alias("basket"))
-    return _contained(baskets, itemsets).select(*basket, *itemsets.columns)
+    largest = itemsets.agg(F.max(F.size("items"))).first()[0] or 1
+    return _contained(spread(baskets), itemsets, largest).select(*basket, *itemsets.columns)
 
 
-def _contained(baskets: DataFrame, sets: DataFrame) -> DataFrame:
-    """Join each `basket` to the `items` within it. A set only meets baskets that have its first item."""
+def _contained(baskets: DataFrame, sets: DataFrame, largest: int) -> DataFrame:
+    """Join each `basket` to the `items` within it. A set only meets baskets that have its first item.
+
+    The other items are tested one by one, as a lambda function would take the join out of generated code.
+    """
     offers = baskets.withColumn("anchor", F.explode("basket"))
-    met = lookup(offers, sets.withColumn("anchor", F.col("items")[0]), ["anchor"])
-    return met.where(F.forall("items", lambda item: F.array_contains("basket", item)))
+    held = lookup(offers, sets.withColumn("anchor", F.col("items")[0]), ["anchor"])
+    for position in range(1, largest):
+        held = held.where(F.coalesce(F.array_contains("basket", F.get("items", position)), F.lit(True)))
+    return held
 
 
 def _fp_growth(baskets: DataFrame, min_baskets: int) -> DataFrame:
@@ -149,13 +156,15 @@ def _apriori(baskets: DataFrame, min_baskets: int, item_count: int) -> DataFrame
     couples = together.where(F.col("item_a") < F.col("item_b")).select("item_a", "item_b")
     found = together.select(F.array_distinct(F.array("item_a", "item_b")).alias("items"), "basket_count")
 
-    longest = found.where(F.size("items") == 2)
+    size = 2
+    longest = found.where(F.size("items") == size)
     while not longest.isEmpty():
-        ends = longest.select(F.slice("items", 1, F.size("items") - 1), F.element_at("items", -1))
+        ends = longest.select(F.slice("items", 1, size - 1), F.element_at("items", size))
+        size += 1
         siblings = lookup(ends.toDF("start", "item_a"), couples, ["item_a"])
         siblings = keep_matching(siblings, ends.toDF("start", "item_b"))
         candidates = siblings.select(F.concat("start", F.array("item_a", "item_b")).alias("items"))
-        held = _contained(baskets, materialize(candidates, "candidates"))
+        held = _contained(baskets, materialize(candidates, "candidates"), size)
         counted = held.groupBy("items").agg(F.count("*").alias("basket_count"))
         longest = materialize(counted.where(is_frequent), "itemsets")
         found = found.unionByName(longest)

@@ -34,13 +34,14 @@ def _sketch(*columns: str) -> Column:
 
 
 def sketch_files(lines: DataFrame) -> DataFrame:
-    """Per batch, a HyperLogLog `sketch` of the files of each pair, of each component and of all lines."""
-    return group_levels(lines, SCORE_LEVELS, "batch_seq").agg(_sketch("source_file").alias("sketch"))
+    """Per batch, a HyperLogLog `sketch` of the files of each pair."""
+    return lines.groupBy(*PAIR, "batch_seq").agg(_sketch("source_file").alias("sketch"))
 
 
 def estimate_pair_metrics(sketches: DataFrame) -> DataFrame:
     """Estimated file counts and scores from any batches' `sketch_files`. A recurring name counts once."""
-    merged = sketches.groupBy(*PAIR).agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("files"))
+    per_pair = sketches.groupBy(*PAIR).agg(F.hll_union_agg("sketch").alias("sketch"))
+    merged = group_levels(per_pair, SCORE_LEVELS).agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("files"))
     counts = FileCounts(materialize(merged, "estimates"))
     pairs = counts.per(*PAIR).withColumnRenamed("files", "est_files")
     components = counts.per("component").withColumnRenamed("files", "est_component_files")

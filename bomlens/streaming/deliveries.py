@@ -63,12 +63,10 @@ class DeliveryConsumer(IncrementJob):
         self._gains = Journal(spark, f"{self.path}/counts", COUNT_GAINS)
 
     def take_in(self, rows: DataFrame, increment: str) -> None:
-        copies = rows.groupBy("batch_seq", "file_seq", "row_seq").count()
-        times_posted = dict(copies.groupBy("batch_seq").max("count").collect())
-        if not times_posted:
+        has_copies = _copies_by_batch(rows)
+        if not (batches := sorted(has_copies)):
             return
-        lines = clean_lines(rows.distinct() if max(times_posted.values()) > 1 else rows)
-        batches = sorted(times_posted)
+        lines = clean_lines(rows.distinct() if any(has_copies.values()) else rows)
         # When everything is absorbed, the history after each delivery is known beforehand, and a
         # whole backlog can be labelled in one pass.
         for step in [batches] if self.policy == ABSORB_ALL else [[batch] for batch in batches]:
@@ -115,6 +113,14 @@ class DeliveryConsumer(IncrementJob):
         self.reports.append(f"batch-{batch}", labelled.where(F.col("batch_seq") == batch))
 
 
+def _copies_by_batch(rows: DataFrame) -> dict[int, bool]:
+    """For each batch, whether some row was posted twice. Rows are ticked off in bitmaps of 64 before the shuffle."""
+    ticked = F.bit_count(F.bit_or(F.expr("shiftleft(1L, int(row_seq & 63))")))
+    words = rows.groupBy("batch_seq", "file_seq", F.shiftright("row_seq", 6))
+    flags = words.agg((F.count("*") > ticked).alias("has_copies"))
+    return dict(flags.groupBy("batch_seq").agg(F.max("has_copies")).collect())
+
+
 def _running_counts(lines: DataFrame, gains: DataFrame, earlier_gains: DataFrame) -> FileCounts:
     """The file counts after each delivery, for the keys in it. A key's window has a row per delivery."""
     present = group_levels(lines, SCORE_LEVELS, "batch_seq").agg(F.lit(0).cast(LONG).alias("files"))
