@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import sys
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +24,6 @@ from bomlens.sources.archives import read_archive_files
 from bomlens.sources.critical import ID_HEADER, critical_ids, load_critical_items
 from bomlens.sources.filesystem import require_apart
 from bomlens.sources.history import ABSORB_ALL, ABSORB_NOVEL, POLICIES, History
-from bomlens.sources.journal import require_part_name
 from bomlens.sources.sinks import FORMATS, ReportFolder
 from bomlens.sources.tables import read_files, read_table
 from bomlens.streaming.deliveries import DeliveryConsumer
@@ -54,36 +53,16 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _compare(spark: SparkSession, options: argparse.Namespace) -> Tables:
     settings.require_share("--threshold", options.threshold)
-    history, critical, inputs = _load_delivery(spark, options)
-    written = compare_delivery(
-        inputs.pop("lines"),
-        critical,
-        _reports(spark, options),
-        history,
-        options.threshold,
-        options.absorb,
-        options.delivery_name,
-    )
-    return written | inputs | {"history": history.read()}
+    return _run_on_delivery(spark, options, partial(compare_delivery, threshold=options.threshold))
 
 
 def _mine(spark: SparkSession, options: argparse.Namespace) -> Tables:
-    min_support = min(options.threshold * 3, 1.0) if options.min_support is None else options.min_support
     settings.require_share("--threshold", options.threshold)
+    min_support = min(options.threshold * 3, 1.0) if options.min_support is None else options.min_support
     limits = settings.RuleLimits(min_support, options.min_confidence)
     mining = settings.MiningSettings(options.threshold, options.quantile, options.max_files, limits)
-    history, critical, inputs = _load_delivery(spark, options)
-    written = mine_delivery(
-        inputs.pop("lines"),
-        critical,
-        _reports(spark, options),
-        history,
-        mining,
-        options.absorb,
-        options.delivery_name,
-        options.max_listed_files,
-    )
-    return written | inputs | {"history": history.read()}
+    job = partial(mine_delivery, settings=mining, max_listed_files=options.max_listed_files)
+    return _run_on_delivery(spark, options, job)
 
 
 def _quick_rules(spark: SparkSession, options: argparse.Namespace) -> Tables:
@@ -125,19 +104,22 @@ def _check_paths(spark: SparkSession, options: argparse.Namespace) -> None:
         require_apart(spark, given[name], [given[source] for source in _INPUT_OPTIONS if source in given])
 
 
-def _load_delivery(spark: SparkSession, options: argparse.Namespace) -> tuple[History, DataFrame, Tables]:
-    """Check and read all inputs: the stored history, the critical ids, and `lines` with any `rejects`."""
-    if options.delivery_name is not None:
-        require_part_name(options.delivery_name)
+def _run_on_delivery(spark: SparkSession, options: argparse.Namespace, job: Callable[..., Tables]) -> Tables:
+    """Check and read the inputs, ingesting archives first, and run a job that reports and absorbs."""
     if options.lines and (options.archives or options.history_zips or options.delivery_zips):
         raise InputError("--lines can't be combined with archives")
     history = History(spark, options.history or f"{options.output}/history")
     critical = _read_critical(spark, options)
+    written = {}
     if options.lines:
-        return history, critical, {"lines": clean_lines(read_table(spark, options.lines, schemas.RAW_LINES))}
-    last_batch = history.read().agg(F.max("batch_seq")).first()[0] or 0
-    archives = _read_archives(spark, options, last_batch + 1)
-    return history, critical, ingest_archives(archives, options.output, options.strict)._asdict()
+        lines = clean_lines(read_table(spark, options.lines, schemas.RAW_LINES))
+    else:
+        last_batch = history.read().agg(F.max("batch_seq")).first()[0] or 0
+        archives = _read_archives(spark, options, last_batch + 1)
+        written = ingest_archives(archives, options.output, options.strict)._asdict()
+        lines = written["lines"]
+    written |= job(lines, critical, _reports(spark, options), history, policy=options.absorb)
+    return written | {"history": history.read()}
 
 
 def _read_archives(spark: SparkSession, options: argparse.Namespace, delivery_batch: int = 1) -> DataFrame:
@@ -197,7 +179,6 @@ def _archive_options(add: Callable) -> None:
 def _delivery_options(add: Callable) -> None:
     add("--lines", metavar="TABLE", help="Parquet table of decoded sheet rows, in place of archives")
     add("--history", metavar="FOLDER", help="the stored history; in the output folder if not given")
-    add("--delivery-name", metavar="NAME", help="absorb the delivery under this name, not by its content")
 
 
 def _inbox_options(add: Callable) -> None:

@@ -21,7 +21,7 @@ def is_incoming() -> Column:
 def round_metric(score: Column, digits: int = 5) -> Column:
     """Scale, take the nearest whole number with halves to even, and scale back, all in doubles.
 
-    Spark's `round` and `bround` work on the decimal text and differ on ratios such as 23/320.
+    Spark's own rounding functions work on the decimal text and differ on ratios such as 23/320.
     """
     scale = float(10**digits)
     return F.rint(score * scale) / scale

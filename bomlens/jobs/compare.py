@@ -20,12 +20,11 @@ def compare_delivery(
     history: History,
     threshold: float = RARITY_THRESHOLD,
     policy: str = ABSORB_NOVEL,
-    delivery_name: str | None = None,
 ) -> dict[str, DataFrame]:
     """Write the five comparison reports, then absorb the delivery. Returns the reports as stored."""
     require_share("the rarity threshold", threshold)
     require_policy(policy)
-    delivery = open_delivery(lines, history, delivery_name)
+    delivery = open_delivery(lines, history)
     written = reports.write_all(Comparison(delivery.with_history, critical, threshold).tables())
     history.absorb(delivery.name, delivery.lines, policy)
     return written

@@ -10,11 +10,15 @@ from bomlens.errors import InputError
 from bomlens.functions.aggregates import fingerprint
 from bomlens.functions.labels import is_incoming
 from bomlens.operators.clean import split_sides, union_lines
-from bomlens.schemas import PAIR
+from bomlens.operators.joins import drop_matching, keep_matching
+from bomlens.schemas import PAIR, TEXT, schema_of
 from bomlens.sources.history import History
-from bomlens.sources.journal import require_part_name
+from bomlens.sources.journal import Journal
+from bomlens.workspace import materialize
 
-_IDENTITY = ("archive_id", "file_seq", "row_seq", "source_file", *PAIR, "description")
+_ARCHIVE = ("batch_seq", "archive_id")
+_CONTENT = ("file_seq", "row_seq", "source_file", *PAIR, "description")
+_CONSUMED = schema_of(content_id=TEXT)
 
 
 class Delivery(NamedTuple):
@@ -25,24 +29,44 @@ class Delivery(NamedTuple):
     with_history: DataFrame
 
 
-def open_delivery(lines: DataFrame, history: History, name: str | None = None) -> Delivery:
+def open_delivery(lines: DataFrame, history: History) -> Delivery:
     """Split clean lines into sides, and start an empty stored history from the history side.
 
-    Later runs need only bring a delivery. Unless it is given a `name`, it is known by its content,
-    so the same inbox path can be used every quarter. If it has been absorbed already, it still meets
-    the history as that was before, and a repeated run gives the same reports.
+    Later runs need only bring a delivery. Archives and deliveries are known by their content, so the
+    inbox never has to be emptied: its paths may be reused, and archives that an earlier delivery
+    consumed are passed over. A delivery that was itself absorbed already still meets the history as
+    that was before, so a repeated run gives the same reports.
     """
-    if name is not None:
-        require_part_name(name)
     earlier, incoming = split_sides(lines)
-    by_side = dict(lines.groupBy(is_incoming()).agg(fingerprint(*_IDENTITY)).collect())
+    by_archive = lines.groupBy(is_incoming().alias("is_incoming"), *_ARCHIVE)
+    archives = materialize(by_archive.agg(fingerprint(*_CONTENT).alias("content_id")), "archives")
+    by_side = dict(archives.groupBy("is_incoming").agg(fingerprint("archive_id", "content_id")).collect())
     if False in by_side:
-        start = f"start-{by_side[False]}"
-        if history.names() and start not in history:
-            raise InputError(
-                f"{history.path} was started from other history lines; "
-                "give only the delivery, or store this history elsewhere"
-            )
-        history.append(start, earlier)
-    name = name or f"delivery-{by_side.get(True, 'empty')}"
+        _start_history(history, f"start-{by_side[False]}", earlier)
+
+    name = f"delivery-{by_side.get(True, 'empty')}"
+    incoming = _unconsumed(incoming, archives.where("is_incoming"), history, name)
     return Delivery(name, incoming, union_lines(history.read(before=name), incoming))
+
+
+def _start_history(history: History, part: str, lines: DataFrame) -> None:
+    if history.names() and part not in history:
+        raise InputError(
+            f"{history.path} was started from other history lines; "
+            "give only the delivery, or store this history elsewhere"
+        )
+    history.append(part, lines)
+
+
+def _unconsumed(lines: DataFrame, archives: DataFrame, history: History, name: str) -> DataFrame:
+    """Note the delivery's archives, and return the lines of those that no earlier delivery brought.
+
+    A note only counts once the history has the part of that name, so absorbing is also consuming.
+    """
+    notes = Journal(history.spark, f"{history.path}/_consumed", _CONSUMED)
+    notes.append(name, archives)
+    absorbed = set(history.names(before=name)) & set(notes.names())
+    if not absorbed:
+        return lines
+    fresh = drop_matching(archives, notes.parts(*absorbed).distinct())
+    return keep_matching(lines, materialize(fresh.select(*_ARCHIVE), "fresh-archives"))

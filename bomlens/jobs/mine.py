@@ -27,7 +27,6 @@ def mine_delivery(
     history: History,
     settings: MiningSettings = MiningSettings(),
     policy: str = ABSORB_ALL,
-    delivery_name: str | None = None,
     max_listed_files: int | None = None,
 ) -> Tables:
     """Write the catalog, new pairs, priorities, ledger, rules and stage counts, then absorb the delivery.
@@ -39,7 +38,7 @@ def mine_delivery(
     """
     require_policy(policy)
     require_file_limit(max_listed_files)
-    delivery = open_delivery(lines, history, delivery_name)
+    delivery = open_delivery(lines, history)
     both = delivery.with_history
     counts = count_files_by_side(both)
     labelled = label_pairs(counts, critical, settings.threshold)

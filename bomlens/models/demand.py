@@ -104,5 +104,6 @@ def _forecast(weighting: _Weighting, sizes: Mapping[int, int], past: list[int],
         weights = {batch: -weighting.trend * weight for batch, weight in weights.items()}
         weights[past[-1]] += (1 + weighting.trend) * size / sizes[past[-1]]
     cases = " ".join(f"WHEN {batch} THEN {weight!r}D" for batch, weight in weights.items())
-    mean = f"sum(files * CASE batch_seq {cases} ELSE 0D END)"
+    # Without its last digits, the sum doesn't depend on the order in which its terms arrive.
+    mean = f"bround(sum(files * CASE batch_seq {cases} ELSE 0D END), 7)"
     return F.expr(f"double(least({size}, greatest(0, floor({mean} + 1 / 3))))")

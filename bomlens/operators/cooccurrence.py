@@ -41,7 +41,8 @@ def count_together(members: DataFrame, item_count: int, tile_items: int = TILE_I
     else:
         others = pieces.withColumnsRenamed({"tile": "other_tile", "items": "others"})
         paired = lookup(pieces, others, ["source_file"]).where(F.col("tile") <= F.col("other_tile"))
-        blocks = spread(paired.drop("source_file")).sortWithinPartitions("tile", "other_tile")
+        blocks = spread(paired, "source_file", "tile", "other_tile").drop("source_file")
+        blocks = blocks.sortWithinPartitions("tile", "other_tile")
     partial_counts = map_batches(blocks, _multiply_blocks, _COUNTS)
     return partial_counts.groupBy("item_a", "item_b").agg(F.sum("basket_count").alias("basket_count"))
 

@@ -34,7 +34,7 @@ class FewBaskets:
 
         shared = F.bit_count(F.col("if_pattern").bitwiseAND(F.col("then_pattern"))).cast("long")
         self._implied_patterns = (
-            spread(self._items.toDF("if_item", "if_pattern"))
+            spread(self._items.toDF("if_item", "if_pattern"), "if_item")
             .withColumn("then_pattern", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(names) - 1))))
             .withColumns({"basket_count": shared, "if_baskets": F.bit_count("if_pattern")})
             .where(F.col("basket_count") >= least_count(limits.min_support, len(names)))

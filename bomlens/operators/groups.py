@@ -22,9 +22,10 @@ def large_groups(rows: DataFrame, *keys: str) -> DataFrame:
     return materialize(large.select(*keys), "large-groups")
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out evenly before a step that multiplies them.
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows, which the keys tell apart, out evenly before a step that multiplies them.
 
     Adaptive execution sizes tasks by their input, and would leave a few such rows to a single task.
+    Dealing by hash rather than in turn sends each row the same way if a lost task is run again.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.xxhash64(*keys))

@@ -111,7 +111,7 @@ def baskets_holding(lines: DataFrame, itemsets: DataFrame, *basket: str) -> Data
     relevant = keep_matching(lines, itemsets.select(F.inline("items")).distinct())
     baskets = relevant.groupBy(*basket).agg(F.collect_set(F.struct(*PAIR)).alias("basket"))
     largest = itemsets.agg(F.max(F.size("items"))).first()[0] or 1
-    return _contained(spread(baskets), itemsets, largest).select(*basket, *itemsets.columns)
+    return _contained(spread(baskets, *basket), itemsets, largest).select(*basket, *itemsets.columns)
 
 
 def _contained(baskets: DataFrame, sets: DataFrame, largest: int) -> DataFrame:

@@ -14,6 +14,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bomlens.errors import InputError
 from bomlens.operators.groups import spread
 from bomlens.schemas import ARCHIVES, BYTES, LONG, TEXT, require_columns, schema_of
 from bomlens.sources.decoding import DAMAGE, describe, expand_rows
@@ -46,10 +47,12 @@ def read_archive_files(
     """
     files = read_files(spark, path, ZIP_PATTERN)
     ids = number_files(files, "archive_id")
+    if ids.isEmpty():
+        raise InputError(f"there is no ZIP file at {path}")
     slices = F.ceil(F.col("length") / slice_bytes)
     large = files.where(F.col("length") > slice_bytes).select("path", slices.alias("slices")).join(ids, "path")
-    large = spread(large.withColumn("slice_no", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))))
-    large = large.select("path", "archive_id", F.struct("path", "slice_no", "slices").alias("stored_slice"))
+    large = large.withColumn("slice_no", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    large = spread(large, "path", "slice_no").withColumn("stored_slice", F.struct("path", "slice_no", "slices"))
     small = files.where(F.col("length") <= slice_bytes).join(ids, "path")
     return small.unionByName(large, allowMissingColumns=True).select(
         "archive_id",

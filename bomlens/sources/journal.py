@@ -18,19 +18,13 @@ _PART_NAME = r"[A-Za-z0-9_.-]+"
 _PART_FOLDER = re.compile(rf"\d{{8}}-({_PART_NAME})-[0-9a-f]{{8}}")
 
 
-def require_part_name(name: str) -> None:
-    """Reject a name that can't be part of a folder name."""
-    if not re.fullmatch(_PART_NAME, name):
-        raise InputError(f"the name {name!r} may only hold letters, digits, '_', '.' and '-'")
-
-
 class Journal:
     """What makes every stored table safe under retries, on plain Parquet.
 
     Each attempt at a part goes to a fresh folder and counts once Spark has marked it `_SUCCESS`.
     Nothing is renamed, overwritten or removed, so a stop at any moment leaves the earlier parts
     intact, on object stores too. A table whose parts are whole versions is read with `latest`.
-    Parts that are written at the same time have no order among them, so use one writer where it matters.
+    Parts written at the same time have no order among them, so use one writer where that matters.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
@@ -39,16 +33,17 @@ class Journal:
         self.schema = schema
         self._finished: set[str] = set()
 
-    def names(self) -> list[str]:
-        """The finished parts, oldest first."""
-        return list(self._folders())
+    def names(self, before: str | None = None) -> list[str]:
+        """The finished parts, oldest first: all, or those older than the part `before`."""
+        return list(takewhile(lambda name: name != before, self._folders()))
 
     def __contains__(self, name: str) -> bool:
         return name in self._folders()
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Store the rows as a part, unless one of that name is finished. Returns the stored part."""
-        require_part_name(name)
+        if not re.fullmatch(_PART_NAME, name):
+            raise InputError(f"the name {name!r} may only hold letters, digits, '_', '.' and '-'")
         folders = self._folders()
         if name not in folders:
             folders[name] = f"{self.path}/{len(folders):08d}-{name}-{uuid.uuid4().hex[:8]}"
@@ -58,8 +53,7 @@ class Journal:
 
     def read(self, before: str | None = None) -> DataFrame:
         """The rows of all parts, or of those older than `before`: what a first attempt at it saw."""
-        folders = self._folders()
-        return self._read(folders[name] for name in takewhile(lambda name: name != before, folders))
+        return self.parts(*self.names(before))
 
     def parts(self, *names: str) -> DataFrame:
         """The rows of the given finished parts."""
@@ -68,8 +62,7 @@ class Journal:
 
     def latest(self, before: str | None = None) -> DataFrame:
         """The rows of the newest part, or of the newest that is older than `before`."""
-        folders = self._folders()
-        return self._read([folders[name] for name in takewhile(lambda name: name != before, folders)][-1:])
+        return self.parts(*self.names(before)[-1:])
 
     def _folders(self) -> dict[str, str]:
         finished = {}

@@ -66,7 +66,7 @@ REJECTS = schema_of(
     detail=TEXT,
 )
 
-_CHUNK_ROWS = 2048
+_CHUNK_ROWS = 256
 _CHUNK = schema_of(
     chunk_no=LONG,
     headers=ArrayType(TEXT),
@@ -136,9 +136,9 @@ def bom_rows(sheets: DataFrame, path_column: str, null_texts: Sequence[str] = NU
 
 
 def read_bom_sheets(workbooks: DataFrame, null_texts: Sequence[str] = NULL_TEXTS) -> DataFrame:
-    """The raw rows of loose workbooks (`file_path`, `content`). Unusable files give none."""
-    sheets = decode_sheets(workbooks.where(is_workbook_path(F.col("file_path"))))
-    return bom_rows(sheets, "file_path", null_texts)
+    """The raw rows of loose workbooks (`workbook_id`, `file_path`, `content`). Unusable files give none."""
+    chosen = workbooks.where(is_workbook_path(F.col("file_path"))).repartition("workbook_id")
+    return bom_rows(decode_sheets(chosen), "file_path", null_texts)
 
 
 def rejected_files(sheets: DataFrame) -> DataFrame:

@@ -27,7 +27,10 @@ class Inbox:
         self.schema = schema
 
     def post(self, rows: DataFrame) -> None:
-        """Add rows so that they appear all at once: written under a name that Spark ignores, then renamed."""
+        """Add rows so that they appear all at once: written under a name that Spark ignores, then renamed.
+
+        That takes a file system with atomic renames. On others, post only while no job is reading.
+        """
         name = uuid.uuid4().hex
         rows.select(*self.schema.names).write.parquet(f"{self.path}/_{name}")
         filesystem.rename(self.spark, f"{self.path}/_{name}", f"{self.path}/{name}")

@@ -88,6 +88,16 @@ def test_long_file_lists_can_move_to_a_table_of_their_own(spark, tmp_path):
     assert bag(tables["where_used"].select("component", "source_file")) == bag(("A", f"F{n}") for n in range(3))
 
 
+def test_only_absorbing_consumes_a_delivery(spark, tmp_path):
+    history = History(spark, str(tmp_path))
+    spring, summer = (basket_rows([item], start=n, batch=n, side=DELIVERY) for n, item in enumerate("AB"))
+    first = open_delivery(lines_of(spark, spring), history)
+    assert open_delivery(lines_of(spark, spring + summer), history).lines.count() == 2
+    history.absorb(first.name, first.lines)
+    second = open_delivery(lines_of(spark, spring + summer), history)
+    assert bag(second.with_history.select("component", "source_type")) == bag([("A", "Historical"), ("B", DELIVERY)])
+
+
 def test_a_stored_history_is_not_mixed_with_another(spark, tmp_path):
     history = History(spark, str(tmp_path))
     open_delivery(lines_of(spark, basket_rows(["AB"])), history)
