@@ -18,7 +18,7 @@ from bomlens.schemas import LOAD_ORDER, LONG, PAIR, TEXT, schema_of
 from bomlens.settings import HISTORY_RULES
 from bomlens.sources.journal import Journal
 from bomlens.tasks import side_by_side
-from bomlens.workspace import materialize
+from bomlens.workspace import materialize, releasing_working_tables
 
 _TOTALS = schema_of(
     component=TEXT, material=TEXT, total_count=LONG, file_occurrence=LONG, description=TEXT, change=TEXT
@@ -38,14 +38,18 @@ class PairTotals:
         """The current totals."""
         return self._versions.latest()
 
+    @releasing_working_tables()
     def merge(self, delivery: str, lines: DataFrame) -> None:
         """Update known pairs and insert unseen ones. A delivery of the same name is applied only once."""
-        if delivery in self._versions:
+        merged_before = self._versions.names()
+        if delivery in merged_before:
             return
+        # Which uses are new depends on what was merged before, so their part is named by position too.
+        *counted, part = [f"{place}-{name}" for place, name in enumerate([*merged_before, delivery])]
         uses = lines.select(*_USES.names).distinct()
-        if merged_before := self._versions.names():
-            uses = drop_matching(uses, under_same_names(self._uses.parts(*merged_before), lines))
-        new_files = self._uses.append(delivery, uses).groupBy(*PAIR).agg(F.count("*").alias("new_files"))
+        if counted:
+            uses = drop_matching(uses, under_same_names(self._uses.parts(*counted), lines))
+        new_files = self._uses.append(part, uses).groupBy(*PAIR).agg(F.count("*").alias("new_files"))
         arrived = lines.groupBy(*PAIR).agg(
             F.count("*").alias("new_lines"),
             F.min_by("description", F.struct(*LOAD_ORDER)).alias("new_description"),

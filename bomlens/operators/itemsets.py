@@ -43,6 +43,7 @@ def frequent_itemsets(
     items = candidate_items(members, min_baskets)
     baskets = with_ids_of(members, items).groupBy("source_file").agg(F.collect_set("item_id").alias("basket"))
     baskets = materialize(baskets, "baskets")
+    _refuse_endless_results(baskets, min_baskets)
     if total <= tree_baskets:
         found = _fp_growth(baskets, min_baskets)
     else:
@@ -126,19 +127,24 @@ def _contained(baskets: DataFrame, sets: DataFrame, largest: int) -> DataFrame:
     return held
 
 
+def _refuse_endless_results(baskets: DataFrame, min_baskets: int) -> None:
+    """Fail at once, rather than after hours, if one large basket or its copies reach the support alone."""
+    copies = baskets.where(F.size("basket") > _LARGEST_SET).groupBy(F.sort_array("basket")).count()
+    if not copies.where(F.col("count") >= min_baskets).isEmpty():
+        raise InputError(
+            f"at this support every subset of a basket of over {_LARGEST_SET} items is frequent; "
+            "raise the support or mine one-to-one rules"
+        )
+
+
 def _fp_growth(baskets: DataFrame, min_baskets: int) -> DataFrame:
     """The sorted ids of each frequent set as `items`, and its `basket_count`.
 
     MLlib takes the ceiling of support times baskets, so half a basket is taken off to hit the count exactly.
     """
-    count, largest = baskets.agg(F.count("*"), F.max(F.size("basket"))).first()
+    count = baskets.count()
     if count < min_baskets:
         return empty_table(baskets.sparkSession, schema_of(items=ArrayType(LONG), basket_count=LONG))
-    if min_baskets == 1 and largest > _LARGEST_SET:
-        raise InputError(
-            f"at this support every subset of a basket of {largest} items is frequent; "
-            "raise the support or mine one-to-one rules"
-        )
     miner = FPGrowth(itemsCol="basket", minSupport=(min_baskets - 0.5) / count)
     found = miner.fit(baskets).freqItemsets
     return found.select(F.sort_array("items").alias("items"), F.col("freq").alias("basket_count"))

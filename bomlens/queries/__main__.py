@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from bomlens.cli import BAD_INPUT, Parser
 from bomlens.errors import InputError
 from bomlens.queries.registry import all_queries
-from bomlens.session import get_session
+from bomlens.session import get_session, local_session
 from bomlens.sources.filesystem import require_apart
 from bomlens.sources.sinks import FORMATS, ReportFolder
 
@@ -23,12 +23,13 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     parser.add_argument("--data", default=".", metavar="FOLDER", help="the folder with the input tables")
     parser.add_argument("--output", metavar="FOLDER", help="write the result here instead of showing its start")
     parser.add_argument("--format", choices=FORMATS, default=FORMATS[0], help="format of the written result")
+    parser.add_argument("--local", action="store_true", help="run on this machine, with Spark settings that suit it")
     try:
         options = parser.parse_args(arguments)
         if options.name is None:
             print("\n".join(f"{name:30}{query.__doc__}" for name, query in queries.items()))
             return 0
-        spark = spark or get_session()
+        spark = spark or (local_session() if options.local else get_session())
         if options.output:
             require_apart(spark, options.output, [options.data])
         result = queries[options.name](spark, options.data)

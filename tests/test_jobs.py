@@ -124,6 +124,15 @@ def test_pair_totals_over_three_deliveries_with_a_stop(spark, tmp_path):
     )
 
 
+def test_a_stopped_merge_may_be_retried_after_another_delivery(spark, tmp_path):
+    totals, lines = PairTotals(spark, str(tmp_path)), lines_of(spark, basket_rows(["A"]))
+    with stopped_before("totals"):
+        totals.merge("spring", lines)
+    totals.merge("summer", lines)
+    totals.merge("spring", lines)
+    assert bag(totals.read().select("total_count", "file_occurrence")) == {(2, 1): 1}
+
+
 def test_an_edition_applied_again_changes_nothing_and_an_older_one_can_return(spark, tmp_path):
     pairs = FlaggedPairs(spark, str(tmp_path))
     pairs.rebuild(lines_of(spark, basket_rows(["AB", "AC"])), critical_of(spark, "a"))

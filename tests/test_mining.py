@@ -90,9 +90,10 @@ def test_fp_growth_and_apriori_find_the_same_itemsets(spark, as_if_large, tree_b
     assert bag((components_of(row["items"]), row.basket_count) for row in found) == bag(expected.items())
 
 
-def test_itemsets_refuse_a_support_that_one_large_basket_meets_alone(spark):
+@pytest.mark.parametrize("copies", [1, 10])
+def test_itemsets_refuse_a_support_that_one_large_basket_meets_alone(spark, copies):
     with pytest.raises(InputError, match="every subset"):
-        itemsets.frequent_itemsets(lines_in(spark, [[f"I{n}" for n in range(47)], "A"]), 0.07)
+        itemsets.frequent_itemsets(lines_in(spark, [[f"I{n}" for n in range(47)], "A", "B"] * copies), 0.07)
 
 
 @pytest.mark.parametrize("tile_items", [1000, 9])

@@ -7,26 +7,8 @@ import pytest
 from bomlens.operators.metrics import pair_metrics
 from bomlens.plans.comparison import Comparison
 from tests.brute_force import bag
-from tests.builders import DELIVERY, bom, critical_of, lines_of
-
-HISTORY_ROWS = [
-    *bom(
-        1,
-        "H1.xlsx",
-        [
-            ("KM100G01/A", " steel ", "Bracket"),
-            ("KM100G02", "STEEL", "Bracket v2"),
-            ("x-KM200", "alu", "Panel"),
-            ("KM300", "zinc", None),
-        ],
-    ),
-    *bom(2, "H2.xlsx", [("KM100", "steel"), ("KM200", "alu"), ("ab-7/rev2", "rubber")]),
-    *bom(3, "H3.xlsx", [("KM100", "alu", "Light"), ("km100g01/a", "steel", "Lower"), (None, "steel", "No code")]),
-]
-DELIVERY_ROWS = [
-    *bom(1, "N1.xlsx", [("KM100", "steel", "Bracket new"), ("KM400", "cu_zn", "Bush")], 1, DELIVERY),
-    *bom(2, "N2.xlsx", [("KM200", "alu", "Panel")], 1, DELIVERY),
-]
+from tests.builders import critical_of, lines_of
+from tests.worked_example import DELIVERY_ROWS, HISTORY_ROWS
 
 
 def compare(spark, rows) -> Comparison:

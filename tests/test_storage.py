@@ -21,7 +21,7 @@ from bomlens.tasks import side_by_side
 from bomlens.workspace import materialize, releasing_working_tables, shared_folder
 from tests.brute_force import bag
 from tests.builders import bom, frame, lines_of
-from tests.test_reports import DELIVERY_ROWS, HISTORY_ROWS
+from tests.worked_example import DELIVERY_ROWS, HISTORY_ROWS
 
 IDS = schema_of(id=LONG)
 
