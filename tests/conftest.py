@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "4",
+        "spark.stage.maxConsecutiveAttempts": "50",
         "spark.sql.session.timeZone": "America/Sao_Paulo",
     }
     session = local_session(memory="4g", settings=settings)

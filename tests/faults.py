@@ -1,11 +1,13 @@
-"""Stopping a job at a chosen write, as a lost cluster would."""
+"""What goes wrong on a cluster: jobs stop between two writes, and executors vanish."""
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import SparkSession
 
 from bomlens.sources.journal import Journal
 
@@ -23,3 +25,27 @@ def stopped_before(journal: str, part: str = "") -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="made-up outage"):
         patch.setattr(Journal, "append", append_or_stop)
         yield
+
+
+@contextmanager
+def losing_shuffle_output(spark: SparkSession) -> Iterator[None]:
+    """Make Spark forget all shuffle output, as when an executor is lost, once in each job that reads some."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    status = spark.sparkContext.statusTracker()
+    done, struck = threading.Event(), set()
+
+    def strike() -> None:
+        while not done.wait(0.005):
+            for job in set(status.getActiveJobsIds()) - struck:
+                if len(status.getJobInfo(job).stageIds) > 1:
+                    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+                    struck.add(job)
+
+    thread = threading.Thread(target=strike)
+    thread.start()
+    try:
+        yield
+    finally:
+        done.set()
+        thread.join()
+    assert struck

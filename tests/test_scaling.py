@@ -21,6 +21,7 @@ from bomlens.settings import STATUS_RULES
 from bomlens.workspace import materialize
 from tests.brute_force import assert_matches_sql, bag
 from tests.builders import frame
+from tests.faults import losing_shuffle_output
 
 
 @pytest.fixture
@@ -72,6 +73,13 @@ def test_splitting_large_groups_changes_no_result(spark, odd_dir, as_if_large, c
     assert_matches_sql(query(spark, odd_dir), odd_dir, query.__name__)
 
 
+@pytest.mark.parametrize("query", [reports.priority_report, reports.line_ledger, rules.pair_rules])
+def test_numbers_and_ids_survive_lost_executors(spark, odd_dir, as_if_large, configure, query):
+    configure({"spark.sql.shuffle.partitions": "20"})
+    with losing_shuffle_output(spark):
+        assert_matches_sql(query(spark, odd_dir), odd_dir, query.__name__)
+
+
 def test_the_rules_of_one_huge_basket_are_counted_without_being_formed(spark):
     lines = spark.range(100_000).selectExpr("'BOM.xlsx' AS source_file", "string(id) AS component", "'M' AS material")
     assert count_pair_rules(lines, STATUS_RULES).first()[0] == 100_000 * 99_999
