@@ -4,7 +4,7 @@ Without a floor on support, millions of items take part and pairing up whole bas
 question. Confidence prunes instead, by the prefix filter of set similarity joins (Chaudhuri, Ganti
 and Kaushik, 2006): if B may be absent from at most m of A's baskets, it is in at least k of any m + k
 of them. So only A's smallest baskets are probed for partners, and the few partners found are then
-counted over all baskets. The result is exact.
+counted over all baskets. Copies of a basket are handled once, with a weight. The result is exact.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bomlens.functions.aggregates import fingerprint
 from bomlens.operators.baskets import basket_members, item_columns, number_items, with_ids_of
 from bomlens.operators.joins import lookup
 from bomlens.workspace import materialize
@@ -43,9 +44,9 @@ def implied_couples(
     reverse holds too, so no rule in either direction is lost.
     """
     held = lookup(with_ids_of(members, items), _stratified_baskets(members), ["source_file"])
-    held = materialize(held.select("basket_id", "item_id", "item_baskets", "stratum"), "numbered-members")
-    firsts = held.toDF("basket_id", "item_a", "baskets_a", "stratum")
-    seconds = held.drop("stratum").toDF("basket_id", "item_b", "baskets_b")
+    held = materialize(held.select("basket_id", "item_id", "item_baskets", "stratum", "copies"), "numbered-members")
+    firsts = held.toDF("basket_id", "item_a", "baskets_a", "stratum", "copies")
+    seconds = held.drop("stratum", "copies").toDF("basket_id", "item_b", "baskets_b")
     couple = ["item_a", "item_b", "baskets_a", "baskets_b"]
 
     possible = (F.col("baskets_a") < F.col("baskets_b")) | (
@@ -57,28 +58,33 @@ def implied_couples(
         lookup(_probes(firsts, min_baskets, min_confidence), seconds, ["basket_id"])
         .where(possible)
         .groupBy(*couple, "hits_needed")
-        .count()
-        .where(F.col("count") >= F.col("hits_needed"))
+        .agg(F.sum("copies").alias("hits"))
+        .where(F.col("hits") >= F.col("hits_needed"))
         .select(*couple)
     )
 
-    to_check = lookup(firsts.select("basket_id", "item_a"), candidates, ["item_a"])
+    to_check = lookup(firsts.select("basket_id", "item_a", "copies"), candidates, ["item_a"])
     shared = to_check.join(seconds, ["basket_id", "item_b"], "left_semi")
     confidence = F.col("basket_count") / F.col("baskets_b" if mutual else "baskets_a")
     return (
         shared.groupBy(*couple)
-        .agg(F.count("*").alias("basket_count"))
+        .agg(F.sum("copies").alias("basket_count"))
         .where((F.col("basket_count") >= min_baskets) & (confidence >= min_confidence))
         .select("item_a", "item_b", "basket_count")
     )
 
 
 def _stratified_baskets(members: DataFrame) -> DataFrame:
-    """Each file with a number, `basket_id`, and its `stratum`. Larger baskets have higher strata."""
-    size_step = F.floor(2 * F.log2("count"))
-    stratum = size_step * _STRATA_PER_SIZE + F.pmod(F.xxhash64("source_file"), F.lit(_STRATA_PER_SIZE))
-    columns = {"basket_id": F.monotonically_increasing_id(), "stratum": stratum}
-    return materialize(members.groupBy("source_file").count().withColumns(columns).drop("count"), "strata")
+    """One file per distinct basket, with its `copies`, a `basket_id`, and a `stratum` that rises with size."""
+    distinct = (
+        members.groupBy("source_file")
+        .agg(F.count("*").alias("size"), fingerprint(*item_columns(members)).alias("content"))
+        .groupBy("content", "size")
+        .agg(F.min("source_file").alias("source_file"), F.count("*").alias("copies"))
+    )
+    stratum = F.floor(2 * F.log2("size")) * _STRATA_PER_SIZE + F.pmod(F.xxhash64("content"), F.lit(_STRATA_PER_SIZE))
+    basket_id = F.monotonically_increasing_id().alias("basket_id")
+    return materialize(distinct.select("source_file", "copies", basket_id, stratum.alias("stratum")), "strata")
 
 
 def _probes(held: DataFrame, min_baskets: int, min_confidence: float) -> DataFrame:
@@ -95,7 +101,7 @@ def _probes(held: DataFrame, min_baskets: int, min_confidence: float) -> DataFra
     last_necessary = F.max(F.when(before <= misses, F.col("stratum"))).over(smaller_first)
     plans = (
         held.groupBy("item_a", "baskets_a", "stratum")
-        .count()
+        .agg(F.sum("copies").alias("count"))
         .withColumn("so_far", F.sum("count").over(smaller_first))
         .where(before < misses + 2 + F.floor(baskets / 20))
         .withColumn("affordable", F.col("stratum") <= last_necessary + 2 * _STRATA_PER_DOUBLING)
@@ -104,4 +110,4 @@ def _probes(held: DataFrame, min_baskets: int, min_confidence: float) -> DataFra
         .agg(F.max("stratum").alias("last_stratum"), F.max(F.col("so_far") - misses).alias("hits_needed"))
     )
     probed = lookup(held, plans, ["item_a"]).where(F.col("stratum") <= F.col("last_stratum"))
-    return probed.select("basket_id", "item_a", "baskets_a", "hits_needed")
+    return probed.select("basket_id", "item_a", "baskets_a", "copies", "hits_needed")

@@ -25,7 +25,7 @@ def lines_in(spark, baskets):
     return materialize(lines_of(spark, basket_rows(baskets)), "test-lines")
 
 
-def random_baskets(seed: int, count: int = 120) -> list[list[str]]:
+def random_baskets(seed: int, count: int) -> list[list[str]]:
     """Baskets of very different sizes, made of small modules that sometimes lack an item."""
     draw = random.Random(seed)
     modules = [[f"I{module}.{part}" for part in range(draw.randrange(1, 4))] for module in range(40)]
@@ -109,7 +109,7 @@ def test_shared_baskets_are_the_same_in_one_tile_or_several(spark, configure, ti
 
 @pytest.mark.parametrize(("seed", "min_baskets", "min_confidence"), [(1, 3, 0.8), (2, 1, 0.5), (3, 2, 1.0)])
 def test_probing_small_baskets_loses_no_rule(spark, seed, min_baskets, min_confidence):
-    baskets = random_baskets(seed)
+    baskets = random_baskets(seed, 105) + random_baskets(seed, 5) * 3
     counts = subset_counts(baskets, 2)
     expected = [
         (first, second, shared)
