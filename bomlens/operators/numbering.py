@@ -29,6 +29,21 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     return runs.withColumn(name, before + F.col(name) % (1 << _POSITION_BITS) + 1)
 
 
+def running_total(rows: DataFrame, order: Sequence[Column | str], **amounts: Column) -> DataFrame:
+    """Add, under each keyword, the sum of its amount over all rows that come earlier in the order.
+
+    As in `number_rows`, a task adds up one run of a range sort and never the whole table.
+    """
+    runs = materialize(rows.orderBy(*order).withColumn("place", F.monotonically_increasing_id()), "sorted")
+    run = F.shiftright("place", _POSITION_BITS).cast("int")
+    so_far = Window.partitionBy(run).orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = {
+        name: _sum_of_earlier_runs(runs, run, amount) + F.sum(amount).over(so_far) - amount
+        for name, amount in amounts.items()
+    }
+    return runs.withColumns(totals).drop("place")
+
+
 def number_lines(lines: DataFrame, first_by: str) -> DataFrame:
     """Add `line_no`, from 1, by a column and then by load order.
 
@@ -65,11 +80,7 @@ def _in_blocks(lines: DataFrame) -> DataFrame:
 
 def _block_offsets(blocked: DataFrame, block: Sequence[str]) -> DataFrame:
     """Each block with its `offset`: the number of lines in all blocks that sort before it."""
-    sizes = blocked.groupBy(*block).count().orderBy(*block)
-    runs = materialize(sizes.withColumn("run", F.spark_partition_id()), "blocks")
-    within_run = F.sum("count").over(Window.partitionBy("run").orderBy(*block)) - F.col("count")
-    offset = _sum_of_earlier_runs(runs, F.col("run"), F.col("count")) + within_run
-    return runs.select(*block, offset.alias("offset"))
+    return running_total(blocked.groupBy(*block).count(), block, offset=F.col("count")).drop("count")
 
 
 def _sum_of_earlier_runs(runs: DataFrame, run: Column, amount: Column) -> Column:

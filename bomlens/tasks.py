@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import Any
@@ -19,12 +19,24 @@ Batches = Iterator[pa.RecordBatch]
 _STEPS_AT_ONCE = 8
 
 
-def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType) -> DataFrame:
+def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
     """`mapInArrow`, with the code sent along so that executors need not have this package installed."""
     cloudpickle.register_pickle_by_value(bomlens)
     return rows.mapInArrow(function, schema)
 
 
+def map_cogroups(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    function: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType | str,
+) -> DataFrame:
+    """Like `map_batches`, for the rows of two tables that share a key. The caller bounds each key's rows."""
+    cloudpickle.register_pickle_by_value(bomlens)
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(function, schema)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once, so that one's last tasks don't leave the cluster idle.
 
