@@ -25,6 +25,14 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
     return rows.mapInArrow(function, schema)
 
 
+def map_groups(
+    rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], pa.Table], schema: StructType | str
+) -> DataFrame:
+    """Like `map_batches`, for the rows that share a key. The caller bounds each key's rows."""
+    cloudpickle.register_pickle_by_value(bomlens)
+    return rows.groupBy(*keys).applyInArrow(function, schema)
+
+
 def map_cogroups(
     left: DataFrame,
     right: DataFrame,
@@ -32,7 +40,7 @@ def map_cogroups(
     function: Callable[[pa.Table, pa.Table], pa.Table],
     schema: StructType | str,
 ) -> DataFrame:
-    """Like `map_batches`, for the rows of two tables that share a key. The caller bounds each key's rows."""
+    """Like `map_groups`, for the rows of two tables."""
     cloudpickle.register_pickle_by_value(bomlens)
     return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(function, schema)
 

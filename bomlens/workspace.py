@@ -43,15 +43,19 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return _own_folders[parent].new_path(purpose)
 
 
+def working_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path that lasts until the enclosing `releasing_working_tables`, or else the application, ends."""
+    if (made := _scope.get()) is None:
+        return new_folder(spark, purpose)
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    made.append(folder)
+    return folder.new_path(purpose)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` now, once, and return them as a working table with no lineage."""
     spark = rows.sparkSession
-    if (made := _scope.get()) is None:
-        path = new_folder(spark, purpose)
-    else:
-        folder = TemporaryFolder(spark, shared_folder(spark))
-        made.append(folder)
-        path = folder.new_path(purpose)
+    path = working_path(spark, purpose)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
