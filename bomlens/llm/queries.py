@@ -9,13 +9,41 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bomlens.llm import bpe, personal_data, quality, token_counts
+from bomlens.llm import (
+    bpe,
+    exact_dedup,
+    language_model,
+    line_dedup,
+    mixing,
+    near_dedup,
+    personal_data,
+    quality,
+    sharding,
+    token_counts,
+)
 from bomlens.schemas import LONG, TEXT, require_columns, schema_of
 from bomlens.sources.filesystem import require_exists
 from bomlens.sources.tables import read_table
 
 DOCUMENTS = schema_of(doc_id=LONG, text=TEXT)
 LABELS = schema_of(doc_id=LONG, quality=LONG)
+SHARDS = 24
+# Repeated over the sources, in the order of their names.
+SOURCE_WEIGHTS = (1, 2, 3)
+
+# What `exact_copies` returns, in DuckDB's SQL.
+EXACT_COPIES_SQL = r"""
+WITH spaced AS (
+    SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS text FROM documents
+)
+SELECT doc_id,
+       min(doc_id) OVER copies AS keep_id,
+       count(*) OVER copies AS group_size,
+       doc_id = min(doc_id) OVER copies AS kept,
+       sha256(text) AS text_sha256
+FROM spaced
+WINDOW copies AS (PARTITION BY text)
+"""
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +60,13 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, f"{data_dir}/labels.parquet", LABELS)
 
 
+def packed_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's shard and slot among 24 shards of nearly equal bytes, with equal texts together."""
+    placed = sharding.assign_shards(read_documents(spark, data_dir), shards=SHARDS)
+    law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, with digests of its ids and of the bytes decoded from them."""
     encoded = bpe.encode_and_decode(read_documents(spark, data_dir), bpe.Tokenizer.from_file())
@@ -39,6 +74,23 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select("doc_id", "n_tokens", *digests)
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, linked where 80% of their four-word shingles agree."""
+    found = near_dedup.find_near_copies(read_documents(spark, data_dir), near_dedup.NearSettings(shingle_words=4))
+    return found.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words taken from each document when sources weigh 1, 2 and 3 in turn and repeat three times at most."""
+    mix = mixing.mix_sources(read_documents(spark, data_dir), SOURCE_WEIGHTS)
+    return mix.documents.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the one that stays of those with the same text, white space aside."""
+    return exact_dedup.find_exact_copies(read_documents(spark, data_dir))
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's emails, addresses, cards and phones counted, and all its personal data as kind:start:end."""
 
@@ -57,13 +109,25 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that an earlier line equals or nearly equals, and how many those are."""
+    return line_dedup.report_repeated_lines(read_documents(spark, data_dir))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality counts, and whether the base rules and its language's cutoffs keep it."""
     verdicts = quality.judge_documents(read_documents(spark, data_dir), read_labels(spark, data_dir)).verdicts
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
-    return verdicts.select("doc_id", *counts, "base_failed", "kept", F.array_join("failed_rules", ",").alias("failed_rules"))
+    failed_rules = F.array_join("failed_rules", ",").alias("failed_rules")
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", failed_rules)
 
 
 def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents per encoded length, with totals, quantiles and the tokens left at each context limit."""
     return token_counts.length_histogram(read_documents(spark, data_dir), bpe.Tokenizer.from_file())
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a hidden Markov model, trained on six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return language_model.train_and_score(read_documents(spark, data_dir), held_out)[1]
