@@ -23,3 +23,12 @@ def fingerprint(*columns: str) -> Column:
     """
     halves = [F.bit_xor(F.xxhash64(F.lit(seed), *columns)) for seed in (1, 2)]
     return F.md5(F.concat_ws(":", F.count("*"), *halves))
+
+
+def tally_print(column: str) -> Column:
+    """Like `fingerprint`, for values that may repeat. It is equal if each value occurs equally often.
+
+    Hashes are added up in pieces of 20 bits, so that no sum can overflow.
+    """
+    pieces = [f"sum(xxhash64({seed}, `{column}`) >> {shift} & 1048575)" for seed in (1, 2) for shift in (0, 20, 40)]
+    return F.expr(f"md5(concat_ws(':', {', '.join(pieces)}))")

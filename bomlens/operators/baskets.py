@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bomlens.functions.aggregates import tally_print
 from bomlens.functions.items import ITEM_SEPARATOR, encode_item
 from bomlens.operators.groups import large_groups
 from bomlens.operators.joins import lookup
@@ -15,6 +17,10 @@ from bomlens.operators.text_lists import list_distinct
 from bomlens.schemas import PAIR
 from bomlens.workspace import materialize
 
+_NOT_OF_ITEM = ("source_file", "item_id", "item_baskets", "usage", "twins")
+# An item's id holds a rough measure of its frequency above this many bits.
+_FREQUENCY_SHIFT = 53
+
 
 def build_baskets(lines: DataFrame) -> DataFrame:
     """One row per file with its numbers of lines and items, and the items written out as `basket`."""
@@ -31,7 +37,7 @@ def basket_members(lines: DataFrame, item: Sequence[str] = PAIR) -> DataFrame:
 
 def item_columns(table: DataFrame) -> list[str]:
     """The columns that make up an item, in `basket_members` or in a table of numbered items."""
-    return [name for name in table.columns if name not in ("source_file", "item_id", "item_baskets")]
+    return [name for name in table.columns if name not in _NOT_OF_ITEM]
 
 
 def count_baskets(lines: DataFrame) -> int:
@@ -55,15 +61,46 @@ def number_items(items: DataFrame) -> DataFrame:
     return materialize(items.withColumn("item_id", F.monotonically_increasing_id()), "items")
 
 
-def candidate_items(members: DataFrame, min_baskets: int) -> DataFrame:
-    """The numbered items that may be in `min_baskets` baskets, because they are on that many lines.
+@dataclass(frozen=True)
+class CommonItems:
+    """The stored `members` of all `baskets`, and the numbered `items` that may be in `min_baskets` of them."""
+
+    members: DataFrame
+    baskets: int
+    min_baskets: int
+    items: DataFrame
+
+    def with_twins_merged(self) -> CommonItems:
+        """Let items that are on equally many lines of the same files share an id, and add their number, `twins`.
+
+        What holds for one twin holds for all. The fewer and larger the baskets, the more this saves.
+        """
+        merged = self.items.groupBy("usage").agg(F.min("item_id").alias("item_id"), F.count("*").alias("twins"))
+        return replace(self, items=materialize(lookup(self.items.drop("item_id"), merged, ["usage"]), "twins"))
+
+    def count_ids(self) -> int:
+        """The number of different ids."""
+        return self.items.select("item_id").distinct().count()
+
+
+def common_items(lines: DataFrame, min_support: float, item: Sequence[str] = PAIR) -> CommonItems:
+    """Find the items that are on enough lines to be frequent. The lines are read, and cleaned, once.
 
     No frequent item is lost, and lines are counted without the large shuffle that distinct files
-    need. There are at most lines / `min_baskets` candidates, which for a given support is a multiple
-    of the mean basket size and doesn't grow with the data.
+    need. There are at most lines / `min_baskets` such items, which for a given support is a multiple
+    of the mean basket size and doesn't grow with the data. Ids rise with frequency.
     """
-    counted = members.groupBy(*item_columns(members)).count()
-    return number_items(counted.where(F.col("count") >= min_baskets).drop("count"))
+    members = materialize(basket_members(lines, item), "members")
+    baskets = count_baskets(members)
+    min_baskets = least_count(min_support, baskets)
+    frequency = F.shiftleft(F.floor(16 * F.log2("count")), _FREQUENCY_SHIFT)
+    items = (
+        members.groupBy(*item)
+        .agg(F.count("*").alias("count"), tally_print("source_file").alias("usage"))
+        .where(F.col("count") >= min_baskets)
+        .select(*item, "usage", (frequency + F.monotonically_increasing_id()).alias("item_id"))
+    )
+    return CommonItems(members, baskets, min_baskets, materialize(items, "items"))
 
 
 def with_ids_of(members: DataFrame, items: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from bomlens.functions.aggregates import fingerprint
 from bomlens.operators.baskets import basket_members, item_columns, number_items, with_ids_of
-from bomlens.operators.joins import lookup
+from bomlens.operators.joins import join_in_pieces, lookup
 from bomlens.workspace import materialize
 
 # Baskets are put into strata: by size, in steps of a factor of the square root of 2, then at random.
@@ -44,9 +44,10 @@ def implied_couples(
     reverse holds too, so no rule in either direction is lost.
     """
     held = lookup(with_ids_of(members, items), _stratified_baskets(members), ["source_file"])
-    held = materialize(held.select("basket_id", "item_id", "item_baskets", "stratum", "copies"), "numbered-members")
-    firsts = held.toDF("basket_id", "item_a", "baskets_a", "stratum", "copies")
-    seconds = held.drop("stratum", "copies").toDF("basket_id", "item_b", "baskets_b")
+    held = held.select("basket_id", "size", "item_id", "item_baskets", "stratum", "copies")
+    held = materialize(held, "numbered-members")
+    firsts = held.toDF("basket_id", "size", "item_a", "baskets_a", "stratum", "copies")
+    seconds = held.drop("stratum", "copies").toDF("basket_id", "size", "item_b", "baskets_b")
     couple = ["item_a", "item_b", "baskets_a", "baskets_b"]
 
     possible = (F.col("baskets_a") < F.col("baskets_b")) | (
@@ -55,7 +56,7 @@ def implied_couples(
     if mutual:
         possible &= F.col("baskets_a") / F.col("baskets_b") >= min_confidence
     candidates = (
-        lookup(_probes(firsts, min_baskets, min_confidence), seconds, ["basket_id"])
+        join_in_pieces(_probes(firsts, min_baskets, min_confidence), seconds, ["basket_id"], "size", by="item_b")
         .where(possible)
         .groupBy(*couple, "hits_needed")
         .agg(F.sum("copies").alias("hits"))
@@ -63,7 +64,7 @@ def implied_couples(
         .select(*couple)
     )
 
-    to_check = lookup(firsts.select("basket_id", "item_a", "copies"), candidates, ["item_a"])
+    to_check = join_in_pieces(candidates, firsts.drop("size", "stratum"), ["item_a"], "baskets_a", by="basket_id")
     shared = to_check.join(seconds, ["basket_id", "item_b"], "left_semi")
     confidence = F.col("basket_count") / F.col("baskets_b" if mutual else "baskets_a")
     return (
@@ -75,7 +76,7 @@ def implied_couples(
 
 
 def _stratified_baskets(members: DataFrame) -> DataFrame:
-    """One file per distinct basket, with its `copies`, a `basket_id`, and a `stratum` that rises with size."""
+    """One file per distinct basket, with its `size`, `copies`, a `basket_id`, and a `stratum` that rises with size."""
     distinct = (
         members.groupBy("source_file")
         .agg(F.count("*").alias("size"), fingerprint(*item_columns(members)).alias("content"))
@@ -84,7 +85,7 @@ def _stratified_baskets(members: DataFrame) -> DataFrame:
     )
     stratum = F.floor(2 * F.log2("size")) * _STRATA_PER_SIZE + F.pmod(F.xxhash64("content"), F.lit(_STRATA_PER_SIZE))
     basket_id = F.monotonically_increasing_id().alias("basket_id")
-    return materialize(distinct.select("source_file", "copies", basket_id, stratum.alias("stratum")), "strata")
+    return materialize(distinct.select("source_file", "size", "copies", basket_id, stratum.alias("stratum")), "strata")
 
 
 def _probes(held: DataFrame, min_baskets: int, min_confidence: float) -> DataFrame:
@@ -110,4 +111,4 @@ def _probes(held: DataFrame, min_baskets: int, min_confidence: float) -> DataFra
         .agg(F.max("stratum").alias("last_stratum"), F.max(F.col("so_far") - misses).alias("hits_needed"))
     )
     probed = lookup(held, plans, ["item_a"]).where(F.col("stratum") <= F.col("last_stratum"))
-    return probed.select("basket_id", "item_a", "baskets_a", "copies", "hits_needed")
+    return probed.select("basket_id", "size", "item_a", "baskets_a", "copies", "hits_needed")

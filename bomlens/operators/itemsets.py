@@ -1,75 +1,87 @@
 """Sets of pairs, of any size, that often share a BOM, and the rules between such sets.
 
-An itemset is a sorted array of (component, material) structs.
+An itemset is a sorted array of (component, material) structs. Sets grow in passes: each set meets the
+baskets that hold it, and their other items are counted. Tasks only ever pass on partial counts.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from bomlens.errors import InputError
-from bomlens.operators.baskets import basket_members, candidate_items, count_baskets, least_count, with_ids_of
+from bomlens.operators.baskets import CommonItems, common_items, item_columns, with_ids_of
+from bomlens.operators.connected import both_ways
 from bomlens.operators.cooccurrence import count_together
 from bomlens.operators.groups import spread
 from bomlens.operators.joins import keep_matching, lookup
-from bomlens.schemas import DOUBLE, LONG, PAIR, TEXT, empty_table, schema_of
+from bomlens.schemas import DOUBLE, LONG, PAIR, TEXT, schema_of
 from bomlens.settings import HISTORY_RULES
+from bomlens.tasks import side_by_side
 from bomlens.workspace import materialize
 
 ITEMS = ArrayType(schema_of(component=TEXT, material=TEXT))
 ITEMSETS = schema_of(items=ITEMS, basket_count=LONG, support=DOUBLE)
 
-# The most baskets that FP-Growth is used for.
-TREE_BASKETS = 50_000
-# A frequent set of more items than this has over a billion subsets, all of them frequent.
-_LARGEST_SET = 30
+_SPLITS_PER_ROW = 1024
 
 
-def frequent_itemsets(
-    lines: DataFrame, min_support: float = HISTORY_RULES.min_support, tree_baskets: int = TREE_BASKETS
-) -> DataFrame:
+def frequent_itemsets(lines: DataFrame, min_support: float = HISTORY_RULES.min_support) -> DataFrame:
     """Every set of items that at least `min_support` of the baskets hold, with the columns of ITEMSETS.
 
-    Baskets are first cut down to the items that can be frequent. MLlib's FP-Growth then needs the
-    fewest passes, but it gathers all baskets that hold an item into one task's tree. So beyond
-    `tree_baskets` the sets are grown Apriori's way, by joins and counts. Both give the same result.
+    A frequent set of k items has 2^k - 1 frequent subsets. Where that is too many, use `closed_itemsets`.
     """
-    total = count_baskets(lines)
-    min_baskets = least_count(min_support, total)
-    members = basket_members(lines)
-    items = candidate_items(members, min_baskets)
-    baskets = with_ids_of(members, items).groupBy("source_file").agg(F.collect_set("item_id").alias("basket"))
-    baskets = materialize(baskets, "baskets")
-    _refuse_endless_results(baskets, min_baskets)
-    if total <= tree_baskets:
-        found = _fp_growth(baskets, min_baskets)
-    else:
-        found = _apriori(baskets, min_baskets, items.count())
-
-    listed = found.select("items", "basket_count", F.explode("items").alias("item_id"))
-    return (
-        lookup(listed, items, ["item_id"])
-        .groupBy(F.col("items").alias("item_ids"), "basket_count")
-        .agg(F.sort_array(F.collect_list(F.struct(*PAIR))).alias("items"))
-        .select("items", "basket_count", (F.col("basket_count") / total).alias("support"))
-    )
+    common = common_items(lines, min_support)
+    baskets, together = _baskets_and_couples(common)
+    found = [together.select(F.array_distinct(F.array("item_a", "item_b")).alias("items"), "basket_count")]
+    longest = found[0].where(F.size("items") == 2)
+    while not longest.isEmpty():
+        grown = _extensions(baskets, longest, common.min_baskets, F.col("item_id") > F.element_at("items", -1))
+        longest = grown.select(F.array_append("items", F.col("item_id")).alias("items"), "basket_count")
+        found.append(longest := materialize(longest, "itemsets"))
+    return _named(found, common)
+
+
+def closed_itemsets(lines: DataFrame, min_support: float = HISTORY_RULES.min_support) -> DataFrame:
+    """The frequent sets that lose baskets with any added item. `is_maximal` if they then stop being frequent.
+
+    No other set is ever formed. A seed, which is a closed set and one later item, jumps to its closure: all
+    items that its baskets have in common. A closure counts only if it adds no item before that one, so each
+    is reached exactly once (Uno and others, 2004).
+    """
+    common = common_items(lines, min_support).with_twins_merged()
+    baskets, together = _baskets_and_couples(common)
+    couples = both_ways(together).distinct()
+    counts = couples.selectExpr("array(item_a) AS items", "item_a AS added", "item_b AS item_id", "basket_count")
+    found = []
+    while True:
+        closed = materialize(_closures(counts), "itemsets")
+        found.append(closed.select("items", "basket_count", (F.size("further") == 0).alias("is_maximal")))
+        later = closed.select("items", F.explode(F.filter("further", lambda item: item > F.col("added"))).alias("added"))
+        if later.isEmpty():
+            return _named(found, common)
+        seeds = later.withColumn("items", F.sort_array(F.array_append("items", F.col("added"))))
+        counts = _extensions(baskets, materialize(seeds, "seeds"), common.min_baskets, F.lit(True))
 
 
 def association_rules(itemsets: DataFrame, min_confidence: float = HISTORY_RULES.min_confidence) -> DataFrame:
     """Every confident split of the stored frequent `itemsets` into an antecedent and a consequent.
 
-    Unlike MLlib's rules, these include consequents of several items.
+    Unlike MLlib's rules, these include consequents of several items. The splits of a large set are
+    numbered, and dealt out in ranges.
     """
 
     def side(bit: int) -> Column:
         return F.filter("items", lambda _, position: F.bit_get("split", position) == bit)
 
+    last = F.expr("shiftleft(1L, size(items)) - 2")
+    firsts = F.explode(F.sequence(F.lit(1), last, F.lit(_SPLITS_PER_ROW)))
     splits = (
-        itemsets.where(F.size("items") > 1)
-        .withColumn("split", F.explode(F.expr("sequence(1L, shiftleft(1L, size(items)) - 2)")))
+        spread(itemsets.where(F.size("items") > 1).withColumn("first", firsts), "items", "first")
+        .withColumn("split", F.explode(F.sequence("first", F.least(F.col("first") + _SPLITS_PER_ROW - 1, last))))
         .select(side(1).alias("antecedent"), side(0).alias("consequent"), "basket_count", "support")
     )
     antecedents = itemsets.select("items", "basket_count").toDF("antecedent", "if_baskets")
@@ -85,24 +97,6 @@ def association_rules(itemsets: DataFrame, min_confidence: float = HISTORY_RULES
     )
 
 
-def closed_itemsets(itemsets: DataFrame) -> DataFrame:
-    """The stored frequent `itemsets` that lose baskets with any added item.
-
-    `is_maximal` marks those that then stop being frequent. Sets with one more item decide both.
-    """
-    parents = (
-        itemsets.withColumn("left_out", F.explode("items"))
-        .groupBy(F.array_remove("items", F.col("left_out")).alias("items"))
-        .agg(F.max("basket_count").alias("largest_superset"))
-    )
-    largest = F.col("largest_superset")
-    return (
-        itemsets.join(parents, "items", "left")
-        .where(~largest.eqNullSafe(F.col("basket_count")))
-        .select(*itemsets.columns, largest.isNull().alias("is_maximal"))
-    )
-
-
 def baskets_holding(lines: DataFrame, itemsets: DataFrame, *basket: str) -> DataFrame:
     """Each row of the stored `itemsets` once for every basket that holds all its `items`.
 
@@ -111,67 +105,57 @@ def baskets_holding(lines: DataFrame, itemsets: DataFrame, *basket: str) -> Data
     """
     relevant = keep_matching(lines, itemsets.select(F.inline("items")).distinct())
     baskets = relevant.groupBy(*basket).agg(F.collect_set(F.struct(*PAIR)).alias("basket"))
-    largest = itemsets.agg(F.max(F.size("items"))).first()[0] or 1
-    return _contained(spread(baskets, *basket), itemsets, largest).select(*basket, *itemsets.columns)
+    return _contained(spread(baskets, *basket), itemsets).select(*basket, *itemsets.columns)
+
 
+def _baskets_and_couples(common: CommonItems) -> list[DataFrame]:
+    """Each distinct `basket` of ids with its `copies`, and the frequent rows of `count_together`."""
+    numbered = with_ids_of(common.members, common.items)
+    per_file = numbered.groupBy("source_file").agg(F.sort_array(F.collect_set("item_id")).alias("basket"))
+    baskets = per_file.groupBy("basket").agg(F.count("*").alias("copies"))
+    together = count_together(numbered, common.count_ids()).where(F.col("basket_count") >= common.min_baskets)
+    steps = (lambda: materialize(baskets, "baskets")), (lambda: materialize(together, "together"))
+    return side_by_side(baskets.sparkSession, *steps)
 
-def _contained(baskets: DataFrame, sets: DataFrame, largest: int) -> DataFrame:
+
+def _contained(baskets: DataFrame, sets: DataFrame) -> DataFrame:
     """Join each `basket` to the `items` within it. A set only meets baskets that have its first item.
 
-    The other items are tested one by one, as a lambda function would take the join out of generated code.
+    Ids rise with frequency, so in a set of ids that is the rarest. A cheap test of the second item
+    turns most other baskets away.
     """
     offers = baskets.withColumn("anchor", F.explode("basket"))
-    held = lookup(offers, sets.withColumn("anchor", F.col("items")[0]), ["anchor"])
-    for position in range(1, largest):
-        held = held.where(F.coalesce(F.array_contains("basket", F.get("items", position)), F.lit(True)))
-    return held
-
-
-def _refuse_endless_results(baskets: DataFrame, min_baskets: int) -> None:
-    """Fail at once, rather than after hours, if one large basket or its copies reach the support alone."""
-    copies = baskets.where(F.size("basket") > _LARGEST_SET).groupBy(F.sort_array("basket")).count()
-    if not copies.where(F.col("count") >= min_baskets).isEmpty():
-        raise InputError(
-            f"at this support every subset of a basket of over {_LARGEST_SET} items is frequent; "
-            "raise the support or mine one-to-one rules"
-        )
+    met = lookup(offers, sets.withColumn("anchor", F.col("items")[0]), ["anchor"])
+    has_second = F.array_contains("basket", F.coalesce(F.get("items", 1), F.col("anchor")))
+    return met.where(has_second & (F.size(F.array_intersect("basket", "items")) == F.size("items")))
 
 
-def _fp_growth(baskets: DataFrame, min_baskets: int) -> DataFrame:
-    """The sorted ids of each frequent set as `items`, and its `basket_count`.
+def _extensions(baskets: DataFrame, sets: DataFrame, min_baskets: int, wanted: Column) -> DataFrame:
+    """Each set with every wanted `item_id` that it is frequent with, and the `basket_count` of both together."""
+    sets = sets.drop("basket_count")
+    beside = _contained(spread(baskets, "basket"), sets).withColumn("item_id", F.explode("basket")).where(wanted)
+    counts = beside.groupBy(*sets.columns, "item_id").agg(F.sum("copies").alias("basket_count"))
+    return counts.where(F.col("basket_count") >= min_baskets)
 
-    MLlib takes the ceiling of support times baskets, so half a basket is taken off to hit the count exactly.
-    """
-    count = baskets.count()
-    if count < min_baskets:
-        return empty_table(baskets.sparkSession, schema_of(items=ArrayType(LONG), basket_count=LONG))
-    miner = FPGrowth(itemsCol="basket", minSupport=(min_baskets - 0.5) / count)
-    found = miner.fit(baskets).freqItemsets
-    return found.select(F.sort_array("items").alias("items"), F.col("freq").alias("basket_count"))
 
+def _closures(counts: DataFrame) -> DataFrame:
+    """From the extensions of seeds to their closures, `items`, with the `further` items that keep those frequent."""
+    per_seed = counts.groupBy("items", "added").agg(
+        F.max("basket_count").alias("basket_count"), F.collect_list(F.struct("item_id", "basket_count")).alias("beside")
+    )
+    always_there = F.filter("beside", lambda item: item["basket_count"] == F.col("basket_count"))
+    closed = per_seed.withColumn("closure", F.sort_array(always_there["item_id"]))
+    in_order = F.forall(F.array_except("closure", "items"), lambda item: item > F.col("added"))
+    further = F.array_except("beside.item_id", "closure").alias("further")
+    return closed.where(in_order).select(F.col("closure").alias("items"), "added", "basket_count", further)
 
-def _apriori(baskets: DataFrame, min_baskets: int, item_count: int) -> DataFrame:
-    """The same, with one pass over the baskets for sets of up to two items and one for each larger size.
 
-    Tasks only ever pass on partial counts. Two frequent sets that differ in their last item make a
-    candidate, provided that those two items are frequent together.
-    """
-    is_frequent = F.col("basket_count") >= min_baskets
-    members = baskets.select("source_file", F.explode("basket").alias("item_id"))
-    together = materialize(count_together(members, item_count).where(is_frequent), "itemsets")
-    couples = together.where(F.col("item_a") < F.col("item_b")).select("item_a", "item_b")
-    found = together.select(F.array_distinct(F.array("item_a", "item_b")).alias("items"), "basket_count")
-
-    size = 2
-    longest = found.where(F.size("items") == size)
-    while not longest.isEmpty():
-        ends = longest.select(F.slice("items", 1, size - 1), F.element_at("items", size))
-        size += 1
-        siblings = lookup(ends.toDF("start", "item_a"), couples, ["item_a"])
-        siblings = keep_matching(siblings, ends.toDF("start", "item_b"))
-        candidates = siblings.select(F.concat("start", F.array("item_a", "item_b")).alias("items"))
-        held = _contained(baskets, materialize(candidates, "candidates"), size)
-        counted = held.groupBy("items").agg(F.count("*").alias("basket_count"))
-        longest = materialize(counted.where(is_frequent), "itemsets")
-        found = found.unionByName(longest)
-    return found
+def _named(found: Sequence[DataFrame], common: CommonItems) -> DataFrame:
+    """Replace the ids in `items` by the items that they stand for, and add the support."""
+    sets = reduce(DataFrame.unionByName, found).withColumnRenamed("items", "ids")
+    return (
+        lookup(sets.withColumn("item_id", F.explode("ids")), common.items, ["item_id"])
+        .groupBy(*sets.columns)
+        .agg(F.sort_array(F.collect_list(F.struct(*item_columns(common.items)))).alias("items"))
+        .select("items", "basket_count", (F.col("basket_count") / common.baskets).alias("support"), *sets.columns[2:])
+    )

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_PIECE_ROWS = 64
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows`, in which some keys may be very frequent, to a `table` with keys of the same types.
@@ -22,6 +24,20 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return left.join(right, ["key_hash", *keys], how).drop("key_hash")
 
 
+def join_in_pieces(rows: DataFrame, table: DataFrame, keys: Sequence[str], size: str, by: str) -> DataFrame:
+    """An inner join that makes far more rows than it reads, spread over all tasks however few the keys are.
+
+    Adaptive execution sizes tasks by their input and would merge such work. Both sides have the column
+    `size`: about how many rows `table` has for the key. Those are cut into small pieces by the hash of
+    their column `by`, and each of the `rows` is copied to every piece of its key.
+    """
+    pieces, on = F.ceil(F.col(size) / _PIECE_ROWS), [*keys, size, "piece"]
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copied = rows.withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    cut = table.withColumn("piece", F.pmod(F.xxhash64(by), pieces))
+    return copied.repartition(partitions, *on).join(cut, on).drop("piece")
+
+
 def flag_matching(rows: DataFrame, key_table: DataFrame, flag: str) -> DataFrame:
     """Add a column that says whether a row has a match in a table of distinct keys."""
     marked = lookup(rows, key_table.withColumn(flag, F.lit(True)), key_table.columns, "left")

@@ -12,9 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bomlens.functions.aggregates import total
 from bomlens.operators.baskets import (
-    basket_members,
-    candidate_items,
+    CommonItems,
+    common_items,
     count_baskets,
     item_columns,
     least_count,
@@ -23,9 +24,8 @@ from bomlens.operators.baskets import (
 )
 from bomlens.operators.connected import both_ways
 from bomlens.operators.cooccurrence import count_together
-from bomlens.operators.few_baskets import FEW_BASKETS, FewBaskets
 from bomlens.operators.implication import distinct_members, implied_couples, recurring_items
-from bomlens.operators.joins import lookup
+from bomlens.operators.joins import join_in_pieces, lookup
 from bomlens.schemas import PAIR
 from bomlens.settings import HISTORY_RULES, RARITY_THRESHOLD, RuleLimits
 from bomlens.workspace import materialize
@@ -35,32 +35,37 @@ THEN_PAIR = ("then_component", "then_material")
 RULE_SCORES = ("support", "confidence", "lift")
 
 
-def pair_rules(
-    lines: DataFrame, limits: RuleLimits = HISTORY_RULES, item: Sequence[str] = PAIR, baskets: int | None = None
-) -> DataFrame:
-    """Every one-to-one rule within the limits, with the `item` columns prefixed `if_` and `then_`.
+class PairRules:
+    """The one-to-one rules within the limits, between items that are made up of the `item` columns.
 
     Only couples are counted, so unlike filtering the rules of all frequent sets this never takes
-    exponential time. Pass the number of `baskets` if it is known.
+    exponential time. Twin items are counted once, and only the rules that pass are written out for each.
     """
-    baskets = count_baskets(lines) if baskets is None else baskets
-    members = basket_members(lines, item)
-    if baskets <= FEW_BASKETS:
-        couples = FewBaskets(members, limits).couples()
-    else:
-        min_baskets = least_count(limits.min_support, baskets)
-        items = candidate_items(members, min_baskets)
-        together = count_together(with_ids_of(members, items), items.count())
-        couples = name_couples(*split_item_counts(together.where(F.col("basket_count") >= min_baskets), items))
-    return _scored_rules(couples, baskets, limits.min_confidence)
-
-
-def count_pair_rules(lines: DataFrame, limits: RuleLimits = HISTORY_RULES) -> DataFrame:
-    """One row with the `count` of `pair_rules`. For a few large baskets this is far cheaper than the rules."""
-    baskets = count_baskets(lines)
-    if baskets <= FEW_BASKETS:
-        return FewBaskets(basket_members(lines), limits).count()
-    return pair_rules(lines, limits, baskets=baskets).groupBy().count()
+
+    def __init__(self, lines: DataFrame, limits: RuleLimits = HISTORY_RULES, item: Sequence[str] = PAIR) -> None:
+        self.limits = limits
+        self.common = common_items(lines, limits.min_support, item).with_twins_merged()
+        self._couples = _confident_couples(self.common, limits.min_confidence)
+
+    def rows(self) -> DataFrame:
+        """Every rule, with the item columns prefixed `if_` and `then_`."""
+        items = self.common.items.select("item_id", "twins", F.struct(*item_columns(self.common.items)))
+        named = self._couples
+        for end, side in (("item_a", "if"), ("item_b", "then")):
+            own = items.toDF(end, f"{side}_twins", f"{side}_item")
+            named = join_in_pieces(named, own, [end], f"{side}_twins", by=f"{side}_item")
+        different = named.where(F.col("if_item") != F.col("then_item"))
+        return _scored_rules(different, self.common.baskets, self.limits.min_confidence)
+
+    def count(self) -> DataFrame:
+        """One row with the `count` of the rules, without forming them."""
+        itself = (F.col("item_a") == F.col("item_b")).cast("int")
+        return self._couples.agg(total(F.col("if_twins") * (F.col("then_twins") - itself)).alias("count"))
+
+
+def pair_rules(lines: DataFrame, limits: RuleLimits = HISTORY_RULES, item: Sequence[str] = PAIR) -> DataFrame:
+    """The rows of `PairRules`."""
+    return PairRules(lines, limits, item).rows()
 
 
 def rare_pair_rules(
@@ -82,17 +87,14 @@ def sampled_pair_rules(
     By Hoeffding's inequality, each support is within `support_error` of the truth except with
     probability `risk`. A history smaller than the sample needed is used whole.
     """
-    baskets = count_baskets(lines)
     needed = math.log(2 / risk) / (2 * support_error**2)
-    if needed < baskets:
-        lines = materialize(sample_baskets(lines.select("source_file", *PAIR), needed / baskets), "sample")
-        baskets = count_baskets(lines)
-    return pair_rules(lines, limits, baskets=baskets).select(
+    sampled = PairRules(sample_baskets(lines, needed / max(count_baskets(lines), 1)), limits)
+    return sampled.rows().select(
         *IF_PAIR,
         *THEN_PAIR,
         F.col("support").alias("est_support"),
         F.col("confidence").alias("est_confidence"),
-        F.lit(baskets).cast("long").alias("sample_baskets"),
+        F.lit(sampled.common.baskets).cast("long").alias("sample_baskets"),
     )
 
 
@@ -120,6 +122,19 @@ def name_couples(couples: DataFrame, items: DataFrame) -> DataFrame:
     return lookup(named, details.toDF("item_b", "then_item", "then_baskets"), ["item_b"])
 
 
+def _confident_couples(common: CommonItems, min_confidence: float) -> DataFrame:
+    """Frequent couples of ids in each confident direction. An id with itself stands for rules among its twins."""
+    counted = count_together(with_ids_of(common.members, common.items), common.count_ids())
+    together = materialize(counted.where(F.col("basket_count") >= common.min_baskets), "together")
+    is_own = F.col("item_a") == F.col("item_b")
+    twins = common.items.select(F.col("item_id").alias("item_a"), "twins").distinct()
+    sizes = together.where(is_own).join(twins, "item_a").select("item_a", "basket_count", "twins")
+    couples = both_ways(together.where(~is_own)).unionByName(together.where(is_own))
+    couples = lookup(couples, sizes.toDF("item_a", "if_baskets", "if_twins"), ["item_a"])
+    confident = couples.where(F.col("basket_count") / F.col("if_baskets") >= min_confidence)
+    return lookup(confident, sizes.toDF("item_b", "then_baskets", "then_twins"), ["item_b"])
+
+
 def _scored_rules(couples: DataFrame, baskets: int, min_confidence: float) -> DataFrame:
     parts = couples.schema["if_item"].dataType.names
     confidence = F.col("basket_count") / F.col("if_baskets")

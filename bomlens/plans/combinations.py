@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bomlens.functions.labels import is_incoming, round_metric
-from bomlens.operators.baskets import basket_members, candidate_items, count_baskets, least_count, with_ids_of
+from bomlens.operators.baskets import common_items, with_ids_of
 from bomlens.operators.connected import both_ways, connected_groups
 from bomlens.operators.cooccurrence import count_together
 from bomlens.operators.implication import distinct_members, implied_couples, recurring_items
@@ -22,8 +22,8 @@ _ROUNDING_MARGIN = 1e-5
 
 def rare_combinations(lines: DataFrame, threshold: float = RARITY_THRESHOLD) -> DataFrame:
     """Each two common pairs that share files, but rarely; `is_new` if they never did in the history."""
-    files = count_baskets(lines)
-    items = candidate_items(basket_members(lines), least_count(threshold - _ROUNDING_MARGIN, files))
+    common = common_items(lines, threshold - _ROUNDING_MARGIN)
+    files, items = common.baskets, common.items
     members = materialize(with_ids_of(lines, items).select("source_file", "source_type", "item_id"), "members")
     item_count = items.count()
     in_history = count_together(members.where(~is_incoming()), item_count).drop("basket_count")

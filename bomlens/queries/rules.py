@@ -33,12 +33,12 @@ def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def closed_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequent sets that no larger set explains, with the largest ones marked."""
-    return _with_text(itemsets.closed_itemsets(_stored_itemsets(spark, data_dir)))
+    return _with_text(itemsets.closed_itemsets(_history(spark, data_dir)))
 
 
 def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """All if-then rules of the history, with any number of pairs on either side."""
-    found = itemsets.association_rules(_stored_itemsets(spark, data_dir))
+    found = itemsets.association_rules(materialize(itemsets.frequent_itemsets(_history(spark, data_dir)), "itemsets"))
     return found.withColumns({side: itemset_text(side) for side in ("antecedent", "consequent")})
 
 
@@ -54,8 +54,8 @@ def pair_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.pair_rules(_history(spark, data_dir))
 
 
-def historical_rules_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quick rule run's table, a component and the material it implies, over the whole history."""
+def short_pair_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rules of the whole history as purchasing reads them: a component, and the material it implies."""
     return rules.short_form(pair_rules(spark, data_dir))
 
 
@@ -110,7 +110,7 @@ def status_rules_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_rules_all_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rules of all pruned BOMs, with both pairs and their statuses."""
-    return MiningRun(Dataset(spark, data_dir).lines(), _ALL_FILES).rules()
+    return MiningRun(Dataset(spark, data_dir).lines(), _ALL_FILES).rules.rows()
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,9 +129,5 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).basket_lines()[0]
 
 
-def _stored_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(itemsets.frequent_itemsets(_history(spark, data_dir)), "itemsets")
-
-
 def _with_text(found: DataFrame) -> DataFrame:
     return found.select(itemset_text("items").alias("itemset"), F.size("items").alias("item_count"), "*").drop("items")

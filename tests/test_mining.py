@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import random
+from collections import defaultdict
 
 import pytest
 
-from bomlens.errors import InputError
 from bomlens.operators import itemsets, rules
 from bomlens.operators.connected import connected_groups
 from bomlens.operators.cooccurrence import count_together
 from bomlens.operators.prune import top_files, top_quantile_values, value_frequencies
 from bomlens.plans.combinations import item_kits
+from bomlens.queries.dataset import Dataset
 from bomlens.schemas import LONG, TEXT, schema_of
 from bomlens.settings import STATUS_RULES, RuleLimits
 from bomlens.workspace import materialize
@@ -38,6 +39,23 @@ def components_of(items) -> tuple[str, ...]:
     return tuple(item.component for item in items)
 
 
+def assert_closed_sets_are_right(lines) -> int:
+    """The closed sets are the intersections of baskets. Returns how many are frequent."""
+    baskets = defaultdict(set)
+    for name, *item in lines.select("source_file", "component", "material").collect():
+        baskets[name].add(tuple(item))
+    closed = set()
+    for basket in map(frozenset, baskets.values()):
+        closed |= {basket, *(basket & other for other in closed)}
+    counts = {items: sum(items <= basket for basket in baskets.values()) for items in closed if items}
+    frequent = {items: count for items, count in counts.items() if count / len(baskets) >= 0.07}
+    found = itemsets.closed_itemsets(lines, 0.07).collect()
+    assert bag((frozenset(map(tuple, row["items"])), row.basket_count, row.is_maximal) for row in found) == bag(
+        (items, count, not any(items < other for other in frequent)) for items, count in frequent.items()
+    )
+    return len(found)
+
+
 def test_one_to_one_rules_by_hand(spark):
     found = rules.pair_rules(lines_in(spark, FOUR_BASKETS), RuleLimits(0.5, 0.5))
     assert bag(found.select("if_component", "then_component", *rules.RULE_SCORES)) == bag(
@@ -64,7 +82,7 @@ def test_one_to_one_rules_for_few_baskets_and_many(spark, count):
     lines = lines_in(spark, baskets)
     found = rules.pair_rules(lines, limits).select("if_component", "then_component", "basket_count", "lift")
     assert bag(found) == bag(expected)
-    assert rules.count_pair_rules(lines, limits).first()[0] == len(expected) > 0
+    assert rules.PairRules(lines, limits).count().first()[0] == len(expected) > 0
 
 
 def test_rules_may_imply_several_items(spark):
@@ -81,19 +99,25 @@ def test_support_limits_are_exact(spark):
     assert bag(rules.pair_rules(lines, STATUS_RULES).select("if_component")) == {("C",): 1, ("D",): 1}
 
 
-@pytest.mark.parametrize("tree_baskets", [1000, 40])
-def test_fp_growth_and_apriori_find_the_same_itemsets(spark, as_if_large, tree_baskets):
+def test_frequent_and_closed_sets_of_dense_baskets(spark, as_if_large):
     draw = random.Random(1)
     baskets = [[item for item in "ABCDEFGH" if draw.random() < 0.55] + [f"U{n}"] for n in range(150)]
     expected = {subset: n for subset, n in subset_counts(baskets, 9).items() if n / 150 >= 0.1}
-    found = itemsets.frequent_itemsets(lines_in(spark, baskets), 0.1, tree_baskets).collect()
+    found = itemsets.frequent_itemsets(lines_in(spark, baskets), 0.1).collect()
     assert bag((components_of(row["items"]), row.basket_count) for row in found) == bag(expected.items())
+    assert_closed_sets_are_right(lines_in(spark, baskets[:40]))
 
 
 @pytest.mark.parametrize("copies", [1, 10])
-def test_itemsets_refuse_a_support_that_one_large_basket_meets_alone(spark, copies):
-    with pytest.raises(InputError, match="every subset"):
-        itemsets.frequent_itemsets(lines_in(spark, [[f"I{n}" for n in range(47)], "A", "B"] * copies), 0.07)
+def test_closed_sets_where_one_large_basket_meets_the_support_alone(spark, copies):
+    large = [f"I{n}" for n in range(47)]
+    assert assert_closed_sets_are_right(lines_in(spark, [large, "A", "B"] * copies + [large[1:] + ["A"]])) >= 4
+
+
+def test_closed_sets_of_a_history_of_fourteen_files(spark, small_dir):
+    history = Dataset(spark, small_dir).basket_lines()[0]
+    first = history.select("source_file").distinct().orderBy("source_file").limit(14)
+    assert assert_closed_sets_are_right(history.join(first, "source_file")) == 45
 
 
 @pytest.mark.parametrize("tile_items", [1000, 9])

@@ -7,12 +7,13 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from bomlens.operators import implication
 from bomlens.operators.classify import novel_lines
 from bomlens.operators.clean import split_sides
 from bomlens.operators.groups import GROUP_LIMIT_SETTING
-from bomlens.operators.joins import keep_matching, lookup
+from bomlens.operators.joins import join_in_pieces, keep_matching, lookup
 from bomlens.operators.numbering import number_rows
-from bomlens.operators.rules import count_pair_rules
+from bomlens.operators.rules import PairRules, pair_rules, rare_pair_rules
 from bomlens.operators.text_lists import list_distinct
 from bomlens.queries import reports, rules, runs
 from bomlens.queries.dataset import Dataset
@@ -82,7 +83,38 @@ def test_numbers_and_ids_survive_lost_executors(spark, odd_dir, as_if_large, con
 
 def test_the_rules_of_one_huge_basket_are_counted_without_being_formed(spark):
     lines = spark.range(100_000).selectExpr("'BOM.xlsx' AS source_file", "string(id) AS component", "'M' AS material")
-    assert count_pair_rules(lines, STATUS_RULES).first()[0] == 100_000 * 99_999
+    assert PairRules(lines, STATUS_RULES).count().first()[0] == 100_000 * 99_999
+
+
+def overlapping_baskets(spark, count: int, size: int, step: int):
+    items = F.explode(F.expr(f"sequence(id * {step}, id * {step} + {size - 1})")).alias("item")
+    members = spark.range(count).select("id", items)
+    return members.selectExpr("string(id) AS source_file", "string(item) AS component", "'M' AS material")
+
+
+def rows_per_task(rows) -> list[int]:
+    return [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_no_task_makes_most_rules_of_two_large_baskets(spark, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit, "spark.sql.shuffle.partitions": "16"})
+    made = rows_per_task(pair_rules(overlapping_baskets(spark, 2, 1500, 750), STATUS_RULES))
+    assert sum(made) == 1500 * 1499 + 750 * 749 and max(made) < sum(made) / 4
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_no_task_pairs_up_most_of_forty_overlapping_baskets(spark, configure, monkeypatch, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit, "spark.sql.shuffle.partitions": "16"})
+    joins = []
+
+    def recorded(*arguments, **keywords):
+        joins.append(join_in_pieces(*arguments, **keywords))
+        return joins[-1]
+
+    monkeypatch.setattr(implication, "join_in_pieces", recorded)
+    rare_pair_rules(overlapping_baskets(spark, 40, 300, 30), threshold=0.5)
+    assert [max(made) < sum(made) / 4 for made in map(rows_per_task, joins)] == [True, True]
 
 
 def test_a_list_joined_from_ranges_is_in_code_point_order(spark, as_if_large):
