@@ -15,6 +15,7 @@ CHUNK_BYTES = 2 << 20
 _ROW_BYTES = 64
 # The multipliers of the SplitMix64 finalizer.
 _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
+_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def chunks(batches: Batches, column: str = "text", max_bytes: int = CHUNK_BYTES) -> Batches:
@@ -81,9 +82,11 @@ def list_array(values: np.ndarray | pa.Array, counts: np.ndarray) -> pa.ListArra
     return pa.ListArray.from_arrays(pa.array(offsets_of(counts), pa.int32()), values)
 
 
-def matrix_rows(matrix: np.ndarray) -> pa.ListArray:
-    """The rows of a matrix of unsigned 64-bit numbers as lists of Spark's signed longs."""
-    return list_array(matrix.ravel().view(np.int64), np.full(len(matrix), matrix.shape[1]))
+def distinct_per_row(matrix: np.ndarray) -> pa.ListArray:
+    """The distinct unsigned 64-bit numbers in each row of a matrix, as lists of Spark's signed longs."""
+    ordered, is_new = np.sort(matrix.view(np.int64), axis=1), np.ones(matrix.shape, bool)
+    is_new[:, 1:] = ordered[:, 1:] != ordered[:, :-1]
+    return list_array(ordered[is_new], is_new.sum(axis=1))
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -98,7 +101,19 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def hash_words(words: pa.Array) -> np.ndarray:
-    """An unsigned 64-bit hash of each word. Each distinct word is hashed once."""
-    coded = words.cast(pa.binary()).dictionary_encode()
-    spellings = coded.dictionary.to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))[coded.indices.to_numpy()]
+    """An unsigned 64-bit hash of each word."""
+    data, offsets = flat_bytes(words)
+    return hash_spans(data, offsets[:-1], np.diff(offsets))
+
+
+def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """An unsigned 64-bit hash of each non-empty span of bytes. Up to 16 bytes are read as two integers."""
+    padded = data.tobytes() + bytes(8)
+    eight_bytes_at = np.ndarray(len(data) + 1, "<u8", padded, strides=1)
+    hashes = mix(eight_bytes_at[starts] & _LOW_BYTES.take(lengths, mode="clip")) + lengths.view(np.uint64)
+    longer = np.flatnonzero(lengths > 8)
+    hashes[longer] = mix(hashes[longer] ^ eight_bytes_at[starts[longer] + lengths[longer] - 8])
+    longest = longer[lengths[longer] > 16]
+    spans = zip(starts[longest].tolist(), lengths[longest].tolist())
+    hashes[longest] = np.fromiter((xxhash.xxh3_64_intdigest(padded[at : at + size]) for at, size in spans), np.uint64)
+    return hashes

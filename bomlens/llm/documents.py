@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 SPACES = r"\x20\x09-\x0D"
 WORD = f"[^{SPACES}]+"
+# With nullable fields, as a stored key has. Else a join would cast one side, and forget its partitioning.
+_KEY = "struct<unnamed:boolean,doc_id:bigint,content:bigint>"
 
 
 def whole_text() -> Column:
@@ -29,8 +31,7 @@ def document_key(*columns: str) -> Column:
 
     Keys sort by id, with null last. Unlike a bare null, a struct with a null field joins with its equal.
     """
-    content = F.xxhash64("text", *columns).alias("content")
-    return F.struct(F.isnull("doc_id").alias("unnamed"), F.col("doc_id"), content).alias("key")
+    return F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text", *columns)).cast(_KEY).alias("key")
 
 
 def with_decisions(docs: DataFrame, decisions: DataFrame, *key_columns: str, how: str = "inner") -> DataFrame:

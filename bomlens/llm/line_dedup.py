@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,15 +20,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bomlens.errors import InputError
-from bomlens.llm.arrays import chunks, matrix_rows, owners, ranges
+from bomlens.llm.arrays import chunks, distinct_per_row, owners, ranges
 from bomlens.llm.documents import document_key, once_per_key, whole_text, with_decisions
 from bomlens.llm.edit_distance import within_edits
-from bomlens.llm.linking import Judge, link_groups
-from bomlens.llm.simhash import HAS_CONTENT, fingerprints, normalise
+from bomlens.llm.linking import link_groups
+from bomlens.llm.simhash import HAS_CONTENT, Features, normalise
 from bomlens.llm.storage import keeping_only_result, store
 from bomlens.schemas import BYTES, LONG, schema_of
 from bomlens.tasks import Batches, map_batches
 
+# Small enough that the arrays of a chunk stay in the processor's cache.
+_CHUNK_BYTES = 1 << 18
+
 
 @dataclass(frozen=True)
 class LineSettings:
@@ -79,37 +83,33 @@ def _split_and_sift(docs: DataFrame, settings: LineSettings) -> DataFrame:
 def _first_occurrences(docs: DataFrame, settings: LineSettings) -> DataFrame:
     """For each document `key`, the `line_numbers` that lead a group."""
     rows = docs.select(document_key(), whole_text().alias("text"))
-    forms = (
-        _fingerprint(rows, settings.blocks)
-        .groupBy("digest")
-        .agg(
-            F.min(F.struct("key", "line_no")).alias("first"),
-            F.max("size").alias("size"),
-            F.array_distinct(F.first("buckets")).alias("buckets"),
-        )
-    )
-    items = store(forms.select(F.monotonically_increasing_id().alias("node"), "first", "size", "buckets"), "lines")
-    groups = link_groups(items, lambda wanted: _fetch_lines(rows, wanted), _edit_judge(settings))
-    leading = items.join(groups, "node", "left").where(F.coalesce("leader", "first") == F.col("first"))
-    return leading.groupBy("first.key").agg(F.collect_list("first.line_no").alias("line_numbers"))
+    first = F.min(F.struct("key", "line_no")).alias("first")
+    same_for_all = F.first("size").alias("size"), F.first("buckets").alias("buckets")
+    forms = _fingerprint(rows, settings.blocks).groupBy("digest").agg(first, *same_for_all).drop("digest")
+    items = store(forms.withColumn("node", F.monotonically_increasing_id()), "lines")
+    linked = link_groups(items, partial(_fetch_lines, rows), partial(_EditSimilarity, settings))
+    followers = linked.where(F.col("first") != F.col("leader")).selectExpr("first.key", "first.line_no AS follower")
+    # The lines of a document lie scattered, so gathering them before the shuffle would save nothing.
+    by_document = items.select("first.*").unionByName(followers, True).repartition("key").groupBy("key")
+    return by_document.agg(F.array_except(F.collect_list("line_no"), F.collect_list("follower")).alias("line_numbers"))
 
 
 def _fingerprint(rows: DataFrame, blocks: int) -> DataFrame:
     """A row for each line with content. Its text stays behind: a 128-bit digest stands for the normalised line."""
 
     def fingerprint(batches: Batches) -> Batches:
-        for chunk in chunks(batches):
+        for chunk in chunks(batches, max_bytes=_CHUNK_BYTES):
             split = pc.split_pattern(chunk["text"], "\n")
             counts, lines = pc.list_value_length(split).to_numpy(), normalise(split.flatten())
-            spellings = lines.texts().cast(pa.binary()).to_numpy(zero_copy_only=False)
+            spellings = lines.to_numpy(zero_copy_only=False)
             columns = {
                 "key": chunk["key"].take(owners(counts)),
                 "line_no": ranges(0, counts).astype(np.int32),
                 "digest": pa.array(map(xxhash.xxh3_128_digest, spellings), pa.binary()),
-                "size": pc.binary_length(split.flatten()).cast(pa.int64()),
-                "buckets": matrix_rows(fingerprints(lines, blocks)[0]),
+                "size": pc.binary_length(lines).cast(pa.int64()),
+                "buckets": distinct_per_row(Features(lines, blocks).blocks()),
             }
-            yield pa.record_batch(columns).filter(lines.counts > 0)
+            yield pa.record_batch(columns).filter(pc.binary_length(lines).to_numpy() > 0)
 
     key = rows.schema["key"].dataType
     schema = schema_of(key=key, line_no=T.IntegerType(), digest=BYTES, size=LONG, buckets=T.ArrayType(LONG))
@@ -127,19 +127,20 @@ def _fetch_lines(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return split.select(F.inline(F.transform("wanted", with_text)))
 
 
-def _edit_judge(settings: LineSettings) -> Judge:
-    edits, per_characters = (1 - Fraction(settings.similarity).limit_denominator(10**6)).as_integer_ratio()
+class _EditSimilarity:
+    """Judges lines by their fingerprints first, and then by their edit distance."""
 
-    def judge(texts: pa.Array, probes: np.ndarray, members: np.ndarray):
+    def __init__(self, settings: LineSettings, texts: pa.Array) -> None:
         lines = normalise(texts)
-        blocks, whole = fingerprints(lines, settings.blocks)
-        spellings = lines.texts().to_pylist()
-
-        def confirm(probe: int, member: int) -> bool:
-            one, other = spellings[probe], spellings[member]
-            return within_edits(one, other, max(len(one), len(other)) * edits // per_characters)
-
-        share_block = (blocks[probes, None] == blocks[members]).any(axis=2)
-        return share_block & (np.bitwise_count(whole[probes, None] ^ whole[members]) <= settings.max_bits), confirm
-
-    return judge
+        features = Features(lines, settings.blocks)
+        self._blocks, self._whole, self._max_bits = features.blocks(), features.whole_lines(), settings.max_bits
+        self._lines = lines.view(pa.string()).to_numpy(zero_copy_only=False)
+        self._edits, self._per_characters = (1 - Fraction(settings.similarity).limit_denominator()).as_integer_ratio()
+
+    def candidates(self, probes: np.ndarray, members: np.ndarray) -> np.ndarray:
+        share_block = (self._blocks[probes, None] == self._blocks[members]).any(axis=2)
+        return share_block & (np.bitwise_count(self._whole[probes, None] ^ self._whole[members]) <= self._max_bits)
+
+    def confirm(self, probe: int, member: int) -> bool:
+        one, other = self._lines[probe][:-1], self._lines[member][:-1]
+        return within_edits(one, other, max(len(one), len(other)) * self._edits // self._per_characters)

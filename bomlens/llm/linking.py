@@ -12,15 +12,16 @@ spread over the cluster, and a tile returns a spanning forest instead of all its
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from itertools import pairwise
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bomlens.llm.arrays import run_bounds
+from bomlens.llm.arrays import chunks, run_bounds
 from bomlens.llm.components import connected_components
 from bomlens.llm.storage import store
 from bomlens.operators.groups import spread
@@ -31,22 +32,30 @@ TILE_BYTES_SETTING = "spark.bomlens.llm.tileBytes"
 _DEFAULT_TILE_BYTES = 2 << 20
 # Counted for each item beside its text, so that a tile also has a bounded number of items.
 _ITEM_BYTES = 2048
-_LINKS_PER_BATCH = 10_000
 
-# Given a tile's texts and the positions of its probes and members, a judge returns a matrix of the
-# pairs that may be similar, and a function that decides one such pair of positions.
-Judge = Callable[[pa.Array, np.ndarray, np.ndarray], tuple[np.ndarray, Callable[[int, int], bool]]]
 
+class Judge(Protocol):
+    """Knows the texts of some tiles, and says which of them are similar. Texts go by their positions."""
 
-def link_groups(items: DataFrame, fetch: Callable[[DataFrame], DataFrame], judge: Judge) -> DataFrame:
-    """Each `node` that is linked to another, with its group's `leader`: the least `first` in the group.
+    def candidates(self, probes: np.ndarray, members: np.ndarray) -> np.ndarray:
+        """A matrix that is true where a probe and a member may be similar."""
+
+    def confirm(self, probe: int, member: int) -> bool:
+        """Whether a candidate pair is similar."""
+
+
+JudgeOf = Callable[[pa.Array], Judge]
+
+
+def link_groups(items: DataFrame, fetch: Callable[[DataFrame], DataFrame], judge: JudgeOf) -> DataFrame:
+    """Each `node` that is linked to another, with its `first` and its `leader`: the least `first` in its group.
 
     `items` is a stored table of a unique `node`, a sortable `first`, the text's `size` and its `buckets`.
     `fetch` is given `node` and `first` of the items that share a bucket, and returns `node` and `text`.
     """
     neighbours = _neighbours(items)
-    origins = items.select("node", "first")
-    texts = store(fetch(origins.join(neighbours.select("node").distinct(), "node")), "candidates")
+    origins = store(items.select("node", "first").join(neighbours.select("node").distinct(), "node"), "origins")
+    texts = store(fetch(origins), "candidates")
 
     is_pivot = F.col("node") == F.col("pivot")
     around_pivots = neighbours.select(F.col("pivot").alias("arena"), "node", "size", is_pivot.alias("probe"))
@@ -58,14 +67,15 @@ def link_groups(items: DataFrame, fetch: Callable[[DataFrame], DataFrame], judge
     members = followers.select(F.explode(F.array("node", "component")).alias("node"), "component").distinct()
     members = store(members.join(origins, "node"), "members")
     leaders = members.groupBy("component").agg(F.min("first").alias("leader"))
-    return lookup(members, leaders, ["component"]).select("node", "leader")
+    return lookup(members, leaders, ["component"]).select("node", "first", "leader")
 
 
 def _neighbours(items: DataFrame) -> DataFrame:
     """Each `pivot` with every `node` in one of its buckets, and whether such a bucket is `crowded` by a third."""
     entries = items.select("node", "size", F.explode("buckets").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("count"))
-    shared = entries.join(store(buckets.where("count > 1"), "buckets"), "bucket")
+    # Shared buckets are distinct and far fewer than the entries, which a hash join then needn't sort.
+    shared = entries.join(store(buckets.where("count > 1"), "buckets").hint("shuffle_hash"), "bucket")
     return store(shared.groupBy("pivot", "node", "size").agg((F.max("count") > 2).alias("crowded")), "neighbours")
 
 
@@ -77,17 +87,14 @@ def _arenas_with_strays(neighbours: DataFrame, components: DataFrame) -> DataFra
     return store(seats.distinct().withColumn("probe", F.col("component") != F.col("arena")), "arenas")
 
 
-def _compare(seats: DataFrame, texts: DataFrame, judge: Judge) -> DataFrame:
+def _compare(seats: DataFrame, texts: DataFrame, judge: JudgeOf) -> DataFrame:
     """Compare each `probe` with every `node` of its `arena`, and return which of their components connect."""
 
     def link_tiles(batches: Batches) -> Batches:
-        links: list[tuple[int, int]] = []
-        for tile in _whole_tiles(batches):
-            links += _spanning_links(tile, judge)
-            if len(links) >= _LINKS_PER_BATCH:
-                yield _as_batch(links)
-                links = []
-        yield _as_batch(links)
+        for tiles in _whole_tiles(batches):
+            before = tiles["component"].to_numpy()
+            after = _least_in_tile(tiles, judge(tiles["text"]))
+            yield pa.record_batch({"node": before, "parent": after}).filter(before != after)
 
     filled = spread(_tiles(seats).join(texts, "node"), "tile").sortWithinPartitions("tile", "node")
     return connected_components(store(map_batches(filled, link_tiles, "node long, parent long"), "links"))
@@ -122,35 +129,29 @@ def _tiles(seats: DataFrame) -> DataFrame:
     )
 
 
-def _whole_tiles(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Regroup rows that are sorted by tile. One batch per tile would cost more than most tiles do."""
+def _whole_tiles(batches: Batches) -> Batches:
+    """Cut rows that are sorted by tile into batches of whole tiles. Most tiles are too small for a batch each."""
     unfinished = None
-    for batch in batches:
-        batch = pa.concat_batches([unfinished, batch]) if unfinished else batch
-        *bounds, _ = run_bounds(batch["tile"].to_numpy())
-        for start, stop in pairwise(bounds):
-            yield batch.slice(start, stop - start)
-        unfinished = batch.slice(bounds[-1]) if bounds else None
+    for chunk in chunks(batches):
+        rows = pa.concat_batches([unfinished, chunk]) if unfinished else chunk
+        if last_start := run_bounds(rows["tile"].to_numpy())[-2]:
+            yield rows.slice(0, last_start)
+        unfinished = rows.slice(last_start)
     if unfinished:
         yield unfinished
 
 
-def _spanning_links(tile: pa.RecordBatch, judge: Judge) -> set[tuple[int, int]]:
-    """Link each of a tile's components to the least one that it reaches there. Connected pairs aren't judged."""
-    probes, members = (np.flatnonzero(tile[role].to_numpy(zero_copy_only=False)) for role in ("probe", "member"))
-    candidates, confirm = judge(tile["text"], probes, members)
-    before = tile["component"].to_numpy()
-    labels = before.copy()
-    for probe, row in zip(probes, candidates):
-        partners = members[row]
-        while len(partners := partners[labels[partners] != labels[probe]]):
-            if confirm(probe, partners[0]):
-                low, high = sorted((labels[probe], labels[partners[0]]))
-                labels[labels == high] = low
-            partners = partners[1:]
-    return {(old, new) for old, new in zip(before.tolist(), labels.tolist()) if old != new}
-
-
-def _as_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
-    nodes, parents = np.array(links, np.int64).reshape(-1, 2).T
-    return pa.record_batch({"node": nodes, "parent": parents})
+def _least_in_tile(tiles: pa.RecordBatch, judge: Judge) -> np.ndarray:
+    """For each row, the least component that it reaches within its tile. Connected pairs aren't confirmed."""
+    is_probe, is_member = (tiles[role].to_numpy(zero_copy_only=False) for role in ("probe", "member"))
+    labels = tiles["component"].to_numpy().copy()
+    for start, stop in pairwise(run_bounds(tiles["tile"].to_numpy())):
+        rows, own_labels = np.arange(start, stop), labels[start:stop]
+        probes, members = rows[is_probe[start:stop]], rows[is_member[start:stop]]
+        for probe, is_candidate in zip(probes, judge.candidates(probes, members)):
+            partners = members[is_candidate]
+            for partner in partners[labels[partners] != labels[probe]]:
+                if labels[partner] != labels[probe] and judge.confirm(probe, partner):
+                    low, high = sorted((labels[probe], labels[partner]))
+                    own_labels[own_labels == high] = low
+    return labels

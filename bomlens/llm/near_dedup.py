@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bomlens.errors import InputError
-from bomlens.llm.arrays import chunks, matrix_rows
+from bomlens.llm.arrays import chunks, distinct_per_row
 from bomlens.llm.documents import document_key, once_per_key, sha256, whole_text, with_decisions
-from bomlens.llm.linking import Judge, link_groups
+from bomlens.llm.linking import link_groups
 from bomlens.llm.shingles import hashed_shingles, overlaps
 from bomlens.llm.similarity_sketch import band_keys, bands_needed, sketch_sets
 from bomlens.llm.storage import keeping_only_result, store
@@ -72,7 +73,7 @@ def find_near_copies(docs: DataFrame, settings: NearSettings = NearSettings()) -
     def fetch(wanted: DataFrame) -> DataFrame:
         return once_per_key(rows.join(wanted.withColumnRenamed("first", "key"), "key")).select("node", "text")
 
-    linked = items.join(link_groups(items, fetch, _jaccard_judge(settings)), "node", "left")
+    linked = items.join(link_groups(items, fetch, partial(_Jaccard, settings)).drop("first"), "node", "left")
     leaders = linked.select("digest", F.coalesce("leader", "first").alias("leader"))
     leader = F.coalesce("leader", "key")
     verdict = leader["doc_id"].alias("component_id"), (leader == F.col("key")).alias("kept")
@@ -95,7 +96,7 @@ def _sketch(rows: DataFrame, settings: NearSettings) -> DataFrame:
                 "digest": chunk["digest"],
                 "size": pc.binary_length(chunk["text"]).cast(pa.int64()),
                 "n_shingles": counts,
-                "buckets": matrix_rows(band_keys(sketches, settings.bands)),
+                "buckets": distinct_per_row(band_keys(sketches, settings.bands)),
             }
             yield pa.record_batch(columns)
 
@@ -104,12 +105,18 @@ def _sketch(rows: DataFrame, settings: NearSettings) -> DataFrame:
     return map_batches(rows, sketch, schema)
 
 
-def _jaccard_judge(settings: NearSettings) -> Judge:
-    """Whole numbers are compared, so a pair exactly at the threshold is linked."""
-    least, whole = Fraction(settings.similarity).limit_denominator(10**6).as_integer_ratio()
+class _Jaccard:
+    """Judges by exact set sizes, in whole numbers, so a pair right at the threshold is linked."""
 
-    def judge(texts: pa.Array, probes: np.ndarray, members: np.ndarray):
-        shared, united = overlaps(texts, settings.shingle_words, probes, members)
-        return shared * whole >= united * least, lambda probe, member: True
+    def __init__(self, settings: NearSettings, texts: pa.Array) -> None:
+        self._texts, self._width = texts, settings.shingle_words
+        self._least = Fraction(settings.similarity).limit_denominator()
 
-    return judge
+    def candidates(self, probes: np.ndarray, members: np.ndarray) -> np.ndarray:
+        both = np.concatenate((probes, members))
+        first = both.min()
+        shared, united = overlaps(self._texts[first : both.max() + 1], self._width, probes - first, members - first)
+        return shared * self._least.denominator >= united * self._least.numerator
+
+    def confirm(self, probe: int, member: int) -> bool:
+        return True

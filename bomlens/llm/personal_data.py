@@ -175,7 +175,7 @@ def _with_marks(text: Column, spans: Column) -> Column:
     """The text is cut as an array of characters, because each substring would scan it from its start."""
 
     def by_position(span: Column) -> Column:
-        return F.struct(span["start"].alias("start"), -span["end"], span["end"].alias("end"), span["kind"].alias("kind"))
+        return F.struct(span.start.alias("start"), -span.end, span.end.alias("end"), span.kind.alias("kind"))
 
     def rebuild(characters: Column, ordered: Column, covered: Column) -> Column:
         def between(start: Column, end: Column) -> Column:

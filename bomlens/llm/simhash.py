@@ -1,62 +1,77 @@
 """SimHash fingerprints of lines, cut into pigeonhole blocks.
 
-A line's features are its words, each with the word after it. Every bit of a fingerprint is a majority vote
+A line's features are its distinct pairs of adjacent words. Every bit of a fingerprint is a majority vote
 of hashed features (Charikar, 2002). Fingerprints that differ in fewer bits than they have blocks agree in a
 whole block, so a join on blocks finds them all.
 
 If all features voted on all bits, one changed word would flip bits all over the fingerprint of a line, and
 most edited lines would be missed. So the projections are sparse: a feature votes in the one block that its
 first word hashes to. A changed word then disturbs three blocks at most, and the pigeonhole holds for edits
-as well as for bits. A block with too few voters of its own, which would say little about the line, is
+as well as for bits. A block whose own features say so little that unrelated lines would share it is
 voted on by all features.
 """
 
 from __future__ import annotations
 
-from typing import NamedTuple
+import math
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from bomlens.llm.arrays import binary_array, flat_bytes, hash_words, list_array, mix, offsets_of, owners, split_words
+from bomlens.llm.arrays import binary_array, distinct, flat_bytes, hash_spans, mix, offsets_of, owners
 
 # Matches a line in which normalising leaves something.
 HAS_CONTENT = r"[0-9A-Za-z]|[^\x00-\x7F]"
-_MIN_VOTERS = 2
-_PUNCTUATION_TO_SPACE = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256))
-
-
-class Lines(NamedTuple):
-    """Normalised lines: their words in one array, and how many each line has."""
-
-    words: pa.Array
-    counts: np.ndarray
-
-    def texts(self) -> pa.Array:
-        """Each line's words, joined by single spaces."""
-        return pc.binary_join(list_array(self.words, self.counts), " ")
-
-
-def normalise(lines: pa.Array) -> Lines:
-    """Put lines in lower case, and treat all ASCII characters but letters and digits as spaces."""
-    data, offsets = flat_bytes(pc.utf8_lower(lines))
-    return Lines(*split_words(binary_array(data.tobytes().translate(_PUNCTUATION_TO_SPACE), offsets).view(pa.string())))
-
-
-def fingerprints(lines: Lines, blocks: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each line's `blocks` blocks of 64 bits, and the 64 bits on which all its features voted."""
-    words, line = hash_words(lines.words), owners(lines.counts)
-    following = np.roll(words, -1)
-    following[offsets_of(lines.counts)[1:][lines.counts > 0] - 1] = 0
-    features = mix(mix(words) + following)
-    whole, _ = majority_bits(features, line, len(lines.counts))
-    cells, voters = majority_bits(features, line * blocks + (words % blocks).view(np.int64), len(whole) * blocks)
-    return np.where(voters >= _MIN_VOTERS, cells, whole.repeat(blocks)).reshape(-1, blocks), whole
-
-
-def majority_bits(hashes: np.ndarray, cell: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each cell, the bits that more than half of its hashes have, and the number of its hashes.
+# The letters that a block's own features must have together. Short words are common ones, and say little.
+_MIN_LETTERS = 16
+_SPACE = 0x20
+_PUNCTUATION_TO_SPACE = bytes(byte if byte > 0x7F or chr(byte).isalnum() else _SPACE for byte in range(256))
+
+
+def normalise(lines: pa.Array) -> pa.BinaryArray:
+    """Each line's words in lower case, with one space after each. ASCII punctuation counts as space."""
+    data, offsets = flat_bytes(pc.binary_join_element_wise(pc.utf8_lower(lines).cast(pa.string()), "", " "))
+    data = np.frombuffer(data.tobytes().translate(_PUNCTUATION_TO_SPACE), np.uint8)
+    spare = data == _SPACE
+    spare[1:] &= data[:-1] == _SPACE
+    return binary_array(data[~spare], offsets - np.searchsorted(np.flatnonzero(spare), offsets))
+
+
+class Features:
+    """The distinct features of normalised lines, each with the block in which it votes."""
+
+    def __init__(self, lines: pa.BinaryArray, blocks: int) -> None:
+        data, offsets = flat_bytes(lines)
+        ends = np.flatnonzero(data == _SPACE)
+        counts, lengths = np.diff(np.searchsorted(ends, offsets)), np.diff(ends, prepend=-1) - 1
+        words, last = hash_spans(data, ends - lengths, lengths), offsets_of(counts)[1:][counts > 0] - 1
+        next_words, next_lengths = np.roll(words, -1), np.roll(lengths, -1)
+        next_words[last] = next_lengths[last] = 0
+        # One number holds a feature's cell, its hash and its letters, so that one sort removes repeats.
+        # No feature counts for enough letters to make a block by itself.
+        cell = (owners(counts) * blocks).view(np.uint64) + ((words >> 32) * blocks >> 32)
+        letters = np.minimum(lengths + next_lengths, _MIN_LETTERS - 1).view(np.uint64)
+        packed = distinct(cell << 32 | (mix(words) + next_words) >> 36 << 4 | letters)
+        self._shape = len(lines), blocks
+        self._cell, self._hashes, self._letters = (packed >> 32).view(np.int64), mix(packed << 32), packed & 15
+
+    def blocks(self) -> np.ndarray:
+        """Each line's fingerprint, as a row of blocks of 64 bits."""
+        cells = math.prod(self._shape)
+        thin = np.bincount(self._cell, self._letters, cells).reshape(self._shape) < _MIN_LETTERS
+        own = majority_bits(self._hashes, self._cell, cells).reshape(self._shape)
+        return np.where(thin, self.whole_lines(thin.any(axis=1))[:, None], own)
+
+    def whole_lines(self, wanted: np.ndarray | None = None) -> np.ndarray:
+        """The 64 bits on which all features of a line vote, for all lines or those that are wanted."""
+        line = self._cell // self._shape[1]
+        voting = slice(None) if wanted is None else wanted[line]
+        return majority_bits(self._hashes[voting], line[voting], self._shape[0])
+
+
+def majority_bits(hashes: np.ndarray, cell: np.ndarray, cells: int) -> np.ndarray:
+    """For each cell, the bits that more than half of its hashes have.
 
     Several bits are counted at once, in the lanes of one integer. A lane starts just so high that a
     majority carries into its top bit.
@@ -70,4 +85,4 @@ def majority_bits(hashes: np.ndarray, cell: np.ndarray, cells: int) -> tuple[np.
         tallies = start.copy()
         np.add.at(tallies, cell, hashes >> bit & ones)
         majorities |= (tallies >> lane - 1 & ones) << bit
-    return majorities, voters
+    return majorities

@@ -10,7 +10,7 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bomlens.workspace import materialize, new_folder, releasing_working_tables
+from bomlens.workspace import new_folder, releasing_working_tables, working_path
 
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -21,14 +21,13 @@ _own_setting: dict[SparkSession, str] = {}
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` into a working table in the shared folder, and free the shuffle files behind it."""
-    with _freeing_shuffle_files(rows.sparkSession):
-        return materialize(rows, purpose)
+    return store_at(rows, working_path(rows.sparkSession, purpose))
 
 
 def store_at(rows: DataFrame, path: str) -> DataFrame:
-    """Like `store`, at a path that must not exist yet."""
+    """Like `store`, at a path that must not exist yet. Hashes and texts gain nothing from dictionaries."""
     with _freeing_shuffle_files(rows.sparkSession):
-        rows.write.parquet(path)
+        rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

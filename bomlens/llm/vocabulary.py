@@ -46,7 +46,8 @@ _SEQUENCES = "doc_id long, held_out boolean, n_known long, log_counts double, sy
 def index_words(docs: DataFrame, held_out: Column) -> DataFrame:
     """Store the documents as numbered tokens, beside each chunk's words and their `uses` outside the held-out."""
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(held_out, F.lit(False)), whole_text())
-    return store(map_batches(rows.toDF("doc_id", "held_out", "text"), _index_chunks, from_arrow_schema(_INDEX)), "index")
+    indexed = map_batches(rows.toDF("doc_id", "held_out", "text"), _index_chunks, from_arrow_schema(_INDEX))
+    return store(indexed, "index")
 
 
 def count_words(index: DataFrame) -> DataFrame:

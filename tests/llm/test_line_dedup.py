@@ -16,7 +16,7 @@ from hypothesis import strategies as st
 from bomlens.llm.edit_distance import edit_distance, within_edits
 from bomlens.llm.line_dedup import LineSettings, drop_repeated_lines, report_repeated_lines
 from bomlens.llm.linking import TILE_BYTES_SETTING
-from bomlens.llm.simhash import fingerprints, majority_bits, normalise
+from bomlens.llm.simhash import Features, majority_bits, normalise
 from tests.llm.corpora import documents, edited, least_reachable, numbered, prose
 
 
@@ -31,10 +31,9 @@ def plain_distance(one: str, other: str) -> int:
 
 def candidates(lines: list[str], others: list[str]) -> np.ndarray:
     settings = LineSettings()
-    (blocks, whole), (other_blocks, other_whole) = (
-        fingerprints(normalise(pa.array(side)), settings.blocks) for side in (lines, others)
-    )
-    return (blocks == other_blocks).any(axis=1) & (np.bitwise_count(whole ^ other_whole) <= settings.max_bits)
+    one, other = (Features(normalise(pa.array(side)), settings.blocks) for side in (lines, others))
+    is_close = np.bitwise_count(one.whole_lines() ^ other.whole_lines()) <= settings.max_bits
+    return (one.blocks() == other.blocks()).any(axis=1) & is_close
 
 
 @given(st.text("abé", max_size=90), st.text("abé", max_size=90), st.text("abcdef", max_size=40))
@@ -54,7 +53,7 @@ def test_votes_are_counted_right_in_lanes_of_every_width(most):
         sum(1 << bit for bit in range(64) if 2 * (own >> bit & 1).sum() > len(own))
         for own in (hashes[cell == number] for number in range(5))
     ]
-    assert majority_bits(hashes, cell, 5)[0].tolist() == expected
+    assert majority_bits(hashes, cell, 5).tolist() == expected
 
 
 @pytest.mark.parametrize("n_words, n_edits, recall", [(10, 1, 0.85), (20, 1, 0.99), (40, 2, 0.99), (100, 3, 0.97)])
