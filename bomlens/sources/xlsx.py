@@ -5,19 +5,25 @@ from __future__ import annotations
 import io
 import posixpath
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
+from datetime import datetime
+from functools import partial
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
+from bomlens.sources.cell_values import date_text, is_date_format, number_text
+
+# How the numbers of each style are written, by the style's index. Styles that aren't here are plain.
+_Styles = Mapping[str, Callable[[str], str]]
+
 
 def first_tab_rows(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
     """Yield each stored row as its number and its filled cells by column, both counted from 1.
 
-    Formulas give their stored values, dates their serial numbers, and error cells nothing.
+    Formulas give their stored values, dates read like "2024-03-05 00:00:00", and error cells give nothing.
     """
     with zipfile.ZipFile(io.BytesIO(content)) as package:
-        tab, string_part = _locate_parts(package)
-        strings = [_rich_text(item) for item in _elements(package, string_part, "si")] if string_part else []
+        tab, strings, styles = _open_workbook(package)
         number = 0
         for row in _elements(package, tab, "row"):
             number = int(row.get("r", number + 1))
@@ -27,23 +33,36 @@ def first_tab_rows(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
             cells, column = {}, 0
             for cell in row.findall(space + "c"):
                 column = _column_number(cell.get("r", "")) or column + 1
-                if text := _cell_text(cell, space, strings):
+                if text := _cell_text(cell, space, strings, styles):
                     cells[column] = text
             yield number, cells
 
 
-def _locate_parts(package: zipfile.ZipFile) -> tuple[str, str | None]:
-    """The first worksheet in tab order, and the table of shared strings if there is one."""
-    book = dict(_links(package, "").values())["officeDocument"]
-    links = _links(package, book)
-    for sheet in ElementTree.fromstring(package.read(book)).iterfind("{*}sheets/{*}sheet"):
+def _open_workbook(package: zipfile.ZipFile) -> tuple[str, list[str], _Styles]:
+    """The path of the first worksheet in tab order, the shared strings, and the styles."""
+    book_part = dict(_links(package, "").values())["officeDocument"]
+    book, links = ElementTree.fromstring(package.read(book_part)), _links(package, book_part)
+    parts = dict(links.values())
+    items = _elements(package, parts["sharedStrings"], "si") if "sharedStrings" in parts else []
+    strings = [_rich_text(item) for item in items]
+    styles = _date_styles(book, package.read(parts["styles"])) if parts.get("styles") in package.namelist() else {}
+    for sheet in book.iterfind("{*}sheets/{*}sheet"):
         attributes = {name.rpartition("}")[2]: value for name, value in sheet.items()}
         kind, part = links[attributes["id"]]
         if kind == "worksheet":
-            return part, dict(links.values()).get("sharedStrings")
+            return part, strings, styles
     raise ValueError("the workbook has no worksheet")
 
 
+def _date_styles(book: Element, style_sheet: bytes) -> _Styles:
+    from_1904 = any(settings.get("date1904") in ("1", "true") for settings in book.iterfind("{*}workbookPr"))
+    sheet = ElementTree.fromstring(style_sheet)
+    codes = {own.get("numFmtId"): own.get("formatCode") for own in sheet.iterfind("{*}numFmts/{*}numFmt")}
+    formats = [style.get("numFmtId", "0") for style in sheet.iterfind("{*}cellXfs/{*}xf")]
+    dated = [str(index) for index, key in enumerate(formats) if is_date_format(int(key), codes.get(key))]
+    return dict.fromkeys(dated, partial(date_text, from_1904=from_1904))
+
+
 def _links(package: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:
     """The kind and path of everything that a part links to, by link id."""
     folder, name = posixpath.split(part)
@@ -82,7 +101,7 @@ def _rich_text(item: Element) -> str:
     return "".join(pieces)
 
 
-def _cell_text(cell: Element, space: str, strings: list[str]) -> str | None:
+def _cell_text(cell: Element, space: str, strings: list[str], styles: _Styles) -> str | None:
     kind = cell.get("t", "n")
     if kind == "inlineStr":
         return "".join(map(_rich_text, cell.findall(space + "is")))
@@ -93,11 +112,6 @@ def _cell_text(cell: Element, space: str, strings: list[str]) -> str | None:
         return strings[int(value)]
     if kind == "b":
         return str(value in ("1", "true"))
-    return _number_text(value) if kind == "n" else value
-
-
-def _number_text(value: str) -> str:
-    if value.lstrip("-").isdecimal():
-        return str(int(value))
-    number = float(value)
-    return str(int(number)) if number.is_integer() else repr(number)
+    if kind == "d" and "-" in value:
+        return str(datetime.fromisoformat(value.removesuffix("Z")))
+    return styles.get(cell.get("s", "0"), number_text)(value) if kind == "n" else value
