@@ -2,7 +2,7 @@
 
 A forecast is a weighted sum of the material's shares in past deliveries. Seldom used materials are
 best served by a long average, and common ones by the latest delivery and its trend. So materials are
-classed by volume, and each class gets the weighting that would have done best on recent deliveries.
+classed by volume, and each class gets the weighting that would have done best so far.
 """
 
 from __future__ import annotations
@@ -35,7 +35,8 @@ _WEIGHTINGS = (
     _Weighting(0.5, trend=0.5),
     _Weighting(0.5, trend=1.0),
 )
-_TRIALS = 3
+# Weightings are tried on every past delivery, and each older trial counts this much of the next.
+_TRIAL_DECAY = 0.5
 
 
 def forecast_demand(usage: DataFrame, sizes: Mapping[int, int], next_size: int) -> DataFrame:
@@ -48,7 +49,8 @@ def forecast_demand(usage: DataFrame, sizes: Mapping[int, int], next_size: int)
     def error(weighting: _Weighting) -> Column:
         misses = [
             F.abs(_forecast(weighting, sizes, batches[:index], sizes[batch]) - _files_in(batch))
-            for index, batch in list(enumerate(batches))[1:][-_TRIALS:]
+            * _TRIAL_DECAY ** (len(batches) - 1 - index)
+            for index, batch in enumerate(batches[1:], start=1)
         ]
         return sum(misses, F.lit(0.0))
 

@@ -12,22 +12,21 @@ from pyspark.sql import functions as F
 from bomlens.functions.labels import CRITICAL, is_incoming
 from bomlens.operators.classify import flag_critical
 from bomlens.operators.joins import lookup
+from bomlens.operators.metrics import FileCounts, count_files
 from bomlens.schemas import PAIR
 from bomlens.settings import RARITY_THRESHOLD
 from bomlens.workspace import materialize
 
 SIGNALS = ("novelty", "substitution", "rarity", "criticality")
 
-# A history of a single batch is split into this many imagined deliveries.
-_FOLDS = 10
-_FOLD = ("is_incoming", "fold")
+# The delivery comes after all batches of the history.
+_ARRIVAL = ("is_incoming", "batch_seq")
 # Imagined ordinary pairs that are added to a BOM, so that one odd line in a tiny BOM isn't an alarm.
 _DAMPING = 5
 # The least spread assumed for a signal, in case it never varies in the history.
 _LEAST_SPREAD = 0.01
-# Departures are tallied in hundredths of a standard deviation, up to twenty.
-_STEPS_PER_DEVIATION = 100
-_LAST_STEP = 2000
+# Departures are tallied on a logarithmic scale, so that a short tally covers any of them.
+_STEPS_PER_DOUBLING = 100
 
 
 def bom_signals(lines: DataFrame, critical: DataFrame, threshold: float = RARITY_THRESHOLD) -> DataFrame:
@@ -35,21 +34,17 @@ def bom_signals(lines: DataFrame, critical: DataFrame, threshold: float = RARITY
 
     novelty is the share of pairs that the history lacks; substitution, of known components in an unseen
     material; criticality, of critical pairs that are new or rare. rarity is the mean surprise of the
-    pairs, in bits. A history file is judged without the batch it came in, as if that had just
-    arrived: files of one batch share custom parts, and would otherwise vouch for each other.
+    pairs, in bits. A history file is judged as on the day it came, by the earlier batches. Later batches
+    would vouch for its parts, which nothing can do for the delivery, and make every delivery look risky.
+    The files of the oldest batch, which has none before it, are judged by each other.
     """
-    has_batches = lines.where(~is_incoming()).select("batch_seq").distinct().count() > 1
-    fold = F.col("batch_seq") if has_batches else F.pmod(F.xxhash64("source_file"), F.lit(_FOLDS))
-    placed = lines.withColumns({"is_incoming": is_incoming(), "fold": F.when(is_incoming(), 0).otherwise(fold)})
-    uses = materialize(placed.select("source_file", *_FOLD, *PAIR).distinct(), "uses")
-
-    pair_uses = materialize(uses.groupBy(*_FOLD, *PAIR).count(), "pair-uses")
-    component_uses = pair_uses.groupBy(*_FOLD, "component").agg(F.sum("count").alias("count"))
-    files = materialize(uses.groupBy(*_FOLD).agg(F.count_distinct("source_file").alias("count")), "folds")
-    all_files = (files.agg(F.sum(_in_history())).scalar() - _in_history()).alias("all_files")
-    pairs = _elsewhere(pair_uses, PAIR, "pair_files")
-    pairs = lookup(pairs, _elsewhere(component_uses, ["component"], "component_uses"), [*_FOLD, "component"])
-    pairs = lookup(pairs, files.select(*_FOLD, all_files), _FOLD)
+    batch = F.when(is_incoming(), 0).otherwise(F.col("batch_seq"))
+    placed = lines.withColumns({"is_incoming": is_incoming(), "batch_seq": batch})
+    uses = materialize(placed.select("source_file", *_ARRIVAL, *PAIR).distinct(), "uses")
+    counts = count_files(uses, [(*_ARRIVAL, *PAIR), (*_ARRIVAL, "component"), _ARRIVAL])
+    pairs = _known_files(counts, PAIR, "pair_files")
+    pairs = lookup(pairs, _known_files(counts, ["component"], "component_files"), [*_ARRIVAL, "component"])
+    pairs = lookup(pairs, _known_files(counts, [], "all_files"), _ARRIVAL)
 
     share = (F.col("pair_files") + 1) / (F.col("all_files") + 1)
     is_unseen = F.col("pair_files") == 0
@@ -59,16 +54,16 @@ def bom_signals(lines: DataFrame, critical: DataFrame, threshold: float = RARITY
         return F.count_if(condition) / (F.count("*") + _DAMPING)
 
     return (
-        lookup(uses, flag_critical(pairs, critical), [*_FOLD, *PAIR])
-        .groupBy("source_file", *_FOLD)
+        lookup(uses, flag_critical(pairs, critical), [*_ARRIVAL, *PAIR])
+        .groupBy("source_file", *_ARRIVAL)
         .agg(
             F.count("*").alias("pair_count"),
             damped_share(is_unseen).alias("novelty"),
-            damped_share(is_unseen & (F.col("component_uses") > 0)).alias("substitution"),
+            damped_share(is_unseen & (F.col("component_files") > 0)).alias("substitution"),
             (F.avg(F.rint(-1000 * F.log2(share))) / 1000).alias("rarity"),
             damped_share(is_urgent).alias("criticality"),
         )
-        .drop("fold")
+        .drop("batch_seq")
     )
 
 
@@ -81,14 +76,14 @@ class RiskModel:
 
     @classmethod
     def fit(cls, history_signals: DataFrame) -> RiskModel:
-        """Learn from the stored `bom_signals` of history files. Only a tally of fixed size is collected."""
+        """Learn from the stored `bom_signals` of history files. Only a short tally is collected."""
         moments = history_signals.agg(*[F.struct(F.avg(name), F.stddev_pop(name)) for name in SIGNALS]).first()
         norms = {
             name: (round(mean or 0.0, 6), max(round(spread or 0.0, 6), _LEAST_SPREAD))
             for name, (mean, spread) in zip(SIGNALS, moments)
         }
         tally = dict(history_signals.groupBy(_step(_departure(norms))).count().collect())
-        below = accumulate((tally.get(step, 0) for step in range(_LAST_STEP)), initial=0)
+        below = accumulate((tally.get(step, 0) for step in range(max(tally, default=-1) + 1)), initial=0)
         files = max(sum(tally.values()), 1)
         return cls(norms, [count / files for count in below])
 
@@ -100,10 +95,11 @@ class RiskModel:
         excesses = _excesses(self.norms)
         worst = F.greatest(*[F.struct(excesses[name].alias("size"), F.lit(name).alias("name")) for name in SIGNALS])
         share_below = F.from_json(F.lit(str(list(self.share_below))), "array<double>")
+        beyond_all = F.lit(self.share_below[-1])
         return (
             signals.withColumn("departure", _departure(self.norms))
             .withColumn("main_reason", F.when(F.col("departure") > 0, worst["name"]).otherwise("none"))
-            .withColumn("risk_score", share_below[_step(F.col("departure"))])
+            .withColumn("risk_score", F.coalesce(F.get(share_below, _step(F.col("departure"))), beyond_all))
         )
 
 
@@ -114,14 +110,13 @@ def score_delivery(lines: DataFrame, critical: DataFrame, threshold: float = RAR
     return model.score(signals.where("is_incoming").drop("is_incoming"))
 
 
-def _in_history() -> Column:
-    return F.when(F.col("is_incoming"), 0).otherwise(F.col("count"))
-
-
-def _elsewhere(counts: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Replace each fold's `count` by that of all other history folds. A window has one row per fold."""
-    everywhere = F.sum(_in_history()).over(Window.partitionBy(*keys))
-    return counts.withColumn(name, everywhere - _in_history()).drop("count")
+def _known_files(counts: FileCounts, keys: Sequence[str], name: str) -> DataFrame:
+    """For each arrival and key, the other files known to have the key. A window has one row per batch."""
+    earlier = Window.partitionBy(*keys).orderBy(*_ARRIVAL).rowsBetween(Window.unboundedPreceding, -1)
+    oldest = counts.per(*_ARRIVAL).where(~F.col("is_incoming")).agg(F.min("batch_seq")).scalar()
+    peers = F.when(~F.col("is_incoming") & (F.col("batch_seq") == oldest), F.col("files") - 1).otherwise(0)
+    known = F.zeroifnull(F.sum("files").over(earlier)) + F.col("peers")
+    return counts.per(*_ARRIVAL, *keys).withColumn("peers", peers).select(*_ARRIVAL, *keys, known.alias(name))
 
 
 def _excesses(norms: Mapping[str, tuple[float, float]]) -> dict[str, Column]:
@@ -134,4 +129,4 @@ def _departure(norms: Mapping[str, tuple[float, float]]) -> Column:
 
 
 def _step(departure: Column) -> Column:
-    return F.least(F.ceil(departure * _STEPS_PER_DEVIATION), F.lit(_LAST_STEP)).cast("int")
+    return F.ceil(F.log2(1 + departure) * _STEPS_PER_DOUBLING).cast("int")

@@ -121,6 +121,14 @@ def test_unusual_boms_score_highest_and_say_why(spark):
     assert score_delivery(alone, critical).first() in scores
 
 
+def test_an_ordinary_batch_that_is_held_out_scores_around_one_half(spark, medium_dir):
+    history = Dataset(spark, medium_dir).lines().where(F.col("source_type") != DELIVERY)
+    is_last = F.col("batch_seq") == history.agg(F.max("batch_seq")).first()[0]
+    lines = history.withColumn("source_type", F.when(is_last, DELIVERY).otherwise(F.col("source_type")))
+    scores = score_delivery(lines, Dataset(spark, medium_dir).critical())
+    assert scores.agg(F.median("risk_score")).first()[0] == pytest.approx(0.5, abs=0.1)
+
+
 @pytest.mark.parametrize("folder", ["odd_dir", "empty_dir"])
 def test_every_incoming_bom_gets_one_score(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
