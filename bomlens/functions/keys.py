@@ -10,7 +10,8 @@ DRAWING_CODE = r"KM\p{Nd}+"
 # Unicode white space, which ends at U+3000. It has the no-break spaces but not the zero-width ones.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
-_FILLER = r"[\p{Z}\p{Cc}\p{Cf}_-]"
+_INVISIBLE = r"\p{Cf}"
+_SEPARATORS = r"[\p{Z}\p{Cc}_-]+"
 
 
 def strip(text: Column) -> Column:
@@ -40,10 +41,16 @@ def extract_component_code(text: Column) -> Column:
 
 
 def loose_component(component: Column) -> Column:
-    """A clean component reduced to its drawing code, or else freed of separators and invisible characters."""
-    return F.coalesce(F.regexp_substr(component, F.lit(DRAWING_CODE)), F.regexp_replace(component, _FILLER, ""))
+    """A clean component reduced to its drawing code, or else freed of fillers."""
+    return F.coalesce(F.regexp_substr(component, F.lit(DRAWING_CODE)), _without_fillers(component))
 
 
 def loose_material(material: Column) -> Column:
-    """A clean material freed of separators and invisible characters. Decimal marks stay, as points."""
-    return F.translate(F.regexp_replace(material, _FILLER, ""), ",", ".")
+    """A clean material freed of fillers. Decimal marks stay, as points."""
+    return F.translate(_without_fillers(material), ",", ".")
+
+
+def _without_fillers(key: Column) -> Column:
+    """Remove invisible characters and separators. One dash stays between digits, since 12-5 is not 1-25."""
+    dashed = F.regexp_replace(F.regexp_replace(key, _INVISIBLE, ""), _SEPARATORS, "-")
+    return F.regexp_replace(dashed, r"(?<!\p{Nd})-|-(?!\p{Nd})", "")

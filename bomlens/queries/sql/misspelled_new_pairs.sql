@@ -1,9 +1,15 @@
-WITH loose AS (
-  SELECT *,
-         coalesce(nullif(regexp_extract(component, 'KM\p{Nd}+'), ''),
-                  regexp_replace(component, '[\pZ\p{Cc}\p{Cf}_-]', '', 'g')) AS loose_component,
-         replace(regexp_replace(material, '[\pZ\p{Cc}\p{Cf}_-]', '', 'g'), ',', '.') AS loose_material
-  FROM pairs
+WITH unfilled AS (
+  SELECT typed,
+         regexp_replace(regexp_replace(
+           regexp_replace(regexp_replace(typed, '\p{Cf}', '', 'g'), '[\pZ\p{Cc}_-]+', '-', 'g'),
+           '(^|\P{Nd})-', '\1', 'g'), '-(\P{Nd}|$)', '\1', 'g') AS plain
+  FROM (SELECT component AS typed FROM pairs UNION SELECT material FROM pairs)
+),
+loose AS (
+  SELECT pairs.*, history_files,
+         coalesce(nullif(regexp_extract(component, 'KM\p{Nd}+'), ''), c.plain) AS loose_component,
+         replace(m.plain, ',', '.') AS loose_material
+  FROM pairs JOIN unfilled c ON c.typed = component JOIN unfilled m ON m.typed = material
   JOIN (SELECT component, material, count(DISTINCT source_file) FILTER (NOT incoming) AS history_files
         FROM lines GROUP BY ALL)
   USING (component, material)
