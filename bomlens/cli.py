@@ -7,6 +7,7 @@ import sys
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,18 +23,20 @@ from bomlens.operators.clean import clean_lines
 from bomlens.session import get_session, local_session
 from bomlens.sources.archives import read_archive_files
 from bomlens.sources.critical import ID_HEADER, critical_ids, load_critical_items
-from bomlens.sources.filesystem import require_apart
+from bomlens.sources.files import read_files
+from bomlens.sources.filesystem import list_files, require_apart
 from bomlens.sources.history import ABSORB_ALL, ABSORB_NOVEL, POLICIES, History
 from bomlens.sources.sinks import FORMATS, ReportFolder
-from bomlens.sources.tables import read_files, read_table
-from bomlens.streaming.deliveries import DeliveryConsumer
+from bomlens.sources.tables import read_table
+from bomlens.streaming.deliveries import DeliveryConsumer, ZipDeliveryConsumer
 from bomlens.streaming.inbox import Inbox
+from bomlens.streaming.zip_inbox import ZipInbox
 
 BAD_INPUT = 2
 
 Tables = dict[str, DataFrame]
 
-_INPUT_OPTIONS = ("lines", "archives", "history_zips", "delivery_zips", "inbox", "critical")
+_INPUT_OPTIONS = ("lines", "archives", "history_zips", "delivery_zips", "inbox", "zip_inbox", "critical")
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -61,8 +64,7 @@ def _mine(spark: SparkSession, options: argparse.Namespace) -> Tables:
     min_support = min(options.threshold * 3, 1.0) if options.min_support is None else options.min_support
     limits = settings.RuleLimits(min_support, options.min_confidence)
     mining = settings.MiningSettings(options.threshold, options.quantile, options.max_files, limits)
-    job = partial(mine_delivery, settings=mining, max_listed_files=options.max_listed_files)
-    return _run_on_delivery(spark, options, job)
+    return _run_on_delivery(spark, options, partial(mine_delivery, settings=mining))
 
 
 def _quick_rules(spark: SparkSession, options: argparse.Namespace) -> Tables:
@@ -76,10 +78,21 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> Tables:
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> Tables:
-    stream = Inbox(spark, options.inbox, schemas.RAW_LINES).stream()
-    job = DeliveryConsumer(spark, options.output, _read_critical(spark, options), options.threshold, options.absorb)
-    job.start(stream, options.every).awaitTermination()
-    return {"reports": job.reports.read(), "history": job.history.read()}
+    if bool(options.inbox) == bool(options.zip_inbox):
+        raise InputError("give either --zip-inbox or --inbox")
+    arguments = spark, options.output, _read_critical(spark, options), options.threshold, options.absorb
+    if options.inbox:
+        job = DeliveryConsumer(*arguments)
+        interval = options.every and f"{options.every} seconds"
+        job.start(Inbox(spark, options.inbox, schemas.RAW_LINES).stream(), interval).awaitTermination()
+        return {"reports": job.reports.read(), "history": job.history.read()}
+    job = ZipDeliveryConsumer(*arguments)
+    inbox = ZipInbox(options.zip_inbox, job)
+    if options.every:
+        inbox.follow(options.every)
+    else:
+        inbox.catch_up()
+    return {"reports": job.reports.read(), "history": job.history.read(), "rejects": job.rejects.read()}
 
 
 def _reports(spark: SparkSession, options: argparse.Namespace) -> ReportFolder:
@@ -89,9 +102,7 @@ def _reports(spark: SparkSession, options: argparse.Namespace) -> ReportFolder:
 def _read_critical(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if not options.critical.lower().endswith(".xlsx"):
         return critical_ids(read_table(spark, options.critical, schemas.CRITICAL_LIST))
-    workbook = read_files(spark, options.critical).withColumnRenamed("path", "file_path")
-    if workbook.isEmpty():
-        raise InputError(f"{options.critical} is empty")
+    workbook = read_files(spark, list_files(spark, options.critical)).withColumnRenamed("path", "file_path")
     return load_critical_items(workbook, options.critical_header, strict=True)
 
 
@@ -110,15 +121,15 @@ def _run_on_delivery(spark: SparkSession, options: argparse.Namespace, job: Call
         raise InputError("--lines can't be combined with archives")
     history = History(spark, options.history or f"{options.output}/history")
     critical = _read_critical(spark, options)
-    written = {}
+    written, uploads = {}, None
     if options.lines:
         lines = clean_lines(read_table(spark, options.lines, schemas.RAW_LINES))
     else:
         last_batch = history.read().agg(F.max("batch_seq")).first()[0] or 0
         archives = _read_archives(spark, options, last_batch + 1)
         written = ingest_archives(archives, options.output, options.strict)._asdict()
-        lines = written["lines"]
-    written |= job(lines, critical, _reports(spark, options), history, policy=options.absorb)
+        lines, uploads = written["lines"], None if options.archives else archives
+    written |= job(lines, critical, _reports(spark, options), history, policy=options.absorb, uploads=uploads)
     return written | {"history": history.read()}
 
 
@@ -147,6 +158,13 @@ def _file_limit(text: str) -> int | None:
     return int(text)
 
 
+def _seconds(text: str) -> int:
+    seconds = pd.to_timedelta(text, errors="coerce").total_seconds()
+    if not seconds >= 1:
+        raise argparse.ArgumentTypeError(f"{text!r} is not an interval of at least a second")
+    return round(seconds)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = Parser(prog="bomlens", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -182,8 +200,9 @@ def _delivery_options(add: Callable) -> None:
 
 
 def _inbox_options(add: Callable) -> None:
-    add("--inbox", metavar="FOLDER", required=True, help="receives deliveries as Parquet files of sheet rows")
-    add("--every", metavar="INTERVAL", help="keep looking, say every '5 minutes'; else stop when caught up")
+    add("--zip-inbox", metavar="FOLDER", help="receives deliveries as ZIP files, whose names may recur")
+    add("--inbox", metavar="FOLDER", help="receives deliveries as Parquet files of sheet rows")
+    add("--every", type=_seconds, help="keep looking, say every '5 minutes'; else stop when caught up")
 
 
 def _labelling_options(add: Callable) -> None:
@@ -199,7 +218,6 @@ def _mining_options(add: Callable) -> None:
     add("--max-files", type=_file_limit, default=defaults.max_files, help="largest files to mine, or 'all'")
     add("--min-support", type=float, help="least support of a rule; three times the threshold if not given")
     add("--min-confidence", type=float, default=defaults.rules.min_confidence, help="least confidence of a rule")
-    add("--max-listed-files", type=_file_limit, help="move longer lists of files to a table where_used")
 
 
 def _quick_rule_options(add: Callable) -> None:

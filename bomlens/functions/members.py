@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 COMPONENT_HEADER = "Component"
 MATERIAL_HEADER = "kmfg material"
 DESCRIPTION_HEADER = "Description / TITLE"
+LEVEL_HEADER = "Level"
 # The material header of workbooks that older tooling wrote back into the history.
 REWRITTEN_MATERIAL_HEADER = "Material"
 

@@ -20,11 +20,15 @@ def compare_delivery(
     history: History,
     threshold: float = RARITY_THRESHOLD,
     policy: str = ABSORB_NOVEL,
+    uploads: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
-    """Write the five comparison reports, then absorb the delivery. Returns the reports as stored."""
+    """Write the five comparison reports, then absorb the delivery. Returns the reports as stored.
+
+    For `uploads`, and for how runs are repeated, see `open_delivery`.
+    """
     require_share("the rarity threshold", threshold)
     require_policy(policy)
-    delivery = open_delivery(lines, history)
+    delivery = open_delivery(lines, history, uploads)
     written = reports.write_all(Comparison(delivery.with_history, critical, threshold).tables())
-    history.absorb(delivery.name, delivery.lines, policy)
+    delivery.absorb_into(history, policy)
     return written

@@ -5,6 +5,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from bomlens.errors import InputError
 from bomlens.functions.aggregates import fingerprint
@@ -18,37 +19,53 @@ from bomlens.workspace import materialize
 
 _ARCHIVE = ("batch_seq", "archive_id")
 _CONTENT = ("file_seq", "row_seq", "source_file", *PAIR, "description")
-_CONSUMED = schema_of(content_id=TEXT)
+_CONSUMED = schema_of(upload_id=TEXT, content_id=TEXT)
 
 
 class Delivery(NamedTuple):
-    """The name a delivery is absorbed under, its lines, and those lines with the history before it."""
+    """A delivery's lines, and those lines with the history before it. Without lines it has no name."""
 
-    name: str
+    name: str | None
     lines: DataFrame
     with_history: DataFrame
 
+    def absorb_into(self, history: History, policy: str) -> None:
+        """Add the lines to the history, once, which also marks their uploads as consumed."""
+        if self.name:
+            history.absorb(self.name, self.lines, policy)
 
-def open_delivery(lines: DataFrame, history: History) -> Delivery:
+
+def open_delivery(lines: DataFrame, history: History, uploads: DataFrame | None = None) -> Delivery:
     """Split clean lines into sides, and start an empty stored history from the history side.
 
-    Later runs need only bring a delivery. Archives and deliveries are known by their content, so the
-    inbox never has to be emptied: its paths may be reused, and archives that an earlier delivery
-    consumed are passed over. A delivery that was itself absorbed already still meets the history as
-    that was before, so a repeated run gives the same reports.
+    Later runs need only bring a delivery. An upload is known by its identity together with its content.
+    The identity is its batch and archive id, or the `upload_id` that `uploads` gives those, as
+    `read_archive_files` does. So the inbox never has to be emptied, because uploads that an earlier delivery
+    consumed are passed over, while an archive that is sent again counts anew. A delivery that was itself
+    absorbed already still meets the history as that was before, so a repeated run gives the same reports.
     """
     earlier, incoming = split_sides(lines)
-    by_archive = lines.groupBy(is_incoming().alias("is_incoming"), *_ARCHIVE)
-    archives = materialize(by_archive.agg(fingerprint(*_CONTENT).alias("content_id")), "archives")
-    by_side = dict(archives.groupBy("is_incoming").agg(fingerprint("archive_id", "content_id")).collect())
-    if False in by_side:
-        _start_history(history, f"start-{by_side[False]}", earlier)
-
-    name = f"delivery-{by_side.get(True, 'empty')}"
+    archives = materialize(_identified_archives(lines, uploads), "archives")
+    prints = fingerprint("archive_id", "content_id").alias("content"), fingerprint(*_CONSUMED.names).alias("uploads")
+    sides = {side.is_incoming: side for side in archives.groupBy("is_incoming").agg(*prints).collect()}
+    if False in sides:
+        _start_history(history, f"start-{sides[False].content}", earlier)
+    if True not in sides:
+        return Delivery(None, incoming, union_lines(history.read(), incoming))
+
+    name = f"delivery-{sides[True].uploads}"
     incoming = _unconsumed(incoming, archives.where("is_incoming"), history, name)
     return Delivery(name, incoming, union_lines(history.read(before=name), incoming))
 
 
+def _identified_archives(lines: DataFrame, uploads: DataFrame | None) -> DataFrame:
+    by_archive = lines.groupBy(is_incoming().alias("is_incoming"), *_ARCHIVE)
+    archives = by_archive.agg(fingerprint(*_CONTENT).alias("content_id"))
+    if uploads is None:
+        return archives.withColumn("upload_id", F.concat_ws(":", *_ARCHIVE))
+    return archives.join(uploads.select(*_ARCHIVE, "upload_id"), list(_ARCHIVE), "left")
+
+
 def _start_history(history: History, part: str, lines: DataFrame) -> None:
     if history.names() and part not in history:
         raise InputError(

@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 from bomlens.errors import InputError
 from bomlens.functions.keys import normalize_key
 from bomlens.functions.members import (
+    BOM_HEADERS,
     COMPONENT_HEADER,
     DESCRIPTION_HEADER,
+    LEVEL_HEADER,
     MATERIAL_HEADER,
     REWRITTEN_MATERIAL_HEADER,
     base_name,
     has_header,
 )
 from bomlens.operators.clean import clean_lines
-from bomlens.schemas import LINES
+from bomlens.schemas import LINES, LOAD_ORDER
 from bomlens.sources.sinks import ReportFolder
 from bomlens.sources.workbooks import (
     MISSING_COLUMNS,
@@ -79,6 +81,14 @@ def require_readable(rejects: DataFrame) -> None:
         raise InputError(f"{place} can't be read: {first.detail}")
 
 
+def lines_and_levels(archives: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The clean lines, and by load order the `bom_level` of every sheet row that states one in plain digits."""
+    sheets = materialize(decode_sheets(workbook_entries(archives), (*BOM_HEADERS, LEVEL_HEADER)), "sheets")
+    cells = sheet_cells(sheets.where(has_header(LEVEL_HEADER)), ["component", "material", "description", "level"])
+    levelled = cells.where(F.col("level").rlike(r"\A[0-9]{1,9}\z")).withColumnRenamed("member_no", "file_seq")
+    return archived_lines(sheets), levelled.select(*LOAD_ORDER, F.col("level").cast("int").alias("bom_level"))
+
+
 def rewritten_lines(archives: DataFrame) -> DataFrame:
     """The lines of workbooks that older tooling wrote back under a header which normal ingest skips.
 

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 
 from bomlens.jobs.delivery import open_delivery
 from bomlens.operators.classify import label_pairs
-from bomlens.operators.joins import keep_matching
 from bomlens.operators.metrics import count_files_by_side, score_pairs
+from bomlens.operators.uses import pair_uses
 from bomlens.plans import catalog
 from bomlens.plans.mining import MiningRun
-from bomlens.settings import MiningSettings, require_file_limit
+from bomlens.settings import MiningSettings
 from bomlens.sources.history import ABSORB_ALL, History, require_policy
 from bomlens.sources.sinks import ReportFolder
 from bomlens.tasks import side_by_side
@@ -27,44 +27,36 @@ def mine_delivery(
     history: History,
     settings: MiningSettings = MiningSettings(),
     policy: str = ABSORB_ALL,
-    max_listed_files: int | None = None,
+    uploads: DataFrame | None = None,
 ) -> Tables:
     """Write the catalog, new pairs, priorities, ledger, rules and stage counts, then absorb the delivery.
 
     Absorbing is the last step and also what marks the delivery as consumed, so a run that stops
-    earlier has changed nothing but its reports. The files of pairs that have more than
-    `max_listed_files` go to a table `where_used`, one per row, instead of into one catalog cell.
-    Returns the tables as stored.
+    earlier has changed nothing but its reports. The table `where_used` lists each pair's files
+    one per row. For `uploads`, see `open_delivery`. Returns the tables as stored.
     """
     require_policy(policy)
-    require_file_limit(max_listed_files)
-    delivery = open_delivery(lines, history)
+    delivery = open_delivery(lines, history, uploads)
     both = delivery.with_history
-    counts = count_files_by_side(both)
+    uses = pair_uses(both)
+    counts = count_files_by_side(uses)
     labelled = label_pairs(counts, critical, settings.threshold)
     groups = side_by_side(
         lines.sparkSession,
-        lambda: _write_catalog(both, labelled, reports, max_listed_files),
+        lambda: _write_catalog(catalog.pair_catalog(both, uses, labelled), reports),
+        lambda: reports.write_all({"where_used": catalog.where_used(uses)}),
         lambda: reports.write_all({"priority_report": catalog.priority_report(score_pairs(counts))}),
         lambda: reports.write_all({"line_ledger": catalog.line_ledger(both)}),
-        lambda: _write_rules(MiningRun(both, settings, counts), critical, reports),
+        lambda: _write_rules(MiningRun(uses, settings, counts), critical, reports),
     )
-    history.absorb(delivery.name, delivery.lines, policy)
+    delivery.absorb_into(history, policy)
     return {name: table for group in groups for name, table in group.items()}
 
 
-def _write_catalog(lines: DataFrame, labelled: DataFrame, reports: ReportFolder, limit: int | None) -> Tables:
-    stored = reports.write("pair_catalog", catalog.pair_catalog(lines, labelled, limit))
-    others = {"new_pairs_report": catalog.new_pairs_report(stored)}
-    if limit is not None:
-        others["where_used"] = catalog.where_used(keep_matching(lines, catalog.pairs_in_more_files(labelled, limit)))
-    return {"pair_catalog": stored} | reports.write_all(others)
+def _write_catalog(pairs: DataFrame, reports: ReportFolder) -> Tables:
+    stored = reports.write("pair_catalog", pairs)
+    return {"pair_catalog": stored} | reports.write_all({"new_pairs_report": catalog.new_pairs_report(stored)})
 
 
 def _write_rules(run: MiningRun, critical: DataFrame, reports: ReportFolder) -> Tables:
-    rules, summary = side_by_side(
-        reports.spark,
-        lambda: reports.write("status_rules_report", run.rules_report()),
-        lambda: reports.write("run_summary", run.summary(critical)),
-    )
-    return {"status_rules_report": rules, "run_summary": summary}
+    return reports.write_all({"status_rules_report": run.rules_report(), "run_summary": run.summary(critical)})

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from bomlens.functions.labels import is_incoming
@@ -15,25 +15,37 @@ from bomlens.sources.sinks import ReportFolder
 from bomlens.sources.workbooks import workbook_entries
 from bomlens.workspace import releasing_working_tables
 
-_ENTRY_ORDER = ("batch_seq", "archive_id", "member_no")
+_ARCHIVE_ORDER = ("batch_seq", "archive_id")
+_ENTRY_ORDER = (*_ARCHIVE_ORDER, "member_no")
+_GROWTH = 4
 
 
 def first_workbooks(archives: DataFrame, count: int | None) -> DataFrame:
     """The `workbook_entries` up to the `count`-th workbook in load order; all for None.
 
-    Workbooks are chosen by path alone, so a bad one uses up a place. Finding the last takes only the
-    archives' listings, and no archive after it is unpacked.
+    Workbooks are chosen by path alone, so a bad one uses up a place. Archives are ordered by their ids,
+    without their bytes, and the first few are listed, then more, until the last workbook is among them.
     """
     if count is None:
         return workbook_entries(archives)
-    listing = scan_archives(archives, unpack_suffix=None).where(is_workbook_path(F.col("member_path")))
-    last = listing.select(*_ENTRY_ORDER).orderBy(*_ENTRY_ORDER).offset(count - 1).first()
-    if last is None:
-        return workbook_entries(archives)
-    needed = archives.where(F.col("batch_seq") <= last.batch_seq).where(
-        (F.col("batch_seq") < last.batch_seq) | (F.col("archive_id") <= last.archive_id)
-    )
-    return workbook_entries(needed).where(F.array(*_ENTRY_ORDER) <= F.lit(list(last)).cast("array<bigint>"))
+    wanted = count
+    while True:
+        first = archives.select(*_ARCHIVE_ORDER).orderBy(*_ARCHIVE_ORDER).limit(wanted)
+        found, bound = first.agg(F.count("*"), F.max(F.struct(*_ARCHIVE_ORDER))).first()
+        listing = scan_archives(_up_to(archives, bound) if found else archives, unpack_suffix=None)
+        workbooks = listing.where(is_workbook_path(F.col("member_path"))).select(*_ENTRY_ORDER)
+        if last := workbooks.orderBy(*_ENTRY_ORDER).offset(count - 1).first():
+            entries = workbook_entries(_up_to(archives, last))
+            return entries.where(F.array(*_ENTRY_ORDER) <= F.lit(list(last)).cast("array<bigint>"))
+        if found < wanted:
+            return workbook_entries(archives)
+        wanted *= _GROWTH
+
+
+def _up_to(archives: DataFrame, last: Row) -> DataFrame:
+    """Plain comparisons, unlike one of structs, reach the scan and let it skip later row groups."""
+    batch, archive = map(F.col, _ARCHIVE_ORDER)
+    return archives.where((batch < last.batch_seq) | (batch == last.batch_seq) & (archive <= last.archive_id))
 
 
 @releasing_working_tables()

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bomlens.operators.joins import keep_matching
-from bomlens.operators.metrics import SCORE_LEVELS, group_levels
+from bomlens.functions.labels import classify_status
+from bomlens.operators.classify import flag_critical
+from bomlens.operators.joins import keep_matching, lookup
+from bomlens.operators.metrics import SCORE_LEVELS, FileCounts, group_levels, score_columns
 from bomlens.schemas import LONG, PAIR, TEXT, schema_of
 from bomlens.workspace import materialize
 
@@ -23,15 +25,14 @@ def under_same_names(earlier: DataFrame, arrivals: DataFrame) -> DataFrame:
     return keep_matching(earlier, materialize(arrivals.select("source_file").distinct(), "arriving-names"))
 
 
-def file_count_gains(arrivals: DataFrame, earlier: DataFrame) -> DataFrame:
+def file_count_gains(arrivals: DataFrame, recurring: DataFrame) -> DataFrame:
     """What arriving lines add to the distinct `files` per pair, per component and overall, by batch.
 
     Plain counts of increments can't be added up, because a file name may come again. These gains can.
-    Of the earlier lines, only those under such a recurring name are aggregated.
+    Of the earlier lines, only the `recurring` ones under such a name are needed.
     """
-    recurring = under_same_names(earlier.select(*USES.names), arrivals)
     sightings = arrivals.select(*USES.names, F.lit(False).alias("was_counted")).unionByName(
-        recurring.withColumn("was_counted", F.lit(True))
+        recurring.select(*USES.names, F.lit(True).alias("was_counted"))
     )
     return (
         group_levels(sightings, SCORE_LEVELS, "source_file")
@@ -40,3 +41,34 @@ def file_count_gains(arrivals: DataFrame, earlier: DataFrame) -> DataFrame:
         .groupBy("batch_seq", *PAIR)
         .agg(F.count("*").alias("files"))
     )
+
+
+def label_deliveries(
+    lines: DataFrame, gains: DataFrame, earlier_gains: DataFrame, critical: DataFrame, threshold: float
+) -> DataFrame:
+    """The pairs of each `batch_seq` of the lines, with their metrics and labels as of that batch."""
+    counts = _running_counts(lines, gains, earlier_gains)
+    pairs = counts.per(*PAIR).withColumnRenamed("files", "file_occurrence")
+    components = counts.per("component").selectExpr("batch_seq", "component", "files AS component_total")
+    totals = counts.per().selectExpr("batch_seq", "files AS all_files")
+    joined = lookup(lookup(pairs, components, ["batch_seq", "component"]), totals, ["batch_seq"])
+    scored = joined.withColumns(score_columns(F.col("all_files")))
+    status = classify_status(F.col("is_new"), F.col("support"), threshold)
+    return flag_critical(scored.withColumn("status", status), critical)
+
+
+def _running_counts(lines: DataFrame, gains: DataFrame, earlier_gains: DataFrame) -> FileCounts:
+    """The file counts after each delivery, for the keys in it. A key's window has a row per delivery."""
+    present = group_levels(lines, SCORE_LEVELS, "batch_seq").agg(F.lit(0).cast(LONG).alias("files"))
+    so_far = F.sum("gain").over(Window.partitionBy(*PAIR).orderBy(F.asc_nulls_first("batch_seq")))
+    counts = (
+        earlier_gains.withColumn("batch_seq", F.lit(None).cast(LONG))
+        .unionByName(gains)
+        .unionByName(present)
+        .groupBy("batch_seq", *PAIR)
+        .agg(F.sum("files").alias("gain"))
+        .withColumn("files", so_far)
+        .where(F.col("batch_seq").isNotNull())
+        .select("batch_seq", *PAIR, "files", (F.col("files") == F.col("gain")).alias("is_new"))
+    )
+    return FileCounts(materialize(counts, "running-counts"))

@@ -60,7 +60,8 @@ def closed_itemsets(lines: DataFrame, min_support: float = HISTORY_RULES.min_sup
     while True:
         closed = materialize(_closures(counts), "itemsets")
         found.append(closed.select("items", "basket_count", (F.size("further") == 0).alias("is_maximal")))
-        later = closed.select("items", F.explode(F.filter("further", lambda item: item > F.col("added"))).alias("added"))
+        next_items = F.filter("further", lambda item: item > F.col("added"))
+        later = closed.select("items", F.explode(next_items).alias("added"))
         if later.isEmpty():
             return _named(found, common)
         seeds = later.withColumn("items", F.sort_array(F.array_append("items", F.col("added"))))

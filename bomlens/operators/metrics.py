@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from bomlens.functions.labels import is_incoming, round_metric
 from bomlens.operators.joins import lookup
+from bomlens.operators.uses import line_count
 from bomlens.schemas import PAIR
 from bomlens.workspace import materialize
 
@@ -57,16 +58,15 @@ def group_levels(rows: DataFrame, levels: Levels, *within: str) -> GroupedData:
 def count_files(
     lines: DataFrame, levels: Levels = SCORE_LEVELS, file: str = "source_file", **subsets: Column
 ) -> FileCounts:
-    """Count distinct `files` and their `line_count` at each level and overall, in one pass.
+    """Count distinct `files` and their `line_count` at each level and overall, in one pass over lines or uses.
 
     Each subset adds a count of the files that have a line meeting its condition. Keys must not be
     null. The first shuffle is by key and file, which spreads a hot key over its files and a hot file
     over its keys; repeats collapse before it. The second carries partial counts only.
     """
     keys = level_keys(levels)
-    marked = lines.select(*keys, file, *[test.alias(name) for name, test in subsets.items()])
-    per_file = group_levels(marked, levels, file).agg(
-        F.count("*").alias("line_count"), *[F.max(name).alias(name) for name in subsets]
+    per_file = group_levels(lines.withColumns(subsets), levels, file).agg(
+        line_count(lines), *[F.max(name).alias(name) for name in subsets]
     )
     counts = per_file.groupBy(*keys).agg(
         F.count("*").alias("files"),

@@ -7,21 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bomlens.operators.baskets import count_baskets
 from bomlens.operators.joins import keep_matching
+from bomlens.operators.uses import line_count
 from bomlens.schemas import PAIR
 
 DIMENSIONS = (*PAIR, "source_file")
 PERCENTS = (50, 75, 90, 95, 99)
 
 
-def value_frequencies(
-    rows: DataFrame, dimensions: Sequence[str] = DIMENSIONS, weight: str | None = None
-) -> DataFrame:
-    """`line_count` per `dimension` and `key_value`. A row is one line, or as many as `weight` says."""
-    weighted = rows.select(*dimensions, (F.col(weight) if weight else F.lit(1)).alias("line_count"))
-    values = weighted.unpivot("line_count", list(dimensions), "dimension", "key_value")
-    return values.groupBy("dimension", "key_value").agg(F.sum("line_count").alias("line_count"))
+def value_frequencies(rows: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
+    """`line_count` per `dimension` and `key_value`. A row is one line, unless it has a `line_count`."""
+    weight = [name for name in rows.columns if name == "line_count"]
+    values = rows.unpivot(weight, list(dimensions), "dimension", "key_value")
+    return values.groupBy("dimension", "key_value").agg(line_count(rows))
 
 
 def top_quantile_values(frequencies: DataFrame, quantile: float = 0.9) -> DataFrame:
@@ -54,11 +52,11 @@ def busy_lines(lines: DataFrame, top_values: DataFrame) -> DataFrame:
 
 def top_files(lines: DataFrame, count: int) -> DataFrame:
     """The lines of the `count` files that have the most. Ties go to the smaller name."""
-    largest = lines.groupBy("source_file").count().orderBy(F.desc("count"), "source_file").limit(count)
-    return keep_matching(lines, largest.select("source_file"))
+    largest = lines.groupBy("source_file").agg(line_count(lines)).orderBy(F.desc("line_count"), "source_file")
+    return keep_matching(lines, largest.limit(count).select("source_file"))
 
 
 def min_frequency_items(lines: DataFrame, ratio: float) -> DataFrame:
     """The pairs whose number of lines is at least `ratio` times the number of files."""
-    frequent = lines.groupBy(*PAIR).count().where(F.col("count") >= ratio * count_baskets(lines))
-    return frequent.select(*PAIR)
+    files = lines.agg(F.count_distinct("source_file")).scalar()
+    return lines.groupBy(*PAIR).agg(line_count(lines)).where(F.col("line_count") >= ratio * files).select(*PAIR)

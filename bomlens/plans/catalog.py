@@ -7,35 +7,27 @@ from pyspark.sql import functions as F
 
 from bomlens.functions.labels import is_incoming
 from bomlens.operators.groups import group_limit
-from bomlens.operators.joins import flag_matching
 from bomlens.operators.numbering import number_lines, number_rows
 from bomlens.operators.text_lists import list_distinct
+from bomlens.operators.uses import DESCRIPTION_PRINT, line_count, with_descriptions
 from bomlens.schemas import LOAD_ORDER, PAIR
 
 _SCORED_PAIR = (*PAIR, "file_occurrence", "support", "confidence")
 
 
-def pairs_in_more_files(metrics: DataFrame, limit: int) -> DataFrame:
-    """The pairs that more than `limit` files use."""
-    return metrics.where(F.col("file_occurrence") > limit).select(*PAIR)
+def pair_catalog(lines: DataFrame, uses: DataFrame, labelled: DataFrame) -> DataFrame:
+    """The pairs of `label_pairs` with all their files, sorted, and first description. New pairs are highlighted.
 
-
-def pair_catalog(lines: DataFrame, labelled: DataFrame, max_listed_files: int | None = None) -> DataFrame:
-    """The pairs of `label_pairs` with their sorted files and first description. New pairs are highlighted.
-
-    Lists are whole by default. As a cell can't exceed 2 GiB, pairs in more than `max_listed_files`
-    can be given a null `source_files` instead, and be looked up in `where_used`.
+    The lists come from the `pair_uses`; the lines only supply descriptions.
     """
-    uses = lines.select(*PAIR, "source_file", F.struct(*LOAD_ORDER, "description").alias("first_line"))
-    if max_listed_files is not None:
-        uses = flag_matching(uses, pairs_in_more_files(labelled, max_listed_files), "is_unlisted")
-        uses = uses.withColumn("source_file", F.when(~F.col("is_unlisted"), F.col("source_file")))
-    large = pairs_in_more_files(labelled, group_limit(lines.sparkSession))
-    described = list_distinct(uses, large, ["source_file"], ", ", first_line=F.min)
+    large = labelled.where(F.col("file_occurrence") > group_limit(lines.sparkSession)).select(*PAIR)
+    first = F.struct(*LOAD_ORDER, *DESCRIPTION_PRINT).alias("first")
+    listed = list_distinct(uses.select(*PAIR, "source_file", first), large, ["source_file"], ", ", first=F.min)
+    described = with_descriptions(listed.select(*PAIR, "listing", "first.*"), lines)
     return described.join(labelled, list(PAIR)).select(
         *_SCORED_PAIR,
-        F.when(F.col("entries") > 0, F.col("listing")).alias("source_files"),
-        "first_line.description",
+        F.col("listing").alias("source_files"),
+        "description",
         "critical_flag",
         "status",
         F.col("is_new").alias("highlight"),
@@ -63,7 +55,7 @@ def line_ledger(lines: DataFrame) -> DataFrame:
 def where_used(lines: DataFrame) -> DataFrame:
     """One row per pair and file, sorted by component so that a stored lookup reads few row groups."""
     uses = lines.groupBy(*PAIR, "source_file").agg(
-        F.count("*").alias("line_count"),
+        line_count(lines),
         F.min("batch_seq").alias("first_batch"),
         F.max("batch_seq").alias("last_batch"),
         F.max(is_incoming()).alias("in_delivery"),

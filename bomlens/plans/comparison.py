@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bomlens.functions.labels import classify_rarity, is_incoming
 from bomlens.operators.classify import first_line_per_pair, label_pairs
 from bomlens.operators.metrics import METRICS, count_files_by_side
-from bomlens.schemas import LOAD_ORDER, PAIR
+from bomlens.operators.uses import pair_uses, with_descriptions
+from bomlens.schemas import PAIR
 from bomlens.settings import RARITY_THRESHOLD
+from bomlens.tasks import side_by_side
 from bomlens.workspace import materialize
 
 _DESCRIBED_PAIR = (*PAIR, "description", "source_file", "source_type", "critical_flag")
@@ -31,11 +33,11 @@ class Comparison:
 
     def historical_report(self) -> DataFrame:
         """Every pair in the history, with its first line there."""
-        return _historical(self._describe(self.lines.where(~is_incoming())))
+        return _historical(self._describe(~is_incoming()))
 
     def incoming_report(self) -> DataFrame:
         """Every pair in the delivery, with its first line there and whether it is new."""
-        return _incoming(self._describe(self.lines.where(is_incoming())).where(F.col("incoming_files") > 0))
+        return _incoming(self._describe(is_incoming()).where(F.col("incoming_files") > 0))
 
     def merged_report(self) -> DataFrame:
         """Both of those in one table, with the delivery's rows highlighted."""
@@ -43,7 +45,7 @@ class Comparison:
 
     def total_count_report(self) -> DataFrame:
         """Every pair with its number of lines. Its status tells rarity only and is never "New"."""
-        return self._total_count(self._describe(self.lines.select(*PAIR, *LOAD_ORDER, "description")))
+        return self._total_count(self._describe(F.lit(True)))
 
     def tables(self) -> dict[str, DataFrame]:
         """All five reports by name, cut from one stored table so that they share the work."""
@@ -58,18 +60,26 @@ class Comparison:
         }
 
     @cached_property
-    def _pairs(self) -> DataFrame:
-        return label_pairs(count_files_by_side(self.lines), self.critical, self.threshold)
-
-    def _describe(self, lines: DataFrame, *within: str) -> DataFrame:
-        """The pairs of these lines with their first line, metrics and labels.
+    def _uses(self) -> DataFrame:
+        return pair_uses(self.lines)
 
-        Descriptions take this path of their own so that they are shuffled per pair, not per line.
-        """
-        return first_line_per_pair(lines, *within).join(self._pairs, list(PAIR))
+    @cached_property
+    def _pairs(self) -> DataFrame:
+        return label_pairs(count_files_by_side(self._uses), self.critical, self.threshold)
+
+    def _describe(self, side: Column, *within: str) -> DataFrame:
+        """The pairs of a side with their first line there, their metrics and their labels."""
+        uses = self._uses.where(side).drop("line_count").withColumn("highlight", is_incoming())
+        firsts = first_line_per_pair(uses, *within)
+        described, pairs = side_by_side(
+            firsts.sparkSession,
+            lambda: materialize(with_descriptions(firsts, self.lines.where(side)), "first-lines"),
+            lambda: self._pairs,
+        )
+        return described.join(pairs, list(PAIR))
 
     def _sides(self) -> DataFrame:
-        return self._describe(self.lines.withColumn("highlight", is_incoming()), "highlight")
+        return self._describe(F.lit(True), "highlight")
 
     def _total_count(self, pairs: DataFrame) -> DataFrame:
         return pairs.select(

@@ -19,6 +19,7 @@ TABLES = {
     "critical_list": schemas.CRITICAL_LIST,
     "critical_workbook": schemas.CRITICAL_WORKBOOK,
     "deliveries": schemas.DELIVERIES,
+    "bom_outcomes": schemas.OUTCOMES,
     "lineitem": schemas.PURCHASES,
 }
 

@@ -47,7 +47,8 @@ def read_bom_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_critical_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The normalized ids in the workbook of critical components, and how often each is listed."""
-    return critical.load_critical_items(Dataset(spark, data_dir).table("critical_workbook"))
+    reports = ReportFolder(spark, new_folder(spark, "critical"))
+    return critical.load_critical_items(Dataset(spark, data_dir).table("critical_workbook"), reports=reports)
 
 
 def ingest_archives(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bomlens.functions.labels import is_incoming
 from bomlens.operators.classify import label_pairs
 from bomlens.operators.metrics import count_files_by_side, pair_metrics
+from bomlens.operators.uses import pair_uses
 from bomlens.plans import catalog
 from bomlens.plans.comparison import Comparison
 from bomlens.queries.dataset import Dataset
@@ -41,17 +43,12 @@ def total_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair with its scores, the files that use it, a description and its labels."""
-    data = Dataset(spark, data_dir)
-    lines = data.lines()
-    return catalog.pair_catalog(lines, label_pairs(count_files_by_side(lines), data.critical()))
+    return _catalog(spark, data_dir, F.lit(True))
 
 
 def new_pairs_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog rows of pairs that the history lacks. All their lines are in the delivery."""
-    data = Dataset(spark, data_dir)
-    lines = data.lines()
-    labelled = label_pairs(count_files_by_side(lines), data.critical())
-    return catalog.new_pairs_report(catalog.pair_catalog(lines.where(is_incoming()), labelled))
+    return catalog.new_pairs_report(_catalog(spark, data_dir, is_incoming()))
 
 
 def priority_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,3 +70,11 @@ def where_used(spark: SparkSession, data_dir: str) -> DataFrame:
 def _comparison(spark: SparkSession, data_dir: str) -> Comparison:
     data = Dataset(spark, data_dir)
     return Comparison(data.lines(), data.critical())
+
+
+def _catalog(spark: SparkSession, data_dir: str, side: Column) -> DataFrame:
+    data = Dataset(spark, data_dir)
+    lines = data.lines()
+    uses = pair_uses(lines)
+    labelled = label_pairs(count_files_by_side(uses), data.critical())
+    return catalog.pair_catalog(lines.where(side), uses.where(side), labelled)

@@ -10,6 +10,7 @@ from bomlens.jobs.upkeep import StoredItemsets
 from bomlens.operators import baskets, itemsets, prune, rules
 from bomlens.operators.classify import pair_status
 from bomlens.operators.metrics import SUPPORT_LEVELS, count_files_by_side
+from bomlens.operators.uses import pair_uses
 from bomlens.plans import audits, combinations
 from bomlens.plans.mining import MiningRun
 from bomlens.plans.rule_checks import RuleCheck
@@ -99,24 +100,25 @@ def top_quantile_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prune_for_mining(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of busy components, materials, files and pairs, each with its status."""
-    pruned = MiningRun(Dataset(spark, data_dir).lines(), _ALL_FILES).pruned_lines
+    lines = Dataset(spark, data_dir).lines()
+    pruned = MiningRun(pair_uses(lines), _ALL_FILES).pruned_lines(lines)
     return pruned.select("file_seq", "row_seq", "source_file", *PAIR, "status")
 
 
 def status_rules_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rules of the two largest pruned BOMs, with the status of the implied pair."""
-    return MiningRun(Dataset(spark, data_dir).lines(), MiningSettings()).rules_report()
+    return MiningRun(pair_uses(Dataset(spark, data_dir).lines()), MiningSettings()).rules_report()
 
 
 def status_rules_all_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rules of all pruned BOMs, with both pairs and their statuses."""
-    return MiningRun(Dataset(spark, data_dir).lines(), _ALL_FILES).rules.rows()
+    return MiningRun(pair_uses(Dataset(spark, data_dir).lines()), _ALL_FILES).rules.rows()
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each stage of the mining run loads and keeps."""
     data = Dataset(spark, data_dir)
-    return MiningRun(data.lines(), MiningSettings()).summary(data.critical())
+    return MiningRun(pair_uses(data.lines()), MiningSettings()).summary(data.critical())
 
 
 def decode_item_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

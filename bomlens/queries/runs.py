@@ -108,7 +108,7 @@ def _run_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     ingested, critical = side_by_side(
         spark,
         lambda: ingest_archives(data.table("bom_archives"), output),
-        lambda: load_critical_items(data.table("critical_workbook")),
+        lambda: load_critical_items(data.table("critical_workbook"), reports=ReportFolder(spark, output)),
     )
     return ingested.lines, critical, ReportFolder(spark, output), History(spark, f"{output}/history")
 

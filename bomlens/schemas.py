@@ -56,6 +56,7 @@ LOOSE_WORKBOOKS = schema_of(workbook_id=LONG, batch_seq=LONG, file_path=TEXT, co
 CRITICAL_LIST = schema_of(item_id_raw=TEXT)
 CRITICAL_WORKBOOK = schema_of(file_path=TEXT, content=BYTES)
 DELIVERIES = schema_of(batch_seq=LONG, received_at=TIME)
+OUTCOMES = schema_of(file_seq=LONG, due_at=TIME, delivered_at=TIME, unavailable_parts=T.ArrayType(TEXT))
 PURCHASES = schema_of(l_orderkey=LONG, l_partkey=LONG, l_suppkey=LONG)
 
 # Types that Spark reads as the declared one without loss.

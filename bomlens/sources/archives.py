@@ -3,29 +3,25 @@
 from __future__ import annotations
 
 import io
-import re
 import sys
 import zipfile
 from collections.abc import Iterator
 from functools import partial
-from typing import BinaryIO, NamedTuple
+from typing import NamedTuple
 
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bomlens.errors import InputError
-from bomlens.operators.groups import spread
 from bomlens.schemas import ARCHIVES, BYTES, LONG, TEXT, require_columns, schema_of
 from bomlens.sources.decoding import DAMAGE, describe, expand_rows
-from bomlens.sources.tables import number_files, read_files
+from bomlens.sources.files import LARGEST_VALUE, read_files
+from bomlens.sources.filesystem import list_files
 
 ZIP_PATTERN = "*.[zZ][iI][pP]"
 # The member_no of the row that stands for an archive that can't be opened.
 WHOLE_ARCHIVE = 0
-SLICE_BYTES = 128 * 1024 * 1024
 
-_LARGEST_SPARK_VALUE = 2**31 - 2**25
 _ENTRY = schema_of(member_no=LONG, member_path=TEXT, size_bytes=LONG, content=BYTES, zip_error=TEXT)
 
 
@@ -37,30 +33,22 @@ class _Entry(NamedTuple):
     zip_error: str | None = None
 
 
-def read_archive_files(
-    spark: SparkSession, path: str, batch_seq: int, source_type: str, slice_bytes: int = SLICE_BYTES
-) -> DataFrame:
-    """Present one ZIP file, or a folder of them, as rows of archives numbered in path order.
-
-    A file above `slice_bytes` is never loaded whole. It becomes several rows without content, each
-    naming a slice of its entries, which a task later fetches from storage by itself.
-    """
-    files = read_files(spark, path, ZIP_PATTERN)
-    ids = number_files(files, "archive_id")
-    if ids.isEmpty():
+def read_archive_files(spark: SparkSession, path: str, batch_seq: int, source_type: str) -> DataFrame:
+    """Present one ZIP file, or all in and below a folder, as rows of archives numbered in path order."""
+    if not (files := list_files(spark, path, ZIP_PATTERN)):
         raise InputError(f"there is no ZIP file at {path}")
-    slices = F.ceil(F.col("length") / slice_bytes)
-    large = files.where(F.col("length") > slice_bytes).select("path", slices.alias("slices")).join(ids, "path")
-    large = large.withColumn("slice_no", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-    large = spread(large, "path", "slice_no").withColumn("stored_slice", F.struct("path", "slice_no", "slices"))
-    small = files.where(F.col("length") <= slice_bytes).join(ids, "path")
-    return small.unionByName(large, allowMissingColumns=True).select(
-        "archive_id",
+    return as_archives(read_files(spark, files), batch_seq, source_type)
+
+
+def as_archives(files: DataFrame, batch_seq: int, source_type: str) -> DataFrame:
+    """The rows of `read_files` as archives of one batch and side. Each keeps its `upload_id`."""
+    return files.select(
+        F.col("file_no").alias("archive_id"),
         F.lit(batch_seq).cast(LONG).alias("batch_seq"),
         F.lit(source_type).alias("source_type"),
         F.col("path").alias("archive_path"),
         "content",
-        "stored_slice",
+        "upload_id",
     )
 
 
@@ -72,30 +60,27 @@ def scan_archives(archives: DataFrame, unpack_suffix: str | None = "") -> DataFr
     `zip_error`, and so has the single row, numbered WHOLE_ARCHIVE, of an archive that can't be opened.
     """
     require_columns(archives, ARCHIVES, "archives")
-    inputs = [name for name in ("content", "stored_slice") if name in archives.columns]
     decode = partial(_entries, unpack_suffix)
-    return expand_rows(archives, inputs, decode, _ENTRY, weigh=lambda entry: 256 + len(entry.content or b""))
-
-
-def _entries(suffix: str | None, content: bytes | None, stored: dict | None = None) -> Iterator[_Entry]:
-    slice_no, slices = (stored["slice_no"], stored["slices"]) if stored else (0, 1)
-    with _open_stored(stored["path"]) if stored else io.BytesIO(content) as stream:
-        try:
-            archive = zipfile.ZipFile(stream)
-        except DAMAGE as error:
-            if slice_no == 0:
-                yield _Entry(WHOLE_ARCHIVE, zip_error=describe(error))
-            return
-        listing = archive.infolist()
-        for index in range(len(listing) * slice_no // slices, len(listing) * (slice_no + 1) // slices):
-            info = listing[index]
-            wanted = suffix is not None and info.filename.endswith(suffix)
-            unpacked = _unpack(archive, info) if wanted else ()
-            yield _Entry(index + 1, info.filename, min(info.file_size, sys.maxsize), *unpacked)
+    return expand_rows(archives, ["content"], decode, _ENTRY, weigh=lambda entry: 256 + len(entry.content or b""))
+
+
+def _entries(suffix: str | None, content: bytes | None) -> Iterator[_Entry]:
+    if content is None:
+        yield _Entry(WHOLE_ARCHIVE, zip_error=f"over {LARGEST_VALUE} bytes don't fit into one Spark value; split it")
+        return
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(content))
+    except DAMAGE as error:
+        yield _Entry(WHOLE_ARCHIVE, zip_error=describe(error))
+        return
+    for number, info in enumerate(archive.infolist(), start=1):
+        wanted = suffix is not None and info.filename.endswith(suffix)
+        unpacked = _unpack(archive, info) if wanted else ()
+        yield _Entry(number, info.filename, min(info.file_size, sys.maxsize), *unpacked)
 
 
 def _unpack(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> tuple[bytes | None, str | None]:
-    if info.file_size > _LARGEST_SPARK_VALUE:
+    if info.file_size > LARGEST_VALUE:
         return None, f"{info.file_size} bytes don't fit into one Spark value"
     try:
         return archive.read(info), None
@@ -106,10 +91,3 @@ def _unpack(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> tuple[bytes | No
         if info.compress_type != zipfile.ZIP_BZIP2:
             raise
         return None, describe(error)
-
-
-def _open_stored(path: str) -> BinaryIO:
-    """Open a path as Hadoop writes it, unescaped, for reading at any position."""
-    scheme, authority, location = re.fullmatch(r"(\w+):(//[^/]*)?(/.*)", path, re.DOTALL).groups()
-    system, root = FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{authority or '//'}/")
-    return system.open_input_file(root.rstrip("/") + location)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from bomlens.errors import InputError
 from bomlens.functions.keys import normalize_key
 from bomlens.functions.members import has_header
-from bomlens.sources.workbooks import decode_sheets, sheet_cells
+from bomlens.sources.sinks import ReportFolder
+from bomlens.sources.workbooks import MISSING_COLUMNS, UNREADABLE_WORKBOOK, decode_sheets, sheet_cells
 from bomlens.workspace import materialize
 
 ID_HEADER = "ItemID"
@@ -30,19 +31,25 @@ def critical_ids(listed: DataFrame, column: str = "item_id_raw") -> DataFrame:
     )
 
 
-def load_critical_items(workbooks: DataFrame, id_header: str = ID_HEADER, strict: bool = False) -> DataFrame:
+def load_critical_items(
+    workbooks: DataFrame, id_header: str = ID_HEADER, strict: bool = False, reports: ReportFolder | None = None
+) -> DataFrame:
     """The ids under `id_header` in the given workbooks (`file_path`, `content`), as in `critical_ids`.
 
-    Workbooks that are unreadable or lack the column give no ids. As that leaves components
-    unflagged, they are reported: in a warning, or with `strict` as an InputError.
+    Workbooks that are unreadable or lack the column give no ids. As that leaves components unflagged, each
+    is named in a warning, and in the table `critical_rejects` of `reports`. With `strict`, one is an InputError.
     """
     sheets = materialize(decode_sheets(workbooks.select("file_path", "content"), [id_header]), "critical")
-    problem = F.concat_ws(": ", "file_path", F.coalesce("sheet_error", F.lit(f"no column {id_header}")))
-    unusable = sheets.where((F.col("chunk_no") == 0) & ~has_header(id_header))
-    count, example = unusable.agg(F.count("*"), F.min(problem)).first()
-    if count:
-        message = f"{count} critical workbook(s) can't be used; {example}"
+    rejects = sheets.where((F.col("chunk_no") == 0) & ~has_header(id_header)).select(
+        "file_path",
+        F.when(F.isnull("headers"), UNREADABLE_WORKBOOK).otherwise(MISSING_COLUMNS).alias("reason"),
+        F.coalesce("sheet_error", F.lit(f"no column {id_header}")).alias("detail"),
+    )
+    for reject in rejects.toLocalIterator():
+        message = f"a critical workbook can't be used; {reject.file_path}: {reject.detail}"
         if strict:
             raise InputError(message)
         _log.warning(message)
+    if reports:
+        reports.write("critical_rejects", rejects)
     return critical_ids(sheet_cells(sheets, ["item_id_raw"]))

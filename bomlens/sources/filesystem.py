@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable
+from fnmatch import fnmatchcase
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +17,20 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+class StoredFile(NamedTuple):
+    """A file's path, plain and escaped, its length, and when it was last written, in milliseconds."""
+
+    path: str
+    uri: str
+    length: int
+    modified: int
+
+    @property
+    def upload_id(self) -> str:
+        """Tells this file from earlier and later ones at its path."""
+        return f"{self.modified}:{self.length}:{self.path}"
+
+
 class TemporaryFolder:
     """A new, uniquely named folder in `parent`. It goes when the application ends, or earlier by `remove`."""
 
@@ -48,6 +64,24 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def list_files(spark: SparkSession, path: str, pattern: str = "*") -> list[StoredFile]:
+    """Every file at or below the path whose name fits the pattern, in path order.
+
+    Unlike Spark's own listing, this keeps empty files, and files and folders that start with "_" or ".".
+    """
+    require_exists(spark, path)
+    system, location = _locate(spark, path)
+    files, folders = [], [location]
+    while folders:
+        for status in system.listStatus(folders.pop()):
+            found = status.getPath()
+            if status.isDirectory():
+                folders.append(found)
+            elif fnmatchcase((name := found.toString()).rpartition("/")[2], pattern):
+                files.append(StoredFile(name, found.toUri().toString(), status.getLen(), status.getModificationTime()))
+    return sorted(files)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Make a folder and its parents, unless they exist."""
     system, location = _locate(spark, path)

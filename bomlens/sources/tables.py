@@ -1,4 +1,4 @@
-"""Reading Parquet tables and folders of files."""
+"""Reading Parquet tables."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from bomlens.errors import InputError
-from bomlens.operators.numbering import number_rows
 from bomlens.schemas import require_columns
 from bomlens.sources.filesystem import require_exists
 
@@ -25,18 +24,3 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     if wanted.schema == schema:
         return wanted
     return spark.read.schema(schema).parquet(path).select(*schema.names)
-
-
-def read_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
-    """One row with `path`, `length` and `content` for each file at or below `path` that fits the pattern.
-
-    Like every Spark file source it passes over empty files and names that start with "_" or ".".
-    """
-    require_exists(spark, path)
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
-    return reader.load(path).select("path", "length", "content")
-
-
-def number_files(files: DataFrame, name: str) -> DataFrame:
-    """Each `path` with its position in path order, in column `name`. No file is opened for this."""
-    return number_rows(files.select("path"), ["path"], name)

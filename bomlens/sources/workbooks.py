@@ -26,7 +26,8 @@ from bomlens.functions.members import (
 from bomlens.schemas import LONG, TEXT, schema_of
 from bomlens.sources.archives import WHOLE_ARCHIVE, scan_archives
 from bomlens.sources.decoding import DAMAGE, describe, expand_rows
-from bomlens.sources.tables import number_files, read_files
+from bomlens.sources.files import read_files
+from bomlens.sources.filesystem import list_files
 from bomlens.sources.xlsx import first_tab_rows
 
 # Cell texts that spreadsheet exports use for a missing value.
@@ -84,9 +85,8 @@ class _Chunk(NamedTuple):
 
 def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
     """Present a folder of loose workbooks as rows of bytes, numbered in path order."""
-    files = read_files(spark, path, "*.xlsx")
-    numbered = files.join(number_files(files, "workbook_id"), "path")
-    return numbered.select("workbook_id", F.col("path").alias("file_path"), "content")
+    files = read_files(spark, list_files(spark, path, "*.xlsx"))
+    return files.selectExpr("file_no AS workbook_id", "path AS file_path", "content")
 
 
 def decode_sheets(workbooks: DataFrame, wanted: Sequence[str] = BOM_HEADERS) -> DataFrame:

@@ -11,6 +11,7 @@ from bomlens.operators.clean import clean_lines
 from bomlens.operators.joins import drop_matching
 from bomlens.schemas import FLAG, PAIR, TEXT, schema_of
 from bomlens.sources.journal import Journal
+from bomlens.sources.name_index import NameIndex
 from bomlens.streaming.inbox import IncrementJob
 from bomlens.workspace import materialize
 
@@ -28,11 +29,14 @@ class PairAlerts(IncrementJob):
     def __init__(self, spark: SparkSession, path: str, history: DataFrame, critical: DataFrame) -> None:
         super().__init__(spark, path)
         self.alerts = Journal(spark, f"{self.path}/alerts", _ALERTS)
+        self._index = NameIndex(self.alerts)
         self._known = materialize(distinct_pairs(history), "known-pairs")
         self._critical = materialize(critical, "critical")
 
     def take_in(self, rows: DataFrame, increment: str) -> None:
         uses = clean_lines(rows).select("source_file", *PAIR).distinct()
-        unalerted = drop_matching(uses, self.alerts.read().select(*uses.columns))
-        flagged = flag_critical(flag_new_pairs(unalerted, self._known), self._critical)
-        self.alerts.append(increment, flagged.where(F.col("is_new") | (F.col("critical_flag") == CRITICAL)))
+        flagged = flag_critical(flag_new_pairs(uses, self._known), self._critical)
+        due = materialize(flagged.where(F.col("is_new") | (F.col("critical_flag") == CRITICAL)), "due-alerts")
+        raised = self._index.rows_named(materialize(due.select("source_file").distinct(), "names"), before=increment)
+        self.alerts.append(increment, drop_matching(due, raised.select(*uses.columns)))
+        self._index.names_in(increment)

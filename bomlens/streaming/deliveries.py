@@ -8,31 +8,21 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bomlens.functions.labels import classify_status
-from bomlens.operators.classify import flag_critical
+from bomlens.jobs.ingest import decode_entries
 from bomlens.operators.clean import clean_lines
-from bomlens.operators.increments import COUNT_GAINS, file_count_gains
-from bomlens.operators.joins import drop_matching, lookup
-from bomlens.operators.metrics import SCORE_LEVELS, FileCounts, group_levels, score_columns
+from bomlens.operators.increments import COUNT_GAINS, file_count_gains, label_deliveries
+from bomlens.operators.joins import drop_matching
 from bomlens.schemas import DOUBLE, LOAD_ORDER, LONG, PAIR, TEXT, schema_of
 from bomlens.settings import RARITY_THRESHOLD, require_share
 from bomlens.sources.history import ABSORB_ALL, History, require_policy
 from bomlens.sources.journal import Journal
+from bomlens.sources.name_index import NameIndex
+from bomlens.sources.workbooks import REJECTS, workbook_entries
 from bomlens.streaming.inbox import IncrementJob
 from bomlens.tasks import side_by_side
 from bomlens.workspace import materialize
 
-_REPORT = schema_of(
-    batch_seq=LONG,
-    component=TEXT,
-    material=TEXT,
-    file_occurrence=LONG,
-    component_total=LONG,
-    support=DOUBLE,
-    confidence=DOUBLE,
-    status=TEXT,
-    critical_flag=TEXT,
-)
+_LABELS = {"support": DOUBLE, "confidence": DOUBLE, "status": TEXT, "critical_flag": TEXT}
 
 
 class DeliveryConsumer(IncrementJob):
@@ -41,9 +31,15 @@ class DeliveryConsumer(IncrementJob):
     A delivery's pairs are scored over it and the history, and its report is never changed again.
     Deliveries must be posted whole and in ascending order; several may be waiting at once. Lines that
     come after their delivery's report are absorbed, and count in later reports. If the history is
-    empty, the first delivery starts it and gets no report.
+    empty, the first delivery starts it and gets no report. Of the history, an increment reads the
+    counts, and lines only from the parts in which one of its file names occurs.
     """
 
+    REPORT = schema_of(
+        batch_seq=LONG, component=TEXT, material=TEXT, file_occurrence=LONG, component_total=LONG, **_LABELS
+    )
+    REPORTS_FIRST_DELIVERY = False
+
     def __init__(
         self,
         spark: SparkSession,
@@ -59,37 +55,39 @@ class DeliveryConsumer(IncrementJob):
         self.threshold = threshold
         self.policy = policy
         self.history = History(spark, f"{self.path}/history")
-        self.reports = Journal(spark, f"{self.path}/reports", _REPORT)
+        self.reports = Journal(spark, f"{self.path}/reports", self.REPORT)
         self._gains = Journal(spark, f"{self.path}/counts", COUNT_GAINS)
+        self._index = NameIndex(self.history)
 
     def take_in(self, rows: DataFrame, increment: str) -> None:
         has_copies = _copies_by_batch(rows)
-        if not (batches := sorted(has_copies)):
-            return
         lines = clean_lines(rows.distinct() if any(has_copies.values()) else rows)
-        # When everything is absorbed, the history after each delivery is known beforehand, and a
-        # whole backlog can be labelled in one pass.
-        for step in [batches] if self.policy == ABSORB_ALL else [[batch] for batch in batches]:
+        self._take_lines(lines, sorted(has_copies), increment)
+
+    def _take_lines(self, lines: DataFrame, batches: Sequence[int], increment: str) -> None:
+        """If all is absorbed, the history after each delivery is known beforehand, so a backlog takes one pass."""
+        for step in [batches] if batches and self.policy == ABSORB_ALL else [[batch] for batch in batches]:
             self._consume(lines, step, part=f"{increment}-from-{step[0]}")
 
     def _consume(self, arrived: DataFrame, batches: Sequence[int], part: str) -> None:
         in_step = F.col("batch_seq").between(batches[0], batches[-1])
-        earlier = self.history.read(before=part)
-        lines = drop_matching(arrived.where(in_step), earlier.where(in_step).select(*LOAD_ORDER))
+        names = materialize(arrived.where(in_step).select("source_file").distinct(), "arriving-names")
+        recurring = self._index.rows_named(names, before=part)
+        lines = drop_matching(arrived.where(in_step), recurring.where(in_step).select(*LOAD_ORDER))
         absorbed = self.history.absorb(part, lines, self.policy)
         self._count_new_parts()
 
-        if self.history.names()[0] == part:
-            batches = batches[1:]
+        starts_history = self.history.names()[0] == part and not self.REPORTS_FIRST_DELIVERY
         reported = self.reports.names()
-        waiting = [batch for batch in batches if f"batch-{batch}" not in reported]
+        waiting = [batch for batch in batches[starts_history:] if f"batch-{batch}" not in reported]
         if not waiting:
             return
         if self.policy == ABSORB_ALL:
-            counts = _running_counts(absorbed, self._gains.parts(part), self._gains.read(before=part))
+            lines, gains = absorbed, self._gains.parts(part)
         else:
-            counts = _running_counts(lines, file_count_gains(lines, earlier), self._gains.read(before=part))
-        labelled = materialize(self._label(counts).sortWithinPartitions("batch_seq"), "labels")
+            gains = file_count_gains(lines, recurring)
+        labelled = label_deliveries(lines, gains, self._gains.read(before=part), self.critical, self.threshold)
+        labelled = materialize(self._describe(labelled, lines, batches[0]).sortWithinPartitions("batch_seq"), "labels")
         side_by_side(self.spark, *[partial(self._write_report, labelled, batch) for batch in waiting])
 
     def _count_new_parts(self) -> None:
@@ -97,42 +95,59 @@ class DeliveryConsumer(IncrementJob):
         counted = self._gains.names()
         for part in self.history.names():
             if part not in counted:
-                gains = file_count_gains(self.history.parts(part), self.history.read(before=part))
-                self._gains.append(part, gains)
-
-    def _label(self, counts: FileCounts) -> DataFrame:
-        pairs = counts.per(*PAIR).withColumnRenamed("files", "file_occurrence")
-        components = counts.per("component").selectExpr("batch_seq", "component", "files AS component_total")
-        totals = counts.per().selectExpr("batch_seq", "files AS all_files")
-        joined = lookup(lookup(pairs, components, ["batch_seq", "component"]), totals, ["batch_seq"])
-        scored = joined.withColumns(score_columns(F.col("all_files")))
-        status = classify_status(F.col("is_new"), F.col("support"), self.threshold)
-        return flag_critical(scored.withColumn("status", status), self.critical).select(*_REPORT.names)
+                recurring = self._index.rows_named(self._index.names_in(part), before=part)
+                self._gains.append(part, file_count_gains(self.history.parts(part), recurring))
+
+    def _describe(self, labelled: DataFrame, lines: DataFrame, first_batch: int) -> DataFrame:
+        """Add what the REPORT needs beside metrics and labels, from the lines of this and later batches."""
+        return labelled
 
     def _write_report(self, labelled: DataFrame, batch: int) -> None:
         self.reports.append(f"batch-{batch}", labelled.where(F.col("batch_seq") == batch))
 
 
+class ZipDeliveryConsumer(DeliveryConsumer):
+    """The same for a stream of archives, as a `ZipInbox` gives. Bad files go to `rejects`.
+
+    Every delivery is reported, the first too. A report also names the file of each pair's first line in the
+    delivery, and counts the pair's lines in all deliveries so far.
+    """
+
+    REPORT = schema_of(
+        delivery_no=LONG,
+        component=TEXT,
+        material=TEXT,
+        source_file=TEXT,
+        total_count=LONG,
+        file_occurrence=LONG,
+        **_LABELS,
+    )
+    REPORTS_FIRST_DELIVERY = True
+
+    @property
+    def rejects(self) -> Journal:
+        """The archives and workbooks that couldn't be used, with the reasons."""
+        return Journal(self.spark, f"{self.path}/rejects", REJECTS)
+
+    def take_in(self, rows: DataFrame, increment: str) -> None:
+        lines, rejects = decode_entries(workbook_entries(rows))
+        self.rejects.append(increment, rejects)
+        self._take_lines(lines, sorted(row[0] for row in rows.select("batch_seq").distinct().collect()), increment)
+
+    def _describe(self, labelled: DataFrame, lines: DataFrame, first_batch: int) -> DataFrame:
+        earlier = self.reports.read().where(F.col("delivery_no") < first_batch)
+        before = earlier.groupBy(*PAIR).agg(F.max("total_count").alias("lines_before"))
+        own = lines.groupBy("batch_seq", *PAIR).agg(
+            F.count("*").alias("own_lines"), F.min_by("source_file", F.struct(*LOAD_ORDER)).alias("source_file")
+        )
+        since = F.sum("own_lines").over(Window.partitionBy(*PAIR).orderBy("batch_seq"))
+        counted = own.join(before, list(PAIR), "left").withColumn("total_count", F.zeroifnull("lines_before") + since)
+        return labelled.join(counted, ["batch_seq", *PAIR]).withColumn("delivery_no", F.col("batch_seq"))
+
+
 def _copies_by_batch(rows: DataFrame) -> dict[int, bool]:
     """For each batch, whether some row was posted twice. Rows are ticked off in bitmaps of 64 before the shuffle."""
     ticked = F.bit_count(F.bit_or(F.expr("shiftleft(1L, int(row_seq & 63))")))
     words = rows.groupBy("batch_seq", "file_seq", F.shiftright("row_seq", 6))
     flags = words.agg((F.count("*") > ticked).alias("has_copies"))
     return dict(flags.groupBy("batch_seq").agg(F.max("has_copies")).collect())
-
-
-def _running_counts(lines: DataFrame, gains: DataFrame, earlier_gains: DataFrame) -> FileCounts:
-    """The file counts after each delivery, for the keys in it. A key's window has a row per delivery."""
-    present = group_levels(lines, SCORE_LEVELS, "batch_seq").agg(F.lit(0).cast(LONG).alias("files"))
-    so_far = F.sum("gain").over(Window.partitionBy(*PAIR).orderBy(F.asc_nulls_first("batch_seq")))
-    counts = (
-        earlier_gains.withColumn("batch_seq", F.lit(None).cast(LONG))
-        .unionByName(gains)
-        .unionByName(present)
-        .groupBy("batch_seq", *PAIR)
-        .agg(F.sum("files").alias("gain"))
-        .withColumn("files", so_far)
-        .where(F.col("batch_seq").isNotNull())
-        .select("batch_seq", *PAIR, "files", (F.col("files") == F.col("gain")).alias("is_new"))
-    )
-    return FileCounts(materialize(counts, "running-counts"))

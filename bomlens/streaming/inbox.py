@@ -6,17 +6,12 @@ import uuid
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from bomlens.functions.labels import INCOMING
 from bomlens.sources import filesystem
-from bomlens.sources.archives import ZIP_PATTERN
 from bomlens.workspace import releasing_working_tables
 
-_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 class Inbox:
     """A folder that receives Parquet files of one schema. Consumers never change it."""
@@ -35,6 +30,10 @@ class Inbox:
         rows.select(*self.schema.names).write.parquet(f"{self.path}/_{name}")
         filesystem.rename(self.spark, f"{self.path}/_{name}", f"{self.path}/{name}")
 
+    def read(self) -> DataFrame:
+        """All rows that have been posted."""
+        return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(self.path)
+
     def stream(self, max_files: int | None = None) -> DataFrame:
         """The rows as they arrive: all that wait, or `max_files` files, per increment."""
         filesystem.require_exists(self.spark, self.path)
@@ -42,22 +41,6 @@ class Inbox:
         return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(self.path)
 
 
-def stream_zip_files(spark: SparkSession, path: str, batch_seq: int) -> DataFrame:
-    """ZIP files, as they arrive in a folder, as rows of incoming archives.
-
-    Spark reads each path once, so every upload needs a path of its own; its id is a hash of that.
-    """
-    filesystem.require_exists(spark, path)
-    reader = spark.readStream.format("binaryFile").schema(_FILE_COLUMNS)
-    return reader.load(path, recursiveFileLookup=True, pathGlobFilter=ZIP_PATTERN).select(
-        F.xxhash64("path").alias("archive_id"),
-        F.lit(batch_seq).cast("long").alias("batch_seq"),
-        F.lit(INCOMING).alias("source_type"),
-        F.col("path").alias("archive_path"),
-        "content",
-    )
-
-
 class StreamJob(ABC):
     """A streaming job whose tables and checkpoint lie together in the folder `path`.
 

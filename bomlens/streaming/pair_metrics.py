@@ -12,6 +12,7 @@ from bomlens.operators.metrics import METRICS, FileCounts, score_pairs
 from bomlens.schemas import PAIR
 from bomlens.settings import RARITY_THRESHOLD
 from bomlens.sources.journal import Journal
+from bomlens.sources.name_index import NameIndex
 from bomlens.streaming.inbox import IncrementJob
 from bomlens.workspace import materialize
 
@@ -21,16 +22,19 @@ class RunningPairMetrics(IncrementJob):
 
     No line is ever too late, so what has been seen can never be forgotten. It is kept in Parquet
     rather than in executors' state, and each increment appends only what it adds to the counts.
+    It reads earlier uses only from the parts in which one of its file names occurs.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
         self._uses = Journal(spark, f"{self.path}/uses", USES)
         self._gains = Journal(spark, f"{self.path}/counts", COUNT_GAINS)
+        self._index = NameIndex(self._uses)
 
     def take_in(self, rows: DataFrame, increment: str) -> None:
-        arrivals = self._uses.append(increment, clean_lines(rows))
-        self._gains.append(increment, file_count_gains(arrivals, self._uses.read(before=increment)))
+        arrivals = self._uses.append(increment, clean_lines(rows).select(*USES.names).distinct())
+        recurring = self._index.rows_named(self._index.names_in(increment), before=increment)
+        self._gains.append(increment, file_count_gains(arrivals, recurring))
 
     def metrics(self, threshold: float = RARITY_THRESHOLD) -> DataFrame:
         """The current metrics. Ratios are derived on reading, because every new file changes them all."""

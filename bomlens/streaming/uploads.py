@@ -38,14 +38,17 @@ class UploadConsumer(IncrementJob):
     def take_in(self, rows: DataFrame, increment: str) -> None:
         if increment in self.receipts:
             return
-        uploads = drop_matching(rows, self.receipts.read().select("archive_id")).dropDuplicates(["archive_id"])
-        sheets = materialize(decode_sheets(workbook_entries(uploads)), "sheets")
+        # Repeats are found among the ids alone, and copies fall together where the entries are shuffled anyway.
+        ids = rows.groupBy("archive_id").agg(F.min("batch_seq").alias("batch_seq"))
+        repeats = materialize(ids.join(self.receipts.read(), "archive_id").select("archive_id"), "repeats")
+        entries = workbook_entries(drop_matching(rows, repeats)).dropDuplicates(["archive_id", "member_no"])
+        sheets = materialize(decode_sheets(entries), "sheets")
         stored, _ = side_by_side(
             self.spark,
             lambda: self.history.absorb(increment, archived_lines(sheets)),
             lambda: self.rejects.append(increment, rejected_files(sheets)),
         )
-        self.receipts.append(increment, _receipts(uploads, sheets, stored))
+        self.receipts.append(increment, _receipts(drop_matching(ids, repeats), sheets, stored))
 
 
 def _receipts(uploads: DataFrame, sheets: DataFrame, stored: DataFrame) -> DataFrame:

@@ -80,7 +80,7 @@ def zipped(entries: Iterable[tuple[str, bytes | str]], method: int = zipfile.ZIP
     return buffer.getvalue()
 
 
-def workbook_of_xml(sheet_data: str, shared_strings: str = "") -> bytes:
+def workbook_of_xml(sheet_data: str, shared_strings: str = "", styles: str = "") -> bytes:
     """A workbook whose first tab holds this XML. That tab is stored after a second one, a decoy."""
 
     def links(targets: Mapping[str, tuple[str, str]]) -> str:
@@ -99,6 +99,7 @@ def workbook_of_xml(sheet_data: str, shared_strings: str = "") -> bytes:
         "a": ("worksheet", "worksheets/sheet1.xml"),
         "b": ("worksheet", "/xl/worksheets/sheet2.xml"),
         "c": ("sharedStrings", "sharedStrings.xml"),
+        "d": ("styles", "styles.xml"),
     }
     return zipped(
         [
@@ -108,6 +109,7 @@ def workbook_of_xml(sheet_data: str, shared_strings: str = "") -> bytes:
             ("xl/worksheets/sheet1.xml", sheet(rows_xml([HEADERS, ["KM0", "DECOY", "decoy"]]))),
             ("xl/worksheets/sheet2.xml", sheet(sheet_data)),
             ("xl/sharedStrings.xml", f'<sst xmlns="{_MAIN}">{shared_strings}</sst>'),
+            *[("xl/styles.xml", f'<styleSheet xmlns="{_MAIN}">{styles}</styleSheet>')] * bool(styles),
         ]
     )
 
@@ -211,4 +213,9 @@ def odd_tables() -> dict[str, list[tuple]]:
         "critical_workbook": [("list.bin", edition), ("broken.xlsx", b"PK"), ("other.xlsx", workbook(["Id"], ["KM1"]))],
         "deliveries": [(9, datetime(2019, 1, 1)), (0, datetime(2017, 10, 15)), (3, datetime(2018, 1, 15, 23, 59))],
         "lineitem": [(draw.randrange(40), maybe(draw.randrange(-1, 5)), maybe(draw.randrange(3))) for _ in range(300)],
+        "bom_outcomes": [
+            (file_seq, *(maybe(datetime(2019, 1, draw.randint(1, 2))) for _ in "ab"), maybe(draw.sample(typed, 3)))
+            for typed in [[*components, "km414g01", "KM300", None, "see mail"]]
+            for file_seq, *_ in members
+        ],
     }

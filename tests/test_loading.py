@@ -14,8 +14,10 @@ from bomlens.errors import InputError
 from bomlens.jobs import ingest
 from bomlens.queries import loading
 from bomlens.queries.dataset import Dataset
+from bomlens.sources import files
 from bomlens.sources.archives import read_archive_files, scan_archives
 from bomlens.sources.critical import load_critical_items
+from bomlens.sources.sinks import ReportFolder
 from bomlens.sources.workbooks import read_bom_sheets, read_workbook_files
 from bomlens.sources.xlsx import first_tab_rows
 from tests import brute_force
@@ -48,6 +50,27 @@ def test_every_kind_of_cell():
     ]
 
 
+def test_numbers_have_no_exponent_and_dates_read_as_dates():
+    styles = (
+        '<numFmts><numFmt numFmtId="164" formatCode="dd/mm/yyyy hh:mm"/>'
+        '<numFmt numFmtId="165" formatCode="[Red]0.0 &quot;mm&quot;"/></numFmts>'
+        '<cellXfs><xf/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>'
+    )
+    cases = {
+        (0, "1E+23"): "100000000000000000000000",
+        (0, "1E-05"): "0.00001",
+        (1, "45356"): "2024-03-05 00:00:00",
+        (1, "59"): "1900-02-28 00:00:00",
+        (1, "1E+9"): "1000000000",
+        (2, "45356.75"): "2024-03-05 18:00:00",
+        (2, "0.5"): "12:00:00",
+        (3, "45356"): "45356",
+    }
+    cells = "".join(f'<c s="{style}"><v>{value}</v></c>' for style, value in cases)
+    ((_, found),) = first_tab_rows(workbook_of_xml(f"<row>{cells}</row>", styles=styles))
+    assert list(found.values()) == list(cases.values())
+
+
 def test_scan_archives(spark, data_dir):
     expected = [
         (a["archive_id"], number, a["batch_seq"], path, len(data), hashlib.sha256(data).hexdigest(), is_workbook)
@@ -154,17 +177,42 @@ def test_a_second_ingest_leaves_the_same_table(spark, tmp_path):
     assert bag(ingest.ingest_archives(archives, str(tmp_path)).lines) == first
 
 
-@pytest.mark.parametrize("slice_bytes", [10**9, 3000, 40])
-def test_zip_files_give_the_same_entries_whole_or_in_slices(spark, tmp_path, slice_bytes):
-    contents = [content for *_, content in odd_archives() if content]
+def test_zip_files_give_the_same_entries_as_their_bytes(spark, tmp_path):
+    contents = [content for *_, content in odd_archives()]
     folder = tmp_path / "drop 100%" / "Tür"
     folder.mkdir(parents=True)
     for number, content in enumerate(contents):
         (folder / f"part {number}.ZIP").write_bytes(content)
     (folder / "notes.txt").write_text("no archive")
     as_rows = frame(spark, [(n, 2, HISTORY, "", data) for n, data in enumerate(contents, 1)], schemas.ARCHIVES)
-    as_files = read_archive_files(spark, str(tmp_path), 2, HISTORY, slice_bytes)
-    assert bag(scan_archives(as_files).drop("archive_path")) == bag(scan_archives(as_rows).drop("archive_path"))
+    as_files, own = read_archive_files(spark, str(tmp_path), 2, HISTORY), ("archive_path", "upload_id")
+    assert bag(scan_archives(as_files).drop(*own)) == bag(scan_archives(as_rows).drop(*own))
+
+
+def test_no_workbook_in_a_folder_is_hidden_by_its_name(spark, tmp_path):
+    names = [".c.xlsx", "_b 100%.xlsx", "_old/.new/d.xlsx", "_old/d.xlsx", "a.xlsx", "e[1]{x}*.xlsx"]
+    for name in names:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(workbook(HEADERS, [name, "tin", "Pin"]))
+    found = read_bom_sheets(read_workbook_files(spark, str(tmp_path)))
+    expected = [(number, name.split("/")[-1], name) for number, name in enumerate(names, 1)]
+    assert bag(found.select("workbook_id", "source_file", "component_raw")) == bag(expected)
+
+
+def test_hidden_empty_and_oversized_zip_files_in_a_store_that_only_hadoop_reads(spark, tmp_path, monkeypatch):
+    (tmp_path / "in").mkdir()
+    good = zipped([("a.xlsx", workbook(HEADERS, ["KM1", "tin", "Pin"]))], zipfile.ZIP_STORED)
+    for name, content in {"_b.zip": good, "c.zip": good, "huge.zip": good * 2, "0.zip": b""}.items():
+        (tmp_path / "in" / name).write_bytes(content)
+    monkeypatch.setattr(files, "LARGEST_VALUE", len(good))
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.drop.link./in", (tmp_path / "in").as_uri())
+    archives = read_archive_files(spark, "viewfs://drop/in", 0, HISTORY)
+    lines, rejects = ingest.ingest_archives(archives, str(tmp_path / "out"))
+    assert bag(lines.select("archive_id", "component")) == bag([(2, "KM1"), (3, "KM1")])
+    expected = [(f"viewfs://drop/in/{name}", "unreadable_archive") for name in ("0.zip", "huge.zip")]
+    assert bag(rejects.select("archive_path", "reason")) == bag(expected)
+    with pytest.raises(InputError, match="0.zip can't be read"):
+        ingest.ingest_archives(archives, str(tmp_path / "out"), strict=True)
 
 
 def test_a_long_workbook_in_a_folder_is_read_whole(spark, tmp_path):
@@ -176,9 +224,11 @@ def test_a_long_workbook_in_a_folder_is_read_whole(spark, tmp_path):
     assert bag(found.select("workbook_id", "source_file", "row_seq", "component_raw")) == bag(expected)
 
 
-def test_unusable_critical_workbooks_are_reported(spark, odd_dir, caplog):
-    workbooks = Dataset(spark, odd_dir).table("critical_workbook")
-    assert bag(load_critical_items(workbooks, id_header="Id")) == {("KM1", 1): 1}
-    assert "2 critical workbook(s) can't be used; broken.xlsx" in caplog.text
+def test_unusable_critical_workbooks_are_reported(spark, odd_dir, tmp_path, caplog):
+    workbooks, reports = Dataset(spark, odd_dir).table("critical_workbook"), ReportFolder(spark, str(tmp_path))
+    assert bag(load_critical_items(workbooks, id_header="Id", reports=reports)) == {("KM1", 1): 1}
+    assert "broken.xlsx: BadZipFile" in caplog.text and "list.bin: no column Id" in caplog.text
+    rejects = spark.read.parquet(reports.location("critical_rejects")).drop("detail")
+    assert bag(rejects) == bag([("broken.xlsx", "unreadable_workbook"), ("list.bin", "missing_columns")])
     with pytest.raises(InputError, match="other.xlsx: no column ItemID"):
         load_critical_items(workbooks.where("file_path <> 'broken.xlsx'"), strict=True)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -11,10 +12,11 @@ from bomlens.queries import loading
 from bomlens.queries.dataset import Dataset
 from bomlens.streaming.alerts import PairAlerts
 from bomlens.streaming.deliveries import DeliveryConsumer
-from bomlens.streaming.inbox import Inbox, stream_zip_files
+from bomlens.streaming.inbox import Inbox
 from bomlens.streaming.intake import IntakeMonitor
 from bomlens.streaming.pair_metrics import RunningPairMetrics
 from bomlens.streaming.uploads import UploadConsumer
+from bomlens.streaming.zip_inbox import ZipInbox
 from tests.brute_force import assert_matches_sql, bag
 from tests.builders import HEADERS, basket_rows, critical_of, frame, lines_of, odd_archives
 from tests.faults import stopped_before
@@ -138,12 +140,39 @@ def test_every_upload_gets_one_receipt(spark, odd_dir, state, feed):
     assert job.rejects.read().count() == 10
 
 
-def test_zip_files_are_taken_in_as_they_are_dropped(spark, state, tmp_path):
-    folder = tmp_path / "drop"
-    folder.mkdir()
-    job = UploadConsumer(spark, state)
-    for name in ("monday.zip", "tuesday.zip"):
-        (folder / name).write_bytes(odd_archives()[4][-1])
-        job.catch_up(stream_zip_files(spark, str(folder), batch_seq=9))
-    assert bag(job.receipts.read().drop("archive_id")) == {(9, True, 2, 0, 3): 2}
-    assert len(list(folder.iterdir())) == 2
+def test_each_upload_under_one_path_gets_a_receipt_even_if_replaced_during_a_stop(spark, state, tmp_path):
+    upload = tmp_path / "drop" / "delivery.zip"
+    upload.parent.mkdir()
+
+    def inbox() -> ZipInbox:
+        return ZipInbox(str(upload.parent), UploadConsumer(spark, state))
+
+    inbox().catch_up()
+    upload.write_bytes(odd_archives()[1][-1])
+    with stopped_before("history"):
+        inbox().catch_up()
+    for _ in range(2):
+        upload.write_bytes(odd_archives()[4][-1])
+        inbox().catch_up()
+    inbox().catch_up()
+    receipts = [(1, 1, True, 7, 4, 5), (2, 2, True, 2, 0, 3), (3, 3, True, 2, 0, 3)]
+    assert sorted(inbox().job.receipts.read().collect()) == receipts
+    assert bag(inbox().uploads().select("archive_path")) == {(f"file:{upload}",): 3}
+    assert list(upload.parent.iterdir()) == [upload]
+
+
+@pytest.mark.parametrize("table", ["history", "uses", "alerts"])
+def test_an_increment_of_new_file_names_reads_no_earlier_lines(spark, state, feed, table):
+    jobs = {
+        "history": lambda: DeliveryConsumer(spark, state, critical_of(spark)),
+        "uses": lambda: RunningPairMetrics(spark, state),
+        "alerts": lambda: PairAlerts(spark, state, lines_of(spark, []), critical_of(spark)),
+    }
+    job = jobs[table]()
+    feed(job, basket_rows(["AB"]))
+    # Made-up damage, so that any reading of the first part fails.
+    for file in Path(state, table).glob("0*/*.parquet"):
+        file.write_bytes(b"unreadable")
+    feed(job, basket_rows(["AC"], start=1, batch=1))
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        feed(job, basket_rows(["AD"], batch=2))
