@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bomlens.jobs.ingest import lines_and_levels
 from bomlens.operators.metrics import pair_metrics
-from bomlens.plans import profiles, purchasing, trends
+from bomlens.operators.similarity import closest_known_boms
+from bomlens.plans import assemblies, profiles, purchasing, shortages, trends
 from bomlens.queries.dataset import Dataset
 from bomlens.schemas import PAIR
+from bomlens.sources.critical import load_critical_items
 
 
 def line_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +49,33 @@ def critical_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return purchasing.critical_exposure(data.lines(), data.critical())
 
 
+def critical_list_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The components that were unavailable for orders but aren't on the critical list, most harmful first."""
+    data = Dataset(spark, data_dir)
+    return shortages.critical_list_candidates(data.lines(), data.table("bom_outcomes"), data.critical())
+
+
+def warning_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often new, rare and critical parts turned out unavailable, delivery by delivery."""
+    data = Dataset(spark, data_dir)
+    return shortages.warning_backtest(data.table("bom_lines"), data.table("bom_outcomes"), data.critical())
+
+
+def assembly_warning_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each line of a multi-level BOM with the new, rare and critical lines below it, at any depth."""
+    data = Dataset(spark, data_dir)
+    critical = load_critical_items(data.table("critical_workbook"))
+    rolled = assemblies.assembly_warnings(*lines_and_levels(data.table("bom_archives")), critical)
+    line = ("row_seq", "source_file", "source_type", *PAIR, "status", "critical_flag", "bom_level", "parent_row")
+    below = ("lines_below", "new_below", "rare_below", "critical_below")
+    return rolled.selectExpr("archive_id", "file_seq AS member_no", *line, *below)
+
+
+def closest_known_bom(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each incoming BOM the most similar historical one, to tell repeat orders from unique designs."""
+    return closest_known_boms(Dataset(spark, data_dir).lines())
+
+
 def component_material_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How rare each component is, how many materials it comes in, and which is usual."""
     return profiles.component_material_profile(Dataset(spark, data_dir).lines())

@@ -7,6 +7,10 @@ coded AS (
   FROM bom_lines
   WHERE component_raw IS NOT NULL AND material_raw IS NOT NULL
 ),
+unavailable AS (
+  SELECT file_seq, coalesce(nullif(regexp_extract(upper(part), 'KM\p{Nd}+'), ''), split_part(part, '/', 1)) AS code
+  FROM (SELECT file_seq, unnest(unavailable_parts) AS part FROM bom_outcomes)
+),
 normal AS (
   SELECT typed,
          upper(replace(regexp_replace(typed, '^[\t-\r\x1c-\x1f\x85\pZ]+|[\t-\r\x1c-\x1f\x85\pZ]+$', '', 'g'),
@@ -14,7 +18,8 @@ normal AS (
   FROM (SELECT code AS typed FROM coded
         UNION SELECT material_raw FROM coded
         UNION SELECT item_id_raw FROM critical_list
-        UNION SELECT split_part(item_id_raw, '/', 1) FROM critical_list)
+        UNION SELECT split_part(item_id_raw, '/', 1) FROM critical_list
+        UNION SELECT code FROM unavailable)
 ),
 -- Rows with both keys, and those of them that are clean lines.
 keyed AS (
@@ -26,6 +31,14 @@ keyed AS (
 lines AS (SELECT * FROM keyed WHERE description IS NOT NULL),
 critical AS (SELECT DISTINCT tidy AS item_id FROM critical_list JOIN normal ON typed = item_id_raw),
 all_files AS (SELECT count(DISTINCT source_file) AS n FROM lines),
+-- The pairs of each order whose shortages were recorded.
+ordered AS (
+  SELECT DISTINCT batch_seq, file_seq, component, material, delivered_at > due_at AS is_late,
+         EXISTS (FROM unavailable u JOIN normal ON typed = u.code
+                 WHERE u.file_seq = lines.file_seq AND tidy = component) AS is_short
+  FROM lines JOIN bom_outcomes USING (file_seq)
+  WHERE unavailable_parts IS NOT NULL
+),
 -- One row per pair, with its counts, scores and labels.
 counted AS (
   SELECT *, file_occurrence / (SELECT n FROM all_files) AS share, file_occurrence / component_total AS part

@@ -6,19 +6,22 @@ from collections import defaultdict
 from itertools import islice
 
 import pytest
+from pyspark.sql import functions as F
 
 from bomlens.errors import InputError
 from bomlens.jobs.compare import compare_delivery
 from bomlens.jobs.delivery import open_delivery
 from bomlens.jobs.mine import mine_delivery
+from bomlens.jobs.quick_rules import first_workbooks
 from bomlens.jobs.upkeep import FlaggedPairs, PairTotals, StoredItemsets
-from bomlens.queries import runs
+from bomlens.queries import insights, runs
 from bomlens.queries.dataset import Dataset
+from bomlens.schemas import ARCHIVES
 from bomlens.sources.history import History
 from bomlens.sources.sinks import ReportFolder
 from tests import brute_force
 from tests.brute_force import assert_matches_sql, bag, select
-from tests.builders import DELIVERY, basket_rows, bom, critical_of, lines_of, write_dataset
+from tests.builders import DELIVERY, HEADERS, basket_rows, bom, critical_of, lines_of, workbook, write_dataset, zipped
 from tests.faults import stopped_before
 
 
@@ -80,12 +83,50 @@ def test_a_stopped_and_then_repeated_run_absorbs_once(spark, odd_dir, tmp_path,
     assert bag(stored) == bag(select(odd_dir, f"SELECT file_seq, row_seq FROM {kept}"))
 
 
-def test_long_file_lists_can_move_to_a_table_of_their_own(spark, tmp_path):
-    lines = lines_of(spark, basket_rows(["AB", "AB", "A"]))
-    outputs = ReportFolder(spark, str(tmp_path)), History(spark, str(tmp_path / "history"))
-    tables = mine_delivery(lines, critical_of(spark), *outputs, max_listed_files=2)
-    assert dict(tables["pair_catalog"].select("component", "source_files").collect()) == {"A": None, "B": "F0, F1"}
-    assert bag(tables["where_used"].select("component", "source_file")) == bag(("A", f"F{n}") for n in range(3))
+def test_an_archive_sent_again_is_reported_and_absorbed_but_a_retry_is_not(spark, tmp_path):
+    reports, history = ReportFolder(spark, str(tmp_path)), History(spark, str(tmp_path / "history"))
+    for batch, status, stored in [(1, "New", 1), (2, "Not Rare", 2), (2, "Not Rare", 2)]:
+        lines = lines_of(spark, basket_rows(["A"], batch=batch, side=DELIVERY))
+        tables = compare_delivery(lines, critical_of(spark, "A"), reports, history, policy="all")
+        assert bag(tables["incoming_report"].select("status", "critical_flag")) == {(status, "Critical"): 1}
+        assert history.read().count() == stored
+
+
+def test_a_run_without_usable_lines_meets_the_whole_history_and_adds_no_part(spark, tmp_path):
+    history = History(spark, str(tmp_path))
+    for rows in (basket_rows(["A"]), basket_rows(["B"], start=1, batch=1, side=DELIVERY), []):
+        delivery = open_delivery(lines_of(spark, rows), history)
+        delivery.absorb_into(history, "novel")
+    assert bag(delivery.with_history.select("component", "source_type")) == bag(zip("AB", ["Historical"] * 2))
+    assert len(history.names()) == 2
+
+
+def test_archives_far_behind_the_last_wanted_workbook_are_never_opened(spark):
+    one = zipped([("a.xlsx", workbook(HEADERS))])
+    content = F.when(F.col("id") < 9, b"").when(F.col("id") < 50, one).otherwise(F.raise_error(F.lit("opened")))
+    archives = spark.range(1000).select("id", F.lit(0).cast("long"), F.lit("Historical"), F.lit("x.zip"), content)
+    entries = first_workbooks(archives.toDF(*ARCHIVES.names), 5)
+    assert sorted(row.archive_id for row in entries.where("member_no > 0").collect()) == [9, 10, 11, 12, 13]
+
+
+def test_warnings_roll_up_through_skipped_levels_and_dropped_rows(spark, tmp_path):
+    headers = ["Level", *HEADERS[:2]]
+    rows = [[1, "KM1", "a"], [2, "KM2", None], [5, "KM3", "a"], ["x", "KM3", "a"], [3, "KM4", "a"], [4, "KM1", "a"]]
+    tree, stub = workbook(headers, *rows, ["01", "KM3", "a"]), workbook(headers, [9, "KM1", "a"])
+    archives = [
+        (1, 0, "Historical", "old.zip", zipped([("H.xlsx", workbook(HEADERS[:2], ["KM1", "a"]))])),
+        (2, 1, DELIVERY, "new.zip", zipped([("N.xlsx", tree), ("N.xlsx", stub)])),
+    ]
+    data_dir = write_dataset(tmp_path, bom_archives=archives, critical_workbook=[("c", workbook(["ItemID"], ["KM1"]))])
+    found = insights.assembly_warning_rollup(spark, data_dir).collect()
+    assert sorted((*row[1:3], *row[9:]) for row in found) == [
+        (1, 2, 1, None, 3, 2, 0, 1),
+        (1, 4, 5, 3, 0, 0, 0, 0),
+        (1, 6, 3, 3, 1, 0, 0, 1),
+        (1, 7, 4, 6, 0, 0, 0, 0),
+        (1, 8, 1, None, 0, 0, 0, 0),
+        (2, 2, 9, None, 0, 0, 0, 0),
+    ]
 
 
 def test_only_absorbing_consumes_a_delivery(spark, tmp_path):
