@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bomlens.errors import InputError
-from bomlens.llm.arrays import binary_array, chunks, flat_bytes, list_array, offsets_of
+from bomlens.llm.arrays import binary_array, chunks, flat_bytes, offsets_of
 from bomlens.llm.documents import whole_text
 from bomlens.llm.merge_table import MergeTable
 from bomlens.schemas import BYTES, LONG, schema_of

@@ -20,7 +20,6 @@ from bomlens.errors import InputError
 from bomlens.llm.apportionment import capped_share, sainte_lague
 from bomlens.llm.documents import document_key, once_per_key, whole_text, with_decisions, words
 from bomlens.llm.storage import keeping_only_result, store
-from bomlens.operators.joins import lookup
 from bomlens.operators.numbering import number_rows, running_total
 
 Weights = Mapping[str | None, float] | Sequence[float]

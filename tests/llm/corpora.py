@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 SCHEMA = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()})
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING = ("key", "row", "size", "digest", "kept", "value", "node", "count", "spans", "n_tokens", "shard", "a.b")
-ODD_TEXTS = [None, "", " ", "\n\n", " \t\r\n\x0b\x0c", "word", "Straße İstanbul 😀 日本語 \x1c\x85 \x00 end\n"]
+ODD_TEXTS = [None, "", " ", "\n\n", " \t\r\n\x0b\x0c", "word", "Straße İstanbul 😀\u00a0日本語\u2028\x1c\x85 \x00 end\n"]
 
 
 def documents(spark: SparkSession, rows: Sequence[tuple], partitions: int = 3) -> DataFrame:

@@ -57,7 +57,7 @@ def test_any_text_is_encoded_as_by_the_library(tokenizer, expected_ids, texts):
 
 
 def test_every_kind_of_space_splits_as_in_the_library(tokenizer, expected_ids):
-    spaces = [chr(point) for point in range(0x3001) if chr(point).isspace() or point < 0xA1] + ["​", "﻿"]
+    spaces = [chr(point) for point in range(0x3001) if chr(point).isspace() or point < 0xA1] + ["\u200b", "\ufeff"]
     assert_round_trip(tokenizer, expected_ids, [f"a {space}{space}b\n\n{space}! {space}" for space in spaces])
 
 
