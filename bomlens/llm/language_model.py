@@ -9,7 +9,7 @@ Baum-Welch trains, and that tasks are sent, have a fixed size.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -82,7 +82,7 @@ def train_and_score(
     counts = keeping_only_result(count_words)(index)
     common = counts.orderBy(F.desc("count"), "word").limit(settings.common_words).collect()
     vocabulary = Vocabulary(counts, tuple(row.word for row in common), settings.ending_classes)
-    sequences = store(vocabulary.sequences(index), "sequences")
+    sequences = store(vocabulary.sequences(index), "sequences", compact=True)
 
     tokens, words = vocabulary.symbol_totals()
     weights = tokens + words + (np.arange(vocabulary.symbols) >= len(common))
@@ -121,13 +121,13 @@ def _expected_counts(training: DataFrame, chain: HiddenMarkovModel, window: int)
 
 
 def _scores(sequences: DataFrame, model: LanguageModel) -> DataFrame:
-    chain, log_weights = model.chain, np.log10(model.symbol_weights)
+    """The chain emits one unit of a symbol's weight; `log_counts` then multiplies by the units of each word."""
+    chain = replace(model.chain, emission=model.chain.emission / model.symbol_weights)
 
     def score(batches: Batches) -> Batches:
         for chunk in chunks(batches, "symbols", _SCORING_BYTES_AT_ONCE):
             symbols, starts, lengths = _unpack(chunk["symbols"])
-            words_given_symbols = chunk["log_counts"].to_numpy() - np.add.reduceat(log_weights[symbols], starts)
-            scores = chain.log10_likelihoods(symbols, starts, lengths) + words_given_symbols
+            scores = chain.log10_likelihoods(symbols, starts, lengths) + chunk["log_counts"].to_numpy()
             rest = chunk.drop_columns("symbols")
             yield rest.append_column("n_tokens", pa.array(lengths)).append_column("score", pa.array(scores))
 

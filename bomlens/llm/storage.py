@@ -13,21 +13,24 @@ from pyspark.sql import DataFrame, SparkSession
 from bomlens.workspace import new_folder, releasing_working_tables, working_path
 
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Hashes and texts gain nothing from dictionaries. The mark of success tells a finished table.
+_PARQUET = {"parquet.enable.dictionary": False, "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+_COMPACT = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1}
 
 _lock = threading.Lock()
 _writers: Counter[SparkSession] = Counter()
 _own_setting: dict[SparkSession, str] = {}
 
 
-def store(rows: DataFrame, purpose: str) -> DataFrame:
+def store(rows: DataFrame, purpose: str, compact: bool = False) -> DataFrame:
     """Compute `rows` into a working table in the shared folder, and free the shuffle files behind it."""
-    return store_at(rows, working_path(rows.sparkSession, purpose))
+    return store_at(rows, working_path(rows.sparkSession, purpose), compact)
 
 
-def store_at(rows: DataFrame, path: str) -> DataFrame:
-    """Like `store`, at a path that must not exist yet. Hashes and texts gain nothing from dictionaries."""
+def store_at(rows: DataFrame, path: str, compact: bool = False) -> DataFrame:
+    """Like `store`, at a path that must not exist yet. A `compact` table trades some time for less disk."""
     with _freeing_shuffle_files(rows.sparkSession):
-        rows.write.option("parquet.enable.dictionary", False).parquet(path)
+        rows.write.options(**_PARQUET, **(_COMPACT if compact else {})).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

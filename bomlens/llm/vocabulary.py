@@ -7,7 +7,9 @@ be of any size, and the most frequent word is shuffled once per chunk.
 
 from __future__ import annotations
 
+from collections.abc import Sized
 from dataclasses import dataclass
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,7 @@ from bomlens.tasks import Batches, map_batches, map_cogroups
 END = ""
 SYMBOL_TYPE = np.dtype("<u2")
 _NUMBER_TYPE = np.dtype("<i4")
-_CHUNK_BYTES = 8 << 20
+_SLICES_PER_CHUNK = 16
 _ENDING_CHARS = 3
 # A row is either a document of a chunk or one of its words; the other's columns are null.
 _INDEX = pa.schema(
@@ -47,7 +49,7 @@ def index_words(docs: DataFrame, held_out: Column) -> DataFrame:
     """Store the documents as numbered tokens, beside each chunk's words and their `uses` outside the held-out."""
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(held_out, F.lit(False)), whole_text())
     indexed = map_batches(rows.toDF("doc_id", "held_out", "text"), _index_chunks, from_arrow_schema(_INDEX))
-    return store(indexed, "index")
+    return store(indexed, "index", compact=True)
 
 
 def count_words(index: DataFrame) -> DataFrame:
@@ -82,9 +84,10 @@ class Vocabulary:
     def sequences(self, index: DataFrame) -> DataFrame:
         """Each document's packed `symbols`, its tokens `n_known`, and `log_counts`: the sum of log10(count + 1)."""
         asked = index.where(F.col("number").isNotNull()).select("chunk", "number", "word")
-        answers = self._with_symbols(asked.join(self.counts, "word", "left")).drop("word").fillna(0, ["count"])
+        counted = asked.join(self.counts.hint("shuffle_hash"), "word", "left").fillna(0, ["count"])
+        answers = store(self._with_symbols(counted).drop("word"), "answers", compact=True)
         documents = index.where(F.col("tokens").isNotNull()).select("chunk", "doc_id", "held_out", "tokens")
-        return map_cogroups(documents.toDF(*documents.columns), answers, ["chunk"], _translate, _SEQUENCES)
+        return map_cogroups(documents, answers, ["chunk"], _translate, _SEQUENCES)
 
     def _with_symbols(self, words: DataFrame) -> DataFrame:
         """The broadcast holds fewer words than SYMBOL_TYPE has values."""
@@ -95,23 +98,34 @@ class Vocabulary:
 
 
 def _index_chunks(batches: Batches) -> Batches:
-    for place, chunk in enumerate(chunks(batches, max_bytes=_CHUNK_BYTES)):
+    """A chunk is read in small slices, of which only the numbered words are held until it is whole."""
+    slices = chunks(batches)
+    for place in count():
+        parts = [_numbered_words(piece) for piece in islice(slices, _SLICES_PER_CHUNK)]
+        if not parts:
+            return
         name = TaskContext.get().partitionId() << 32 | place
-        words, counts = split_words(pc.ascii_lower(chunk["text"]))
-        coded = words.cast(pa.string()).dictionary_encode()
-        spellings = pa.concat_arrays([coded.dictionary, pa.array([END])])
-        tokens = np.insert(coded.indices.to_numpy(), np.cumsum(counts), len(spellings) - 1).astype(_NUMBER_TYPE)
-        training = np.repeat(~chunk["held_out"].to_numpy(zero_copy_only=False), counts + 1)
-        packed = binary_array(tokens, offsets_of(counts + 1) * _NUMBER_TYPE.itemsize)
-        yield _index_rows(name, doc_id=chunk["doc_id"], held_out=chunk["held_out"], tokens=packed)
-        uses = np.bincount(tokens[training], minlength=len(spellings))
+        numbered = pa.chunked_array([words for words, *_ in parts]).unify_dictionaries()
+        spellings = pa.concat_arrays([numbered.chunk(0).dictionary, pa.array([END])])
+        uses = np.zeros(len(spellings), np.int64)
+        for words, (_, counts, ids, held_out) in zip(numbered.chunks, parts):
+            tokens = np.insert(words.indices.to_numpy(), np.cumsum(counts), len(spellings) - 1).astype(_NUMBER_TYPE)
+            np.add.at(uses, tokens[~np.repeat(held_out, counts + 1)], 1)
+            packed = binary_array(tokens, offsets_of(counts + 1) * _NUMBER_TYPE.itemsize)
+            yield _index_rows(name, doc_id=ids, held_out=held_out, tokens=packed)
         yield _index_rows(name, number=np.arange(len(spellings)), word=spellings, uses=uses)
 
 
-def _index_rows(chunk: int, **columns: pa.Array | np.ndarray) -> pa.RecordBatch:
-    count = len(next(iter(columns.values())))
-    nulls = {field.name: pa.nulls(count, field.type) for field in _INDEX}
-    return pa.record_batch(nulls | columns | {"chunk": np.full(count, chunk)}, _INDEX)
+def _numbered_words(rows: pa.RecordBatch) -> tuple[pa.DictionaryArray, np.ndarray, list, list]:
+    """Ids and flags are copied out, since as views they would keep the texts of their batch in memory."""
+    words, counts = split_words(pc.ascii_lower(rows["text"]))
+    return words.cast(pa.string()).dictionary_encode(), counts, rows["doc_id"].to_pylist(), rows["held_out"].to_pylist()
+
+
+def _index_rows(chunk: int, **columns: Sized) -> pa.RecordBatch:
+    length = len(next(iter(columns.values())))
+    nulls = {field.name: pa.nulls(length, field.type) for field in _INDEX}
+    return pa.record_batch(nulls | columns | {"chunk": np.full(length, chunk)}, _INDEX)
 
 
 def _translate(documents: pa.Table, answers: pa.Table) -> pa.Table:
