@@ -13,7 +13,6 @@ from bomlens.operators.metrics import METRICS, count_files_by_side
 from bomlens.operators.uses import pair_uses, with_descriptions
 from bomlens.schemas import PAIR
 from bomlens.settings import RARITY_THRESHOLD
-from bomlens.tasks import side_by_side
 from bomlens.workspace import materialize
 
 _DESCRIBED_PAIR = (*PAIR, "description", "source_file", "source_type", "critical_flag")
@@ -70,13 +69,8 @@ class Comparison:
     def _describe(self, side: Column, *within: str) -> DataFrame:
         """The pairs of a side with their first line there, their metrics and their labels."""
         uses = self._uses.where(side).drop("line_count").withColumn("highlight", is_incoming())
-        firsts = first_line_per_pair(uses, *within)
-        described, pairs = side_by_side(
-            firsts.sparkSession,
-            lambda: materialize(with_descriptions(firsts, self.lines.where(side)), "first-lines"),
-            lambda: self._pairs,
-        )
-        return described.join(pairs, list(PAIR))
+        described = with_descriptions(first_line_per_pair(uses, *within), self.lines.where(side))
+        return described.join(self._pairs, list(PAIR))
 
     def _sides(self) -> DataFrame:
         return self._describe(F.lit(True), "highlight")
