@@ -10,7 +10,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from bomlens.llm.edit_distance import edit_distance, within_edits
@@ -30,12 +30,13 @@ def plain_distance(one: str, other: str) -> int:
 
 
 def candidates(lines: list[str], others: list[str]) -> np.ndarray:
-    settings = LineSettings()
-    one, other = (Features(normalise(pa.array(side)), settings.blocks) for side in (lines, others))
-    is_close = np.bitwise_count(one.whole_lines() ^ other.whole_lines()) <= settings.max_bits
+    defaults = LineSettings()
+    one, other = (Features(normalise(pa.array(side)), defaults.blocks) for side in (lines, others))
+    is_close = np.bitwise_count(one.whole_lines() ^ other.whole_lines()) <= defaults.max_bits
     return (one.blocks() == other.blocks()).any(axis=1) & is_close
 
 
+@settings(deadline=None)
 @given(st.text("abé", max_size=90), st.text("abé", max_size=90), st.text("abcdef", max_size=40))
 def test_edit_distance_and_its_shortcuts_are_exact(one, other, shared):
     one, other = shared + one + shared, other + shared

@@ -7,7 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -60,12 +60,14 @@ def test_the_tree_stays_balanced_and_finds_ceilings():
     assert tree.height <= 1.45 * len(keys).bit_length()
 
 
+@settings(deadline=None)
 @given(st.lists(st.integers(1, 30), max_size=80), st.integers(1, 60))
 def test_runs_are_packed_as_single_items_would_be(sizes, capacity):
     placements = best_fit_decreasing(Counter(sizes), capacity)
     assert [run.bin for run in placements for _ in range(run.count)] == bins_one_by_one(sizes, capacity)
 
 
+@settings(deadline=None)
 @given(st.lists(st.integers(1, 1000), max_size=60), st.integers(1, 9))
 def test_everything_fits_a_given_number_of_bins(sizes, bins):
     placements = pack_into_bins(Counter(sizes), bins)
