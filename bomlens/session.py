@@ -14,7 +14,7 @@ _ALWAYS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-_LOCAL_JVM = "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+_LOCAL_JVM = "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:NewRatio=7 -XX:+UseTransparentHugePages"
 
 
 def get_session(settings: dict[str, str] | None = None) -> SparkSession:
@@ -39,5 +39,7 @@ def local_session(
         "spark.sql.files.openCostInBytes": "256k",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
     }
     return get_session(local | (settings or {}))
