@@ -33,7 +33,7 @@ from bomlens.workspace import releasing_working_tables, working_path
 # About this many digests make one filter, or are screened by one task at a time.
 KEYS_PER_FILTER = 1_000_000
 # Runs of white space other than the single spaces that need no change.
-_ODD_SPACING = rf"[{SPACES}]{{2,}}|[\x09-\x0D]"
+_ODD_SPACING = rf"[{SPACES}](?:[{SPACES}]+|(?<! ))"
 
 
 @dataclass(frozen=True)
