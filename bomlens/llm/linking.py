@@ -2,7 +2,7 @@
 
 First, every item is compared with the pivot of each of its buckets, which is the bucket's least item. That
 is linear work, and it settles a bucket of mutually similar items however large it is. Then the strays,
-which didn't end up in their pivot's group, are compared with all other items of those buckets. Any two
+which aren't in the largest group there, are compared with all other items of those buckets. Any two
 items of a bucket are thus compared or already connected, and the groups are those that comparing all pairs
 would give.
 
@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bomlens.functions.aggregates import heaviest
 from bomlens.llm.arrays import chunks, run_bounds
 from bomlens.llm.components import connected_components
 from bomlens.llm.storage import store
@@ -80,10 +81,14 @@ def _neighbours(items: DataFrame) -> DataFrame:
 
 
 def _arenas_with_strays(neighbours: DataFrame, components: DataFrame) -> DataFrame:
-    """Buckets whose pivots are connected make one arena, so that a large group is shipped once, not per band."""
-    placed = neighbours.join(components, "node", "left").join(components.toDF("pivot", "arena"), "pivot", "left")
-    arena, component = F.coalesce("arena", "pivot"), F.coalesce("component", "node")
-    seats = placed.select(arena.alias("arena"), "node", "size", component.alias("component"))
+    """A pivot's neighbours join the arena of the component that most of them are in, and the others are probes.
+
+    A large group is so shipped once, not per band, and isn't compared with itself because of a stray pivot.
+    """
+    placed = neighbours.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    tallies = placed.groupBy("pivot", "component").count()
+    arenas = tallies.groupBy("pivot").agg(heaviest("component", "count").alias("arena"))
+    seats = lookup(placed, arenas, ["pivot"]).select("arena", "node", "size", "component")
     return store(seats.distinct().withColumn("probe", F.col("component") != F.col("arena")), "arenas")
 
 

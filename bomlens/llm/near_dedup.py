@@ -71,7 +71,9 @@ def find_near_copies(docs: DataFrame, settings: NearSettings = NearSettings()) -
     items = store(distinct_texts.withColumn("node", F.monotonically_increasing_id()), "texts")
 
     def fetch(wanted: DataFrame) -> DataFrame:
-        return once_per_key(rows.join(wanted.withColumnRenamed("first", "key"), "key")).select("node", "text")
+        """The candidates grow with the corpus, so they are joined the same way at every size, never broadcast."""
+        keys = wanted.withColumnRenamed("first", "key").hint("shuffle_hash")
+        return once_per_key(rows.join(keys, "key")).select("node", "text")
 
     linked = items.join(link_groups(items, fetch, partial(_Jaccard, settings)).drop("first"), "node", "left")
     leaders = linked.select("digest", F.coalesce("leader", "first").alias("leader"))
