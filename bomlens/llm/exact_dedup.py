@@ -32,6 +32,7 @@ from bomlens.workspace import releasing_working_tables, working_path
 
 # About this many digests make one filter, or are screened by one task at a time.
 KEYS_PER_FILTER = 1_000_000
+_MOST_POSITIVES_TO_BROADCAST = 500_000
 # Runs of white space other than the single spaces that need no change.
 _ODD_SPACING = rf"[{SPACES}](?:[{SPACES}]+|(?<! ))"
 
@@ -159,8 +160,10 @@ def _known_texts(texts: DataFrame, earlier: Sequence[Snapshot]) -> DataFrame:
     found = empty_table(texts.sparkSession, schema_of(text_id=LONG, known_id=LONG, age=LONG))
     for age, snapshot in enumerate(reversed(earlier)):
         positives = store(_screen(texts, snapshot.filters()), "positives")
-        if positives.isEmpty():
+        if not (passed := positives.count()):
             continue
+        # Broadcast, the positives pick their texts as those are scanned. Beyond the bound, texts are shuffled.
+        positives = positives.hint("broadcast" if passed <= _MOST_POSITIVES_TO_BROADCAST else "shuffle_hash")
         stored = snapshot.texts().select("digest", F.col("text").alias("stored"), F.col("first_id").alias("known_id"))
         met = texts.join(positives, "digest", "left_semi").join(stored.join(positives, "digest", "left_semi"), "digest")
         # As an equality this would become a join key, and the texts would be shuffled a second time.
