@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
+
 _ANCHOR = 8
 _ANCHOR_REACH = 64
 
 
 def within_edits(one: str, other: str, allowed: int) -> bool:
-    """Exact. Cheap bounds from below and above settle most pairs before the distance is computed."""
+    """Exact. Common ends don't count, and cheap bounds settle most pairs before the distance is computed."""
     if abs(len(one) - len(other)) > allowed:
         return False
+    one, other = _after_common_start(one, other)
+    one, other = _after_common_start(one[::-1], other[::-1])
     return _cost_of_anchoring(one, other) <= allowed or edit_distance(one, other) <= allowed
 
 
@@ -31,6 +35,11 @@ def edit_distance(one: str, other: str) -> int:
     return len(columns) + rises.bit_count() - falls.bit_count()
 
 
+def _after_common_start(one: str, other: str) -> tuple[str, str]:
+    shared = bisect_left(range(1, len(one) + 1), True, key=lambda length: not other.startswith(one[:length]))
+    return one[shared:], other[shared:]
+
+
 def _cost_of_anchoring(one: str, other: str) -> int:
     """The cost of one alignment: pieces of `one` that turn up nearby in `other` stay, and the rest is rewritten."""
     cost = done = done_other = 0

@@ -23,6 +23,7 @@ from bomlens.errors import InputError
 from bomlens.llm.arrays import chunks, distinct_per_row, owners, ranges
 from bomlens.llm.documents import document_key, once_per_key, whole_text, with_decisions
 from bomlens.llm.edit_distance import within_edits
+from bomlens.llm.expressions import let
 from bomlens.llm.linking import link_groups
 from bomlens.llm.simhash import HAS_CONTENT, Features, normalise
 from bomlens.llm.storage import keeping_only_result, store
@@ -52,31 +53,34 @@ class LineSettings:
 
 def report_repeated_lines(docs: DataFrame, settings: LineSettings = LineSettings()) -> DataFrame:
     """`doc_id`, `n_lines`, `n_removed` and the remaining `text` for the rows of `drop_repeated_lines`."""
-    n_lines = F.coalesce(F.array_size("lines"), F.lit(0)).cast("long")
-    n_removed = F.coalesce(n_lines - F.array_size("remaining"), F.lit(0))
-    counts = n_lines.alias("n_lines"), n_removed.alias("n_removed")
-    return _split_and_sift(docs, settings).select("key.doc_id", *counts, F.array_join("remaining", "\n").alias("text"))
+    return _sift(docs, settings).select("key.doc_id", "sifted.*")
 
 
-def drop_repeated_lines(docs: DataFrame, settings: LineSettings = LineSettings()) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, settings: LineSettings = LineSettings(), keep_empty: bool = True) -> DataFrame:
     """The documents without their repeated lines. The lines that stay keep their order and spelling.
 
     Lines of only white space and ASCII punctuation always stay. A null text stays null, and a text that
-    loses all its lines becomes empty. Rows without an id come last. Rows that agree in id and text are one
-    document, and come out once.
+    loses all its lines becomes empty; without `keep_empty`, documents that are left with no content go.
+    Rows without an id come last. Rows that agree in id and text are one document, and come out once.
     """
-    sifted = _split_and_sift(docs, settings)
-    return sifted.select(F.col("row").withField("text", F.array_join("remaining", "\n")).alias("row")).select("row.*")
+    sifted = _sift(docs, settings).where(F.lit(keep_empty) | (F.array_size("line_numbers") > 0))
+    return sifted.select(F.col("row").withField("text", F.col("sifted.text")).alias("row")).select("row.*")
 
 
-def _split_and_sift(docs: DataFrame, settings: LineSettings) -> DataFrame:
-    """Each document's `key` and `row`, its `lines`, and those `remaining`."""
+def _sift(docs: DataFrame, settings: LineSettings) -> DataFrame:
+    """Each document's `key`, `row` and leading `line_numbers`, and in `sifted` its counts and remaining text."""
+
+    def sift(lines: Column) -> Column:
+        def outcome(staying: Column) -> Column:
+            text = F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
+            n_lines, n_staying = (F.zeroifnull(F.array_size(listed)).cast("long") for listed in (lines, staying))
+            return F.struct(n_lines.alias("n_lines"), (n_lines - n_staying).alias("n_removed"), text.alias("text"))
+
+        blank = F.array_compact(F.transform(lines, lambda line, number: F.when(~line.rlike(HAS_CONTENT), number)))
+        return let(F.sort_array(F.concat(blank, F.coalesce("line_numbers", F.array()))), outcome)
+
     decided = once_per_key(with_decisions(docs, _first_occurrences(docs, settings), how="left"))
-    lines = F.col("lines")
-    blank = F.array_compact(F.transform(lines, lambda line, number: F.when(~line.rlike(HAS_CONTENT), number)))
-    staying = F.sort_array(F.concat(blank, F.coalesce("line_numbers", F.array())))
-    split = decided.withColumn("lines", F.split("row.text", "\n"))
-    return split.withColumn("remaining", F.transform(staying, lambda number: lines[number]))
+    return decided.withColumn("sifted", let(F.split("row.text", "\n"), sift))
 
 
 @keeping_only_result
@@ -90,8 +94,10 @@ def _first_occurrences(docs: DataFrame, settings: LineSettings) -> DataFrame:
     linked = link_groups(items, partial(_fetch_lines, rows), partial(_EditSimilarity, settings))
     followers = linked.where(F.col("first") != F.col("leader")).selectExpr("first.key", "first.line_no AS follower")
     # The lines of a document lie scattered, so gathering them before the shuffle would save nothing.
-    by_document = items.select("first.*").unionByName(followers, True).repartition("key").groupBy("key")
-    return by_document.agg(F.array_except(F.collect_list("line_no"), F.collect_list("follower")).alias("line_numbers"))
+    # A plain number in front of the key lets Spark sort them without comparing structs.
+    by_document = items.select("first.*").unionByName(followers, True).repartition("key").groupBy("key.content", "key")
+    leading = F.array_except(F.collect_list("line_no"), F.collect_list("follower"))
+    return by_document.agg(leading.alias("line_numbers")).drop("content")
 
 
 def _fingerprint(rows: DataFrame, blocks: int) -> DataFrame:
