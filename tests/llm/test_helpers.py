@@ -24,7 +24,7 @@ CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @settings(deadline=None)
-@given(st.lists(st.text("a\x00é \t\n\x0b\x1c\x85 ", max_size=40) | st.text("ab", max_size=20), max_size=9))
+@given(st.lists(st.text("a\x00é \t\n\x0b\x1c\x85\xa0", max_size=40) | st.text("ab", max_size=20), max_size=9))
 def test_words_split_at_ascii_space_and_hash_apart(texts):
     found, counts = split_words(pa.array(texts, pa.string()))
     assert found.to_pylist() == [word for text in texts for word in words(text)]
