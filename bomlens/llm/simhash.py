@@ -1,8 +1,8 @@
 """SimHash fingerprints of lines, cut into pigeonhole blocks.
 
-A line's features are its distinct pairs of adjacent words. Every bit of a fingerprint is a majority vote
-of hashed features (Charikar, 2002). Fingerprints that differ in fewer bits than they have blocks agree in a
-whole block, so a join on blocks finds them all.
+A line's features are its distinct pairs of adjacent words; in scripts without spaces, every character ends a
+word. Every bit of a fingerprint is a majority vote of hashed features (Charikar, 2002). Fingerprints that
+differ in fewer bits than they have blocks agree in a whole block, so a join on blocks finds them all.
 
 If all features voted on all bits, one changed word would flip bits all over the fingerprint of a line, and
 most edited lines would be missed. So the projections are sparse: a feature votes in the one block that its
@@ -27,6 +27,9 @@ HAS_CONTENT = r"[0-9A-Za-z]|[^\x00-\x7F]"
 _MIN_LETTERS = 16
 _SPACE = 0x20
 _PUNCTUATION_TO_SPACE = bytes(byte if byte > 0x7F or chr(byte).isalnum() else _SPACE for byte in range(256))
+# Scripts that put no spaces between words, and the least byte that starts one of their characters in UTF-8.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+_UNSPACED_FROM = 0xE0
 
 
 def normalise(lines: pa.Array) -> pa.BinaryArray:
@@ -38,11 +41,21 @@ def normalise(lines: pa.Array) -> pa.BinaryArray:
     return binary_array(data[~spare], offsets - np.searchsorted(np.flatnonzero(spare), offsets))
 
 
+def _with_word_breaks(lines: pa.BinaryArray) -> pa.BinaryArray:
+    """Normalised lines with one space after each character of a script that has none. Few lines need searching."""
+    data, offsets = flat_bytes(lines)
+    possible = np.diff(np.searchsorted(np.flatnonzero(data >= _UNSPACED_FROM), offsets)) > 0
+    if not possible.any():
+        return lines
+    spaced = pc.replace_substring_regex(lines.filter(possible).view(pa.string()), f"({_UNSPACED}) ?", r"\1 ")
+    return pc.replace_with_mask(lines, pa.array(possible), spaced.view(pa.binary()))
+
+
 class Features:
     """The distinct features of normalised lines, each with the block in which it votes."""
 
     def __init__(self, lines: pa.BinaryArray, blocks: int) -> None:
-        data, offsets = flat_bytes(lines)
+        data, offsets = flat_bytes(_with_word_breaks(lines))
         ends = np.flatnonzero(data == _SPACE)
         counts, lengths = np.diff(np.searchsorted(ends, offsets)), np.diff(ends, prepend=-1) - 1
         words, last = hash_spans(data, ends - lengths, lengths), offsets_of(counts)[1:][counts > 0] - 1

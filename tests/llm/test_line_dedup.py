@@ -65,6 +65,21 @@ def test_edited_lines_become_candidates_and_strangers_do_not(n_words, n_edits, r
     assert not candidates(lines, lines[1:] + lines[:1]).any()
 
 
+@pytest.mark.parametrize("first, last", [("一", "勿"), ("ぁ", "ん"), ("ก", "ฮ")], ids=["han", "hiragana", "thai"])
+def test_edited_lines_become_candidates_in_scripts_without_spaces(first, last):
+    rng, letters = random.Random(1), [chr(code) for code in range(ord(first), ord(last) + 1)]
+    lines = ["".join(rng.choices(letters, k=40)) for _ in range(1000)]
+    assert candidates(lines, [line[:20] + rng.choice(letters) + line[22:] for line in lines]).mean() >= 0.99
+    assert not candidates(lines, lines[1:] + lines[:1]).any()
+
+
+def test_a_notice_without_spaces_goes_although_its_date_changed(spark):
+    notice = "このページの内容は予告なく変更されることがあります。最終更新日は{}です。"
+    first, second = f"own line\n{notice.format('3月14日')}", f"{notice.format('4月2日')}\n別の話題 😀 here"
+    found = drop_repeated_lines(documents(spark, numbered([first, second])))
+    assert {row.doc_id: row.text for row in found.collect()} == {0: first, 1: "別の話題 😀 here"}
+
+
 def test_groups_equal_those_of_all_pairs(spark, as_if_large, configure):
     configure({TILE_BYTES_SETTING: "30000"})
     rng = random.Random(1)
