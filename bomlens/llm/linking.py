@@ -4,7 +4,7 @@ First, every item is compared with the pivot of each of its buckets, which is th
 is linear work, and it settles a bucket of mutually similar items however large it is. Then the strays,
 which aren't in the largest group there, are compared with all other items of those buckets. Any two
 items of a bucket are thus compared or already connected, and the groups are those that comparing all pairs
-would give.
+would give. A caller that can tell loners, which are provably similar to nothing, spares them the second step.
 
 Both steps compare the probes of an arena with its members. An arena is cut into tiles of bounded size, which
 spread over the cluster, and a tile returns a spanning forest instead of all its links.
@@ -46,13 +46,15 @@ class Judge(Protocol):
 
 
 JudgeOf = Callable[[pa.Array], Judge]
+Step = Callable[[DataFrame], DataFrame]
 
 
-def link_groups(items: DataFrame, fetch: Callable[[DataFrame], DataFrame], judge: JudgeOf) -> DataFrame:
+def link_groups(items: DataFrame, fetch: Step, judge: JudgeOf, find_loners: Step | None = None) -> DataFrame:
     """Each `node` that is linked to another, with its `first` and its `leader`: the least `first` in its group.
 
     `items` is a stored table of a unique `node`, a sortable `first`, the text's `size` and its `buckets`.
     `fetch` is given `node` and `first` of the items that share a bucket, and returns `node` and `text`.
+    `find_loners` is given some of those rows, and returns each `node` that can't be similar to another of them.
     """
     neighbours = _neighbours(items)
     origins = store(items.select("node", "first").join(neighbours.select("node").distinct(), "node"), "origins")
@@ -61,7 +63,8 @@ def link_groups(items: DataFrame, fetch: Callable[[DataFrame], DataFrame], judge
     is_pivot = F.col("node") == F.col("pivot")
     around_pivots = neighbours.select(F.col("pivot").alias("arena"), "node", "size", is_pivot.alias("probe"))
     stars = _compare(around_pivots.withColumn("component", F.col("node")), texts, judge)
-    merged = _compare(_arenas_with_strays(neighbours.where(F.col("crowded") & ~is_pivot), stars), texts, judge)
+    seats = _arenas_with_strays(neighbours.where(F.col("crowded") & ~is_pivot), stars)
+    merged = _compare(_without_loners(seats, texts, find_loners) if find_loners else seats, texts, judge)
 
     moved = stars.join(merged.toDF("component", "merged"), "component", "left")
     followers = moved.select("node", F.coalesce("merged", "component").alias("component")).union(merged)
@@ -92,6 +95,13 @@ def _arenas_with_strays(neighbours: DataFrame, components: DataFrame) -> DataFra
     return store(seats.distinct().withColumn("probe", F.col("component") != F.col("arena")), "arenas")
 
 
+def _without_loners(seats: DataFrame, texts: DataFrame, find_loners: Step) -> DataFrame:
+    """Only arenas with a probe have anything left to compare, so only their texts are searched for loners."""
+    unsettled = store(lookup(seats, seats.where("probe").select("arena").distinct(), ["arena"]), "unsettled")
+    loners = find_loners(texts.join(unsettled.select("node"), "node", "left_semi"))
+    return store(unsettled.join(loners, "node", "left_anti"), "arenas")
+
+
 def _compare(seats: DataFrame, texts: DataFrame, judge: JudgeOf) -> DataFrame:
     """Compare each `probe` with every `node` of its `arena`, and return which of their components connect."""
 

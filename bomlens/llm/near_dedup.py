@@ -2,7 +2,8 @@
 
 A document's set holds its distinct shingles, with A to Z in lower case. A text with fewer words than a
 shingle is one shingle. Sketches and bands propose neighbours, and links are confirmed on the full sets.
-Identical texts collapse before any of that, so a text with a million copies is searched once.
+Identical texts collapse before any of that, so a text with a million copies is searched once. Documents that
+meet in a bucket only through a shared passage are told by their own shingles, not compared with each other.
 """
 
 from __future__ import annotations
@@ -10,16 +11,17 @@ from __future__ import annotations
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bomlens.errors import InputError
-from bomlens.llm.arrays import chunks, distinct_per_row
+from bomlens.llm.arrays import chunks, distinct_per_row, owners
 from bomlens.llm.documents import document_key, once_per_key, sha256, whole_text, with_decisions
 from bomlens.llm.linking import link_groups
 from bomlens.llm.shingles import hashed_shingles, overlaps
@@ -28,6 +30,8 @@ from bomlens.llm.storage import keeping_only_result, store
 from bomlens.schemas import BYTES, LONG, schema_of
 from bomlens.tasks import Batches, map_batches
 
+Sizes = TypeVar("Sizes", np.ndarray, Column)
+
 
 @dataclass(frozen=True)
 class NearSettings:
@@ -53,6 +57,11 @@ class NearSettings:
     def bands(self) -> int:
         return bands_needed(self.similarity, self.band_rows, self.miss_rate)
 
+    def links(self, shared: Sizes, united: Sizes) -> Sizes:
+        """Whether these sizes of intersection and union make a link. Whole numbers keep the threshold itself exact."""
+        least = Fraction(self.similarity).limit_denominator()
+        return shared * least.denominator >= united * least.numerator
+
 
 @keeping_only_result
 def find_near_copies(docs: DataFrame, settings: NearSettings = NearSettings()) -> DataFrame:
@@ -63,11 +72,8 @@ def find_near_copies(docs: DataFrame, settings: NearSettings = NearSettings()) -
     """
     rows = docs.select(document_key(), whole_text().alias("text"))
     sketched = store(_sketch(rows.withColumn("digest", sha256(F.col("text"))), settings), "sketches")
-    distinct_texts = (
-        sketched.where("n_shingles > 0")
-        .groupBy("digest")
-        .agg(F.min("key").alias("first"), F.first("size").alias("size"), F.first("buckets").alias("buckets"))
-    )
+    same_for_all = [F.first(name).alias(name) for name in ("size", "n_shingles", "buckets")]
+    distinct_texts = sketched.where("n_shingles > 0").groupBy("digest").agg(F.min("key").alias("first"), *same_for_all)
     items = store(distinct_texts.withColumn("node", F.monotonically_increasing_id()), "texts")
 
     def fetch(wanted: DataFrame) -> DataFrame:
@@ -75,7 +81,8 @@ def find_near_copies(docs: DataFrame, settings: NearSettings = NearSettings()) -
         keys = wanted.withColumnRenamed("first", "key").hint("shuffle_hash")
         return once_per_key(rows.join(keys, "key")).select("node", "text")
 
-    linked = items.join(link_groups(items, fetch, partial(_Jaccard, settings)).drop("first"), "node", "left")
+    groups = link_groups(items, fetch, partial(_Jaccard, settings), partial(_find_loners, settings, items))
+    linked = items.join(groups.drop("first"), "node", "left")
     leaders = linked.select("digest", F.coalesce("leader", "first").alias("leader"))
     leader = F.coalesce("leader", "key")
     verdict = leader["doc_id"].alias("component_id"), (leader == F.col("key")).alias("kept")
@@ -107,18 +114,38 @@ def _sketch(rows: DataFrame, settings: NearSettings) -> DataFrame:
     return map_batches(rows, sketch, schema)
 
 
+def _find_loners(settings: NearSettings, items: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each `node` that no other of the `texts` can be linked with, since too many of its shingles are its alone.
+
+    At best a partner has all its other shingles and no more. A chunk passes each shingle on once, so a passage
+    that all texts have makes no hot key. Equal hashes in two texts can only make a loner be compared after all.
+    """
+
+    def tally(batches: Batches) -> Batches:
+        for chunk in chunks(batches):
+            hashes, counts = hashed_shingles(chunk["text"], settings.shingle_words)
+            shingles, first, holders = np.unique(hashes.view(np.int64), return_index=True, return_counts=True)
+            node = chunk["node"].take(owners(counts)[first])
+            yield pa.record_batch({"shingle": shingles, "node": node, "holders": holders})
+
+    tallies = map_batches(texts, tally, "shingle long, node long, holders long").repartition("shingle")
+    totals = tallies.groupBy("shingle").agg(F.min("node").alias("node"), F.sum("holders").alias("holders"))
+    own = totals.where("holders = 1").groupBy("node").agg(F.count("*").alias("n_own"))
+    can_link = settings.links(F.col("n_shingles") - F.col("n_own"), F.col("n_shingles"))
+    return own.join(items.select("node", "n_shingles"), "node").where(~can_link).select("node")
+
+
 class _Jaccard:
-    """Judges by exact set sizes, in whole numbers, so a pair right at the threshold is linked."""
+    """Judges by the exact sizes of the sets."""
 
     def __init__(self, settings: NearSettings, texts: pa.Array) -> None:
-        self._texts, self._width = texts, settings.shingle_words
-        self._least = Fraction(settings.similarity).limit_denominator()
+        self._texts, self._width, self._links = texts, settings.shingle_words, settings.links
 
     def candidates(self, probes: np.ndarray, members: np.ndarray) -> np.ndarray:
         both = np.concatenate((probes, members))
         first = both.min()
         shared, united = overlaps(self._texts[first : both.max() + 1], self._width, probes - first, members - first)
-        return shared * self._least.denominator >= united * self._least.numerator
+        return self._links(shared, united)
 
     def confirm(self, probe: int, member: int) -> bool:
         return True

@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from bomlens.llm import queries
+from bomlens.llm import linking, queries
 from bomlens.llm.components import connected_components
 from bomlens.llm.linking import TILE_BYTES_SETTING
 from bomlens.llm.near_dedup import NearSettings, drop_near_copies, find_near_copies
@@ -72,6 +72,26 @@ def test_crowded_buckets_lose_no_link_in_small_tiles(spark, as_if_large, configu
     assert sorted(map(tuple, found.select(*COLUMNS).collect())) == all_pairs(rows, 4)
 
 
+def test_documents_that_share_only_a_passage_are_not_compared_with_each_other(spark, monkeypatch):
+    rng = random.Random(4)
+    passage = prose(rng, 84)
+    texts = [f"{passage} {prose(rng, 21)}" for _ in range(400)]
+    # The passage has 80 shingles, so 20 more words are right at the threshold, and 21 just beyond it.
+    rows = numbered([*texts, f"{texts[0]} more", passage, f"{passage} {prose(rng, 20)}"])
+    compare, compared = linking._compare, []
+
+    def counting(seats, *rest):
+        compared.append(seats.select("node").distinct().count())
+        return compare(seats, *rest)
+
+    monkeypatch.setattr(linking, "_compare", counting)
+    found = find_near_copies(documents(spark, rows)).select(*COLUMNS).collect()
+    assert sorted(map(tuple, found)) == all_pairs(rows, 5)
+    assert {row.doc_id: row.component_id for row in found if not row.kept} == {400: 0, 402: 401}
+    with_pivots, with_each_other = compared
+    assert with_pivots > 390 and with_each_other <= 4
+
+
 def test_odd_texts_and_the_exact_threshold_while_executors_are_lost(spark):
     rng = random.Random(3)
     long, at, below = prose(rng, 100_000), prose(rng, 14).split(), prose(rng, 18).split()
