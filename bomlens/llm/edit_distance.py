@@ -14,7 +14,13 @@ def within_edits(one: str, other: str, allowed: int) -> bool:
         return False
     one, other = _after_common_start(one, other)
     one, other = _after_common_start(one[::-1], other[::-1])
-    return _cost_of_anchoring(one, other) <= allowed or edit_distance(one, other) <= allowed
+    if _cost_of_anchoring(one, other) <= allowed:
+        return True
+    # Dropping equally many characters from both never raises the distance.
+    dropped = max(len(one), len(other)) - allowed * 3 // 2
+    if dropped > 0 and edit_distance(one[dropped:], other[dropped:]) > allowed:
+        return False
+    return edit_distance(one, other) <= allowed
 
 
 def edit_distance(one: str, other: str) -> int:

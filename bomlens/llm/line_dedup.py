@@ -1,12 +1,13 @@
 """Removing lines that repeat across a corpus, also with small changes, such as menus and notices.
 
 Lines end at line feeds. Lines that are equal once normalised collapse first. Two others are linked if their
-SimHash fingerprints share a block and their edit similarity is high enough. Of each connected group, only
-the occurrence with the least document id and line number stays.
+edit similarity is high enough. They are compared if they share a stretch of text or a block of their SimHash
+fingerprints. Of each connected group, only the occurrence with the least document id and line number stays.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -20,36 +21,43 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bomlens.errors import InputError
-from bomlens.llm.arrays import chunks, distinct_per_row, owners, ranges
+from bomlens.llm.arrays import chunks, distinct, distinct_per_row, owners, ranges
 from bomlens.llm.documents import document_key, once_per_key, whole_text, with_decisions
+from bomlens.llm.edit_bounds import DistanceBound, allowed_edits, line_lengths, longest_partner
 from bomlens.llm.edit_distance import within_edits
 from bomlens.llm.expressions import let
 from bomlens.llm.linking import link_groups
 from bomlens.llm.simhash import HAS_CONTENT, Features, normalise
 from bomlens.llm.storage import keeping_only_result, store
+from bomlens.llm.stretches import shared_stretches, stretch_keys
 from bomlens.schemas import BYTES, LONG, schema_of
 from bomlens.tasks import Batches, map_batches
 
 # Small enough that the arrays of a chunk stay in the processor's cache.
 _CHUNK_BYTES = 1 << 18
+_PAIRS_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
 class LineSettings:
     """When two normalised lines are linked.
 
-    They must share one of the `blocks` of their fingerprints, differ in at most `max_bits` of the 64 bits
-    that all their features vote on, and reach this `similarity`: 1 - edit distance / length of the longer.
+    They must reach this `similarity`: 1 - edit distance / length of the longer. Their fingerprints have
+    this many `blocks`.
     """
 
     similarity: float = 0.8
     blocks: int = 8
-    max_bits: int = 22
 
     def __post_init__(self) -> None:
         if not 0 < self.similarity <= 1 or self.blocks < 1:
             raise InputError(f"the similarity must lie between 0 and 1, and there must be a block: {self}")
 
+    @property
+    def ratio(self) -> Fraction:
+        """The similarity as a ratio of whole numbers."""
+        return Fraction(self.similarity).limit_denominator()
+
 
 def report_repeated_lines(docs: DataFrame, settings: LineSettings = LineSettings()) -> DataFrame:
     """`doc_id`, `n_lines`, `n_removed` and the remaining `text` for the rows of `drop_repeated_lines`."""
@@ -88,10 +96,14 @@ def _first_occurrences(docs: DataFrame, settings: LineSettings) -> DataFrame:
     """For each document `key`, the `line_numbers` that lead a group."""
     rows = docs.select(document_key(), whole_text().alias("text"))
     first = F.min(F.struct("key", "line_no")).alias("first")
-    same_for_all = F.first("size").alias("size"), F.first("buckets").alias("buckets")
+    same_for_all = (F.first(name).alias(name) for name in ("size", "buckets", "text"))
     forms = _fingerprint(rows, settings.blocks).groupBy("digest").agg(first, *same_for_all).drop("digest")
-    items = store(forms.withColumn("node", F.monotonically_increasing_id()), "lines")
-    linked = link_groups(items, partial(_fetch_lines, rows), partial(_EditSimilarity, settings))
+    lines = store(forms.withColumn("node", F.monotonically_increasing_id()), "lines", compact=True)
+    shared = shared_stretches(lines, settings.ratio)
+    items = lines.join(shared.groupBy("node").agg(F.collect_list("bucket").alias("shared")), "node", "left")
+    buckets = F.concat("buckets", F.coalesce("shared", F.array())).alias("buckets")
+    items = store(items.select("node", "first", "size", buckets), "items")
+    linked = link_groups(items, partial(_fetch_lines, lines), partial(_EditSimilarity, settings))
     followers = linked.where(F.col("first") != F.col("leader")).selectExpr("first.key", "first.line_no AS follower")
     # The lines of a document lie scattered, so gathering them before the shuffle would save nothing.
     # A plain number in front of the key lets Spark sort them without comparing structs.
@@ -101,7 +113,7 @@ def _first_occurrences(docs: DataFrame, settings: LineSettings) -> DataFrame:
 
 
 def _fingerprint(rows: DataFrame, blocks: int) -> DataFrame:
-    """A row for each line with content. Its text stays behind: a 128-bit digest stands for the normalised line."""
+    """A row for each line with content. Its `text` is normalised, and a 128-bit digest tells equal ones."""
 
     def fingerprint(batches: Batches) -> Batches:
         for chunk in chunks(batches, max_bytes=_CHUNK_BYTES):
@@ -114,39 +126,69 @@ def _fingerprint(rows: DataFrame, blocks: int) -> DataFrame:
                 "digest": pa.array(map(xxhash.xxh3_128_digest, spellings), pa.binary()),
                 "size": pc.binary_length(lines).cast(pa.int64()),
                 "buckets": distinct_per_row(Features(lines, blocks).blocks()),
+                "text": lines,
             }
             yield pa.record_batch(columns).filter(pc.binary_length(lines).to_numpy() > 0)
 
-    key = rows.schema["key"].dataType
-    schema = schema_of(key=key, line_no=T.IntegerType(), digest=BYTES, size=LONG, buckets=T.ArrayType(LONG))
+    key, buckets = rows.schema["key"].dataType, T.ArrayType(LONG)
+    schema = schema_of(key=key, line_no=T.IntegerType(), digest=BYTES, size=LONG, buckets=buckets, text=BYTES)
     return map_batches(rows, fingerprint, schema)
 
 
-def _fetch_lines(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Each document is split once, however many of its lines are wanted."""
-
-    def with_text(line: Column) -> Column:
-        return F.struct(line["node"].alias("node"), F.col("lines")[line["line_no"]].alias("text"))
-
-    by_document = wanted.groupBy("first.key").agg(F.collect_list(F.struct("node", "first.line_no")).alias("wanted"))
-    split = once_per_key(rows.join(by_document, "key")).withColumn("lines", F.split("text", "\n"))
-    return split.select(F.inline(F.transform("wanted", with_text)))
+def _fetch_lines(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """A hash join spares the texts a sort."""
+    return lines.select("node", "text").join(wanted.select("node").hint("shuffle_hash"), "node")
 
 
 class _EditSimilarity:
-    """Judges lines by their fingerprints first, and then by their edit distance."""
+    """Judges normalised lines by exact bounds first, and then by their edit distance.
 
-    def __init__(self, settings: LineSettings, texts: pa.Array) -> None:
-        lines = normalise(texts)
-        features = Features(lines, settings.blocks)
-        self._blocks, self._whole, self._max_bits = features.blocks(), features.whole_lines(), settings.max_bits
-        self._lines = lines.view(pa.string()).to_numpy(zero_copy_only=False)
-        self._edits, self._per_characters = (1 - Fraction(settings.similarity).limit_denominator()).as_integer_ratio()
+    Lines without a common key stay apart, so that the result doesn't depend on which of them meet in a tile.
+    """
 
-    def candidates(self, probes: np.ndarray, members: np.ndarray) -> np.ndarray:
-        share_block = (self._blocks[probes, None] == self._blocks[members]).any(axis=2)
-        return share_block & (np.bitwise_count(self._whole[probes, None] ^ self._whole[members]) <= self._max_bits)
+    def __init__(self, settings: LineSettings, lines: pa.BinaryArray) -> None:
+        self._lines, self._similarity, self._blocks = lines, settings.ratio, settings.blocks
+        self._spellings = lines.view(pa.string()).to_numpy(zero_copy_only=False)
+        self._bound = DistanceBound(lines, self._similarity)
+        self._keys: dict[int, np.ndarray] = {}
+
+    def screen(self, tiles: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[np.ndarray]:
+        lengths = line_lengths(self._lines)
+        reach, (is_probe, is_member) = longest_partner(lengths, self._similarity), np.zeros((2, len(lengths)), bool)
+        waiting, cells = [], 0
+        for probes, members in tiles:
+            is_probe[probes] = is_member[members] = True
+            is_mirrored = is_member[probes, None] & is_probe[members] & (members <= probes[:, None])
+            matrix = (lengths[probes, None] <= reach[members]) & (lengths[members] <= reach[probes, None])
+            matrix &= ~is_mirrored
+            down, across = matrix.nonzero()
+            waiting.append((matrix, probes[down], members[across]))
+            cells += matrix.size
+            if cells >= _PAIRS_AT_ONCE:
+                yield from self._narrow(*zip(*waiting))
+                waiting, cells = [], 0
+        if waiting:
+            yield from self._narrow(*zip(*waiting))
 
     def confirm(self, probe: int, member: int) -> bool:
-        one, other = self._lines[probe][:-1], self._lines[member][:-1]
-        return within_edits(one, other, max(len(one), len(other)) * self._edits // self._per_characters)
+        if set(self._keys[probe].tolist()).isdisjoint(self._keys[member].tolist()):
+            return False
+        one, other = self._spellings[probe][:-1], self._spellings[member][:-1]
+        return within_edits(one, other, allowed_edits(max(len(one), len(other)), self._similarity))
+
+    def _narrow(self, matrices: tuple, probes: tuple, members: tuple) -> Iterator[np.ndarray]:
+        """Bound the pairs that the matrices mark, and work out the keys of the lines that remain."""
+        some, others = np.concatenate(probes), np.concatenate(members)
+        possible = self._bound.possible(some, others)
+        if possible.any():
+            self._learn_keys(distinct(np.concatenate((some[possible], others[possible]))))
+        for matrix, verdicts in zip(matrices, np.split(possible, np.cumsum(list(map(len, probes))))):
+            matrix[matrix.nonzero()] = verdicts
+            yield matrix
+
+    def _learn_keys(self, wanted: np.ndarray) -> None:
+        lines = self._lines.take(wanted)
+        blocks, (rows, keys) = Features(lines, self._blocks).blocks(), stretch_keys(lines, self._similarity)
+        rows, keys = np.append(rows, np.arange(len(wanted)).repeat(self._blocks)), np.append(keys, blocks)
+        by_line = np.split(keys[np.argsort(rows, kind="stable")], np.cumsum(np.bincount(rows)))
+        self._keys.update(zip(wanted.tolist(), by_line))

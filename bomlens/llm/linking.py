@@ -12,8 +12,8 @@ spread over the cluster, and a tile returns a spanning forest instead of all its
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise, starmap
 from typing import Protocol
 
 import numpy as np
@@ -45,7 +45,17 @@ class Judge(Protocol):
         """Whether a candidate pair is similar."""
 
 
-JudgeOf = Callable[[pa.Array], Judge]
+class BatchJudge(Protocol):
+    """A judge whose bounds only pay when they are worked out for many tiles together."""
+
+    def screen(self, tiles: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[np.ndarray]:
+        """The matrix of candidates for the probes and members of each tile."""
+
+    def confirm(self, probe: int, member: int) -> bool:
+        """Whether a candidate pair is similar."""
+
+
+JudgeOf = Callable[[pa.Array], Judge | BatchJudge]
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -156,14 +166,16 @@ def _whole_tiles(batches: Batches) -> Batches:
         yield unfinished
 
 
-def _least_in_tile(tiles: pa.RecordBatch, judge: Judge) -> np.ndarray:
+def _least_in_tile(tiles: pa.RecordBatch, judge: Judge | BatchJudge) -> np.ndarray:
     """For each row, the least component that it reaches within its tile. Connected pairs aren't confirmed."""
     is_probe, is_member = (tiles[role].to_numpy(zero_copy_only=False) for role in ("probe", "member"))
     labels = tiles["component"].to_numpy().copy()
-    for start, stop in pairwise(run_bounds(tiles["tile"].to_numpy())):
-        rows, own_labels = np.arange(start, stop), labels[start:stop]
-        probes, members = rows[is_probe[start:stop]], rows[is_member[start:stop]]
-        for probe, is_candidate in zip(probes, judge.candidates(probes, members)):
+    spans = list(pairwise(run_bounds(tiles["tile"].to_numpy())))
+    sides = [tuple(start + np.flatnonzero(role[start:stop]) for role in (is_probe, is_member)) for start, stop in spans]
+    matrices = judge.screen(sides) if hasattr(judge, "screen") else starmap(judge.candidates, sides)
+    for (start, stop), (probes, members), matrix in zip(spans, sides, matrices):
+        own_labels = labels[start:stop]
+        for probe, is_candidate in zip(probes, matrix):
             partners = members[is_candidate]
             for partner in partners[labels[partners] != labels[probe]]:
                 if labels[partner] != labels[probe] and judge.confirm(probe, partner):

@@ -13,10 +13,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from bomlens.llm.edit_bounds import DistanceBound
 from bomlens.llm.edit_distance import edit_distance, within_edits
 from bomlens.llm.line_dedup import LineSettings, drop_repeated_lines, report_repeated_lines
 from bomlens.llm.linking import TILE_BYTES_SETTING
 from bomlens.llm.simhash import Features, majority_bits, normalise
+from bomlens.llm.stretches import stretch_keys
 from tests.llm.corpora import documents, edited, least_reachable, numbered, prose
 
 
@@ -32,8 +34,7 @@ def plain_distance(one: str, other: str) -> int:
 def candidates(lines: list[str], others: list[str]) -> np.ndarray:
     defaults = LineSettings()
     one, other = (Features(normalise(pa.array(side)), defaults.blocks) for side in (lines, others))
-    is_close = np.bitwise_count(one.whole_lines() ^ other.whole_lines()) <= defaults.max_bits
-    return (one.blocks() == other.blocks()).any(axis=1) & is_close
+    return (one.blocks() == other.blocks()).any(axis=1)
 
 
 @settings(deadline=None)
@@ -92,11 +93,10 @@ def test_groups_equal_those_of_all_pairs(spark, as_if_large, configure):
     first_place = {}
     for place, line in enumerate(lines):
         first_place.setdefault(" ".join(re.findall("[a-z]+", line.lower())), place)
-    pairs = list(combinations(first_place, 2))
     links = [
         (first_place[one], first_place[other])
-        for (one, other), close in zip(pairs, candidates(*map(list, zip(*pairs))))
-        if close and 5 * plain_distance(one, other) <= max(len(one), len(other))
+        for one, other in combinations(first_place, 2)
+        if 5 * plain_distance(one, other) <= max(len(one), len(other))
     ]
     leaders = set(least_reachable(first_place.values(), links).values())
     staying = [[lines[place] for place in range(5 * key, 5 * key + 5) if place in leaders] for key, _ in rows]
@@ -105,6 +105,57 @@ def test_groups_equal_those_of_all_pairs(spark, as_if_large, configure):
     assert 35 < len(leaders) < len(first_place) - 40
 
 
+def similar(one: str, other: str) -> bool:
+    return 5 * edit_distance(one, other) <= max(len(one), len(other))
+
+
+def around_threshold(rng: random.Random, line: str) -> tuple[str, str]:
+    """Replace word after word, and give the last version that is similar to the line and the first that isn't."""
+    near = line
+    while similar(line, far := edited(rng, near, 1)):
+        near = far
+    return near, far
+
+
+def test_lines_with_replaced_words_go_down_to_the_threshold_and_no_further(spark):
+    rng, texts, expected = random.Random(3), [], []
+    for n_words in [12, 16, 20, 30, 40, 78, 100, 200] * 25:
+        one, other = prose(rng, n_words), prose(rng, n_words)
+        staying = f"{one}\n{other}\n{around_threshold(rng, other)[1]}"
+        texts.append(f"{staying}\n{around_threshold(rng, one)[0]}")
+        expected.append(staying)
+    found = drop_repeated_lines(documents(spark, numbered(texts))).select("doc_id", "text")
+    assert sorted(map(tuple, found.collect())) == numbered(expected)
+
+
+@pytest.mark.parametrize("letters", ["abcdefgh  ", "0123456789abcdef", "一二三四五六七八九十"])
+def test_a_line_shares_a_stretch_with_its_longest_extension(letters):
+    rng = random.Random(4)
+    for length in range(50, 700):
+        line = "".join(rng.choices(letters, k=length * 5 // 4))
+        rows, keys = stretch_keys(normalise(pa.array([line, line[-length:]])), LineSettings().ratio)
+        one, other = (" ".join(text.split()) for text in (line, line[-length:]))
+        assert set(keys[rows == 0]) & set(keys[rows == 1]) or not similar(one, other)
+
+
+def mistyped(rng: random.Random, line: str, n_edits: int) -> str:
+    """The line with made-up typing errors: letters are added, dropped and replaced."""
+    for _ in range(n_edits):
+        at = rng.randrange(len(line))
+        line = line[:at] + rng.choice(["", *"xyz"]) + line[at + rng.randint(0, 1) :] or line
+    return " ".join(line.split())
+
+
+def test_the_distance_bound_is_exact_for_plain_letters():
+    rng = random.Random(5)
+    lines = ["".join(rng.choices("abcd", k=length)) for length in [*range(1, 400), 1000, 1400] * 5]
+    others = [mistyped(rng, line, rng.randint(len(line) // 5, len(line) // 3 + 1)) for line in lines]
+    expected, places = list(map(similar, lines, others)), np.arange(len(lines))
+    bound = DistanceBound(normalise(pa.array(lines + others)), LineSettings().ratio)
+    assert bound.possible(places, places + len(lines)).tolist() == expected
+    assert 0.2 < np.mean(expected) < 0.8
+
+
 def test_odd_rows(spark):
     rng = random.Random(2)
     long = prose(rng, 100_000)
