@@ -9,8 +9,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from bomlens.llm.arrays import flat_bytes, offsets_of, owners, ranges, run_bounds
+from bomlens.llm.arrays import flat_bytes, mix, offsets_of, owners, ranges, run_bounds
 
+_GRAM = 3
+# Trigrams that share a cell only loosen the bound.
+_GRAM_CELLS = 512
 _LETTERS = 64
 # Few enough to stay in the processor's cache.
 _LANES = 1 << 13
@@ -38,6 +41,23 @@ def allowed_edits(longer: np.ndarray | int, similarity: Fraction) -> np.ndarray
     return longer * (similarity.denominator - similarity.numerator) // similarity.denominator
 
 
+class GramBound:
+    """An edit spoils at most three of a line's trigrams, and all others turn up in its partner (Ukkonen, 1992)."""
+
+    def __init__(self, lines: pa.BinaryArray, similarity: Fraction) -> None:
+        lengths = line_lengths(lines)
+        codes = code_points(pc.binary_join_element_wise(b" ", lines, b"")).astype(np.uint64)
+        cell = mix(np.roll(codes, 1) << 42 | codes << 21 | np.roll(codes, -1)) % _GRAM_CELLS
+        self._counts = np.zeros((len(lines), _GRAM_CELLS), np.float32)
+        np.add.at(self._counts.ravel(), owners(lengths + 2) * _GRAM_CELLS + cell.view(np.int64), np.float32(1))
+        self._present = np.minimum(self._counts, 1)
+        self._needed = (lengths + 2 - _GRAM * allowed_edits(lengths, similarity)).astype(np.float32)
+
+    def possible(self, longer: slice, shorter: slice) -> np.ndarray:
+        """A matrix that is true where enough of a longer line's trigrams may be in a shorter one."""
+        return self._counts[longer] @ self._present[shorter].T >= self._needed[longer, None]
+
+
 class DistanceBound:
     """The edit distance once characters are folded to 64 letters, which can only make it smaller.
 

@@ -1,8 +1,9 @@
 """Removing lines that repeat across a corpus, also with small changes, such as menus and notices.
 
 Lines end at line feeds. Lines that are equal once normalised collapse first. Two others are linked if their
-edit similarity is high enough. They are compared if they share a stretch of text or a block of their SimHash
-fingerprints. Of each connected group, only the occurrence with the least document id and line number stays.
+edit similarity is high enough. Short lines are all compared with each other, and longer ones if they share a
+stretch of text or a block of their SimHash fingerprints. Of each connected group, only the occurrence with
+the least document id and line number stays.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from bomlens.llm.edit_bounds import DistanceBound, allowed_edits, line_lengths,
 from bomlens.llm.edit_distance import within_edits
 from bomlens.llm.expressions import let
 from bomlens.llm.linking import link_groups
+from bomlens.llm.short_lines import link_short_lines
 from bomlens.llm.simhash import HAS_CONTENT, Features, normalise
 from bomlens.llm.storage import keeping_only_result, store
 from bomlens.llm.stretches import shared_stretches, stretch_keys
@@ -42,12 +44,14 @@ _PAIRS_AT_ONCE = 1 << 18
 class LineSettings:
     """When two normalised lines are linked.
 
-    They must reach this `similarity`: 1 - edit distance / length of the longer. Their fingerprints have
-    this many `blocks`.
+    They must reach this `similarity`: 1 - edit distance / length of the longer. Among lines of up to
+    `exhaustive_length` characters every such pair is found, in time that grows with the square of their number.
+    Other pairs must share a stretch of text or one of the `blocks` of their fingerprints.
     """
 
     similarity: float = 0.8
     blocks: int = 8
+    exhaustive_length: int = 64
 
     def __post_init__(self) -> None:
         if not 0 < self.similarity <= 1 or self.blocks < 1:
@@ -103,7 +107,8 @@ def _first_occurrences(docs: DataFrame, settings: LineSettings) -> DataFrame:
     items = lines.join(shared.groupBy("node").agg(F.collect_list("bucket").alias("shared")), "node", "left")
     buckets = F.concat("buckets", F.coalesce("shared", F.array())).alias("buckets")
     items = store(items.select("node", "first", "size", buckets), "items")
-    linked = link_groups(items, partial(_fetch_lines, lines), partial(_EditSimilarity, settings))
+    short_links = link_short_lines(lines, settings.exhaustive_length, settings.ratio)
+    linked = link_groups(items, partial(_fetch_lines, lines), partial(_EditSimilarity, settings), known=short_links)
     followers = linked.where(F.col("first") != F.col("leader")).selectExpr("first.key", "first.line_no AS follower")
     # The lines of a document lie scattered, so gathering them before the shuffle would save nothing.
     # A plain number in front of the key lets Spark sort them without comparing structs.

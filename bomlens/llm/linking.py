@@ -59,20 +59,26 @@ JudgeOf = Callable[[pa.Array], Judge | BatchJudge]
 Step = Callable[[DataFrame], DataFrame]
 
 
-def link_groups(items: DataFrame, fetch: Step, judge: JudgeOf, find_loners: Step | None = None) -> DataFrame:
+def link_groups(
+    items: DataFrame, fetch: Step, judge: JudgeOf, find_loners: Step | None = None, known: DataFrame | None = None
+) -> DataFrame:
     """Each `node` that is linked to another, with its `first` and its `leader`: the least `first` in its group.
 
     `items` is a stored table of a unique `node`, a sortable `first`, the text's `size` and its `buckets`.
     `fetch` is given `node` and `first` of the items that share a bucket, and returns `node` and `text`.
     `find_loners` is given some of those rows, and returns each `node` that can't be similar to another of them.
+    `known` is a stored table of links that are proven already, each from a `node` to a smaller `parent`.
     """
     neighbours = _neighbours(items)
-    origins = store(items.select("node", "first").join(neighbours.select("node").distinct(), "node"), "origins")
+    involved = neighbours.select("node")
+    if known is not None:
+        involved = involved.union(known.select(F.explode(F.array("node", "parent"))))
+    origins = store(items.select("node", "first").join(involved.distinct(), "node"), "origins")
     texts = store(fetch(origins), "candidates")
 
     is_pivot = F.col("node") == F.col("pivot")
     around_pivots = neighbours.select(F.col("pivot").alias("arena"), "node", "size", is_pivot.alias("probe"))
-    stars = _compare(around_pivots.withColumn("component", F.col("node")), texts, judge)
+    stars = _compare(around_pivots.withColumn("component", F.col("node")), texts, judge, known)
     seats = _arenas_with_strays(neighbours.where(F.col("crowded") & ~is_pivot), stars)
     merged = _compare(_without_loners(seats, texts, find_loners) if find_loners else seats, texts, judge)
 
@@ -112,7 +118,7 @@ def _without_loners(seats: DataFrame, texts: DataFrame, find_loners: Step) -> Da
     return store(unsettled.join(loners, "node", "left_anti"), "arenas")
 
 
-def _compare(seats: DataFrame, texts: DataFrame, judge: JudgeOf) -> DataFrame:
+def _compare(seats: DataFrame, texts: DataFrame, judge: JudgeOf, known: DataFrame | None = None) -> DataFrame:
     """Compare each `probe` with every `node` of its `arena`, and return which of their components connect."""
 
     def link_tiles(batches: Batches) -> Batches:
@@ -122,7 +128,8 @@ def _compare(seats: DataFrame, texts: DataFrame, judge: JudgeOf) -> DataFrame:
             yield pa.record_batch({"node": before, "parent": after}).filter(before != after)
 
     filled = spread(_tiles(seats).join(texts, "node"), "tile").sortWithinPartitions("tile", "node")
-    return connected_components(store(map_batches(filled, link_tiles, "node long, parent long"), "links"))
+    links = map_batches(filled, link_tiles, "node long, parent long")
+    return connected_components(store(links if known is None else links.union(known), "links"))
 
 
 def _tiles(seats: DataFrame) -> DataFrame:

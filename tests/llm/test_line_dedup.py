@@ -13,6 +13,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from bomlens.llm import short_lines
 from bomlens.llm.edit_bounds import DistanceBound
 from bomlens.llm.edit_distance import edit_distance, within_edits
 from bomlens.llm.line_dedup import LineSettings, drop_repeated_lines, report_repeated_lines
@@ -156,6 +157,24 @@ def test_the_distance_bound_is_exact_for_plain_letters():
     assert 0.2 < np.mean(expected) < 0.8
 
 
+def test_short_lines_are_grouped_as_by_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(short_lines, "_GROUP_LINES", 150)
+    monkeypatch.setattr(short_lines, "_STRIP_LINES", 16)
+    rng = random.Random(6)
+    # Made-up menu entries and notices.
+    lines = ["log in", "log on", "page 1 of 9", "page 2 of 9", "as of 3 may 2021", "as of 4 may 2022", "home", "hose"]
+    lines += ["次のページ", "前のページ", "größe", "grüße", "a", "b"]
+    for n_words in [*range(1, 11)] * 12:
+        line = prose(rng, n_words)[:52].strip()
+        lines += [line, edited(rng, line, 1), *(mistyped(rng, line, len(line) // 4) for _ in range(3))]
+    lines = [line for line in dict.fromkeys(lines) if line]
+    links = [(a, b) for (a, one), (b, other) in combinations(enumerate(lines), 2) if similar(one, other)]
+    leaders = set(least_reachable(range(len(lines)), links).values())
+    found = drop_repeated_lines(documents(spark, numbered(lines)), keep_empty=False)
+    assert {row.doc_id for row in found.collect()} == leaders
+    assert 150 < len(leaders) < len(lines) - 150
+
+
 def test_odd_rows(spark):
     rng = random.Random(2)
     long = prose(rng, 100_000)
