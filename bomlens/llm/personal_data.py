@@ -23,7 +23,7 @@ from bomlens.llm.expressions import let, running
 MIN_SCORE = 50
 SUPPORT_POINTS = 30
 DOUBT_POINTS = 20
-# Context reaches this many characters to either side, but not beyond another match of the same pattern.
+# Context reaches this many characters to either side, also into and beyond other matches.
 CONTEXT_CHARS = 32
 # Words that suggest that a number names a thing and not a person.
 DOUBT_WORDS = ("order", "invoice", "serial", "version", "isbn", "sku", "tracking", "checksum", "commit")
@@ -147,8 +147,7 @@ def _confirmed_spans(text: Column, recognizer: Recognizer) -> Column:
 
     def place(values: Column, gaps: Column) -> Column:
         def span(end: Column, at: Column) -> Column:
-            before, after = F.right(gaps[at], F.lit(CONTEXT_CHARS)), F.left(gaps[at + 1], F.lit(CONTEXT_CHARS))
-            score = _score(recognizer, F.concat_ws(" ", before, after))
+            score = let(_context(values, gaps, at), lambda context: _score(recognizer, context))
             fields = F.struct(F.lit(recognizer.kind), end - F.length(values[at]), end, score)
             return F.when(recognizer.confirm(values[at]), fields)
 
@@ -162,6 +161,22 @@ def _confirmed_spans(text: Column, recognizer: Recognizer) -> Column:
     return let(F.regexp_extract_all(text, F.lit(recognizer.pattern), 0), place_if_any)
 
 
+def _context(values: Column, gaps: Column, at: Column) -> Column:
+    """The text around a match, put together from its neighbours, because a substring would scan from the start.
+
+    A gap and its match have at least one character, so as many of them as the context has characters suffice.
+    """
+
+    def joined(first: Column, count: Column) -> Column:
+        sides = (F.slice(pieces, first + 1, count) for pieces in (gaps, values))
+        return F.array_join(F.zip_with(*sides, lambda gap, value: F.concat_ws("", gap, value)), "")
+
+    reach = F.lit(CONTEXT_CHARS)
+    earlier = F.least(at, reach)
+    before, after = F.concat(joined(at - earlier, earlier), gaps[at]), joined(at + 1, reach)
+    return F.concat_ws(" ", F.right(before, reach), F.left(after, reach))
+
+
 def _score(recognizer: Recognizer, context: Column) -> Column:
     def mentions(words: Sequence[str]) -> Column:
         choices = "|".join(map(re.escape, words))

@@ -73,6 +73,24 @@ def test_checksums_and_context_decide(spark):
     assert {text: [(s.kind, text[s.start : s.end], s.score) for s in spans] for text, spans in found} == cases
 
 
+def test_context_reaches_across_neighbouring_matches(spark):
+    # The numbers and the secret are made up for the test.
+    one, other, secret = "078-05-1120", "219-09-9999", "0123456789abcdef" * 2 + "01234567"
+    cases = {
+        f"SSN {one}, {other}": [one, other],
+        f"{one}, {other} (SSN)": [one, other],
+        f"SSN 000-05-1120, {other}": [other],
+        f'"github_access_token": "{secret}"': [secret],
+        f"SSN {one}{'😀' * 17}{other}": [one, other],
+        f"SSN {one}{'😀' * 18}{other}": [one],
+        f"{one}{' ' * 17}{other} SSN": [one, other],
+        f"{one}{' ' * 18}{other} SSN": [other],
+        f"{one} " * 50 + "SSN" + f" {other}" * 50: [one] * 3 + [other] * 3,
+    }
+    found = zip(cases, found_spans(spark, list(cases)))
+    assert {text: [text[span.start : span.end] for span in spans] for text, spans in found} == cases
+
+
 def test_very_long_runs_and_very_many_matches(spark):
     runs = ["a" * 300_000, "1" * 300_000, "1 " * 150_000, "+1" + " " * 300_000]
     *quiet, dotted, many = found_spans(spark, [*runs, "a@b" + ".c" * 100_000, "é a@b.co " * 20_000])
