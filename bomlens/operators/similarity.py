@@ -1,26 +1,36 @@
 """For each incoming BOM, the known BOM whose set of pairs is most like its own.
 
-This is an exact similarity join with a prefix filter (Bayardo, Ma and Srikant, 2007): with pairs ordered
-from rare to common, two similar sets share one among the first few of each. Only those are joined, so
-the pairs that every BOM has bring no candidates. Equal sets are searched once.
+This is an exact similarity search. Equal sets are searched once. The sets of each side are dealt into groups,
+and every two groups meet in one tile of bounded size, which returns only the best match of each incoming set.
+Sets that merely share standard parts, whose number grows with the square of the input, are so never rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bomlens.functions.aggregates import fingerprint
 from bomlens.functions.labels import is_incoming
 from bomlens.operators.baskets import number_items
-from bomlens.operators.joins import join_in_pieces, lookup
+from bomlens.operators.groups import distinct_in_pieces
+from bomlens.operators.joins import lookup
 from bomlens.schemas import PAIR
 from bomlens.settings import require_share
+from bomlens.tasks import map_groups
 from bomlens.workspace import materialize
 
 _BOM = ["source_file", "is_incoming"]
-# Pairs are put into strata: by their number of sets, in steps of a factor of 2, then at random.
-_STRATA_PER_DOUBLING = 8
+_MATCH = "set_id long, closest_file string, shared_pairs long, similarity double"
+# About how many members the sets on one side of a tile have together.
+_GROUP_MEMBERS = 4_000_000
+# Bounds are loosened by this much, so that rounding never rules out a match.
+_MARGIN = 1e-6
 
 
 def closest_known_boms(lines: DataFrame, min_similarity: float = 0.5) -> DataFrame:
@@ -29,70 +39,102 @@ def closest_known_boms(lines: DataFrame, min_similarity: float = 0.5) -> DataFra
     Similarity is Jaccard's. Ties go to the smallest name. Below `min_similarity` the last three are null.
     """
     require_share("the minimum similarity", min_similarity)
-    members = materialize(lines.select("source_file", is_incoming().alias("is_incoming"), *PAIR).distinct(), "members")
+    sided = lines.select("source_file", is_incoming().alias("is_incoming"), *PAIR)
+    members = materialize(distinct_in_pieces(sided, _BOM), "members")
     boms = materialize(members.groupBy(*_BOM).agg(F.count("*").alias("size"), fingerprint(*PAIR).alias("set")), "boms")
     distinct = boms.groupBy("is_incoming", "set", "size").agg(F.min("source_file").alias("source_file"))
     sets = materialize(distinct.withColumn("set_id", F.monotonically_increasing_id()), "sets")
 
-    matches = _similar_sets(_numbered(lookup(members, sets, _BOM)), min_similarity)
-    named = lookup(matches, sets.selectExpr("set_id AS set_b", "source_file AS closest_file"), ["set_b"])
+    matches = _best_in_tiles(_with_items(sets, members), min_similarity)
     best = F.min(F.struct(-F.col("similarity"), "closest_file", "shared_pairs", "similarity")).alias("best")
-    closest = named.groupBy(F.col("set_a").alias("set_id")).agg(best).join(sets.select("set_id", "set"), "set_id")
+    closest = matches.groupBy("set_id").agg(best).join(sets.select("set_id", "set"), "set_id")
     return lookup(boms.where("is_incoming"), closest, ["set"], "left").selectExpr(
         "source_file", "size AS pair_count", "best.closest_file", "best.shared_pairs", "best.similarity"
     )
 
 
-def _numbered(members: DataFrame) -> DataFrame:
-    """The members of the sets with an `item_id`, its `stratum`, and the number of `known_sets` that have it."""
-    counted = members.groupBy(*PAIR).agg(F.count_if(~F.col("is_incoming")).alias("known_sets"))
-    doublings = F.floor(F.log2(F.col("known_sets") + 1))
-    stratum = doublings * _STRATA_PER_DOUBLING + F.pmod(F.xxhash64(*PAIR), F.lit(_STRATA_PER_DOUBLING))
-    numbered = lookup(members, number_items(counted.withColumn("stratum", stratum)), PAIR)
-    return materialize(numbered.select("set_id", "is_incoming", "size", "item_id", "stratum", "known_sets"), "held")
-
-
-def _prefixes(held: DataFrame, min_similarity: float) -> DataFrame:
-    """Each set's rarest members, by whole strata: more than a similar set can lack. A window has a row per stratum."""
-    so_far = F.sum("count").over(Window.partitionBy("set_id").orderBy("stratum"))
-    ends = (
-        held.groupBy("set_id", "size", "stratum")
-        .count()
-        .withColumn("rest", F.col("size") - so_far)
-        .where((F.col("rest") + F.col("count")) / F.col("size") >= min_similarity)
-        .groupBy("set_id")
-        .agg(F.max("stratum").alias("end"), F.min("rest").alias("rest"))
-    )
-    return materialize(lookup(held, ends, ["set_id"]).where(F.col("stratum") <= F.col("end")), "prefixes")
+def _with_items(sets: DataFrame, members: DataFrame) -> DataFrame:
+    """The sets with their `items`: the numbers of those of their pairs that occur on both sides."""
+    on_both_sides = members.groupBy(*PAIR).agg((F.min("is_incoming") != F.max("is_incoming")).alias("both"))
+    numbered = lookup(members, number_items(on_both_sides.where("both").drop("both")), PAIR)
+    lists = numbered.repartition(*_BOM).groupBy(*_BOM).agg(F.sort_array(F.collect_list("item_id")).alias("items"))
+    return materialize(lists.join(sets.drop("set"), _BOM), "held")
+
+
+def _best_in_tiles(held: DataFrame, min_similarity: float) -> DataFrame:
+    """For each incoming `set_id`, the best match in every group of known sets that has one."""
 
+    def search(tile: pa.Table) -> pa.Table:
+        return _search_tile(tile, min_similarity)
 
-def _similar_sets(held: DataFrame, min_similarity: float) -> DataFrame:
-    """Each incoming `set_a` and known `set_b` that are similar enough, with `shared_pairs` and `similarity`.
+    members = dict(held.groupBy("is_incoming").agg(F.sum(F.size("items"))).collect())
+    columns = members.get(False, 0) // _GROUP_MEMBERS + 1
+    cores = held.sparkSession.sparkContext.defaultParallelism
+    rows = max(members.get(True, 0) // _GROUP_MEMBERS + 1, cores // columns)
+    own_row, own_column = (F.pmod(F.xxhash64("set_id"), F.lit(count)).cast("int") for count in (rows, columns))
+    across = F.sequence(own_row * columns, (own_row + 1) * columns - 1)
+    down = F.sequence(own_column, F.lit(rows * columns - 1), F.lit(columns))
+    seats = held.withColumn("tile", F.explode(F.when(F.col("is_incoming"), across).otherwise(down)))
+    return map_groups(seats.repartitionById(rows * columns, "tile"), ["tile"], search, _MATCH)
 
-    Two sets share at most what their prefixes share, and the rest of the set whose prefix ends first.
+
+def _search_tile(tile: pa.Table, min_similarity: float) -> pa.Table:
+    """The best known set for each incoming one, by a prefix filter with counts (Wang, Li and Feng, 2012).
+
+    Items go from rare to common. Sets that share n items have the first k of those before their last n - k,
+    so only such early items are looked up. The few sets that are found k times are then compared in full.
     """
-    prefixes = _prefixes(held, min_similarity).where("known_sets > 0")
-    about = ["set_id", "size", "end", "rest", "item_id", "known_sets"]
-    incoming = prefixes.where("is_incoming").select(*about).toDF("set_a", "size_a", "end_a", "rest_a", *about[4:])
-    known = prefixes.where("NOT is_incoming").select(*about).toDF("set_b", "size_b", "end_b", "rest_b", *about[4:])
-
-    couple = ["set_a", "size_a", "set_b", "size_b"]
-    similarity = F.col("shared_pairs") / (F.col("size_a") + F.col("size_b") - F.col("shared_pairs"))
-    unseen = F.when(F.col("end_a") <= F.col("end_b"), F.col("rest_a")).otherwise(F.col("rest_b"))
-    candidates = (
-        join_in_pieces(incoming, known, ["item_id"], "known_sets", by="set_b")
-        .where(F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= min_similarity)
-        .groupBy(*couple)
-        .agg((F.count("*") + F.max(unseen)).alias("shared_pairs"))
-        .where(similarity >= min_similarity)
-        .select(*couple)
-    )
-    own = held.where("is_incoming").selectExpr("set_id AS set_a", "size AS size_a", "item_id")
-    return (
-        join_in_pieces(candidates, own, ["set_a"], "size_a", by="item_id")
-        .join(held.selectExpr("set_id AS set_b", "item_id"), ["set_b", "item_id"], "left_semi")
-        .groupBy(*couple)
-        .agg(F.count("*").alias("shared_pairs"))
-        .withColumn("similarity", similarity)
-        .where(F.col("similarity") >= min_similarity)
-    )
+    tile = tile.sort_by("source_file")
+    sizes, incoming = tile["size"].to_numpy(), tile["is_incoming"].to_numpy()
+    counts = pc.list_value_length(tile["items"]).to_numpy().astype(np.int64)
+    owner, ends = np.repeat(np.arange(len(tile)), counts), np.cumsum(counts)
+    items = _rarest_first(pc.list_flatten(tile["items"]).combine_chunks(), owner)
+    # Similar sets share at least the sum of their dues.
+    rate = min_similarity / (1 + min_similarity)
+    dues, rest = rate * sizes, ends[owner] - np.arange(len(items))
+    hits_needed = np.clip(np.ceil(min_similarity * sizes - _MARGIN), 1, 2 + dues // 3).astype(np.int64)
+    spare = rest - dues[owner] + _MARGIN
+
+    listed = np.flatnonzero(~incoming[owner] & (spare >= (dues * min_similarity * 2 / 3 - 1)[owner]))
+    span = int(sizes.max()) + 1
+    keys = items[listed] * span + sizes[owner[listed]]
+    order = np.argsort(keys)
+    keys, holders, leeway = keys[order], owner[listed[order]].astype(np.int32), spare[listed[order]]
+
+    found, is_own = [], np.zeros(items.max() + 1, bool)
+    for probe in np.flatnonzero(incoming & (counts / sizes >= min_similarity)).tolist():
+        own, size, needed = slice(ends[probe] - counts[probe], ends[probe]), sizes[probe], hits_needed[probe]
+        largest = np.minimum((spare[own] + needed - 1) / rate, min(size / min_similarity + _MARGIN, span - 1))
+        smallest = math.ceil(min_similarity * size - _MARGIN)
+        early = items[own][largest >= smallest] * span
+        starts = keys.searchsorted(early + smallest).tolist()
+        stops = keys.searchsorted(early + largest[: len(early)].astype(np.int64), "right").tolist()
+        least = dues[probe] - needed + 1
+        lists = [holders[start:stop][leeway[start:stop] >= least] for start, stop in zip(starts, stops) if start < stop]
+        if len(lists) < needed:
+            continue
+        hits = np.sort(np.concatenate(lists))
+        later = hits[needed - 1 :]
+        partners = np.unique(later[later == hits[: len(later)]])
+        if not len(partners):
+            continue
+        lengths = counts[partners]
+        bounds = np.cumsum(lengths)
+        theirs = items[np.repeat(ends[partners] - bounds, lengths) + np.arange(bounds[-1])]
+        is_own[items[own]] = True
+        shared = np.add.reduceat(is_own[theirs], bounds - lengths, dtype=np.int64)
+        is_own[items[own]] = False
+        best = np.argmax(shared / (size + sizes[partners] - shared))
+        found.append((probe, partners[best], shared[best]))
+
+    probes, closest, shared = np.array(found, np.int64).reshape(-1, 3).T
+    similarity = shared / (sizes[probes] + sizes[closest] - shared)
+    names = {"set_id": tile["set_id"].take(probes), "closest_file": tile["source_file"].take(closest)}
+    return pa.table({**names, "shared_pairs": shared, "similarity": similarity}).filter(similarity >= min_similarity)
+
+
+def _rarest_first(ids: pa.Array, owner: np.ndarray) -> np.ndarray:
+    """The items renumbered from rare to common, and ascending within each of the consecutive sets that own them."""
+    codes = ids.dictionary_encode().indices.to_numpy()
+    ranks = np.argsort(np.argsort(np.bincount(codes)))
+    return np.sort(owner * len(ranks) + ranks[codes]) % len(ranks)
