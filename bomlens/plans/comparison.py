@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from bomlens.functions.labels import classify_rarity, is_incoming
 from bomlens.operators.classify import first_line_per_pair, label_pairs
 from bomlens.operators.metrics import METRICS, count_files_by_side
-from bomlens.operators.uses import pair_uses, with_descriptions
+from bomlens.operators.uses import leading_uses, pair_uses, with_descriptions
 from bomlens.schemas import PAIR
 from bomlens.settings import RARITY_THRESHOLD
 from bomlens.workspace import materialize
@@ -68,7 +68,7 @@ class Comparison:
 
     def _describe(self, side: Column, *within: str) -> DataFrame:
         """The pairs of a side with their first line there, their metrics and their labels."""
-        uses = self._uses.where(side).drop("line_count").withColumn("highlight", is_incoming())
+        uses = leading_uses(self._uses).where(side).withColumn("highlight", is_incoming())
         described = with_descriptions(first_line_per_pair(uses, *within), self.lines.where(side))
         return described.join(self._pairs, list(PAIR))
 

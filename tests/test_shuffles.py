@@ -11,8 +11,14 @@ from glob import glob
 
 import pytest
 
+from bomlens.operators import groups
+from bomlens.operators.classify import first_line_per_pair
+from bomlens.operators.metrics import count_files_by_side
+from bomlens.operators.uses import leading_uses, pair_uses
+from bomlens.queries.dataset import Dataset
 from bomlens.queries.registry import all_queries
-from bomlens.schemas import OUTCOMES
+from bomlens.schemas import LOAD_ORDER, OUTCOMES, PAIR
+from tests.brute_force import bag
 from tests.builders import DELIVERY, HISTORY, bom, write_dataset
 
 FILES, FILE_LINES = 1000, 40
@@ -59,6 +65,7 @@ def shuffled_bytes(spark, run: Callable[[], object]) -> int:
 
 BYTES_PER_LINE = {
     "closest_known_bom": 60,
+    "pair_catalog": 60,
 }
 
 
@@ -66,3 +73,19 @@ BYTES_PER_LINE = {
 def test_few_bytes_are_shuffled_for_each_line(spark, standard_dir, name):
     shuffled = shuffled_bytes(spark, lambda: all_queries()[name](spark, standard_dir).collect())
     assert 0 < shuffled / (FILES * FILE_LINES) < BYTES_PER_LINE[name]
+
+
+def test_uses_in_many_pieces_give_the_counts_and_first_lines_of_the_lines(spark, odd_dir, as_if_large, configure):
+    configure({groups.GROUP_LIMIT_SETTING: "2"})
+    lines = Dataset(spark, odd_dir).lines()
+    uses, by_key = pair_uses(lines), {}
+    for line in lines.collect():
+        for key in [(line.component, line.material), (line.component, None), (None, None)]:
+            by_key.setdefault(key, []).append((line.source_file, line.source_type == DELIVERY))
+    expected = [
+        (*key, len(dict(own)), len(own), *(sum(side == wanted for _, side in set(own)) for wanted in (False, True)))
+        for key, own in by_key.items()
+    ]
+    assert bag(count_files_by_side(uses).table) == bag(count_files_by_side(lines).table) == bag(expected)
+    firsts = [first_line_per_pair(rows.select(*PAIR, *LOAD_ORDER)) for rows in (leading_uses(uses), lines)]
+    assert bag(firsts[0]) == bag(firsts[1])
