@@ -10,6 +10,7 @@ from contextlib import suppress
 from glob import glob
 
 import pytest
+from pyspark.sql import functions as F
 
 from bomlens.operators import groups
 from bomlens.operators.classify import first_line_per_pair
@@ -66,6 +67,7 @@ def shuffled_bytes(spark, run: Callable[[], object]) -> int:
 BYTES_PER_LINE = {
     "closest_known_bom": 60,
     "pair_catalog": 60,
+    "command_line_run": 55,
 }
 
 
@@ -75,6 +77,15 @@ def test_few_bytes_are_shuffled_for_each_line(spark, standard_dir, name):
     assert 0 < shuffled / (FILES * FILE_LINES) < BYTES_PER_LINE[name]
 
 
+def test_pieces_bound_the_rows_of_a_task_despite_a_hot_key(spark, configure, monkeypatch):
+    monkeypatch.setattr(groups, "_TASK_ROWS", 2000)
+    configure({groups.GROUP_LIMIT_SETTING: "500"})
+    for size in (10_000, 60_000):
+        rows = spark.range(size).withColumn("key", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")))
+        held = groups.in_pieces(rows, ["key"], ["id"]).groupBy(F.spark_partition_id()).count().collect()
+        assert sum(count for _, count in held) == size and max(count for _, count in held) < 4000
+
+
 def test_uses_in_many_pieces_give_the_counts_and_first_lines_of_the_lines(spark, odd_dir, as_if_large, configure):
     configure({groups.GROUP_LIMIT_SETTING: "2"})
     lines = Dataset(spark, odd_dir).lines()
