@@ -68,6 +68,7 @@ BYTES_PER_LINE = {
     "closest_known_bom": 60,
     "pair_catalog": 60,
     "command_line_run": 55,
+    "prune_for_mining": 50,
 }
 
 
