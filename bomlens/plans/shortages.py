@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from bomlens.functions.keys import extract_component_code
 from bomlens.operators.clean import clean_lines
+from bomlens.operators.groups import tasks_for
 from bomlens.operators.increments import file_count_gains, label_deliveries
-from bomlens.operators.joins import drop_matching, flag_matching, lookup
+from bomlens.operators.joins import drop_matching, lookup
 from bomlens.operators.numbering import number_rows
 from bomlens.schemas import PAIR
 from bomlens.settings import RARITY_THRESHOLD
@@ -22,15 +23,18 @@ def warning_backtest(
 
     Pairs carry the labels they got on arrival. The first batch of the `raw` lines is the starting history.
     """
-    uses = materialize(clean_lines(raw).select("batch_seq", "file_seq", "source_file", *PAIR).distinct(), "uses")
+    uses = materialize(clean_lines(raw).select("batch_seq", "file_seq", "source_file", *PAIR), "uses")
     gains = file_count_gains(uses, uses.limit(0))
-    labels = label_deliveries(uses, gains, gains.limit(0), critical, threshold)
-    delivered = uses.where(F.col("batch_seq") > raw.agg(F.min("batch_seq")).scalar()).drop("source_file").distinct()
+    labels = label_deliveries(gains, gains.limit(0), critical, threshold)
+    delivered = uses.where(F.col("batch_seq") > raw.agg(F.min("batch_seq")).scalar()).drop("source_file")
+    # Only the sums of a pair's uses travel on to meet its labels.
+    by_pair = _with_outcomes(delivered, outcomes).groupBy("batch_seq", *PAIR)
+    sums = by_pair.agg(F.count("*").alias("uses"), F.count_if("is_short").alias("short_uses"))
     short = F.col("short_uses")
     return (
-        lookup(_with_outcomes(delivered, outcomes), labels, ["batch_seq", *PAIR])
+        sums.join(labels, ["batch_seq", *PAIR])
         .groupBy("batch_seq", "status", "critical_flag")
-        .agg(F.count("*").alias("uses"), F.count_if("is_short").alias("short_uses"))
+        .agg(F.sum("uses").alias("uses"), F.sum(short).alias("short_uses"))
         .withColumn("shortage_rate", short / F.col("uses"))
         .withColumn("shortage_share", F.try_divide(short, F.sum(short).over(Window.partitionBy("batch_seq"))))
     )
@@ -38,7 +42,7 @@ def warning_backtest(
 
 def critical_list_candidates(lines: DataFrame, outcomes: DataFrame, critical: DataFrame) -> DataFrame:
     """The components that were short but aren't listed, ranked by the late orders that they were short in."""
-    orders = _with_outcomes(lines.select("file_seq", "component").distinct(), outcomes)
+    orders = _with_outcomes(lines.select("file_seq", "component"), outcomes)
     counted = orders.groupBy("component").agg(
         F.count("*").alias("order_count"),
         F.count_if("is_short").alias("short_orders"),
@@ -50,12 +54,15 @@ def critical_list_candidates(lines: DataFrame, outcomes: DataFrame, critical: Da
 
 
 def _with_outcomes(uses: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The uses in orders whose shortages were recorded, with `is_short` and the order's `is_late`.
+    """The distinct uses in orders whose shortages were recorded, with `is_short` and the order's `is_late`.
 
     Parts are typed by hand, so they are upper-cased before their code is looked for.
+    One shuffle by order brings the uses to their outcomes and merges repeats. An order is one sheet at most.
     """
-    recorded = outcomes.where(F.col("unavailable_parts").isNotNull())
-    typed = recorded.select("file_seq", F.explode(F.array_compact("unavailable_parts")).alias("part"))
-    short = typed.select("file_seq", extract_component_code(F.upper("part")).alias("component")).distinct()
-    orders = recorded.select("file_seq", (F.col("delivered_at") > F.col("due_at")).alias("is_late"))
-    return flag_matching(lookup(uses, orders, ["file_seq"]), short, "is_short")
+    parts = F.transform(F.array_compact("unavailable_parts"), lambda part: extract_component_code(F.upper(part)))
+    orders = outcomes.where(F.col("unavailable_parts").isNotNull()).select(
+        "file_seq", F.array_distinct(parts).alias("short"), (F.col("delivered_at") > F.col("due_at")).alias("is_late")
+    )
+    distinct = uses.repartition(tasks_for(uses.sparkSession, uses.count()), "file_seq").distinct()
+    is_short = F.coalesce(F.array_contains("short", F.col("component")), F.lit(False))
+    return distinct.join(orders, "file_seq").withColumn("is_short", is_short).drop("short")

@@ -86,7 +86,7 @@ class DeliveryConsumer(IncrementJob):
             lines, gains = absorbed, self._gains.parts(part)
         else:
             gains = file_count_gains(lines, recurring)
-        labelled = label_deliveries(lines, gains, self._gains.read(before=part), self.critical, self.threshold)
+        labelled = label_deliveries(gains, self._gains.read(before=part), self.critical, self.threshold)
         labelled = materialize(self._describe(labelled, lines, batches[0]).sortWithinPartitions("batch_seq"), "labels")
         side_by_side(self.spark, *[partial(self._write_report, labelled, batch) for batch in waiting])
 

@@ -69,6 +69,7 @@ BYTES_PER_LINE = {
     "pair_catalog": 60,
     "command_line_run": 55,
     "prune_for_mining": 50,
+    "warning_backtest": 50,
 }
 
 
