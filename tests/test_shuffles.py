@@ -16,6 +16,7 @@ from bomlens.operators import groups
 from bomlens.operators.classify import first_line_per_pair
 from bomlens.operators.metrics import count_files_by_side
 from bomlens.operators.uses import leading_uses, pair_uses
+from bomlens.plans.comparison import Comparison
 from bomlens.queries.dataset import Dataset
 from bomlens.queries.registry import all_queries
 from bomlens.schemas import LOAD_ORDER, OUTCOMES, PAIR
@@ -102,3 +103,8 @@ def test_uses_in_many_pieces_give_the_counts_and_first_lines_of_the_lines(spark,
     assert bag(count_files_by_side(uses).table) == bag(count_files_by_side(lines).table) == bag(expected)
     firsts = [first_line_per_pair(rows.select(*PAIR, *LOAD_ORDER)) for rows in (leading_uses(uses), lines)]
     assert bag(firsts[0]) == bag(firsts[1])
+
+
+def test_the_five_reports_together_shuffle_few_bytes_for_each_line(spark, standard_dir):
+    data = Dataset(spark, standard_dir)
+    assert 0 < shuffled_bytes(spark, Comparison(data.lines(), data.critical()).tables) / (FILES * FILE_LINES) < 55
