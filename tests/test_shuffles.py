@@ -71,6 +71,7 @@ BYTES_PER_LINE = {
     "command_line_run": 55,
     "prune_for_mining": 50,
     "warning_backtest": 50,
+    "merged_report": 55,
 }
 
 
