@@ -72,6 +72,7 @@ BYTES_PER_LINE = {
     "prune_for_mining": 50,
     "warning_backtest": 50,
     "merged_report": 55,
+    "new_pairs_report": 55,
 }
 
 
