@@ -73,6 +73,7 @@ BYTES_PER_LINE = {
     "warning_backtest": 50,
     "merged_report": 55,
     "new_pairs_report": 55,
+    "historical_report": 55,
 }
 
 
