@@ -74,6 +74,7 @@ BYTES_PER_LINE = {
     "merged_report": 55,
     "new_pairs_report": 55,
     "historical_report": 55,
+    "total_count_report": 55,
 }
 
 
