@@ -16,6 +16,7 @@ from bomlens.operators import groups
 from bomlens.operators.classify import first_line_per_pair
 from bomlens.operators.metrics import count_files_by_side
 from bomlens.operators.uses import leading_uses, pair_uses
+from bomlens.plans import catalog
 from bomlens.plans.comparison import Comparison
 from bomlens.queries.dataset import Dataset
 from bomlens.queries.registry import all_queries
@@ -75,6 +76,7 @@ BYTES_PER_LINE = {
     "new_pairs_report": 55,
     "historical_report": 55,
     "total_count_report": 55,
+    "where_used": 16,
 }
 
 
@@ -109,6 +111,15 @@ def test_uses_in_many_pieces_give_the_counts_and_first_lines_of_the_lines(spark,
     assert bag(firsts[0]) == bag(firsts[1])
 
 
+def test_the_lookup_table_is_sorted_and_no_task_merges_lines_before_its_one_shuffle(spark, standard_dir, capsys):
+    uses = catalog.where_used(Dataset(spark, standard_dir).lines())
+    uses.explain()
+    _, before_shuffle = capsys.readouterr().out.split("Exchange")
+    assert "Aggregate" not in before_shuffle
+    keys = [row[:3] for row in uses.collect()]
+    assert keys == sorted(set(keys))
+
+
 def test_the_five_reports_together_shuffle_few_bytes_for_each_line(spark, standard_dir):
     data = Dataset(spark, standard_dir)
     assert 0 < shuffled_bytes(spark, Comparison(data.lines(), data.critical()).tables) / (FILES * FILE_LINES) < 55
