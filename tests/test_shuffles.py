@@ -77,6 +77,7 @@ BYTES_PER_LINE = {
     "historical_report": 55,
     "total_count_report": 55,
     "where_used": 16,
+    "status_rules_report": 50,
 }
 
 
