@@ -78,6 +78,7 @@ BYTES_PER_LINE = {
     "total_count_report": 55,
     "where_used": 16,
     "status_rules_report": 50,
+    "incoming_report": 55,
 }
 
 
