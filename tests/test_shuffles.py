@@ -79,6 +79,7 @@ BYTES_PER_LINE = {
     "where_used": 16,
     "status_rules_report": 50,
     "incoming_report": 55,
+    "status_rules_all_files": 50,
 }
 
 
