@@ -8,12 +8,14 @@ import threading
 from collections.abc import Callable
 from contextlib import suppress
 from glob import glob
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
 from bomlens.operators import groups
 from bomlens.operators.classify import first_line_per_pair
+from bomlens.operators.implication import distinct_members
 from bomlens.operators.metrics import count_files_by_side
 from bomlens.operators.uses import leading_uses, pair_uses
 from bomlens.plans import catalog
@@ -126,3 +128,9 @@ def test_the_lookup_table_is_sorted_and_no_task_merges_lines_before_its_one_shuf
 def test_the_five_reports_together_shuffle_few_bytes_for_each_line(spark, standard_dir):
     data = Dataset(spark, standard_dir)
     assert 0 < shuffled_bytes(spark, Comparison(data.lines(), data.critical()).tables) / (FILES * FILE_LINES) < 55
+
+
+def test_the_members_of_an_item_are_stored_side_by_side(spark, standard_dir):
+    members = distinct_members(Dataset(spark, standard_dir).lines()).collect()
+    runs = [pair for pair, _ in groupby(members, lambda member: (member.component, member.material))]
+    assert len(members) == len(set(members)) and len(runs) == len(set(runs))
