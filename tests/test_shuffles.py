@@ -82,6 +82,7 @@ BYTES_PER_LINE = {
     "status_rules_report": 50,
     "incoming_report": 55,
     "status_rules_all_files": 50,
+    "run_summary": 50,
 }
 
 
