@@ -83,6 +83,7 @@ BYTES_PER_LINE = {
     "incoming_report": 55,
     "status_rules_all_files": 50,
     "run_summary": 50,
+    "item_kits": 65,
 }
 
 
