@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from bomlens.functions.labels import CRITICAL, is_incoming
 from bomlens.operators.classify import flag_critical
+from bomlens.operators.groups import distinct_in_pieces
 from bomlens.operators.joins import lookup
 from bomlens.operators.metrics import FileCounts, count_files
 from bomlens.schemas import PAIR
@@ -40,7 +41,7 @@ def bom_signals(lines: DataFrame, critical: DataFrame, threshold: float = RARITY
     """
     batch = F.when(is_incoming(), 0).otherwise(F.col("batch_seq"))
     placed = lines.withColumns({"is_incoming": is_incoming(), "batch_seq": batch})
-    uses = materialize(placed.select("source_file", *_ARRIVAL, *PAIR).distinct(), "uses")
+    uses = materialize(distinct_in_pieces(placed.select("source_file", *_ARRIVAL, *PAIR), ["source_file"]), "uses")
     counts = count_files(uses, [(*_ARRIVAL, *PAIR), (*_ARRIVAL, "component"), _ARRIVAL])
     pairs = _known_files(counts, PAIR, "pair_files")
     pairs = lookup(pairs, _known_files(counts, ["component"], "component_files"), [*_ARRIVAL, "component"])

@@ -84,6 +84,7 @@ BYTES_PER_LINE = {
     "status_rules_all_files": 50,
     "run_summary": 50,
     "item_kits": 65,
+    "bom_risk_score": 44,
 }
 
 
