@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import threading
 from collections.abc import Callable
 from contextlib import suppress
@@ -13,7 +14,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from bomlens.operators import groups
+from bomlens.operators import groups, metrics
 from bomlens.operators.classify import first_line_per_pair
 from bomlens.operators.implication import distinct_members
 from bomlens.operators.metrics import count_files_by_side
@@ -137,3 +138,10 @@ def test_the_members_of_an_item_are_stored_side_by_side(spark, standard_dir):
     members = distinct_members(Dataset(spark, standard_dir).lines()).collect()
     runs = [pair for pair, _ in groupby(members, lambda member: (member.component, member.material))]
     assert len(members) == len(set(members)) and len(runs) == len(set(runs))
+
+
+def test_files_are_counted_in_as_many_tasks_as_the_lines_need(spark, standard_dir, monkeypatch, capsys):
+    monkeypatch.setattr(groups, "_TASK_ROWS", 1500)
+    monkeypatch.setattr(metrics, "materialize", lambda rows, purpose: rows)
+    count_files_by_side(Dataset(spark, standard_dir).lines(), metrics.SUPPORT_LEVELS).table.explain()
+    assert re.search(r"Exchange hashpartitioning\(piece#\w+, 27\)", capsys.readouterr().out)
