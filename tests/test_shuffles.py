@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from bomlens.operators import groups, metrics
 from bomlens.operators.classify import first_line_per_pair
 from bomlens.operators.implication import distinct_members
+from bomlens.operators.increments import USES, file_count_gains
 from bomlens.operators.metrics import count_files_by_side
 from bomlens.operators.uses import leading_uses, pair_uses
 from bomlens.plans import catalog
@@ -25,7 +26,7 @@ from bomlens.queries.dataset import Dataset
 from bomlens.queries.registry import all_queries
 from bomlens.schemas import LOAD_ORDER, OUTCOMES, PAIR
 from tests.brute_force import bag
-from tests.builders import DELIVERY, HISTORY, bom, write_dataset
+from tests.builders import DELIVERY, HISTORY, bom, frame, write_dataset
 
 FILES, FILE_LINES = 1000, 40
 
@@ -120,6 +121,14 @@ def test_uses_in_many_pieces_give_the_counts_and_first_lines_of_the_lines(spark,
     assert bag(firsts[0]) == bag(firsts[1])
 
 
+def test_gains_list_every_key_of_a_batch_also_if_its_file_was_counted(spark):
+    earlier = frame(spark, [(0, "a.xlsx", "KM1", "STEEL")], USES)
+    arrivals = frame(spark, [(1, "a.xlsx", "KM1", "STEEL"), *[(2, "a.xlsx", "KM1", "ZINC")] * 2], USES)
+    unchanged = [(batch, component, None, 0) for batch in (1, 2) for component in ("KM1", None)]
+    expected = [(1, "KM1", "STEEL", 0), (2, "KM1", "ZINC", 1), *unchanged]
+    assert bag(file_count_gains(arrivals, earlier)) == bag(expected)
+
+
 def test_the_lookup_table_is_sorted_and_no_task_merges_lines_before_its_one_shuffle(spark, standard_dir, capsys):
     uses = catalog.where_used(Dataset(spark, standard_dir).lines())
     uses.explain()
