@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
@@ -13,14 +14,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from bomlens.llm import short_lines
-from bomlens.llm.edit_bounds import DistanceBound
+from bomlens.llm import keyed_lines, short_lines
+from bomlens.llm.edit_bounds import DistanceBound, PieceBound
 from bomlens.llm.edit_distance import edit_distance, within_edits
 from bomlens.llm.line_dedup import LineSettings, drop_repeated_lines, report_repeated_lines
 from bomlens.llm.linking import TILE_BYTES_SETTING
 from bomlens.llm.simhash import Features, majority_bits, normalise
 from bomlens.llm.stretches import stretch_keys
 from tests.llm.corpora import documents, edited, least_reachable, numbered, prose
+from tests.test_shuffles import shuffled_bytes
 
 
 def plain_distance(one: str, other: str) -> int:
@@ -157,6 +159,56 @@ def test_the_distance_bound_is_exact_for_plain_letters():
     assert 0.2 < np.mean(expected) < 0.8
 
 
+@pytest.mark.parametrize("similarity", [Fraction(7, 10), Fraction(4, 5), Fraction(19, 20)])
+def test_the_piece_bound_holds_where_every_edit_spoils_a_piece_or_shifts_them_all(similarity):
+    rng, letters, lines, others = random.Random(7), [chr(code) for code in range(0x4E00, 0x5E00)], [], []
+    for length in [*range(1, 420), 1000, 3000, 70_000]:
+        line, edits = "".join(rng.choices(letters, k=length)), int(length * (1 - similarity))
+        spoiled = "".join("x" if at % 3 == 1 and at < 3 * edits else letter for at, letter in enumerate(line))
+        moved = line[edits // 2 :] + "x" * (edits // 2), ("x" * (edits // 2) + line)[:length]
+        others += [spoiled, line[edits:], line[: length - edits], *moved, mistyped(rng, line, min(edits, 600))]
+        lines += [line] * 6
+    places, bound = np.arange(len(lines)), PieceBound(normalise(pa.array(lines)), similarity)
+    least = bound.least_edits(places, normalise(pa.array(others)), places)
+    assert (least <= [int(len(line) * (1 - similarity)) for line in lines]).all()
+
+
+def test_the_piece_bound_rules_out_strangers():
+    rng = random.Random(8)
+    lengths = np.array([100, 300, 1000, 2000] * 25)
+    lines, others = (normalise(pa.array([prose(rng, n)[: n - 1] + "x" for n in lengths])) for _ in range(2))
+    places = np.arange(len(lengths))
+    assert (PieceBound(lines, LineSettings().ratio).least_edits(places, others, places) > lengths // 5).all()
+
+
+def test_lines_in_many_tiles_and_turns_are_grouped_as_by_all_pairs(spark, as_if_large, configure, monkeypatch):
+    configure({TILE_BYTES_SETTING: "1100"})
+    for name, value in {"_LEAST_TURN_BYTES": 160_000, "_TASK_PAIRS": 9000, "_CROWD": 4, "_BATCH_SIZE": 2000}.items():
+        monkeypatch.setattr(keyed_lines, name, value)
+    rng = random.Random(9)
+    notice, growing = prose(rng, 30), prose(rng, 20)
+    lines = [edited(rng, notice, rng.randint(1, 10)) for _ in range(120)]
+    lines += [growing := f"{growing} {prose(rng, 3)}" for _ in range(20)]
+    for n_words in range(20, 60):
+        lines += [line := prose(rng, n_words), around_threshold(rng, line)[n_words % 2]]
+    rng.shuffle(lines)
+    links = [(a, b) for (a, one), (b, other) in combinations(enumerate(lines), 2) if similar(one, other)]
+    leaders = set(least_reachable(range(len(lines)), links).values())
+    found = drop_repeated_lines(documents(spark, numbered(lines)), keep_empty=False)
+    assert {row.doc_id for row in found.collect()} == leaders
+    assert 60 < len(leaders) < 120
+
+
+def test_a_line_is_not_shuffled_again_for_each_phrase_that_it_shares(spark):
+    rng = random.Random(10)
+    phrases = [prose(rng, 5) for _ in range(6000)]
+    lines = [" ".join(rng.sample(phrases, rng.randint(10, 40))) for _ in range(2000)]
+    docs, found = documents(spark, numbered(lines)), []
+    shuffled = shuffled_bytes(spark, lambda: found.extend(drop_repeated_lines(docs).collect()))
+    assert sorted(row.text for row in found) == sorted(lines)
+    assert 0 < shuffled / sum(map(len, lines)) < 15
+
+
 def test_short_lines_are_grouped_as_by_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(short_lines, "_GROUP_LINES", 150)
     monkeypatch.setattr(short_lines, "_STRIP_LINES", 16)
