@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bomlens.functions.labels import classify_rarity, is_incoming
 from bomlens.operators.classify import first_line_per_pair, label_pairs
 from bomlens.operators.metrics import METRICS, count_files_by_side
 from bomlens.operators.uses import leading_uses, pair_uses, with_descriptions
-from bomlens.schemas import PAIR
+from bomlens.schemas import LOAD_ORDER, PAIR
 from bomlens.settings import RARITY_THRESHOLD
 from bomlens.workspace import materialize
 
@@ -48,14 +48,15 @@ class Comparison:
 
     def tables(self) -> dict[str, DataFrame]:
         """All five reports by name, cut from one stored table so that they share the work."""
-        sides = materialize(self._sides(), "pair-sides")
+        is_first = F.row_number().over(Window.partitionBy(*PAIR).orderBy(*LOAD_ORDER, "highlight")) == 1
+        sides = materialize(self._sides().withColumn("is_first", is_first).drop(*LOAD_ORDER), "pair-sides")
         once_per_pair = sides.where(~F.col("highlight") | F.col("is_new"))
         return {
             "historical_report": _historical(sides.where(~F.col("highlight"))),
             "incoming_report": _incoming(sides.where("highlight")),
             "merged_report": _merged(sides),
             "metrics_report": once_per_pair.select(*PAIR, *METRICS),
-            "total_count_report": self._total_count(first_line_per_pair(sides)),
+            "total_count_report": self._total_count(sides.where("is_first")),
         }
 
     @cached_property

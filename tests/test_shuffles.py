@@ -154,3 +154,12 @@ def test_files_are_counted_in_as_many_tasks_as_the_lines_need(spark, standard_di
     monkeypatch.setattr(metrics, "materialize", lambda rows, purpose: rows)
     count_files_by_side(Dataset(spark, standard_dir).lines(), metrics.SUPPORT_LEVELS).table.explain()
     assert re.search(r"Exchange hashpartitioning\(piece#\w+, 27\)", capsys.readouterr().out)
+
+
+def test_the_total_counts_among_the_five_reports_need_no_shuffle_of_their_own(spark, odd_dir, capsys):
+    data = Dataset(spark, odd_dir)
+    comparison = Comparison(data.lines(), data.critical())
+    totals = comparison.tables()["total_count_report"]
+    totals.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert bag(totals) == bag(comparison.total_count_report())
