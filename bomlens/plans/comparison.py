@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bomlens.functions.labels import classify_rarity, is_incoming
-from bomlens.operators.classify import first_line_per_pair, label_pairs
+from bomlens.operators.classify import described_first_uses, label_pairs
 from bomlens.operators.metrics import METRICS, count_files_by_side
-from bomlens.operators.uses import leading_uses, pair_uses, with_descriptions
+from bomlens.operators.uses import leading_uses, pair_uses
 from bomlens.schemas import LOAD_ORDER, PAIR
 from bomlens.settings import RARITY_THRESHOLD
 from bomlens.workspace import materialize
@@ -44,7 +45,7 @@ class Comparison:
 
     def total_count_report(self) -> DataFrame:
         """Every pair with its number of lines. Its status tells rarity only and is never "New"."""
-        return self._total_count(self._describe(F.lit(True)))
+        return self._total_count(self._describe(F.lit(True), without=("source_file", "source_type", "highlight")))
 
     def tables(self) -> dict[str, DataFrame]:
         """All five reports by name, cut from one stored table so that they share the work."""
@@ -67,10 +68,10 @@ class Comparison:
     def _pairs(self) -> DataFrame:
         return label_pairs(count_files_by_side(self._uses), self.critical, self.threshold)
 
-    def _describe(self, side: Column, *within: str) -> DataFrame:
+    def _describe(self, side: Column, *within: str, without: Sequence[str] = ()) -> DataFrame:
         """The pairs of a side with their first line there, their metrics and their labels."""
         uses = leading_uses(self._uses).where(side).withColumn("highlight", is_incoming())
-        described = with_descriptions(first_line_per_pair(uses, *within), self.lines.where(side))
+        described = described_first_uses(uses.drop(*without), self.lines.where(side), *within)
         return described.join(self._pairs, list(PAIR))
 
     def _sides(self) -> DataFrame:

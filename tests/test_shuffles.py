@@ -163,3 +163,15 @@ def test_the_total_counts_among_the_five_reports_need_no_shuffle_of_their_own(sp
     totals.explain()
     assert "Exchange" not in capsys.readouterr().out
     assert bag(totals) == bag(comparison.total_count_report())
+
+
+WITH_FIRST_LINES = [
+    "merged_report",
+]
+
+
+@pytest.mark.parametrize("name", WITH_FIRST_LINES)
+def test_choosing_first_lines_takes_no_shuffle_of_its_own(spark, odd_dir, name, capsys):
+    all_queries()[name](spark, odd_dir).explain()
+    (choice,) = re.findall(r"functions=\[min_by.*?partial_min_by", capsys.readouterr().out, re.DOTALL)
+    assert "Exchange" not in choice
