@@ -167,6 +167,7 @@ def test_the_total_counts_among_the_five_reports_need_no_shuffle_of_their_own(sp
 
 WITH_FIRST_LINES = [
     "merged_report",
+    "new_pairs_report",
 ]
 
 
