@@ -170,6 +170,7 @@ WITH_FIRST_LINES = [
     "new_pairs_report",
     "historical_report",
     "total_count_report",
+    "incoming_report",
 ]
 
 
