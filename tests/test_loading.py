@@ -232,3 +232,20 @@ def test_unusable_critical_workbooks_are_reported(spark, odd_dir, tmp_path, capl
     assert bag(rejects) == bag([("broken.xlsx", "unreadable_workbook"), ("list.bin", "missing_columns")])
     with pytest.raises(InputError, match="other.xlsx: no column ItemID"):
         load_critical_items(workbooks.where("file_path <> 'broken.xlsx'"), strict=True)
+
+
+def test_many_files_are_looked_up_in_few_tasks(spark, tmp_path, configure):
+    context, setting = spark.sparkContext, "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    configure({setting: "5000"})
+    count, tracker = context.defaultParallelism + 60, context.statusTracker()
+    for number in range(count):
+        (tmp_path / f"{number}.xlsx").write_bytes(workbook())
+    context.setLocalProperty("spark.jobGroup.id", "lookups")
+    try:
+        found = read_workbook_files(spark, str(tmp_path))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert found.where("content IS NOT NULL").count() == count
+    stages = [stage for job in tracker.getJobIdsForGroup("lookups") for stage in tracker.getJobInfo(job).stageIds]
+    assert sum(tracker.getStageInfo(stage).numTasks for stage in stages) == context.defaultParallelism
+    assert spark.conf.get(setting) == "5000"
