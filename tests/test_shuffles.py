@@ -179,3 +179,10 @@ def test_choosing_first_lines_takes_no_shuffle_of_its_own(spark, odd_dir, name,
     all_queries()[name](spark, odd_dir).explain()
     (choice,) = re.findall(r"functions=\[min_by.*?partial_min_by", capsys.readouterr().out, re.DOTALL)
     assert "Exchange" not in choice
+
+
+def test_a_task_merges_its_lines_without_a_hash_table_or_a_sort_of_their_own(spark, odd_dir, monkeypatch, capsys):
+    monkeypatch.setattr("bomlens.operators.uses.materialize", lambda rows, purpose, **options: rows)
+    pair_uses(Dataset(spark, odd_dir).lines()).explain()
+    plan = capsys.readouterr().out
+    assert "Aggregate" not in plan and plan.count("Sort [") == 2
