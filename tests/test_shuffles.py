@@ -19,7 +19,7 @@ from bomlens.operators.classify import first_line_per_pair
 from bomlens.operators.implication import distinct_members
 from bomlens.operators.increments import USES, file_count_gains
 from bomlens.operators.metrics import count_files_by_side
-from bomlens.operators.uses import leading_uses, pair_uses
+from bomlens.operators.uses import leading_uses, pair_uses, with_descriptions
 from bomlens.plans import catalog
 from bomlens.plans.comparison import Comparison
 from bomlens.queries.dataset import Dataset
@@ -186,3 +186,13 @@ def test_a_task_merges_its_lines_without_a_hash_table_or_a_sort_of_their_own(spa
     pair_uses(Dataset(spark, odd_dir).lines()).explain()
     plan = capsys.readouterr().out
     assert "Aggregate" not in plan and plan.count("Sort [") == 2
+
+
+def test_only_long_descriptions_are_looked_up_in_the_lines(spark, tmp_path):
+    short, long = ["", "x" * 32, "é" * 16], ["x" * 33, "é" * 17, "x" * 30_000]
+    cells = [(f"KM{number}", "STEEL", text) for number, text in enumerate(short + long)]
+    repeats = [(component, material, "A LATER LINE") for component, material, _ in cells]
+    data = Dataset(spark, write_dataset(tmp_path, bom_lines=bom(1, "a.xlsx", cells + repeats, 0, HISTORY)))
+    assert bag(Comparison(data.lines(), data.critical()).historical_report().select(*PAIR, "description")) == bag(cells)
+    without_lines = with_descriptions(leading_uses(pair_uses(data.lines())), data.lines().limit(0))
+    assert bag(without_lines.select(*PAIR, "description")) == bag(cells[: len(short)])
