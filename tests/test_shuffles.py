@@ -10,6 +10,7 @@ from collections.abc import Callable
 from contextlib import suppress
 from glob import glob
 from itertools import groupby
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from bomlens.plans.comparison import Comparison
 from bomlens.queries.dataset import Dataset
 from bomlens.queries.registry import all_queries
 from bomlens.schemas import LOAD_ORDER, OUTCOMES, PAIR
+from bomlens.workspace import materialize
 from tests.brute_force import bag
 from tests.builders import DELIVERY, HISTORY, bom, frame, write_dataset
 
@@ -196,3 +198,10 @@ def test_only_long_descriptions_are_looked_up_in_the_lines(spark, tmp_path):
     assert bag(Comparison(data.lines(), data.critical()).historical_report().select(*PAIR, "description")) == bag(cells)
     without_lines = with_descriptions(leading_uses(pair_uses(data.lines())), data.lines().limit(0))
     assert bag(without_lines.select(*PAIR, "description")) == bag(cells[: len(short)])
+
+
+def test_the_uses_take_less_disk_than_a_plain_working_table(spark, standard_dir):
+    uses = pair_uses(Dataset(spark, standard_dir).lines())
+    tables = uses, materialize(uses, "plain")
+    own, plain = (sum(os.path.getsize(urlparse(name).path) for name in table.inputFiles()) for table in tables)
+    assert own < 0.95 * plain
