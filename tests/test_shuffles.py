@@ -205,3 +205,22 @@ def test_the_uses_take_less_disk_than_a_plain_working_table(spark, standard_dir)
     tables = uses, materialize(uses, "plain")
     own, plain = (sum(os.path.getsize(urlparse(name).path) for name in table.inputFiles()) for table in tables)
     assert own < 0.95 * plain
+
+
+WITH_NARROW_LINES = [
+    "status_rules_report",
+]
+
+
+@pytest.mark.parametrize("name", WITH_NARROW_LINES)
+def test_descriptions_that_no_row_shows_are_not_shuffled(spark, standard_dir, name):
+    shuffled = shuffled_bytes(spark, lambda: all_queries()[name](spark, standard_dir).collect())
+    assert 0 < shuffled / (FILES * FILE_LINES) < 30
+
+
+@pytest.mark.parametrize("sides", [[], [DELIVERY]])
+def test_lines_that_cannot_lead_count_like_any_other(spark, odd_dir, sides):
+    lines, may_lead = Dataset(spark, odd_dir).lines(), F.col("source_type").isin(sides)
+    narrow, whole = pair_uses(lines, may_lead), pair_uses(lines)
+    assert bag(count_files_by_side(narrow).table) == bag(count_files_by_side(whole).table)
+    assert bag(leading_uses(narrow)) == bag(leading_uses(whole).where(may_lead))
