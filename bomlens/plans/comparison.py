@@ -37,7 +37,9 @@ class Comparison:
 
     def incoming_report(self) -> DataFrame:
         """Every pair in the delivery, with its first line there and whether it is new."""
-        return _incoming(self._describe(is_incoming()).where(F.col("incoming_files") > 0))
+        uses = pair_uses(self.lines, may_lead=is_incoming())
+        described = described_first_uses(leading_uses(uses), self.lines.where(is_incoming()))
+        return _incoming(described.join(self._label(uses).where(F.col("incoming_files") > 0), list(PAIR)))
 
     def merged_report(self) -> DataFrame:
         """Both of those in one table, with the delivery's rows highlighted."""
@@ -66,7 +68,10 @@ class Comparison:
 
     @cached_property
     def _pairs(self) -> DataFrame:
-        return label_pairs(count_files_by_side(self._uses), self.critical, self.threshold)
+        return self._label(self._uses)
+
+    def _label(self, uses: DataFrame) -> DataFrame:
+        return label_pairs(count_files_by_side(uses), self.critical, self.threshold)
 
     def _describe(self, side: Column, *within: str, without: Sequence[str] = ()) -> DataFrame:
         """The pairs of a side with their first line there, their metrics and their labels."""

@@ -209,6 +209,7 @@ def test_the_uses_take_less_disk_than_a_plain_working_table(spark, standard_dir)
 
 WITH_NARROW_LINES = [
     "status_rules_report",
+    "incoming_report",
 ]
 
 
