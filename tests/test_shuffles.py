@@ -210,6 +210,7 @@ def test_the_uses_take_less_disk_than_a_plain_working_table(spark, standard_dir)
 WITH_NARROW_LINES = [
     "status_rules_report",
     "incoming_report",
+    "status_rules_all_files",
 ]
 
 
