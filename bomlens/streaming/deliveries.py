@@ -73,7 +73,9 @@ class DeliveryConsumer(IncrementJob):
         in_step = F.col("batch_seq").between(batches[0], batches[-1])
         names = materialize(arrived.where(in_step).select("source_file").distinct(), "arriving-names")
         recurring = self._index.rows_named(names, before=part)
-        lines = drop_matching(arrived.where(in_step), recurring.where(in_step).select(*LOAD_ORDER))
+        # Stored first, the few lines that were posted before are dropped without a shuffle of all others.
+        posted = materialize(recurring.where(in_step).select(*LOAD_ORDER), "posted-lines")
+        lines = drop_matching(arrived.where(in_step), posted)
         absorbed = self.history.absorb(part, lines, self.policy)
         self._count_new_parts()
 

@@ -226,3 +226,13 @@ def test_lines_that_cannot_lead_count_like_any_other(spark, odd_dir, sides):
     narrow, whole = pair_uses(lines, may_lead), pair_uses(lines)
     assert bag(count_files_by_side(narrow).table) == bag(count_files_by_side(whole).table)
     assert bag(leading_uses(narrow)) == bag(leading_uses(whole).where(may_lead))
+
+
+def test_gains_add_up_over_the_pieces_of_a_common_component_without_a_second_shuffle(spark, configure, capsys):
+    configure({groups.GROUP_LIMIT_SETTING: "8"})
+    rows = [(1, f"{number}.xlsx", "KM1", "STEEL") for number in range(50)]
+    gains = file_count_gains(frame(spark, rows * 2, USES), frame(spark, rows[:7], USES))
+    gains.explain()
+    assert not re.search(r"Exchange hashpartitioning\(.*component", capsys.readouterr().out)
+    expected = [(1, "KM1", "STEEL", 43), (1, "KM1", None, 43), (1, None, None, 43)]
+    assert bag(gains.groupBy("batch_seq", *PAIR).sum("files")) == bag(expected)
