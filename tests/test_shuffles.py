@@ -211,6 +211,7 @@ WITH_NARROW_LINES = [
     "status_rules_report",
     "incoming_report",
     "status_rules_all_files",
+    "run_summary",
 ]
 
 
