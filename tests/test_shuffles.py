@@ -8,6 +8,7 @@ import re
 import threading
 from collections.abc import Callable
 from contextlib import suppress
+from functools import partial
 from glob import glob
 from itertools import groupby
 from urllib.parse import urlparse
@@ -15,7 +16,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from bomlens.operators import groups, metrics
+from bomlens.operators import groups, implication, metrics
 from bomlens.operators.classify import first_line_per_pair
 from bomlens.operators.implication import distinct_members
 from bomlens.operators.increments import USES, file_count_gains
@@ -237,3 +238,17 @@ def test_gains_add_up_over_the_pieces_of_a_common_component_without_a_second_shu
     assert not re.search(r"Exchange hashpartitioning\(.*component", capsys.readouterr().out)
     expected = [(1, "KM1", "STEEL", 43), (1, "KM1", None, 43), (1, None, None, 43)]
     assert bag(gains.groupBy("batch_seq", *PAIR).sum("files")) == bag(expected)
+
+
+def test_the_members_of_common_items_are_numbered_and_probed_without_a_shuffle(
+    spark, small_dir, configure, monkeypatch
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    members = distinct_members(Dataset(spark, small_dir).lines())
+    items, found, shuffled = implication.recurring_items(members, 3), [], []
+    for common_items in (1, 500):
+        monkeypatch.setattr(implication, "_COMMON_ITEMS", common_items)
+        couples = partial(implication.implied_couples, members, items, 3, 0.8, mutual=True)
+        shuffled.append(shuffled_bytes(spark, lambda: found.append(bag(couples()))))
+    assert found[0] == found[1] != bag([])
+    assert shuffled[1] < shuffled[0]
