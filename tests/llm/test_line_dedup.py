@@ -15,7 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from bomlens.llm import keyed_lines, short_lines
-from bomlens.llm.edit_bounds import DistanceBound, PieceBound
+from bomlens.llm.edit_bounds import DistanceBound, GramBound, PieceBound
 from bomlens.llm.edit_distance import edit_distance, within_edits
 from bomlens.llm.line_dedup import LineSettings, drop_repeated_lines, report_repeated_lines
 from bomlens.llm.linking import TILE_BYTES_SETTING
@@ -209,6 +209,31 @@ def test_a_line_is_not_shuffled_again_for_each_phrase_that_it_shares(spark):
     assert 0 < shuffled / sum(map(len, lines)) < 15
 
 
+def test_lines_of_one_length_are_not_shuffled_again_for_each_group_that_they_meet(spark, monkeypatch):
+    monkeypatch.setattr(short_lines, "_GROUP_LINES", 100)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    rng = random.Random(11)
+    lines = ["".join(rng.choices("abcdefghijklmnop", k=60)) for _ in range(3000)]
+    texts = ["\n".join(lines), "\n".join(f"{line[:20]}xyz{line[23:]}" for line in lines)]
+    docs, found = documents(spark, numbered(texts)), []
+    shuffled = shuffled_bytes(spark, lambda: found.extend(drop_repeated_lines(docs).collect()))
+    assert {row.doc_id: row.text for row in found} == {0: texts[0], 1: ""}
+    assert 0 < shuffled / sum(map(len, texts)) < 55
+
+
+@pytest.mark.parametrize("longest", [5, 29, 64, 125, 126, 3000])
+@pytest.mark.parametrize("similarity", [Fraction(1, 2), Fraction(4, 5), Fraction(1)])
+def test_the_trigram_bound_keeps_similar_pairs_in_fields_of_every_width(longest, similarity):
+    rng = random.Random(longest)
+    line = "".join(rng.choices("abcdefghijklmnop", k=longest))
+    edits = int(longest * (1 - similarity))
+    spoiled = "".join("x" if at % 3 == 1 and at < 3 * edits else letter for at, letter in enumerate(line))
+    lines = ["y" * longest, spoiled, "z" * longest, spoiled, line, "y" * longest, spoiled, line, "z" * longest]
+    found = set(zip(*GramBound(normalise(pa.array(lines)), similarity).pairs(slice(7, 9), slice(2, 7)).tolist()))
+    assert {(7, 3), (7, 4), (7, 6), (8, 2)} <= found <= {(one, other) for one in (7, 8) for other in range(2, 7)}
+    assert (8, 5) not in found or similarity == Fraction(1, 2)
+
+
 def test_short_lines_are_grouped_as_by_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(short_lines, "_GROUP_LINES", 150)
     monkeypatch.setattr(short_lines, "_STRIP_LINES", 16)
