@@ -230,7 +230,10 @@ def test_lines_that_cannot_lead_count_like_any_other(spark, odd_dir, sides):
     assert bag(leading_uses(narrow)) == bag(leading_uses(whole).where(may_lead))
 
 
-def test_gains_add_up_over_the_pieces_of_a_common_component_without_a_second_shuffle(spark, configure, capsys):
+def test_gains_add_up_over_the_pieces_of_a_common_component_without_a_second_shuffle(
+    spark, configure, monkeypatch, capsys
+):
+    monkeypatch.setattr(groups, "_TASK_ROWS", 20)
     configure({groups.GROUP_LIMIT_SETTING: "8"})
     rows = [(1, f"{number}.xlsx", "KM1", "STEEL") for number in range(50)]
     gains = file_count_gains(frame(spark, rows * 2, USES), frame(spark, rows[:7], USES))
