@@ -218,7 +218,7 @@ def test_lines_of_one_length_are_not_shuffled_again_for_each_group_that_they_mee
     docs, found = documents(spark, numbered(texts)), []
     shuffled = shuffled_bytes(spark, lambda: found.extend(drop_repeated_lines(docs).collect()))
     assert {row.doc_id: row.text for row in found} == {0: texts[0], 1: ""}
-    assert 0 < shuffled / sum(map(len, texts)) < 55
+    assert 0 < shuffled / sum(map(len, texts)) < 27.5
 
 
 @pytest.mark.parametrize("longest", [5, 29, 64, 125, 126, 3000])
