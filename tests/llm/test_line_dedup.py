@@ -14,7 +14,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from bomlens.llm import keyed_lines, short_lines
+from bomlens.llm import keyed_lines, short_lines, stretches
 from bomlens.llm.edit_bounds import DistanceBound, GramBound, PieceBound
 from bomlens.llm.edit_distance import edit_distance, within_edits
 from bomlens.llm.line_dedup import LineSettings, drop_repeated_lines, report_repeated_lines
@@ -252,6 +252,68 @@ def test_short_lines_are_grouped_as_by_all_pairs(spark, monkeypatch):
     assert 150 < len(leaders) < len(lines) - 150
 
 
+def shuffles_of_writes(spark, monkeypatch, module, writer: str) -> list[int]:
+    """A list that gains the shuffled bytes behind each table that a module stores."""
+    sizes, write = [], getattr(module, writer)
+
+    def measured(*arguments, **keywords):
+        stored = []
+        sizes.append(shuffled_bytes(spark, lambda: stored.append(write(*arguments, **keywords))))
+        return stored[0]
+
+    monkeypatch.setattr(module, writer, measured)
+    return sizes
+
+
+def test_keys_travel_compactly_and_only_part_of_the_text_is_shuffled_at_once(spark, monkeypatch):
+    rng = random.Random(12)
+    lines = [" ".join(rng.randbytes(3).hex() for _ in range(rng.randint(80, 160))) for _ in range(8000)]
+    keys = shuffles_of_writes(spark, monkeypatch, stretches, "store")
+    texts = shuffles_of_writes(spark, monkeypatch, keyed_lines, "store_at")
+    assert drop_repeated_lines(documents(spark, numbered(lines)), keep_empty=False).count() == len(lines)
+    assert 0 < sum(keys) / sum(len(line.split()) for line in lines) < 9.5
+    assert 0 < max(texts) / sum(map(len, lines)) < 0.7
+
+
+@pytest.mark.parametrize("letters", ["abcd", "".join(map(chr, range(0x4E00, 0x4E50)))], ids=["few", "many"])
+def test_a_distance_needs_no_second_look_unless_its_letters_were_folded(letters):
+    rng, lines, others = random.Random(13), [], []
+    for length in [*range(5, 330, 3), 640, 1536]:
+        line, edits = "".join(rng.choices(letters, k=length)), length // 5 + rng.randint(0, 2)
+        others += [line[edits:], line[:-edits], line[edits // 2 :] + "x" * (edits // 2)]
+        others += [("x" * (edits // 2) + line)[:length], "".join(rng.choices(letters, k=edits)) + line[edits:]]
+        lines += [line] * 5
+    expected, places = np.array(list(map(similar, lines, others))), np.arange(len(lines))
+    bound = DistanceBound(normalise(pa.array(lines + others)), LineSettings().ratio)
+    is_exact = bound.is_exact(places, places + len(lines))
+    assert is_exact.all() == (len(letters) < 64)
+    for batches in ([places], places[:, None]):
+        possible = np.concatenate([bound.possible(some, some + len(lines)) for some in batches])
+        assert possible[expected].all() and (possible == expected)[is_exact].all()
+
+
+@pytest.mark.parametrize("length", [127, 128, 129, 400, 700])
+def test_long_texts_are_within_their_distance_and_no_less(length):
+    rng = random.Random(length)
+    line = "".join(rng.choices("abcd", k=length))
+    others = [line[40:] + "x" * 30, "x" * 30 + line[:-40], line[::-1], line[length // 3 :] + line[: length // 3]]
+    for other in (mistyped(rng, other, edits) for other in [line, *others] for edits in (0, length // 4)):
+        distance = plain_distance(line, other)
+        assert within_edits(line, other, distance) and not within_edits(line, other, distance - 1)
+
+
+def test_the_bigram_bound_keeps_all_similar_pairs_and_few_others():
+    rng = random.Random(14)
+    lines = [prose(rng, 14)[:length].strip() for length in [*range(1, 65)] * 2]
+    lines += [mistyped(rng, line, len(line) // 5) for line in lines]
+    lines += [re.sub("(..).(..)", r"\1x\2", line) for line in lines]
+    lines, everyone = sorted(lines, key=len), slice(0, len(lines))
+    bound = GramBound(normalise(pa.array(lines)), LineSettings().ratio, width=2)
+    found = {(one, other) for one, other in bound.pairs(everyone, everyone).T.tolist() if one > other}
+    expected = {(b, a) for (a, one), (b, other) in combinations(enumerate(lines), 2) if similar(one, other)}
+    assert expected <= found and len(found) < 3 * len(expected)
+
+
 def test_odd_rows(spark):
     rng = random.Random(2)
     long = prose(rng, 100_000)
