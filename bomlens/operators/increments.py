stream_pair_metrics: read earlier uses once per increment

Symptom: Every increment read and shuffled all earlier uses three times, and read its own uses four times.
Evidence: On 6.1 million lines, each of the three passes of the count repeated the join of the earlier uses to all arriving file names; those joins shuffled 318 MB.
Fix: Find the recurring uses once, by only the names that the index knows, and store them. Take the number of files from the stored names, and stop keeping the running counts per batch. Existing job folders resume as they are.
Effect: at 1 GB of input CPU 1796 -> 1851 s, shuffle 5.69 -> 5.21 GB, spill 0.00 -> 0.00 GB, read 6.57 -> 5.55 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 315 -> 275 MB; at 6 GB of input CPU 10470 -> 8535 s, shuffle 65.12 -> 32.20 GB, spill 0.14 -> 0.00 GB, read 40.83 -> 34.81 GB, longest task 28 -> 31 s, peak JVM execution memory of a task 906 -> 839 MB; with hot keys, at 1 GB of input CPU 1970 -> 1757 s, shuffle 5.62 -> 5.16 GB, spill 0.00 -> 0.00 GB, read 6.26 -> 5.25 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 352 -> 348 MB.

@@ -28,25 +28,29 @@ def under_same_names(earlier: DataFrame, arrivals: DataFrame) -> DataFrame:
     return keep_matching(earlier, materialize(arrivals.select("source_file").distinct(), "arriving-names"))
 
 
-def file_count_gains(arrivals: DataFrame, recurring: DataFrame) -> DataFrame:
+def file_count_gains(arrivals: DataFrame, recurring: DataFrame, names: DataFrame | None = None) -> DataFrame:
     """What arriving lines add to the distinct `files` per pair, per component and overall, by batch.
 
     Plain counts of increments can't be added up, because a file name may come again. These gains can.
     Of the earlier lines, only the `recurring` ones under such a name are needed.
     Every key of an arriving batch has a row, with 0 if all its files were counted before. Gains are added up
     where the lines lie, so the keys of a very common component have a row for each of its pieces.
+
+    Lines without a `batch_seq` are one batch. If their file `names` are stored, the overall gain is read from those.
     """
-    sightings = arrivals.select(*USES.names, F.lit(False).alias("was_counted")).unionByName(
-        recurring.select(*USES.names, F.lit(True).alias("was_counted"))
-    )
+    batch = [name for name in arrivals.columns if name == "batch_seq"]
+
+    def sightings(arrived: DataFrame, *keys: str) -> DataFrame:
+        counted = recurring.select(*batch, "source_file", *keys, F.lit(True).alias("was_counted"))
+        return arrived.select(*batch, "source_file", *keys, F.lit(False).alias("was_counted")).unionByName(counted)
 
     def gains(rows: DataFrame, keys: Sequence[str], *within: str) -> DataFrame:
-        in_file = Window.partitionBy(*within, *keys, "source_file").orderBy(F.desc("was_counted"), "batch_seq")
+        in_file = Window.partitionBy(*within, *keys, "source_file").orderBy(F.desc("was_counted"), *batch)
         arrived = rows.withColumn("is_first", F.row_number().over(in_file) == 1).where(~F.col("was_counted"))
-        return arrived.groupBy(*within, "batch_seq", *keys).agg(F.count_if("is_first").alias("files")).drop(*within)
+        return arrived.groupBy(*within, *batch, *keys).agg(F.count_if("is_first").alias("files")).drop(*within)
 
-    by_key = at_levels(in_pieces(sightings, ["component"], ["source_file"]), SCORE_LEVELS)
-    overall = sightings.drop(*PAIR).distinct()
+    by_key = at_levels(in_pieces(sightings(arrivals, *PAIR), ["component"], ["source_file"]), SCORE_LEVELS)
+    overall = sightings(arrivals if names is None else names).distinct()
     return gains(by_key, PAIR, "piece").unionByName(gains(overall, []), True)
 
 

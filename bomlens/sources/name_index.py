@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from bomlens.operators.joins import keep_matching
 from bomlens.schemas import TEXT, schema_of
 from bomlens.sources.journal import Journal
+from bomlens.workspace import materialize
 
 _ENTRIES = schema_of(source_file=TEXT, part=TEXT)
 
@@ -25,9 +26,16 @@ class NameIndex:
         return self._entries.append(part, names).select("source_file")
 
     def rows_named(self, names: DataFrame, before: str) -> DataFrame:
-        """The rows under these stored, distinct names in the parts older than `before`."""
+        """The rows under these stored, distinct names in the parts older than `before`.
+
+        The names that the index knows are stored first: if they are few, Spark filters the parts without a shuffle.
+        """
         earlier = self._journal.names(before)
+        if not earlier:
+            return self._journal.parts()
         for part in set(earlier).difference(self._entries.names()):
             self.names_in(part)
-        found = keep_matching(self._entries.parts(*earlier), names).select("part").distinct().collect()
-        return keep_matching(self._journal.parts(*(row.part for row in found)), names)
+        entries = keep_matching(self._entries.parts(*earlier), names)
+        known = materialize(entries.groupBy("source_file").agg(F.collect_set("part").alias("parts")), "known-names")
+        found = known.select(F.explode("parts").alias("part")).distinct().collect()
+        return keep_matching(self._journal.parts(*(row.part for row in found)), known.select("source_file"))

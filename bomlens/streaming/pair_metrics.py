@@ -7,34 +7,42 @@ from pyspark.sql import functions as F
 
 from bomlens.functions.labels import classify_rarity
 from bomlens.operators.clean import clean_lines
-from bomlens.operators.increments import COUNT_GAINS, USES, file_count_gains
+from bomlens.operators.increments import file_count_gains
 from bomlens.operators.metrics import METRICS, FileCounts, score_pairs
-from bomlens.schemas import PAIR
+from bomlens.schemas import LONG, PAIR, TEXT, schema_of
 from bomlens.settings import RARITY_THRESHOLD
 from bomlens.sources.journal import Journal
 from bomlens.sources.name_index import NameIndex
 from bomlens.streaming.inbox import IncrementJob
 from bomlens.workspace import materialize
 
+# The metrics span all batches, so neither table tells them apart.
+_USES = schema_of(source_file=TEXT, component=TEXT, material=TEXT)
+_GAINS = schema_of(component=TEXT, material=TEXT, files=LONG)
+
 
 class RunningPairMetrics(IncrementJob):
     """Follows a stream of raw lines in any order and grouping.
 
     No line is ever too late, so what has been seen can never be forgotten. It is kept in Parquet
     rather than in executors' state, and each increment appends only what it adds to the counts.
-    It reads earlier uses only from the parts in which one of its file names occurs.
+    It reads earlier uses only from the parts in which one of its file names occurs, and only once.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        self._uses = Journal(spark, f"{self.path}/uses", USES)
-        self._gains = Journal(spark, f"{self.path}/counts", COUNT_GAINS)
+        self._uses = Journal(spark, f"{self.path}/uses", _USES)
+        self._gains = Journal(spark, f"{self.path}/counts", _GAINS)
         self._index = NameIndex(self._uses)
 
     def take_in(self, rows: DataFrame, increment: str) -> None:
-        arrivals = self._uses.append(increment, clean_lines(rows).select(*USES.names).distinct())
-        recurring = self._index.rows_named(self._index.names_in(increment), before=increment)
-        self._gains.append(increment, file_count_gains(arrivals, recurring))
+        arrivals = self._uses.append(increment, clean_lines(rows).select(*_USES.names).distinct())
+        names = self._index.names_in(increment)
+        recurring = self._index.rows_named(names, before=increment)
+        # The gains take several passes, each of which would search the earlier parts again.
+        if recurring.inputFiles():
+            recurring = materialize(recurring, "recurring-uses")
+        self._gains.append(increment, file_count_gains(arrivals, recurring, names))
 
     def metrics(self, threshold: float = RARITY_THRESHOLD) -> DataFrame:
         """The current metrics. Ratios are derived on reading, because every new file changes them all."""
