@@ -6,13 +6,15 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bomlens.operators import rules
+from bomlens.operators.implication import distinct_members
 from bomlens.operators.increments import COUNT_GAINS, USES
 from bomlens.schemas import RAW_LINES
 from bomlens.sources.journal import Journal
 from bomlens.sources.name_index import NameIndex
 from bomlens.streaming.pair_metrics import RunningPairMetrics
 from tests.brute_force import bag
-from tests.builders import basket_rows, bom, frame
+from tests.builders import basket_rows, bom, frame, lines_of
 
 
 class Meter:
@@ -79,3 +81,18 @@ def test_running_metrics_resume_from_tables_that_were_kept_by_batch(spark, tmp_p
     job = RunningPairMetrics(spark, str(tmp_path))
     job.take_in(frame(spark, basket_rows(["AB", "A"]), RAW_LINES), "second")
     assert bag(job.metrics().select("component", "file_occurrence", "support")) == bag([("A", 2, 1.0), ("B", 1, 0.5)])
+
+
+def test_rare_rules_count_baskets_and_members_without_passes_of_their_own(spark, meter, monkeypatch):
+    monkeypatch.setattr(rules, "distinct_members", lambda lines: meter.on(distinct_members(lines)))
+    found = rules.rare_pair_rules(lines_of(spark, basket_rows(["AB"] * 3 + ["C"] * 7)), threshold=0.5)
+    assert bag(found.select("if_component", "then_component", "basket_count")) == bag([("A", "B", 3), ("B", "A", 3)])
+    assert 0 < meter.rows.value <= 4 * 13
+
+
+def test_rare_rules_count_copied_and_unnamed_baskets_but_no_repeated_or_incomplete_lines(spark):
+    odd = bom(7, None, [("C", "M")]) + bom(8, "F0", [("A", "M")]) + bom(9, "no keys", [(None, "M"), ("A", None)])
+    lines = lines_of(spark, basket_rows(["ABB", "AB", "AB", "C", ["", ""]]) + odd)
+    found = rules.rare_pair_rules(lines, threshold=0.6).select("if_component", "basket_count", "confidence", "lift")
+    assert bag(found) == bag([("A", 3, 1.0, 2.0), ("B", 3, 1.0, 2.0)])
+    assert rules.rare_pair_rules(lines_of(spark, [])).isEmpty()
