@@ -7,14 +7,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bomlens.operators import rules
+from bomlens.operators.groups import GROUP_LIMIT_SETTING
 from bomlens.operators.implication import distinct_members
 from bomlens.operators.increments import COUNT_GAINS, USES
+from bomlens.operators.uses import pair_uses
+from bomlens.queries import reports
 from bomlens.schemas import RAW_LINES
 from bomlens.sources.journal import Journal
 from bomlens.sources.name_index import NameIndex
 from bomlens.streaming.pair_metrics import RunningPairMetrics
 from tests.brute_force import bag
-from tests.builders import basket_rows, bom, frame, lines_of
+from tests.builders import DELIVERY, basket_rows, bom, frame, lines_of, write_dataset
 
 
 class Meter:
@@ -96,3 +99,22 @@ def test_rare_rules_count_copied_and_unnamed_baskets_but_no_repeated_or_incomple
     found = rules.rare_pair_rules(lines, threshold=0.6).select("if_component", "basket_count", "confidence", "lift")
     assert bag(found) == bag([("A", 3, 1.0, 2.0), ("B", 3, 1.0, 2.0)])
     assert rules.rare_pair_rules(lines_of(spark, [])).isEmpty()
+
+
+def test_the_catalog_sizes_its_lists_without_reading_the_uses_or_the_labels(spark, tmp_path, meter, monkeypatch):
+    label_pairs = reports.label_pairs
+    monkeypatch.setattr(reports, "pair_uses", lambda lines: meter.on(pair_uses(lines)))
+    monkeypatch.setattr(reports, "label_pairs", lambda *tables: meter.on(label_pairs(*tables)))
+    reports.pair_catalog(spark, write_dataset(tmp_path, bom_lines=basket_rows(["AB"] * 5)))
+    # Counting the files takes two passes over the ten uses. Nothing else runs before the catalog is asked for.
+    assert meter.rows.value == 2 * 10
+
+
+@pytest.mark.parametrize("group_limit", ["1", "1000"])
+def test_the_catalog_of_repeated_empty_and_incomplete_lines(spark, tmp_path, configure, group_limit):
+    configure({GROUP_LIMIT_SETTING: group_limit})
+    history = bom(1, "B9", [("A", "M", "first"), ("A", "M", "again"), (None, "M", "no key"), ("B", "M", None)])
+    delivery = bom(2, "B10", [("A", "M"), ("", "")], 1, DELIVERY) + bom(3, "B9", [("A", "M")], 1, DELIVERY)
+    data_dir = write_dataset(tmp_path, bom_lines=history + delivery, critical_list=[("a",), (None,), ("A",)])
+    found = reports.pair_catalog(spark, data_dir).drop("material", "support", "confidence", "highlight")
+    assert bag(found) == bag([("A", 2, "B10, B9", "first", "Critical", "Not Rare"), ("", 1, "B10", "", "Safe", "New")])
